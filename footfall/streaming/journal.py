@@ -1,0 +1,58 @@
+"""Aggregates over unbounded keys, kept in storage and not in the stream's state.
+
+Without a watermark, Spark's state store would hold every session ever seen. Here each batch is
+instead summarised into a journal, and the buckets of the table that it touched are computed again
+from their journal entries. Buckets follow time, so a batch touches the newest few and the cost of
+a batch does not grow with history. Both steps overwrite, so a replayed batch changes nothing and
+repairs whatever a crash left half done.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from footfall.sources import folders
+from footfall.sources.tables import StoredTable
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+class JournaledTable:
+    """A table under ``folder`` that is ``combine`` of the ``summarize`` of every batch so far.
+
+    ``bucket`` is a whole number that follows from the table's key, in the results of both steps.
+    """
+
+    def __init__(
+        self, stream: DataFrame, folder: str, summarize: Step, combine: Step, bucket: Column
+    ) -> None:
+        self._summarize, self._combine, self._bucket = summarize, combine, bucket
+        spark = stream.sparkSession
+        no_entries = self._entries(spark.createDataFrame([], stream.schema), batch_id=0)
+        self._journal = StoredTable(spark, f"{folder}/journal", no_entries.schema, "bucket")
+        self.table = StoredTable(spark, f"{folder}/table", self._rows(no_entries).schema, "bucket")
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Record a batch and bring the buckets that it touched up to date."""
+        journal = self._journal
+        (
+            self._entries(batch, batch_id)
+            .hint("rebalance", "bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch")
+            .parquet(journal.path)
+        )
+        written = folders.matching(journal.spark, f"{journal.path}/bucket=*/batch={batch_id}")
+        touched = [path.split("/")[-2].removeprefix("bucket=") for path in written]
+        self.table.replace_partitions(self._rows(journal.read_partitions(touched)), touched)
+
+    def _entries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        place = {"bucket": self._bucket, "batch": F.lit(batch_id).cast("long")}
+        return self._summarize(batch).withColumns(place)
+
+    def _rows(self, entries: DataFrame) -> DataFrame:
+        return self._combine(entries.drop("bucket", "batch")).withColumn("bucket", self._bucket)
