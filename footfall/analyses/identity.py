@@ -24,7 +24,8 @@ def stitch_identities(events: DataFrame) -> DataFrame:
         .distinct(),
         "sign-ins",
     )
-    devices = materialize(sign_ins.groupBy("user_key").agg(F.min("account").alias("group")), "devices")
+    least_account = F.min("account").alias("group")
+    devices = materialize(sign_ins.groupBy("user_key").agg(least_account), "devices")
     signed_in = devices.where(F.col("group").isNotNull())
     shared = lookup(sign_ins.dropna(), signed_in, ["user_key"], ["account"], how="inner")
     linked_accounts = connected_components(

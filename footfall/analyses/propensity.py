@@ -16,7 +16,7 @@ from footfall.operators.skew import accumulate
 from footfall.sources.folders import materialize
 
 # What is known of a visit from its first event.
-ENTRY_FEATURES = ("traffic_source", "traffic_medium", "device_category", "country", "platform")
+ENTRY_FEATURES = ("traffic_source", "traffic_medium", "device_category", "country")
 HISTORY_FEATURES = ("session_number", "earlier_visits", "earlier_buys")
 
 HASHED_FEATURES = 2**14
@@ -47,7 +47,7 @@ def visit_features(sessions: DataFrame) -> DataFrame:
             {"at": F.col("session_end_ts"), "has_ended": True},
         ]
     )
-    ended = F.col("has_ended")
+    ended = F.col("has_ended") & F.col("at").isNotNull()
     walked = accumulate(
         sessions.where(F.col("user_key").isNotNull()).select("*", moments),
         keys=["user_key"],
@@ -61,7 +61,8 @@ def visit_features(sessions: DataFrame) -> DataFrame:
     hasher = FeatureHasher(
         numFeatures=HASHED_FEATURES, inputCols=names, categoricalCols=names, outputCol="features"
     )
-    starts = walked.where(~ended).withColumns({name: _magnitude(name) for name in HISTORY_FEATURES})
+    classes = {name: _magnitude(name) for name in HISTORY_FEATURES}
+    starts = walked.where(~F.col("has_ended")).withColumns(classes)
     return hasher.transform(starts).select(*SESSION_KEY, "date_key", "has_purchase", "features")
 
 
@@ -92,4 +93,5 @@ def purchase_propensity(events: DataFrame, days: DayRange | None = None) -> Data
         score = vector_to_array(F.col("probability"))[1]
     else:
         score = F.lit((bought + 0.5) / (seen + 1))
-    return scored.select(*SESSION_KEY, "has_purchase", F.round(score, SCORE_DECIMALS).alias("score"))
+    rounded = F.round(score, SCORE_DECIMALS)
+    return scored.select(*SESSION_KEY, "has_purchase", rounded.alias("score"))

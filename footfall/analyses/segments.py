@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import named
+from footfall.session import run_together
 from footfall.sources.folders import materialize
 
 BEHAVIOUR = ("events", "active_days", "product_views", "purchases")
 
+RESTARTS = 3
+
 
 def user_behaviour(events: DataFrame) -> DataFrame:
     """Each known user's events, active days, product views and purchases."""
@@ -32,22 +37,37 @@ def _standardised_point(users: DataFrame) -> Column:
     logs = [F.log1p(count) for count in BEHAVIOUR]
     moments = users.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     coordinates = (
-        (log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)
+        (log - mean) / spread if spread else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, moments)
     )
     return array_to_vector(F.array(*coordinates))
 
 
+def _best_clustering(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """The tightest of several runs.
+
+    They start from random points. The default seeding ignores weights, and so spends its centres
+    on a few extreme users such as bots.
+    """
+    runs = (
+        KMeans(k=segments, weightCol="count", initMode="random", maxIter=50, seed=seed + restart)
+        for restart in range(RESTARTS)
+    )
+    models = run_together(points.sparkSession, *(partial(run.fit, points) for run in runs))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def user_segments(events: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each user's behaviour and the number of their segment.
 
     Most users behave exactly alike, so k-means runs on the distinct behaviours, weighted by their
     users. That has the same objective, and its passes hardly grow with the audience.
     """
-    users = materialize(user_behaviour(events), "behaviour")
-    if users.isEmpty():
+    users = materialize(user_behaviour(events), "users")
+    behaviours = materialize(users.groupBy(*BEHAVIOUR).count(), "behaviours")
+    if len(behaviours.take(2)) < 2:
         return users.withColumn("segment", F.lit(0).cast("long"))
     point = _standardised_point(users).alias("features")
-    behaviours = users.groupBy(*BEHAVIOUR).count().orderBy(*BEHAVIOUR).select(point, "count")
-    model = KMeans(k=segments, weightCol="count", maxIter=50, seed=seed).fit(behaviours)
+    model = _best_clustering(behaviours.select(point, "count"), segments, seed)
     assigned = model.transform(users.select("*", point))
     return assigned.select(*users.columns, F.col("prediction").cast("long").alias("segment"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -104,7 +104,7 @@ def top_pages(events: DataFrame, min_share: float = 0.005) -> DataFrame:
     """
     most = math.ceil(2 / min_share)
     counters = max(PAGE_COUNTERS, 25 * most)
-    frequent: Column = F.expr(f"approx_top_k(page_location, {most}, {counters})")
+    frequent = F.expr(f"approx_top_k(page_location, {most}, {counters})")
     return (
         events.where(named("page_view") & F.col("page_location").isNotNull())
         .agg(frequent.alias("frequent"), F.count("*").alias("total_views"))

@@ -42,11 +42,6 @@ def latest(*columns: Column | str, by: Column | str = "event_timestamp") -> Colu
     return F.max(F.struct(by, *columns))
 
 
-def earliest(*columns: Column | str, by: Column | str = "event_timestamp") -> Column:
-    """Aggregate: like :func:`latest`, from the least row."""
-    return F.min(F.struct(by, *columns))
-
-
 def latest_known(column: str, by: Column | str = "event_timestamp") -> Column:
     """Aggregate: the latest value of ``column`` that is not null."""
     return F.max(F.when(F.col(column).isNotNull(), F.struct(by, column)))[column]

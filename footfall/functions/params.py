@@ -1,13 +1,15 @@
 """Lookups in an event's list of parameters.
 
-They use ``array_position`` and not a lambda over the list. That keeps them inside whole-stage
+A lookup uses ``array_position`` and not a lambda over the list. That keeps it inside whole-stage
 code generation and lets the scan skip the value slots that nobody asks for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,29 +30,14 @@ class Param:
 
     def sql(self) -> str:
         """SQL for the value: null if the list, the key or that slot is missing."""
-        position = f"int(array_position(event_params.key, {self._quoted_key()}))"
-        return f"get(event_params, {position} - 1).value.{self.slot}"
+        escaped = self.key.replace("\\", "\\\\").replace("'", "\\'")
+        position = f"int(array_position(event_params.key, '{escaped}'))"
+        return f"get(event_params.value.{self.slot}, {position} - 1)"
 
     def value(self) -> Column:
         """The value as a column of the nested export."""
         return F.expr(self.sql())
 
-    def _quoted_key(self) -> str:
-        escaped = self.key.replace("\\", "\\\\").replace("'", "\\'")
-        return f"'{escaped}'"
-
-    def repeated_sql(self) -> str:
-        """SQL that is true where the key occurs more than once."""
-        others = f"array_remove(event_params.key, {self._quoted_key()})"
-        return f"array_size(event_params.key) - array_size({others}) > 1"
-
-    def misplaced_sql(self) -> str:
-        """SQL that is true where the value sits in another slot, and so would be lost."""
-        elsewhere = " OR ".join(
-            f"{Param(self.key, slot).sql()} IS NOT NULL" for slot in SLOTS if slot != self.slot
-        )
-        return f"({self.sql()} IS NULL AND ({elsewhere}))"
-
 
 # The parameters that nearly every event carries, by the column of the event fact they fill.
 STANDARD_PARAMS = {
@@ -65,15 +52,23 @@ STANDARD_PARAMS = {
 }
 
 
-def _any(conditions: Iterable[str]) -> Column:
-    return F.expr(f"({' OR '.join(conditions) or 'FALSE'}) IS TRUE")
+def any_repeated(params: Collection[Param]) -> Column:
+    """True where an event carries one of these keys more than once; never null."""
+    keys = F.filter("event_params.key", lambda key: key.isin([param.key for param in params]))
+    return (F.array_size(keys) > F.array_size(F.array_distinct(keys))).eqNullSafe(True)
 
 
-def any_repeated(params: Iterable[Param]) -> Column:
-    """True where an event carries one of these keys more than once; never null."""
-    return _any(param.repeated_sql() for param in params)
+def any_misplaced(params: Collection[Param]) -> Column:
+    """True where one of these values would be lost for sitting in another slot; never null."""
 
+    def is_misplaced(entry: Column, index: Column) -> Column:
+        misses = (
+            entry.value[slot].isNull() & entry.key.isin(keys)
+            for slot in SLOTS
+            if (keys := [param.key for param in params if param.slot == slot])
+        )
+        is_filled = reduce(or_, (entry.value[slot].isNotNull() for slot in SLOTS))
+        is_first = F.array_position("event_params.key", entry.key) == index + 1
+        return reduce(or_, misses, F.lit(False)) & is_filled & is_first
 
-def any_misplaced(params: Iterable[Param]) -> Column:
-    """True where one of these values sits in the wrong slot; never null."""
-    return _any(param.misplaced_sql() for param in params)
+    return (F.array_size(F.filter("event_params", is_misplaced)) > 0).eqNullSafe(True)

@@ -43,8 +43,8 @@ def _last_seen(rows: DataFrame, attributes: Iterable[str]) -> DataFrame:
 
 
 def _hashed_dimension(events: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    keyed = _last_seen(events, attributes).withColumn(key, F.expr(hash_key_sql(KEY_ATTRIBUTES[key])))
-    return latest_per_key(keyed, [key], attributes)
+    hashed = F.expr(hash_key_sql(KEY_ATTRIBUTES[key]))
+    return latest_per_key(_last_seen(events, attributes).withColumn(key, hashed), [key], attributes)
 
 
 def dim_device(events: DataFrame) -> DataFrame:

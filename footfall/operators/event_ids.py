@@ -11,14 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.keys import hash_key_sql
-from footfall.operators.skew import slice_crowded
+from footfall.operators.skew import CrowdedKeys, slice_crowded
 from footfall.sources.schema import EVENT
 
 IDENTITY = ("user_pseudo_id", "event_name", "event_timestamp", "event_bundle_sequence_id")
+EVENT_ID = hash_key_sql([*IDENTITY, "ordinal"], required="event_timestamp")
+
+# The most 64-bit words that the bitmap of repeated identities can have. It stays selective up to
+# some fifty million repeats, or about five billion events in one load.
+BITMAP_WORDS = 2**23
 
 
 def _json(value: str) -> str:
@@ -39,9 +44,14 @@ FACT_ORDER = (*LIST_ORDER, _json(f"struct({_OTHER_FIELDS})"))
 FULL_ORDER = (*FACT_ORDER, _json("user_properties"), "shard")
 
 
-def slice_copies(export: DataFrame, order: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+def slice_copies(
+    export: DataFrame,
+    order: Sequence[str],
+    scope: Sequence[str] = (),
+    crowded: CrowdedKeys | None = None,
+) -> DataFrame:
     """Prepare rows for :func:`numbered_sql` by slicing any huge group of equal identities."""
-    return slice_crowded(export, [*scope, *IDENTITY], [F.expr(key) for key in order])
+    return slice_crowded(export, [*scope, *IDENTITY], [F.expr(key) for key in order], crowded)
 
 
 def numbered_sql(sliced: str, order: Sequence[str], scope: Sequence[str] = ()) -> str:
@@ -54,7 +64,6 @@ def numbered_sql(sliced: str, order: Sequence[str], scope: Sequence[str] = ()) -
     group = ", ".join(keys)
     sort_keys = ", ".join(f"IF(is_tied, {key}, NULL)" for key in order) or "slice"
     same_slice = " AND ".join(f"placed.{key} <=> continued.{key}" for key in [*keys, "slice"])
-    event_id = hash_key_sql([*IDENTITY, "ordinal"], required="event_timestamp")
     return f"""
         WITH marked AS (
             SELECT *, count(*) OVER (PARTITION BY {group}, slice) > 1 AS is_tied FROM {sliced}
@@ -70,15 +79,55 @@ def numbered_sql(sliced: str, order: Sequence[str], scope: Sequence[str] = ()) -
             FROM placed
             LEFT JOIN (SELECT * FROM slices WHERE rows_before > 0) continued ON {same_slice}
         )
-        SELECT * EXCEPT (slice, is_tied, place), {event_id} AS event_id FROM numbered
+        SELECT * EXCEPT (slice, is_tied, place), {EVENT_ID} AS event_id FROM numbered
+    """
+
+
+def number_all(export: DataFrame, order: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+    """Add ``ordinal`` and ``event_id`` by sending every row through the window.
+
+    This suits a view: the optimizer drops all of it from queries that do not use the id.
     """
+    return _numbered(slice_copies(export, order, scope), order, scope)
 
 
-def number_slices(sliced: DataFrame, order: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
-    """Run :func:`numbered_sql` over the result of :func:`slice_copies`."""
+def _numbered(sliced: DataFrame, order: Sequence[str], scope: Sequence[str]) -> DataFrame:
     return sliced.sparkSession.sql(numbered_sql("{sliced}", order, scope), sliced=sliced)
 
 
-def with_event_ids(export: DataFrame, order: Sequence[str] = FULL_ORDER) -> DataFrame:
-    """Add ``ordinal`` and ``event_id`` to every export row. A null timestamp gives a null id."""
-    return number_slices(slice_copies(export, order), order)
+def _split_off_repeats(export: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that are certainly alone with their keys, and those that may not be.
+
+    Only a hash per row is shuffled. Those that repeat are marked in a bitmap of fixed size, which
+    is broadcast. A false hit merely sends a row the long way.
+    """
+    key_hash = F.xxhash64(*keys)
+
+    def word(of: Column) -> Column:
+        return F.pmod(F.shiftright(of, 6), F.lit(BITMAP_WORDS)).alias("_word")
+
+    bitmap = (
+        export.groupBy(key_hash.alias("key_hash"))
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy(word(F.col("key_hash")))
+        .agg(F.expr("bit_or(shiftleft(1L, int(key_hash & 63)))").alias("_bits"))
+    )
+    probed = export.select("*", word(key_hash)).join(F.broadcast(bitmap), "_word", "left")
+    is_marked = F.bit_get("_bits", key_hash.bitwiseAND(63).cast("int")).eqNullSafe(1)
+    alone, marked = probed.where(~is_marked), probed.where(is_marked)
+    return alone.drop("_word", "_bits"), marked.drop("_word", "_bits")
+
+
+def with_event_ids(
+    export: DataFrame, order: Sequence[str] = FULL_ORDER, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``ordinal`` and ``event_id`` to every export row. A null timestamp gives a null id.
+
+    Nearly every event is alone with its identity, and so is number 1 without being shuffled.
+    """
+    keys = [*scope, *IDENTITY]
+    alone, marked = _split_off_repeats(export, keys)
+    sliced = slice_copies(marked, order, scope, CrowdedKeys.find(export, keys))
+    first = alone.withColumn("ordinal", F.lit(1)).withColumn("event_id", F.expr(EVENT_ID))
+    return first.unionByName(_numbered(sliced, order, scope))

@@ -6,7 +6,6 @@ every event-level measure. Nothing is deduplicated, trimmed or case-folded on th
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,12 +19,9 @@ from footfall.operators.event_ids import (
     FACT_ORDER,
     IDENTITY,
     LIST_ORDER,
-    number_slices,
     numbered_sql,
-    slice_copies,
     with_event_ids,
 )
-from footfall.operators.skew import shuffle_width
 from footfall.sources import inputs
 from footfall.sources.model_schema import (
     APP_ATTRIBUTES,
@@ -36,9 +32,6 @@ from footfall.sources.model_schema import (
 )
 from footfall.sources.schema import ECOMMERCE, EVENT, ITEM, PARAM_VALUE, PROPERTY_VALUE
 
-# How many files each task of a day-by-day flattening writes; more of them even out the tasks.
-FILES_PER_TASK = 4
-
 
 def _fields(parent: str, names: Sequence[str]) -> dict[str, str]:
     return {name: f"{parent}.{name}" for name in names}
@@ -49,6 +42,9 @@ def _event_expressions() -> dict[str, str]:
     paths = DEVICE_ATTRIBUTES | GEO_ATTRIBUTES | APP_ATTRIBUTES | TRAFFIC_ATTRIBUTES
     required = {"app_info_key": paths["app_id"]}
     derived = {
+        # Whole-stage code generation would put all 66 columns into one method, too long for the
+        # JVM to compile. A lambda opts the projection out of it, which halves its time.
+        "event_id": "transform(array(event_id), id -> id)[0]",
         "date_key": parse_day_sql("event_date"),
         "user_key": "user_pseudo_id",
         "user_ltv_revenue": "user_ltv.revenue",
@@ -127,36 +123,15 @@ PROPERTIES = Flattening(
 )
 
 
-def flatten_events(export: DataFrame) -> DataFrame:
+def flatten_events(export: DataFrame, per_shard: bool = False) -> DataFrame:
     """The event fact: one row of 66 columns per export row.
 
     ``date_key`` is the exported ``event_date``, a day in the property's time zone, and is null
-    where that is malformed.
+    where that is malformed. With ``per_shard``, equal events are numbered within their shard, so
+    that an id does not depend on which other shards were loaded with it.
     """
-    return EVENTS.select(with_event_ids(export.drop("user_properties"), FACT_ORDER))
-
-
-def flatten_days(export: DataFrame, days: int) -> DataFrame:
-    """Like :func:`flatten_events` for a load of ``days`` days, numbering each day on its own.
-
-    An id then never depends on which other days were loaded with it. The shuffle that brings
-    equal events together also gathers each day in a few tasks, so the rows can be written by
-    day without a second one.
-    """
-    dated = export.drop("user_properties").withColumn("date_key", event_column("date_key"))
-    lanes = math.ceil(FILES_PER_TASK * shuffle_width(export.sparkSession) / days)
-    dealt = (
-        slice_copies(dated, FACT_ORDER, scope=["date_key"])
-        .withColumn("lane", F.pmod(F.xxhash64(*IDENTITY), F.lit(lanes)))
-        .repartition("date_key", "lane", "slice")
-    )
-    numbered = number_slices(dealt, FACT_ORDER, scope=["date_key", "lane"])
-    return numbered.selectExpr(*_select_list(EVENT_EXPRESSIONS | {"date_key": "date_key"}))
-
-
-def event_column(name: str) -> Column:
-    """One column of the event fact, computed from the export row."""
-    return F.expr(EVENT_EXPRESSIONS[name]).alias(name)
+    scope = ["shard"] if per_shard else []
+    return EVENTS.select(with_event_ids(export.drop("user_properties"), FACT_ORDER, scope))
 
 
 def plain_events(export: DataFrame) -> DataFrame:
@@ -174,20 +149,20 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_events(inputs.export(spark, data_dir))
 
 
-def numbered_lists(export: DataFrame) -> DataFrame:
-    """The events' lists with the event ids. Events with empty lists are numbered too."""
-    lists = export.select(*IDENTITY, "event_date", "event_params", "items")
-    return with_event_ids(lists, LIST_ORDER)
+def event_lists(export: DataFrame) -> DataFrame:
+    """All that the item fact and the parameter bridge need. Events with empty lists stay: they
+    take part in the numbering, or the ids would not match those of the event fact."""
+    return export.select(*IDENTITY, "event_date", "event_params", "items")
 
 
 def flatten_event_items(export: DataFrame) -> DataFrame:
     """The item fact: one row per product line of any event, under that event's id."""
-    return ITEMS.select(numbered_lists(export))
+    return ITEMS.select(with_event_ids(event_lists(export), LIST_ORDER))
 
 
 def flatten_event_params(export: DataFrame) -> DataFrame:
     """The parameter bridge: one row per parameter of an event, with all four value slots."""
-    return PARAMS.select(numbered_lists(export))
+    return PARAMS.select(with_event_ids(event_lists(export), LIST_ORDER))
 
 
 def flatten_user_properties(export: DataFrame) -> DataFrame:

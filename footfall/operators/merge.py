@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from footfall.operators.skew import join_on
-from footfall.sources.folders import materialize
+from footfall.session import cached
 from footfall.sources.tables import StoredTable
 
 
@@ -21,12 +21,12 @@ def merge_into(
     them. Repeating a merge changes nothing.
     """
     table.create()
-    rows = materialize(rows.select(*table.schema.names), "merge-rows")
-    touched = (rows if touched is None else touched).select(*keys)
-    affected = rows.select(table.partition)
-    if table.partition not in keys:
-        outdated = join_on(table.read(), touched, keys, "semi")
-        affected = affected.union(outdated.select(table.partition))
-    partitions = [value for (value,) in affected.distinct().collect()]
-    kept = join_on(table.read_partitions(partitions), touched, keys, "anti")
-    table.replace_partitions(kept.unionByName(rows), partitions)
+    with cached(rows.select(*table.schema.names)) as changed:
+        touched = (changed if touched is None else touched).select(*keys)
+        affected = changed.select(table.partition)
+        if table.partition not in keys:
+            outdated = join_on(table.read(), touched, keys, "semi")
+            affected = affected.union(outdated.select(table.partition))
+        partitions = [value for (value,) in affected.distinct().collect()]
+        kept = join_on(table.read_partitions(partitions), touched, keys, "anti")
+        table.replace_partitions(kept.unionByName(changed), partitions)

@@ -83,7 +83,7 @@ class Scope:
             return replace(facts, sessions=daily), default_period(daily)
 
         spark = facts.events.sparkSession
-        (selected, days), history = run_together(spark, [with_days, lambda: day_span(facts.events)])
+        (selected, days), history = run_together(spark, with_days, lambda: day_span(facts.events))
         for condition in selection.conditions().values():
             selected = selected.where(condition)
         return cls(selected, Period(days, history and history.start))

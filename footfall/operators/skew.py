@@ -94,7 +94,12 @@ def lookup(
     return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def slice_crowded(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def slice_crowded(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    crowded: CrowdedKeys | None = None,
+) -> DataFrame:
     """Add a ``slice`` that cuts each crowded key into consecutive runs of ``order``.
 
     Other keys lie whole in slice 0. A window over the keys and the slice then fits a task, and
@@ -102,7 +107,7 @@ def slice_crowded(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     most one key continues into each: those summaries are few enough to broadcast. Without a
     crowded key the slice is the constant 0, and the optimizer removes all work on them.
     """
-    crowded = CrowdedKeys.find(rows, keys)
+    crowded = CrowdedKeys.find(rows, keys) if crowded is None else crowded
     whole = rows.withColumn("slice", F.lit(0))
     if not crowded:
         return whole

@@ -17,6 +17,7 @@ from footfall.functions.channels import SiteLists
 from footfall.functions.dates import DayRange
 from footfall.functions.selection import Selection
 from footfall.operators import dimensions, flatten
+from footfall.operators.event_ids import LIST_ORDER, number_all
 from footfall.operators.sessions import fact_sessions
 from footfall.operators.skew import CrowdedKeys, lookup
 from footfall.sources.schema import PRODUCT_ATTRIBUTES
@@ -84,7 +85,7 @@ def day_span(rows: DataFrame) -> DayRange | None:
 
 def list_views(export: DataFrame) -> dict[str, DataFrame]:
     """The item fact and the two bridges. They stay lazy: few questions need their many rows."""
-    numbered = flatten.numbered_lists(export)
+    numbered = number_all(flatten.event_lists(export), LIST_ORDER)
     return {
         "fact_event_items": flatten.ITEMS.select(numbered),
         "bridge_event_params": flatten.PARAMS.select(numbered),

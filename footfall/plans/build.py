@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -43,11 +44,12 @@ def build_model(
     warehouse: Warehouse,
     sites: SiteLists = DEFAULT_SITES,
     today: date | None = None,
+    up_to_date: Collection[str] = (),
 ) -> Model:
     """Rebuild the sessions and all dimensions from the stored events, and rebind the views.
 
     A full rebuild cannot create duplicate keys and keeps every "latest" attribute current.
-    Returns the twelve tables as they are then stored.
+    Tables named in ``up_to_date`` are left alone. Returns the twelve tables as then stored.
     """
     history = loaded_range(warehouse)
     tables = derived_tables(
@@ -57,8 +59,12 @@ def build_model(
         today or datetime.now(UTC).date(),
     )
     bind = partial(bind_history_views, export, history)
-    writes = [partial(warehouse[name].replace, rows) for name, rows in tables.items()]
-    views, *_ = run_together(warehouse.spark, [bind, *writes])
+    writes = [
+        partial(warehouse[name].replace, rows)
+        for name, rows in tables.items()
+        if name not in up_to_date
+    ]
+    views, *_ = run_together(warehouse.spark, bind, *writes)
     return stored_tables(warehouse) | views
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import shard_name
 from footfall.functions.events import named
 from footfall.functions.numbers import money_sum
-from footfall.operators.flatten import flatten_days, flatten_events
+from footfall.operators.flatten import flatten_events
 from footfall.quality.export_checks import require_loadable
+from footfall.session import run_together
+from footfall.sources.export import is_read_by_day
 from footfall.sources.warehouse import Warehouse
 
 # The control totals that show whether two loads stored the same events.
@@ -38,9 +40,12 @@ def load_days(
     if strict:
         require_loadable(delivered)
     well_filed = F.col("event_date").eqNullSafe(F.col("shard"))
-    warehouse["quarantine"].replace_partitions(delivered.where(~well_filed), shards)
-    events = flatten_days(delivered.where(well_filed), len(shards))
-    warehouse["fact_events"].replace_partitions(events, days, clustered=True)
+    _, events = run_together(
+        warehouse.spark,
+        lambda: warehouse["quarantine"].replace_partitions(delivered.where(~well_filed), shards),
+        lambda: flatten_events(delivered.where(well_filed), per_shard=True),
+    )
+    warehouse["fact_events"].replace_partitions(events, days, clustered=is_read_by_day(export))
 
 
 def full_reload(export: DataFrame, warehouse: Warehouse) -> None:

@@ -33,7 +33,7 @@ def _published_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable
 
 def _replace_all(tables: Mapping[str, StoredTable], contents: Mapping[str, DataFrame]) -> None:
     spark = next(iter(tables.values())).spark
-    run_together(spark, [partial(table.replace, contents[name]) for name, table in tables.items()])
+    run_together(spark, *(partial(table.replace, contents[name]) for name, table in tables.items()))
 
 
 def publish_model(model: Model, folder: str) -> None:

@@ -12,6 +12,7 @@ from footfall.functions.channels import DEFAULT_SITES, SiteLists
 from footfall.functions.dates import DayRange
 from footfall.operators.star import Model
 from footfall.plans.build import build_model
+from footfall.plans.incremental import DERIVATIONS, reload_and_merge
 from footfall.plans.load import load_days
 from footfall.sources.warehouse import Warehouse
 
@@ -25,10 +26,16 @@ def refresh_window(
     days: DayRange,
     sites: SiteLists = DEFAULT_SITES,
     today: date | None = None,
+    incremental: bool = False,
 ) -> Model:
-    """Load a window of days, then rebuild the model over all loaded history."""
-    load_days(export, warehouse, days)
-    return build_model(export, warehouse, sites, today)
+    """Load a window of days, then rebuild the model over all loaded history.
+
+    With ``incremental``, the sessions and users that are already stored are merged and not
+    rebuilt. The result is the same, and a long history is then scanned but never shuffled.
+    """
+    merged = [name for name in DERIVATIONS if incremental and warehouse[name].exists()]
+    reload_and_merge(export, warehouse, days, merged)
+    return build_model(export, warehouse, sites, today, up_to_date=merged)
 
 
 def lookback_window(zone: str, lookback_days: int, now: datetime) -> DayRange:
@@ -47,10 +54,12 @@ def daily_refresh(
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     now: datetime | None = None,
     sites: SiteLists = DEFAULT_SITES,
+    incremental: bool = False,
 ) -> Model:
     """Reload the last few complete days, which picks up late events and heals missed runs."""
     days = lookback_window(zone, lookback_days, now or datetime.now(UTC))
-    return refresh_window(export, warehouse, days, sites, today=days.end + timedelta(1))
+    today = days.end + timedelta(1)
+    return refresh_window(export, warehouse, days, sites, today, incremental)
 
 
 def load_in_chunks(

@@ -107,11 +107,12 @@ def order_item_reconciliation(
     events: DataFrame, tolerance: float = ORDER_TOLERANCE_USD
 ) -> DataFrame:
     """The purchases whose total differs from the sum of their lines. Needs no shuffle."""
-    lines = F.col("items.item_revenue_in_usd")
+    lines = F.col("lines")
     line_sum = F.aggregate(lines, money(F.lit(0)), lambda total, line: total + money(or_zero(line)))
     difference = F.col("ordered") - F.col("listed")
     return (
         events.where(named("purchase"))
+        .withColumn("lines", F.col("items.item_revenue_in_usd"))
         .withColumn("ordered", money(or_zero("purchase_revenue_in_usd")))
         .withColumn("listed", or_zero(line_sum))
         .where(F.abs(difference) >= money(F.lit(tolerance)))

@@ -1,15 +1,14 @@
-"""A Spark session for running the jobs, and a way to run independent jobs side by side."""
+"""A Spark session for running the jobs, and two helpers for work that takes several jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
-
-T = TypeVar("T")
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings; the library works in any session.
 SETTINGS = {
@@ -35,7 +34,7 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs at once, so that none leaves the cluster idle in its tail.
 
     Waits for all of them, then raises the first error if there was one.
@@ -43,3 +42,12 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the executors' cache for a few jobs. Lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,20 +1,27 @@
-"""The raw export on storage: one folder ``shard=yyyyMMdd`` per day, of Parquet or JSON lines."""
+"""The raw export on storage: one folder per day, of Parquet or JSON lines."""
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.dates import DayRange, shard_name
+from footfall.functions.dates import DayRange
 from footfall.functions.numbers import or_zero
 from footfall.sources import folders
-from footfall.sources.schema import EXPORT
+from footfall.sources.schema import EVENT, EXPORT, TEXT, fields_of, record
 
 FORMATS = ("parquet", "json")
 
+# A day's folder is named as Spark partitions it, or after the daily table it was dumped from.
+SHARD_FOLDER = re.compile("(?:shard=|events_)([0-9]{8})")
+
+# The mark that :func:`read_export` leaves in the metadata of ``shard``.
+READ_BY_DAY = "read_by_day"
+
 
 def _checked(file_format: str) -> str:
     if file_format not in FORMATS:
@@ -27,23 +34,36 @@ def read_export(
     path: str,
     days: DayRange | None = None,
     file_format: str = "parquet",
-    stored_as: StructType = EXPORT,
+    stored_as: StructType = EVENT,
 ) -> DataFrame:
     """Read the shards of ``days``, or all of them, in the declared schema.
 
-    Folders outside the range are not even listed, and a day without a folder has no rows.
+    Folders outside the range are not even listed, and a day without a folder has no rows. A path
+    without any shard is an error, since loading from it would empty the stored days.
+
     Some exports hold numbers in text fields such as ``stream_id``. JSON needs no help with that;
     for Parquet, describe the files in ``stored_as`` and the fields are converted.
     """
-    if not folders.exists(spark, path):
-        raise FileNotFoundError(f"there is no export at {path}")
-    names = {name for name in folders.names_in(spark, path) if name.startswith("shard=")}
-    if days is not None:
-        names &= {f"shard={shard_name(day)}" for day in days}
-    reader = spark.read.format(_checked(file_format)).schema(stored_as)
-    reader = reader.options(basePath=path, mode="FAILFAST")
-    rows = reader.load([f"{path}/{name}" for name in sorted(names)])
-    return rows.selectExpr(*EXPORT.names) if stored_as == EXPORT else rows.to(EXPORT)
+    found = [match for match in map(SHARD_FOLDER.fullmatch, folders.names_in(spark, path)) if match]
+    if not found:
+        raise FileNotFoundError(f"{path} has no folders named shard=yyyyMMdd or events_yyyyMMdd")
+    wanted = (match[0] for match in found if days is None or date.fromisoformat(match[1]) in days)
+    paths = [f"{path}/{name}" for name in sorted(wanted)]
+    reader = spark.read.format(_checked(file_format)).option("mode", "FAILFAST")
+    if all(match[0].startswith("shard=") for match in found):
+        partitioned = record(**fields_of(stored_as), shard=TEXT)
+        rows, shard = reader.load(paths, schema=partitioned, basePath=path), F.col("shard")
+    else:
+        rows = reader.load(paths, schema=stored_as)
+        shard = F.regexp_extract("_metadata.file_path", f"{SHARD_FOLDER.pattern}/[^/]+$", 1)
+    rows = rows.select(shard.alias("shard"), *stored_as.names)
+    rows = rows if stored_as == EVENT else rows.to(EXPORT)
+    return rows.withMetadata("shard", {READ_BY_DAY: True})
+
+
+def is_read_by_day(export: DataFrame) -> bool:
+    """Whether the rows come from daily folders, and so can be written by day without a shuffle."""
+    return READ_BY_DAY in export.schema["shard"].metadata
 
 
 def write_shards(export: DataFrame, path: str, file_format: str = "parquet") -> None:
@@ -72,7 +92,7 @@ def shard_range(export: DataFrame) -> DayRange | None:
 def shard_inventory(export: DataFrame) -> DataFrame:
     """Per shard, its rows, the entries of its three lists and the time span it covers."""
 
-    def entries(one_field_of_list: str):
+    def entries(one_field_of_list: str) -> Column:
         return F.sum(or_zero(F.array_size(one_field_of_list)))
 
     return export.groupBy("shard").agg(

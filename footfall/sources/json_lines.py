@@ -30,10 +30,10 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The field in which Spark reports that it could not convert some part of a line.
 UNCONVERTED = "_footfall_unconverted"
 
-# The JSON values that text and amounts accept, as patterns over ``schema_of_variant``.
+# The JSON values that text and amounts accept, as ``schema_of_variant`` names them.
 ACCEPTED_KINDS = {
-    TEXT: r"^(VOID|STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))",
-    DOUBLE: r"^(VOID|BIGINT|DOUBLE|DECIMAL)",
+    TEXT: "{kind} IN ('STRING', 'VOID', 'BIGINT') OR {kind} RLIKE '^DECIMAL.(19|[23][0-9]),0'",
+    DOUBLE: "{kind} LIKE 'DECIMAL%' OR {kind} IN ('VOID', 'BIGINT', 'DOUBLE')",
 }
 
 
@@ -66,7 +66,8 @@ def _misfit_sql(path: str, kind: DataType) -> str:
     if isinstance(kind, ArrayType):
         return f"exists({path}, entry -> {_misfit_sql('entry', kind.elementType)})"
     if kind in ACCEPTED_KINDS:
-        return f"schema_of_variant({path}) NOT RLIKE r'{ACCEPTED_KINDS[kind]}'"
+        accepted = ACCEPTED_KINDS[kind].format(kind=f"schema_of_variant({path})")
+        return f"NOT ({accepted})"
     return "FALSE"
 
 

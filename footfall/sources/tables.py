@@ -87,8 +87,8 @@ class StoredTable:
             no_rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
 
     def _stored_folders(self, values: Iterable[PartitionValue] | None = None) -> list[str]:
-        prefix = f"{self.partition}="
-        names = {name for name in folders.names_in(self.spark, self.path) if name.startswith(prefix)}
+        prefix, entries = f"{self.partition}=", folders.names_in(self.spark, self.path)
+        names = {name for name in entries if name.startswith(prefix)}
         if values is not None:
             names &= {f"{prefix}{NULL_PARTITION if value is None else value}" for value in values}
         return sorted(names)

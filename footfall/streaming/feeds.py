@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -64,22 +64,21 @@ class Feed:
 
 def replay(
     rows: DataFrame,
-    arrival: Column,
     follow: Callable[[Inbox, str], Feed],
     schema: StructType = EXPORT,
     deliveries: int = 3,
 ) -> DataFrame:
     """Run a stream over stored rows as they once arrived, and return the table it leaves.
 
-    The span of ``arrival``, a number, is cut into equal deliveries. ``follow`` gets an inbox and a
-    working folder in scratch space, and is started from its checkpoint after each delivery.
+    The span of the numeric column ``arrival`` is cut into equal deliveries. ``follow`` gets an
+    inbox and a working folder in scratch space, and restarts from its checkpoint after each.
     """
     spark = rows.sparkSession
     root = folders.scratch_path(spark, "replay")
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    part = F.width_bucket(arrival, F.lit(first or 0), F.lit((last or 0) + 1), deliveries)
-    delivery = F.least(part, F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(root)
+    first, last = rows.agg(F.min("arrival"), F.max("arrival")).first()
+    part = F.width_bucket("arrival", F.lit(first or 0), F.lit((last or 0) + 1), deliveries)
+    parcelled = rows.withColumn("delivery", F.least(part, F.lit(deliveries))).drop("arrival")
+    parcelled.write.partitionBy("delivery").parquet(root)
 
     inbox = Inbox(spark, f"{root}/arrived-*", schema)
     for number in range(1, deliveries + 1):

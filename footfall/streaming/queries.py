@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +12,23 @@ from footfall.functions.dates import DAY, parse_day
 from footfall.functions.events import arrival_time
 from footfall.plans.load import daily_totals
 from footfall.sources import inputs
-from footfall.sources.schema import EXPORT_LINE
+from footfall.sources.schema import EXPORT, EXPORT_LINE
 from footfall.streaming import days, totals, visits
 from footfall.streaming.feeds import Feed, Inbox, replay
 
+COMMON_FIELDS = ("shard", "event_date", "event_timestamp", "event_name", "user_pseudo_id")
+
 
 def _replay_export(
-    spark: SparkSession, data_dir: str, follow: Callable[[Inbox, str], Feed]
+    spark: SparkSession,
+    data_dir: str,
+    follow: Callable[[Inbox, str], Feed],
+    fields: Sequence[str] = EXPORT.names,
 ) -> DataFrame:
+    """Replay the export in order of arrival, copying only the ``fields`` that the stream reads."""
     shard_start = F.unix_date(parse_day("shard")).cast("long") * DAY
-    arrival = F.coalesce(arrival_time(), shard_start)
-    return replay(inputs.export(spark, data_dir), arrival, follow).drop("bucket")
+    arrival = F.coalesce(arrival_time(), shard_start).alias("arrival")
+    return replay(inputs.export(spark, data_dir).select(*fields, arrival), follow).drop("bucket")
 
 
 def stream_refresh_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,27 +38,29 @@ def stream_refresh_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session fact as the stream maintained it."""
-    return _replay_export(spark, data_dir, visits.follow_sessions)
+    fields = [*COMMON_FIELDS, "event_params", "ecommerce", "device", "geo", "traffic_source"]
+    return _replay_export(spark, data_dir, visits.follow_sessions, fields)
 
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart additions that no purchase followed within 30 minutes."""
-    return _replay_export(spark, data_dir, visits.follow_abandoned_carts)
+    fields = [*COMMON_FIELDS, "event_params", "event_value_in_usd"]
+    return _replay_export(spark, data_dir, visits.follow_abandoned_carts, fields)
 
 
 def stream_channel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per marketing channel as the stream maintained them."""
     follow = partial(totals.follow_channel_totals, sites=inputs.sites(spark, data_dir))
-    return _replay_export(spark, data_dir, follow)
+    return _replay_export(spark, data_dir, follow, [*COMMON_FIELDS, "ecommerce", "traffic_source"])
 
 
 def stream_unique_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ledger, with each transaction exactly once."""
-    return _replay_export(spark, data_dir, totals.follow_orders)
+    return _replay_export(spark, data_dir, totals.follow_orders, [*COMMON_FIELDS, "ecommerce"])
 
 
 def stream_intraday_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly users, purchases and revenue from the raw streaming export."""
     lines = inputs.table(spark, data_dir, "export_lines")
-    hours = replay(lines, F.unix_micros("received_at"), totals.follow_hourly_totals, EXPORT_LINE)
-    return hours.drop("bucket")
+    arriving = lines.withColumn("arrival", F.unix_micros("received_at"))
+    return replay(arriving, totals.follow_hourly_totals, EXPORT_LINE).drop("bucket")

@@ -13,6 +13,7 @@ from footfall.functions.events import FIRST_VISIT_EVENTS, has_order_id, named
 from footfall.functions.numbers import money, money_sum
 from footfall.operators.flatten import plain_events
 from footfall.operators.merge import merge_into
+from footfall.session import cached
 from footfall.sources.json_lines import REJECTED_LINE, parse_lines
 from footfall.sources.schema import LONG, fields_of, record
 from footfall.sources.tables import StoredTable
@@ -134,12 +135,9 @@ def follow_hourly_totals(inbox: Inbox, folder: str, every: str | None = None) ->
     quarantine = StoredTable(inbox.spark, f"{folder}/quarantine", QUARANTINED_LINE, "batch")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             rejected = batch.where(is_bad).withColumn("batch", F.lit(batch_id))
             quarantine.replace_partitions(rejected, [batch_id])
             hours.absorb(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     return Feed.start(lines, absorb, hours.table, f"{folder}/checkpoint", every)

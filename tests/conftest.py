@@ -13,9 +13,13 @@ from footfall.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # A zone far from UTC, to show that no result depends on the session's.
-    settings = {"spark.sql.session.timeZone": "Pacific/Chatham", "spark.driver.memory": "6g"}
+def spark(tmp_path_factory):
+    settings = {
+        # A zone far from UTC, to show that no result depends on the session's.
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.driver.memory": "6g",
+    }
     session = open_session(local_settings(8) | settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
