@@ -48,8 +48,11 @@ def session_depths(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     many. Chaining these tables in time order gives the exact depth.
     """
     time = F.col("event_timestamp")
-    marks = events.where(named(*steps) & time.isNotNull() & F.col("session_id").isNotNull()).select(
-        *SESSION_KEY, "event_name", time, time_bucket(time, HOUR).alias("hour")
+    marks = (
+        events.where(named(*steps) & time.isNotNull() & F.col("session_id").isNotNull())
+        .select(*SESSION_KEY, "event_name", time)
+        .distinct()
+        .withColumn("hour", time_bucket(time, HOUR))
     )
     in_hour = Window.partitionBy(*SESSION_KEY, "hour")
 

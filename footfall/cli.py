@@ -17,7 +17,7 @@ from footfall.functions.channels import DEFAULT_SITES, SiteLists
 from footfall.functions.dates import DayRange
 from footfall.functions.selection import Selection
 from footfall.operators.measures import KPIS, Facts
-from footfall.plans import build, load, publish, refresh
+from footfall.plans import build, load, publish, refresh, repair
 from footfall.quality import export_checks, rules, verification
 from footfall.session import local_settings, open_session
 from footfall.sources.export import FORMATS, read_export, write_shards
@@ -76,6 +76,7 @@ COMMAND_OPTIONS = {
     "build": ("export warehouse", "format sites today"),
     "backfill": ("export warehouse start end", "format chunk-days resume sites today"),
     "refresh": ("export warehouse zone", "format lookback-days now incremental sites"),
+    "repair": ("export warehouse start end", "format sites today"),
     "verify": ("export warehouse", "format"),
     "check": ("export warehouse", "format today"),
     "publish": ("export warehouse output", "format"),
@@ -144,6 +145,13 @@ class Commands:
             self.options.incremental,
         )
 
+    def repair(self) -> None:
+        """Reload the days that no longer match the export, then rebuild the model if any did."""
+        repaired = repair.repair_days(self._export(self._days()), self._warehouse(), self._days())
+        _show(repaired.orderBy("date_key"))
+        if not repaired.isEmpty():
+            self.build()
+
     def verify(self) -> None:
         """Show row counts, repeated ids, dimension keys, orphans and platforms."""
         model = build.open_model(self._export(), self._warehouse())

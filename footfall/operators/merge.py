@@ -18,7 +18,8 @@ def merge_into(
 
     ``touched`` names all keys that changed, if there are more than ``rows`` has: the others are
     deleted. Only partitions that lose or gain a row are rewritten, and a row may move between
-    them. Repeating a merge changes nothing.
+    them. Repeating a merge changes nothing. If the application dies in the very moment of the
+    swap, though, a partition can be missing, and the table has to be rebuilt.
     """
     table.create()
     with cached(rows.select(*table.schema.names)) as changed:

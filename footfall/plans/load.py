@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import shard_name
@@ -21,6 +21,11 @@ from footfall.sources.warehouse import Warehouse
 LOAD_TOTALS = ("events", "distinct_ids", "max_event_id", "purchases", "revenue_usd")
 
 
+def is_well_filed() -> Column:
+    """True for export rows whose ``event_date`` is their shard; never null."""
+    return F.col("event_date").eqNullSafe(F.col("shard"))
+
+
 def load_days(
     export: DataFrame, warehouse: Warehouse, days: Collection[date], strict: bool = False
 ) -> None:
@@ -39,7 +44,7 @@ def load_days(
     delivered = export.where(F.col("shard").isin(shards))
     if strict:
         require_loadable(delivered)
-    well_filed = F.col("event_date").eqNullSafe(F.col("shard"))
+    well_filed = is_well_filed()
     _, events = run_together(
         warehouse.spark,
         lambda: warehouse["quarantine"].replace_partitions(delivered.where(~well_filed), shards),

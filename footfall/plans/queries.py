@@ -19,7 +19,7 @@ from footfall.operators.measures import Facts, measures
 from footfall.operators.sessions import SESSION_KEY
 from footfall.operators.skew import join_on
 from footfall.operators.star import filter_model
-from footfall.plans import build, incremental, load, publish, refresh
+from footfall.plans import build, incremental, load, publish, refresh, repair
 from footfall.plans.rehearsal import (
     built_model,
     exported_days,
@@ -132,6 +132,18 @@ def daily_refresh(
     )
 
 
+def repair_stale_days(
+    spark: SparkSession, data_dir: str, restated_days: DayRange = inputs.RESTATED_DAYS
+) -> DataFrame:
+    """Find and reload the days that the restated delivery changed, and total them as now stored."""
+    warehouse, restated = loaded_warehouse(spark, data_dir), inputs.restated(spark, data_dir)
+    export = with_restated(inputs.export(spark, data_dir), restated, restated_days)
+    repaired = repair.repair_days(export, warehouse, exported_days(export))
+    totals = load.daily_totals(warehouse["fact_events"].read(), ["events", "revenue_usd"])
+    before = repaired.select("date_key", F.col("stored_events").alias("events_before"))
+    return before.join(totals, "date_key", "left").fillna({"events": 0})
+
+
 def _warehouse_with(spark: SparkSession, data_dir: str, table: str) -> Warehouse:
     warehouse = loaded_warehouse(spark, data_dir)
     warehouse[table].replace(incremental.DERIVATIONS[table].build(warehouse["fact_events"].read()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import each_day, parse_day
 from footfall.functions.events import has_order_id, named
-from footfall.functions.numbers import money, or_zero
+from footfall.functions.numbers import money, money_sum, or_zero
 from footfall.functions.rows import stack
 from footfall.operators.sessions import SESSION_KEY
 from footfall.quality.verification import LISTED_IDS, most_repeated
@@ -126,3 +126,20 @@ def order_item_reconciliation(
             difference.cast("double").alias("difference_usd"),
         )
     )
+
+
+def consent_coverage(events: DataFrame) -> DataFrame:
+    """Per platform and consent state, the events and revenue that no user or visit accounts for.
+
+    Without consent, events carry no ids. They then count as one user and as no session at all,
+    which lifts the conversion rate.
+    """
+    unplaced = F.col("user_key").isNull() | F.col("session_id").isNull()
+    revenue = F.col("purchase_revenue_in_usd")
+    return events.groupBy("platform", "analytics_storage").agg(
+        F.count("*").alias("events"),
+        F.count_if(F.col("user_key").isNull()).alias("events_without_user"),
+        F.count_if(F.col("session_id").isNull()).alias("events_without_session"),
+        or_zero(money_sum(revenue)).alias("revenue_usd"),
+        or_zero(money_sum(F.when(unplaced, revenue))).alias("unplaced_revenue_usd"),
+    )

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from footfall.functions.dates import each_day, local_day, parse_day
+from footfall.functions.dates import DayRange, each_day, local_day, parse_day
 from footfall.functions.events import arrival_time
-from footfall.functions.numbers import or_zero, ratio
+from footfall.functions.numbers import money, money_sum, or_zero, ratio
 from footfall.functions.params import SLOTS, STANDARD_PARAMS, any_misplaced, any_repeated
+from footfall.functions.rows import stack
+from footfall.operators.event_ids import IDENTITY
 from footfall.operators.ranking import across
 from footfall.sources.export import shard_range
-from footfall.sources.schema import EXPORT, TEXT, fields_of, record
+from footfall.sources.schema import EVENT, EXPORT, TEXT, fields_of, record
 from footfall.sources.tables import StoredTable
 
 # Problems that stop a strict load. The others only cost a value.
@@ -111,6 +113,47 @@ def parameter_profile(export: DataFrame) -> DataFrame:
     )
 
 
+def restatement_changes(export: DataFrame, restated: DataFrame, days: DayRange) -> DataFrame:
+    """Per shard delivered again, how many events stayed, changed, came and went, and their money.
+
+    Events are matched by identity and then by content, as counts, so copies need no pairing.
+    """
+    content = F.md5(F.to_json(F.struct(*EVENT.names))).alias("content")
+    revenue = money("ecommerce.purchase_revenue_in_usd")
+    deliveries = (
+        rows.where(days.covers_shard()).select(
+            "shard", *IDENTITY, content, F.lit(is_new).alias("is_new"), signed.alias("revenue")
+        )
+        for rows, is_new, signed in ((export, False, -revenue), (restated, True, revenue))
+    )
+    changed = F.least("gone", "come")
+    return (
+        stack(deliveries)
+        .groupBy("shard", *IDENTITY, "content")
+        .agg(
+            F.count_if(~F.col("is_new")).alias("old"),
+            F.count_if("is_new").alias("new"),
+            F.sum("revenue").alias("revenue"),
+        )
+        .withColumn("same", F.least("old", "new"))
+        .groupBy("shard", *IDENTITY)
+        .agg(
+            F.sum("same").alias("same"),
+            F.sum(F.col("old") - F.col("same")).alias("gone"),
+            F.sum(F.col("new") - F.col("same")).alias("come"),
+            F.sum("revenue").alias("revenue"),
+        )
+        .groupBy("shard")
+        .agg(
+            F.sum("same").alias("unchanged_events"),
+            F.sum(changed).alias("changed_events"),
+            F.sum(F.col("come") - changed).alias("added_events"),
+            F.sum(F.col("gone") - changed).alias("removed_events"),
+            or_zero(money_sum("revenue")).alias("revenue_change_usd"),
+        )
+    )
+
+
 def lookback_coverage(export: DataFrame, runs: DataFrame, zone: str) -> DataFrame:
     """Per shard, the refreshes that covered it, the events they missed and the lookback needed.
 

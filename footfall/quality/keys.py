@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import or_zero
 from footfall.functions.rows import each_of, stack, summarize_as
+from footfall.operators.skew import lookup
 from footfall.operators.star import LINKS, Model
 
 # The short name of each fact in test names and audit results.
@@ -88,8 +89,8 @@ def orphan_rows(model: Model, fact: str, dimension: str) -> DataFrame:
     """The very rows of a fact that :func:`orphans` counts, for whoever has to repair them."""
     link = LINKS[dimension]
     rows = model[fact].dropna(subset=[link.fact_key]) if link.optional else model[fact]
-    known = model[dimension].select(F.col(link.key).alias("_known"))
-    return rows.join(known, F.col(link.fact_key) == F.col("_known"), "anti")
+    known = model[dimension].select(F.col(link.key).alias(link.fact_key)).dropna().distinct()
+    return lookup(rows, known, [link.fact_key], spread_by=rows.columns, how="anti")
 
 
 def orphan_keys(model: Model, facts: Sequence[str], dimensions: Sequence[str]) -> DataFrame:

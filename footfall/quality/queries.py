@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.dates import DayRange
 from footfall.operators.flatten import read_events
 from footfall.operators.star import Model
 from footfall.plans.rehearsal import built_model
@@ -42,6 +43,19 @@ def parameter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_checks.parameter_profile(inputs.export(spark, data_dir))
 
 
+def restatement_changes(
+    spark: SparkSession, data_dir: str, days: DayRange = inputs.RESTATED_DAYS
+) -> DataFrame:
+    """What the restated delivery changes in each of its shards."""
+    export, restated = inputs.export(spark, data_dir), inputs.restated(spark, data_dir)
+    return export_checks.restatement_changes(export, restated, days)
+
+
+def consent_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events and revenue that missing consent keeps out of user and session figures."""
+    return audits.consent_coverage(read_events(spark, data_dir))
+
+
 def lookback_coverage(
     spark: SparkSession, data_dir: str, zone: str = inputs.TIME_ZONE
 ) -> DataFrame:

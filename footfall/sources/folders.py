@@ -37,6 +37,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in files.globStatus(location) or ()]
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it, unless it exists."""
+    files, location = _locate(spark, path)
+    files.createNewFile(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path on the same file system."""
     files, location = _locate(spark, source)

@@ -114,6 +114,10 @@ def ingest_lines(lines: DataFrame, target: str) -> Ingested:
     spark = lines.sparkSession
     events = StoredTable(spark, f"{target}/events", INGESTED_EVENT, "shard")
     rejected = StoredTable(spark, f"{target}/rejected", REJECTED_LINE, "shard")
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        # Text compresses so well that one small file can hold minutes of parsing.
+        lines = lines.repartition(cores, "line_id")
     good = F.col("status") == "ok"
     parsed = parse_lines(lines).withColumn("payload", F.when(~good, F.col("payload")))
     parsed = materialize(parsed, "parsed-lines")

@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from zlib import crc32
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from footfall.session import run_together
 from footfall.sources import folders
 
 PartitionValue = date | int | str | None
@@ -17,14 +21,19 @@ PartitionValue = date | int | str | None
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class ForeignFolderError(ValueError):
+    """A table was to be written where something else is stored."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A folder of Parquet files, split into one subfolder per value of ``partition`` if given.
 
-    Rows are only ever replaced through Spark's own writer. Partitions use its dynamic overwrite,
-    which stages new files out of sight and swaps them in once every task has succeeded, so a
-    failed write leaves the table as it was. The swap takes one step per partition: if the
-    application dies in the middle of it, repeat the write. A table has one writer at a time.
+    Rows are only ever replaced through Spark's own writer, and only in a folder that this table
+    created. Partitions use dynamic overwrite, which stages new files out of sight and swaps them
+    in once every task has succeeded, so a failed write leaves the table as it was. The swap takes
+    one step per partition: if the application dies in the middle of it, repeat the write. A table
+    has one writer at a time.
     """
 
     spark: SparkSession
@@ -43,7 +52,8 @@ class StoredTable:
 
     def empty(self) -> DataFrame:
         """No rows, in the table's schema."""
-        return self._scan([])
+        no_rows = F.lit(None).cast(ArrayType(self.schema))
+        return self.spark.range(0, numPartitions=1).select(F.inline(no_rows))
 
     def read(self) -> DataFrame:
         """The rows stored at this moment. Read again after a write."""
@@ -76,15 +86,17 @@ class StoredTable:
     def _swap(self, rows: DataFrame, outdated: list[str]) -> None:
         """Overwrite the partitions that have rows, then the other ``outdated`` ones with none."""
         paths = [f"{self.path}/{name}" for name in outdated]
-        old_files = set(self._scan(paths).inputFiles()) if paths else set()
+        old_files = self._files(paths)
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
-        if not old_files:
-            return
-        surviving = old_files.intersection(self._scan(paths).inputFiles())
-        for name in sorted({file.split("/")[-2] for file in surviving}):
-            no_rows = self.empty().drop(self.partition)
-            no_rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        emptied = {file.split("/")[-2] for file in old_files & self._files(paths)}
+        run_together(self.spark, *(partial(self._write_empty, name) for name in emptied))
+
+    def _write_empty(self, folder: str) -> None:
+        self.empty().drop(self.partition).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def _files(self, paths: list[str]) -> set[str]:
+        return set(self._scan(paths).inputFiles()) if paths else set()
 
     def _stored_folders(self, values: Iterable[PartitionValue] | None = None) -> list[str]:
         prefix, entries = f"{self.partition}=", folders.names_in(self.spark, self.path)
@@ -94,15 +106,28 @@ class StoredTable:
         return sorted(names)
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if paths:
-            reader = reader.option("basePath", self.path)
+        if not paths:
+            return self.empty()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).selectExpr(*self.schema.names)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few, full files; Spark splits one that outgrows a task."""
         return rows if self.partition is None else rows.hint("rebalance", self.partition)
 
+    def _claim(self) -> None:
+        """Mark the folder as this table's, so that a mistyped path can never overwrite other data.
+
+        The mark is an empty file beside the folder, named after the table and its columns.
+        """
+        parent, slash, name = self.path.rpartition("/")
+        mark = f"{parent}{slash}_{name}.{crc32(' '.join(self.schema.names).encode()):08x}"
+        if not folders.exists(self.spark, mark):
+            if folders.names_in(self.spark, self.path):
+                raise ForeignFolderError(f"{self.path} holds other data; choose another folder")
+            folders.touch(self.spark, mark)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self._claim()
         writer = rows.selectExpr(*self.schema.names).write
         return writer if self.partition is None else writer.partitionBy(self.partition)

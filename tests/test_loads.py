@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pytest
@@ -13,8 +14,11 @@ from footfall.operators.flatten import flatten_events
 from footfall.operators.measures import Facts, measures
 from footfall.plans import build, incremental, publish, refresh
 from footfall.plans.load import full_reload, load_days
+from footfall.plans.repair import repair_days
 from footfall.quality.export_checks import BadExportError
 from footfall.sources import folders
+from footfall.sources.model_schema import FACT_EVENTS
+from footfall.sources.tables import ForeignFolderError
 from tests.compare import assert_rows
 from tests.events import days, event, export_of, jan, shopping_visit
 
@@ -98,6 +102,32 @@ def test_a_full_reload_leaves_nothing_of_the_old_content(spark, warehouse):
     assert_rows(stored(warehouse), [(2, "new")])
 
 
+def test_a_table_never_overwrites_what_it_did_not_write(spark, warehouse, tmp_path):
+    notes = tmp_path / "warehouse" / "dim_geo" / "notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.write_text("someone's work")
+    with pytest.raises(ForeignFolderError):
+        warehouse["dim_geo"].replace(warehouse["dim_geo"].empty())
+    assert notes.exists()
+
+    full_reload(export_of(spark, [event()]), warehouse)
+    lean = replace(warehouse["fact_events"], schema=FACT_EVENTS[:2])
+    with pytest.raises(ForeignFolderError):
+        lean.replace(lean.empty())
+    assert_rows(stored(warehouse), [(5, "U1")])
+
+
+def test_a_repair_reloads_only_the_days_whose_content_differs(spark, warehouse):
+    same, moved = event(day=3), event(day=4, stream_id="a")
+    load_days(export_of(spark, [same, moved, event(day=5)]), warehouse, days(3, 6))
+    corrected = moved | {"stream_id": None, "platform": "a"}
+    export = export_of(spark, [same, corrected, event(day=6), event(day=6)])
+    repaired = repair_days(export, warehouse, days(3, 6))
+    assert_rows(repaired, [(jan(4), 1, 1), (jan(5), 1, 0), (jan(6), 0, 2)])
+    assert_rows(warehouse["fact_events"].read(), flatten_events(export))
+    assert repair_days(export, warehouse, days(3, 6)).isEmpty()
+
+
 def test_nothing_is_built_on_an_empty_fact(spark, warehouse):
     export = export_of(spark, shopping_visit())
     with pytest.raises(build.EmptyFactError):

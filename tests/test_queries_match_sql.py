@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall import plain_sql
@@ -20,9 +22,22 @@ def data_dir(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir, request):
+    """The selected comparisons, run a few at a time since each one leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark.newSession(), data_dir), STATEMENTS[name], data_dir)
+
+    selected = (test for test in request.session.items if test.function is test_query)
+    with ThreadPoolExecutor(4) as pool:
+        names = (test.callspec.params["name"] for test in selected)
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
