@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from footfall.functions.channels import DEFAULT_SITES, SiteLists, Traffic
+from footfall.functions.channels import DEFAULT_SITES, SiteLists, with_channel
 from footfall.functions.dates import DayRange, each_period
 from footfall.functions.events import blank_as_null, named
 from footfall.functions.rows import each_of, row_list
@@ -46,7 +46,8 @@ def daily_user_sketches(events: DataFrame, sites: SiteLists = DEFAULT_SITES) ->
             F.hll_sketch_agg(F.xxhash64("user_key"), SKETCH_BITS).alias("users"),
             F.count("*").alias("events"),
         )
-        .groupBy("date_key", Traffic.of().channel(sites).alias("channel"))
+        .transform(with_channel, sites)
+        .groupBy("date_key", "channel")
         .agg(F.hll_union_agg("users").alias("users"), F.sum("events").alias("events"))
     )
 

@@ -22,3 +22,8 @@ def named_queries() -> dict[str, Query]:
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def describe_queries() -> str:
+    """One line per query, with its name and what it returns."""
+    return "\n".join(f"{name:28}{query.__doc__}" for name, query in named_queries().items())

@@ -12,7 +12,7 @@ from zoneinfo import ZoneInfoNotFoundError
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.catalog import named_queries
+from footfall.catalog import describe_queries, named_queries
 from footfall.functions.channels import DEFAULT_SITES, SiteLists
 from footfall.functions.dates import DayRange
 from footfall.functions.selection import Selection
@@ -31,6 +31,9 @@ from footfall.streaming.feeds import Inbox
 
 SHOWN_ROWS = 100
 
+# The order ledger's state grows with the orders, so it is kept on disk and not on the heap.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 STREAMS = {
     "days": days.follow_days,
     "sessions": visits.follow_sessions,
@@ -62,7 +65,7 @@ OPTIONS = {
     "kpi": {"choices": list(KPIS), "default": "Total users"},
     "table": {"choices": list(STREAMS), "help": "what the stream keeps current"},
     "every": {"help": 'interval such as "5 minutes"; by default catch up once and stop'},
-    "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "a query listed below"},
     "cores": {"type": int, "help": "run on this machine with so many cores"},
 }
 
@@ -185,6 +188,8 @@ class Commands:
         table, follow = self.options.table, STREAMS[self.options.table]
         if table == "channels":
             follow = partial(follow, sites=self._sites())
+        if table == "orders":
+            self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         inbox = Inbox(self.spark, self.options.input, EXPORT_LINE if table == "hours" else EXPORT)
         follow(inbox, self.options.output, self.options.every).query.awaitTermination()
 
@@ -222,7 +227,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (required, optional) in COMMAND_OPTIONS.items():
         purpose = inspect.getdoc(getattr(Commands, name))
-        command = commands.add_parser(name, help=purpose, description=purpose)
+        command = commands.add_parser(
+            name,
+            help=purpose,
+            description=purpose,
+            epilog=describe_queries() if name == "query" else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for option in required.split():
             command.add_argument(f"--{option}", required=True, **OPTIONS[option])
         for option in [*optional.split(), "cores"]:

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Site names without prefix or domain ending, by category.
@@ -54,69 +53,77 @@ EMAIL_SPELLINGS = ("email", "e-mail", "e_mail", "e mail")
 # Campaigns about a shop: "shop", "eshop" and "windowshopping" match, "workshop" does not.
 SHOP_CAMPAIGN = "(?<![a-df-z])shop|shopping"
 
+# Where the model holds a traffic source's source, medium and campaign.
+TRAFFIC_COLUMNS = ("traffic_source", "traffic_medium", "traffic_campaign")
 
-@dataclass(frozen=True)
-class Traffic:
-    """Source, medium and campaign as the rules see them: lower case, with null as empty text."""
-
-    source: Column
-    medium: Column
-    campaign: Column
-
-    @classmethod
-    def of(
-        cls,
-        source: str = "traffic_source",
-        medium: str = "traffic_medium",
-        campaign: str = "traffic_campaign",
-    ) -> Traffic:
-        """Fold the three named columns. White space is kept, since it changes the match."""
-        return cls(*(F.lower(F.coalesce(name, F.lit(""))) for name in (source, medium, campaign)))
-
-    def flags(self, sites: SiteLists = DEFAULT_SITES) -> dict[str, Column]:
-        """Whether the traffic is paid, search, social, video or shopping. Several can hold."""
-        medium = self.medium
-        is_alias = self.source.isin(*sites.get("social_alias", ()))
-        return {
-            "is_paid": medium.contains("cp") | medium.isin(*PAID_MEDIUMS) | medium.like("paid%"),
-            "is_search": self._comes_from(sites, "search"),
-            "is_social": self._comes_from(sites, "social") | is_alias,
-            "is_video": self._comes_from(sites, "video"),
-            "is_shopping": self._comes_from(sites, "shopping") | self.campaign.rlike(SHOP_CAMPAIGN),
-        }
-
-    def channel(self, sites: SiteLists = DEFAULT_SITES) -> Column:
-        """The first channel whose rule holds, else ``Unassigned``."""
-        source, medium = self.source, self.medium
-        paid, search, social, video, shopping = self.flags(sites).values()
-        pushed = medium.endswith("push") | medium.rlike("mobile|notification")
-        rules = {
-            "Direct": (source == DIRECT_SOURCE) & medium.isin(*DIRECT_MEDIUMS),
-            "Cross-network": self.campaign.contains("cross-network"),
-            "Paid Shopping": paid & shopping,
-            "Paid Search": paid & search,
-            "Paid Social": paid & social,
-            "Paid Video": paid & video,
-            "Display": medium.isin(*DISPLAY_MEDIUMS),
-            "Paid Other": paid,
-            "Organic Shopping": shopping,
-            "Organic Social": social | medium.isin(*SOCIAL_MEDIUMS),
-            "Organic Video": video | medium.contains("video"),
-            "Organic Search": search | (medium == "organic"),
-            "Referral": medium.isin(*REFERRAL_MEDIUMS),
-            "Email": source.isin(*EMAIL_SPELLINGS) | medium.isin(*EMAIL_SPELLINGS),
-            "Affiliates": medium == "affiliate",
-            "Audio": medium == "audio",
-            "SMS": (source == "sms") | (medium == "sms"),
-            "Mobile Push Notifications": pushed | (source == "firebase"),
-        }
-        matches = (F.when(holds, channel) for channel, holds in rules.items())
-        return F.coalesce(*matches, F.lit("Unassigned"))
-
-    def _comes_from(self, sites: SiteLists, category: str) -> Column:
-        """The whole source is an allowed prefix, a listed site and perhaps a domain ending."""
-        if not sites.get(category):
-            return F.lit(False)
-        prefixes = "|".join(map(re.escape, HOST_PREFIXES[category]))
-        names = "|".join(map(re.escape, sites[category]))
-        return self.source.rlike(rf"^(?:{prefixes})?(?:{names})(?:\.[a-z.]+)?\z")
+
+def fold_traffic(columns: Sequence[str] = TRAFFIC_COLUMNS) -> Column:
+    """A struct of ``source``, ``medium`` and ``campaign`` as the rules see them.
+
+    That is in lower case, with null as empty text. White space is kept and changes the match.
+    """
+    texts = (F.lower(F.coalesce(column, F.lit(""))) for column in columns)
+    names = ("source", "medium", "campaign")
+    return F.struct(*(text.alias(name) for text, name in zip(texts, names)))
+
+
+def _comes_from(source: Column, sites: SiteLists, category: str) -> Column:
+    """The whole source is an allowed prefix, a listed site and perhaps a domain ending."""
+    if not sites.get(category):
+        return F.lit(False)
+    prefixes = "|".join(map(re.escape, HOST_PREFIXES[category]))
+    names = "|".join(map(re.escape, sites[category]))
+    return source.rlike(rf"^(?:{prefixes})?(?:{names})(?:\.[a-z.]+)?\z")
+
+
+def traffic_flags(traffic: Column, sites: SiteLists = DEFAULT_SITES) -> dict[str, Column]:
+    """Whether folded traffic is paid, search, social, video or shopping. Several can hold."""
+    source, medium, campaign = traffic.source, traffic.medium, traffic.campaign
+    is_alias = source.isin(*sites.get("social_alias", ()))
+    return {
+        "is_paid": medium.contains("cp") | medium.isin(*PAID_MEDIUMS) | medium.startswith("paid"),
+        "is_search": _comes_from(source, sites, "search"),
+        "is_social": _comes_from(source, sites, "social") | is_alias,
+        "is_video": _comes_from(source, sites, "video"),
+        "is_shopping": _comes_from(source, sites, "shopping") | campaign.rlike(SHOP_CAMPAIGN),
+    }
+
+
+def channel_of(traffic: Column, sites: SiteLists = DEFAULT_SITES) -> Column:
+    """The first channel whose rule holds for folded traffic, else ``Unassigned``."""
+    source, medium = traffic.source, traffic.medium
+    paid, search, social, video, shopping = traffic_flags(traffic, sites).values()
+    pushed = medium.endswith("push") | medium.rlike("mobile|notification")
+    rules = {
+        "Direct": (source == DIRECT_SOURCE) & medium.isin(*DIRECT_MEDIUMS),
+        "Cross-network": traffic.campaign.contains("cross-network"),
+        "Paid Shopping": paid & shopping,
+        "Paid Search": paid & search,
+        "Paid Social": paid & social,
+        "Paid Video": paid & video,
+        "Display": medium.isin(*DISPLAY_MEDIUMS),
+        "Paid Other": paid,
+        "Organic Shopping": shopping,
+        "Organic Social": social | medium.isin(*SOCIAL_MEDIUMS),
+        "Organic Video": video | medium.contains("video"),
+        "Organic Search": search | (medium == "organic"),
+        "Referral": medium.isin(*REFERRAL_MEDIUMS),
+        "Email": source.isin(*EMAIL_SPELLINGS) | medium.isin(*EMAIL_SPELLINGS),
+        "Affiliates": medium == "affiliate",
+        "Audio": medium == "audio",
+        "SMS": (source == "sms") | (medium == "sms"),
+        "Mobile Push Notifications": pushed | (source == "firebase"),
+    }
+    matches = (F.when(holds, channel) for channel, holds in rules.items())
+    return F.coalesce(*matches, F.lit("Unassigned"))
+
+
+def with_channel(
+    rows: DataFrame,
+    sites: SiteLists = DEFAULT_SITES,
+    name: str = "channel",
+    columns: Sequence[str] = TRAFFIC_COLUMNS,
+) -> DataFrame:
+    """Add each row's channel. Its traffic is folded once and not again for every rule."""
+    folded = rows.withColumn(name, fold_traffic(columns))
+    return folded.withColumn(name, channel_of(F.col(name), sites))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.channels import DEFAULT_SITES, SiteLists, Traffic
+from footfall.functions.channels import DEFAULT_SITES, SiteLists, with_channel
 from footfall.functions.dates import DayRange
 from footfall.functions.events import latest, latest_known
 from footfall.functions.keys import KEY_ATTRIBUTES, hash_key_sql
@@ -60,7 +60,7 @@ def dim_geo(events: DataFrame) -> DataFrame:
 def dim_traffic_source(events: DataFrame, sites: SiteLists = DEFAULT_SITES) -> DataFrame:
     """Each medium, campaign and source through which users first came, with its channel."""
     sources = _hashed_dimension(events, "traffic_source_key", list(TRAFFIC_ATTRIBUTES))
-    return sources.withColumn(CHANNEL_COLUMN, Traffic.of().channel(sites))
+    return with_channel(sources, sites, CHANNEL_COLUMN)
 
 
 def dim_app_info(events: DataFrame) -> DataFrame:

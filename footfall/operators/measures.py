@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.channels import SiteLists, Traffic
+from footfall.functions.channels import SiteLists, with_channel
 from footfall.functions.events import FIRST_VISIT_EVENTS, blank_as_null, named
 from footfall.functions.numbers import money
 from footfall.functions.rows import each_of, stack
@@ -155,7 +155,8 @@ class Facts:
 
     def with_channel(self, sites: SiteLists, *keep: str) -> Facts:
         """Add ``channel`` from the ``TRAFFIC`` attributes, classifying rolled-up rows only."""
-        return self.rolled_up(*TRAFFIC, *keep).derive(channel=Traffic.of(*TRAFFIC).channel(sites))
+        rolled_up = self.rolled_up(*TRAFFIC, *keep)
+        return rolled_up.transform(lambda rows: with_channel(rows, sites, columns=TRAFFIC))
 
     def in_grouping_sets(self, sets: Sequence[Sequence[str]]) -> Facts:
         """Repeat the rows per set. An attribute outside it is null, and its ``all_<name>`` true."""

@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.channels import Traffic
+from footfall.functions import channels
 from footfall.functions.keys import KEY_ATTRIBUTES
 from footfall.functions.params import STANDARD_PARAMS, Param
 from footfall.operators import dimensions, flatten, periods, sessions, star
 from footfall.operators.event_ids import IDENTITY, with_event_ids
 from footfall.operators.flatten import read_events
 from footfall.sources import inputs
-from footfall.sources.model_schema import CHANNEL_COLUMN, TRAFFIC_ATTRIBUTES
+from footfall.sources.model_schema import CHANNEL_COLUMN
 
 # Custom parameters worth a column of their own, next to the standard ones.
 CUSTOM_PARAMS = {
@@ -62,26 +62,23 @@ def flatten_user_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.flatten_user_properties(inputs.export(spark, data_dir))
 
 
-def _folded_traffic(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Traffic]:
-    """Events per lower-cased source, medium and campaign. Spellings are counted before folding."""
-    spellings = read_events(spark, data_dir).groupBy(*TRAFFIC_ATTRIBUTES).count()
-    folded = vars(Traffic.of())
-    counts = spellings.groupBy(*(value.alias(name) for name, value in folded.items()))
-    return counts.agg(F.sum("count").alias("events")), Traffic(*map(F.col, folded))
+def _folded_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per folded ``traffic``. Spellings are counted first, so that few rows are folded."""
+    spellings = read_events(spark, data_dir).groupBy(*channels.TRAFFIC_COLUMNS).count()
+    folded = spellings.groupBy(channels.fold_traffic().alias("traffic"))
+    return folded.agg(F.sum("count").alias("events"))
 
 
 def traffic_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each traffic source marked as paid, search, social, video or shopping."""
-    counts, traffic = _folded_traffic(spark, data_dir)
-    flags = traffic.flags(inputs.sites(spark, data_dir))
-    return counts.withColumns(flags).select("source", "medium", "campaign", *flags, "events")
+    flags = channels.traffic_flags(F.col("traffic"), inputs.sites(spark, data_dir))
+    return _folded_traffic(spark, data_dir).withColumns(flags).select("traffic.*", *flags, "events")
 
 
 def channel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each traffic source with its marketing channel."""
-    counts, traffic = _folded_traffic(spark, data_dir)
-    channel = traffic.channel(inputs.sites(spark, data_dir))
-    return counts.drop("events").withColumn("channel", channel)
+    channel = channels.channel_of(F.col("traffic"), inputs.sites(spark, data_dir))
+    return _folded_traffic(spark, data_dir).select("traffic.*", channel.alias("channel"))
 
 
 def dim_device(spark: SparkSession, data_dir: str) -> DataFrame:

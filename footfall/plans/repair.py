@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DayRange
+from footfall.functions.keys import KEY_ATTRIBUTES
 from footfall.functions.rows import stack
 from footfall.operators.flatten import plain_events
 from footfall.plans.load import is_well_filed, load_days
@@ -13,13 +14,16 @@ from footfall.sources.folders import materialize
 from footfall.sources.model_schema import FACT_EVENTS
 from footfall.sources.warehouse import Warehouse
 
+# The id and the keys follow from these columns, so they need not be computed to compare rows.
+CONTENT_COLUMNS = [name for name in FACT_EVENTS.names if name not in {"event_id", *KEY_ATTRIBUTES}]
+
 
 def _fingerprints(events: DataFrame, side: str) -> DataFrame:
     """Per day, the number of rows and a checksum of their content that ignores their order.
 
     Spark's hash skips nulls, so whether each column is null is hashed as well.
     """
-    content = (f"{name}, {name} IS NULL" for name in FACT_EVENTS.names if name != "event_id")
+    content = (f"{name}, {name} IS NULL" for name in CONTENT_COLUMNS)
     row_hash = F.expr(f"xxhash64({', '.join(content)})").cast("decimal(20,0)")
     return events.groupBy("date_key").agg(
         F.count("*").alias(f"{side}_events"), F.sum(row_hash).alias(f"{side}_checksum")

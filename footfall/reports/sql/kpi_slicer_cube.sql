@@ -2,3 +2,4 @@ SELECT grouping(device_category) = 1 AS all_devices, grouping(country) = 1 AS al
     grouping(source) = 1 AS all_sources, device_category, country, source, {{measures}}
 FROM ({{activity}})
 GROUP BY CUBE (device_category, country, source)
+HAVING count(*) > 0

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.channels import DEFAULT_SITES, SiteLists, Traffic
+from footfall.functions.channels import DEFAULT_SITES, SiteLists, with_channel
 from footfall.functions.dates import DAY, HOUR, time_bucket
 from footfall.functions.events import FIRST_VISIT_EVENTS, has_order_id, named
 from footfall.functions.numbers import money, money_sum
@@ -41,8 +41,8 @@ def follow_channel_totals(
 ) -> Feed:
     """Keep daily totals per channel current. The state is one row per day and channel."""
     totals = (
-        plain_events(inbox.stream())
-        .groupBy("date_key", Traffic.of().channel(sites).alias("channel"))
+        with_channel(plain_events(inbox.stream()), sites)
+        .groupBy("date_key", "channel")
         .agg(
             F.count("*").alias("events"),
             F.count_if(named(*FIRST_VISIT_EVENTS)).alias("first_visits"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from footfall.functions.channels import DEFAULT_SITES, Traffic
+from footfall.functions.channels import DEFAULT_SITES, with_channel
 from footfall.sources import inputs
 from tests.compare import assert_rows
 
@@ -45,7 +45,7 @@ TRAPS = [
 
 def classify(spark, cases, sites=DEFAULT_SITES):
     schema = "traffic_source string, traffic_medium string, traffic_campaign string, channel string"
-    return spark.createDataFrame(cases, schema).withColumn("channel", Traffic.of().channel(sites))
+    return with_channel(spark.createDataFrame(cases, schema).drop("channel"), sites)
 
 
 @pytest.mark.parametrize("cases", [EVERY_CHANNEL, TRAPS], ids=["every channel", "traps"])

@@ -31,10 +31,18 @@ def test_from_export_to_report(spark, run, tmp_path, capsys):
     assert [card.current_value for card in cards] == [1, None, 1, 1, 50]
 
 
-def test_a_failed_rule_sets_the_exit_status(run):
+def test_the_order_stream_catches_up_and_stops(spark, run, tmp_path):
+    assert run("stream --table orders --input {here}/export --output {here}/orders") == 0
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    assert spark.read.parquet(f"{tmp_path}/orders/table").first().transaction_id == "T-1001"
+
+
+def test_a_failed_rule_sets_the_exit_status_until_a_repair(run):
     assert run("backfill {places} --start 2021-01-05 --end 2021-01-05") == 0
-    assert run("load {places} --start 2021-01-06 --end 2021-01-06") == 0
+    assert run("reload {places} --start 2021-01-06 --end 2021-01-06") == 0
     assert run("check {places}") == 1
+    assert run("repair {places} --start 2021-01-01 --end 2021-01-31") == 0
+    assert run("check {places}") == 0
 
 
 @pytest.mark.parametrize(

@@ -90,6 +90,13 @@ def test_top_pages_miss_no_frequent_page_and_add_no_rare_one(spark, data_dir):
         assert abs(estimate - views[page]) <= math.ceil(0.001 * total)
 
 
+def test_top_pages_among_far_more_addresses_than_counters(spark):
+    page = "CASE WHEN id % 200 = 0 THEN 'top' WHEN id % 402 = 1 THEN 'rare' ELSE string(id) END"
+    views = spark.range(1_000_000).selectExpr("'page_view' event_name", f"{page} page_location")
+    ((found, estimate, total),) = sketches.top_pages(views).collect()
+    assert (found, estimate, total) == ("top", pytest.approx(5_000, abs=1_000), 1_000_000)
+
+
 def journeys_of(rows: list[dict]) -> list[list]:
     marks = defaultdict(set)
     for row in rows:
