@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -36,7 +37,7 @@ def _magnitude(count: str) -> Column:
 
 
 def visit_features(sessions: DataFrame) -> DataFrame:
-    """Each visit of a known user with its hashed ``features``. Nothing from its future leaks in.
+    """Each visit of a known user with its features as classes. Nothing from its future leaks in.
 
     A visit adds to its user's history only once it has ended, so overlapping visits and the
     visit itself do not count.
@@ -57,21 +58,44 @@ def visit_features(sessions: DataFrame) -> DataFrame:
             "earlier_buys": (ended & F.col("has_purchase")).cast("int"),
         },
     )
+    return walked.where(~F.col("has_ended")).select(
+        *SESSION_KEY,
+        "date_key",
+        "has_purchase",
+        *ENTRY_FEATURES,
+        *(_magnitude(name).alias(name) for name in HISTORY_FEATURES),
+    )
+
+
+def score_visits(training: DataFrame, visits: DataFrame) -> DataFrame:
+    """Add to ``visits`` the ``score`` that the outcomes of ``training`` predict for them.
+
+    The model is a logistic regression over hashed features, so unseen and null values need no
+    special care. Visits that look alike are counted and fitted as one weighted row, so its passes
+    hardly grow with the traffic. Without both outcomes, every visit gets the smoothed base rate.
+    """
+    seen, bought = training.agg(F.count("*"), F.count_if("has_purchase")).first()
+    if not 0 < bought < seen:
+        return visits.withColumn("score", F.lit((bought + 0.5) / (seen + 1)))
     names = [*ENTRY_FEATURES, *HISTORY_FEATURES]
     hasher = FeatureHasher(
         numFeatures=HASHED_FEATURES, inputCols=names, categoricalCols=names, outputCol="features"
     )
-    classes = {name: _magnitude(name) for name in HISTORY_FEATURES}
-    starts = walked.where(~F.col("has_ended")).withColumns(classes)
-    return hasher.transform(starts).select(*SESSION_KEY, "date_key", "has_purchase", "features")
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=1 / (PRIOR_VARIANCE * seen),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+    )
+    label = F.col("has_purchase").cast("double").alias("label")
+    alike = materialize(training.groupBy(*names, label).count(), "training")
+    predicted = Pipeline(stages=[hasher, regression]).fit(alike).transform(visits)
+    score = F.round(vector_to_array(F.col("probability"))[1], SCORE_DECIMALS)
+    return predicted.select(*visits.columns, score.alias("score"))
 
 
 def purchase_propensity(events: DataFrame, days: DayRange | None = None) -> DataFrame:
-    """Score the visits of ``days``, by default the latest two weeks, from those before them.
-
-    The model is a logistic regression over hashed features, so unseen and null values need no
-    special care. Without both outcomes to learn from, every visit gets the smoothed base rate.
-    """
+    """Score the visits of ``days``, by default the latest two weeks, from those before them."""
     carried = [*ENTRY_FEATURES, "session_number"]
     sessions = fact_sessions(events, carry=carried).select(
         *SESSION_KEY, "date_key", "session_start_ts", "session_end_ts", "has_purchase", *carried
@@ -79,19 +103,6 @@ def purchase_propensity(events: DataFrame, days: DayRange | None = None) -> Data
     sessions = materialize(sessions, "sessions")
     days = days or default_period(sessions)
     visits = materialize(visit_features(sessions), "visit-features")
-    training = visits.where(F.col("date_key") < F.lit(days and days.start)).withColumn(
-        "label", F.col("has_purchase").cast("double")
-    )
-    scored = visits.where(days.covers() if days else F.lit(False))
-
-    seen, bought = training.agg(F.count("*"), F.count_if("has_purchase")).first()
-    if 0 < bought < seen:
-        regression = LogisticRegression(
-            regParam=1 / (PRIOR_VARIANCE * seen), standardization=False, maxIter=MAX_ITERATIONS
-        )
-        scored = regression.fit(training).transform(scored)
-        score = vector_to_array(F.col("probability"))[1]
-    else:
-        score = F.lit((bought + 0.5) / (seen + 1))
-    rounded = F.round(score, SCORE_DECIMALS)
-    return scored.select(*SESSION_KEY, "has_purchase", rounded.alias("score"))
+    training = visits.where(F.col("date_key") < F.lit(days and days.start))
+    scored = score_visits(training, visits.where(days.covers() if days else F.lit(False)))
+    return scored.select(*SESSION_KEY, "has_purchase", "score")

@@ -1,4 +1,4 @@
-"""A Spark session for running the jobs, and two helpers for work that takes several jobs."""
+"""A Spark session for running the jobs, and helpers for work that takes several jobs."""
 
 from __future__ import annotations
 
@@ -54,3 +54,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a setting of the session another value for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -37,6 +37,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in files.globStatus(location) or ()]
 
 
+def make(spark: SparkSession, folder: str) -> None:
+    """Create a folder and those above it, unless it exists."""
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it exists."""
     files, location = _locate(spark, path)

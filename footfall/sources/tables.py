@@ -47,8 +47,8 @@ class StoredTable:
 
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
-        if not self.exists():
-            self.append(self.empty())
+        self._claim()
+        folders.make(self.spark, self.path)
 
     def empty(self) -> DataFrame:
         """No rows, in the table's schema."""

@@ -19,6 +19,14 @@ from footfall.sources.tables import StoredTable
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Buckets wrap around after this many, so that absurd times cannot create ever more folders.
+MAX_BUCKETS = 4_096
+
+
+def bucket_of(time: str, length: int) -> Column:
+    """The bucket for the interval of ``length`` that holds ``time``, a SQL expression."""
+    return F.expr(f"pmod({time} DIV {length}, {MAX_BUCKETS})")
+
 
 class JournaledTable:
     """A table under ``folder`` that is ``combine`` of the ``summarize`` of every batch so far.

@@ -56,7 +56,8 @@ def stream_channel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unique_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ledger, with each transaction exactly once."""
-    return _replay_export(spark, data_dir, totals.follow_orders, [*COMMON_FIELDS, "ecommerce"])
+    follow = partial(totals.follow_orders, state_stores=spark.sparkContext.defaultParallelism)
+    return _replay_export(spark, data_dir, follow, [*COMMON_FIELDS, "ecommerce"])
 
 
 def stream_intraday_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,27 +13,35 @@ from footfall.functions.events import FIRST_VISIT_EVENTS, has_order_id, named
 from footfall.functions.numbers import money, money_sum
 from footfall.operators.flatten import plain_events
 from footfall.operators.merge import merge_into
-from footfall.session import cached
+from footfall.operators.skew import shuffle_width
+from footfall.session import cached, setting
 from footfall.sources.json_lines import REJECTED_LINE, parse_lines
 from footfall.sources.schema import LONG, fields_of, record
 from footfall.sources.tables import StoredTable
 from footfall.streaming.feeds import Feed, Inbox
-from footfall.streaming.journal import JournaledTable
+from footfall.streaming.journal import JournaledTable, bucket_of
 
 QUARANTINED_LINE = record(**fields_of(REJECTED_LINE), batch=LONG)
 
+# Days times channels are a few thousand rows a year, however large the cluster is.
+CHANNEL_STATE_STORES = 2
 
-def _upsert_changes(totals: DataFrame, keys: Sequence[str], folder: str, every: str | None) -> Feed:
+
+def _upsert_changes(
+    totals: DataFrame, keys: Sequence[str], state_stores: int, folder: str, every: str | None
+) -> Feed:
     """Merge the changed groups of a streaming aggregate into a table split by ``bucket``.
 
     The aggregate hands over whole totals and not increments, so a replayed batch is harmless.
+    Every batch commits every one of the ``state_stores``, whose number the first run fixes.
     """
     table = StoredTable(totals.sparkSession, f"{folder}/table", totals.schema, "bucket")
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         merge_into(table, changed, keys)
 
-    return Feed.start(totals, upsert, table, f"{folder}/checkpoint", every)
+    with setting(totals.sparkSession, "spark.sql.shuffle.partitions", state_stores):
+        return Feed.start(totals, upsert, table, f"{folder}/checkpoint", every)
 
 
 def follow_channel_totals(
@@ -51,14 +59,17 @@ def follow_channel_totals(
         )
         .withColumn("bucket", F.trunc("date_key", "month"))
     )
-    return _upsert_changes(totals, ["bucket", "date_key", "channel"], folder, every)
+    keys = ["bucket", "date_key", "channel"]
+    return _upsert_changes(totals, keys, CHANNEL_STATE_STORES, folder, every)
 
 
-def follow_orders(inbox: Inbox, folder: str, every: str | None = None) -> Feed:
+def follow_orders(
+    inbox: Inbox, folder: str, every: str | None = None, state_stores: int | None = None
+) -> Feed:
     """Keep a ledger with each order once, as its earliest purchase event describes it.
 
     Event time decides and not arrival, so a late but earlier purchase replaces the stored one.
-    The state is one small row per order, which suits the RocksDB state store.
+    The state is one small row per order, by default in one store per shuffle partition.
     """
     time = F.col("event_timestamp")
     earliest = F.max(
@@ -74,16 +85,17 @@ def follow_orders(inbox: Inbox, folder: str, every: str | None = None) -> Feed:
         .where(named("purchase") & has_order_id())
         .groupBy("transaction_id")
         .agg(earliest.alias("earliest"), F.count("*").alias("times_seen"))
-        .selectExpr(
+        .select(
             "transaction_id",
             "earliest.event_timestamp",
             "earliest.revenue_usd",
             "earliest.user_key",
             "times_seen",
-            f"earliest.event_timestamp DIV {DAY} AS bucket",
+            bucket_of("earliest.event_timestamp", DAY).alias("bucket"),
         )
     )
-    return _upsert_changes(orders, ["transaction_id"], folder, every)
+    stores = state_stores or shuffle_width(inbox.spark)
+    return _upsert_changes(orders, ["transaction_id"], stores, folder, every)
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
@@ -130,7 +142,7 @@ def follow_hourly_totals(inbox: Inbox, folder: str, every: str | None = None) ->
         "event.event_name",
         "event.ecommerce.purchase_revenue_in_usd",
     )
-    hour = F.expr(f"unix_micros(hour_start) DIV {HOUR}")
+    hour = bucket_of("unix_micros(hour_start)", HOUR)
     hours = JournaledTable(lines, folder, _distinct_lines, _hourly_totals, bucket=hour)
     quarantine = StoredTable(inbox.spark, f"{folder}/quarantine", QUARANTINED_LINE, "batch")
 

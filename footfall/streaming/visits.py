@@ -16,18 +16,15 @@ from footfall.operators.sessions import (
     merge_session_parts,
 )
 from footfall.streaming.feeds import Feed, Inbox
-from footfall.streaming.journal import JournaledTable
+from footfall.streaming.journal import JournaledTable, bucket_of
 
 # How long after an addition a purchase still redeems the cart.
 CART_PATIENCE = 30 * MINUTE
 
-# Session buckets wrap around after this many days, so that odd ids cannot create more folders.
-SESSION_BUCKETS = 2_048
-
 
 def _session_bucket() -> Column:
     """The day on which a visit began: its id is the epoch second of that moment."""
-    return F.expr(f"pmod(session_id DIV {DAY // SECOND}, {SESSION_BUCKETS})")
+    return bucket_of("session_id", DAY // SECOND)
 
 
 def _follow(stream: DataFrame, journal: JournaledTable, folder: str, every: str | None) -> Feed:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from footfall.operators.skew import CROWDED_ROWS_SETTING
-from footfall.session import local_settings, open_session
+from footfall.session import local_settings, open_session, setting
 from footfall.sources.warehouse import Warehouse
 
 
@@ -40,6 +40,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def crowded(spark):
     """Treat every key with three rows as crowded, so that small data takes the skew paths."""
-    spark.conf.set(CROWDED_ROWS_SETTING, "3")
-    yield
-    spark.conf.unset(CROWDED_ROWS_SETTING)
+    with setting(spark, CROWDED_ROWS_SETTING, 3):
+        yield

@@ -165,6 +165,8 @@ def test_an_incremental_refresh_equals_a_rebuild_even_after_a_crash(spark, wareh
         model["dim_user"].select("user_key", F.day("last_seen_date")),
         [("night", 4), ("quiet", 3), ("fresh", 6)],
     )
+    incremental.reload_and_merge(restated, warehouse, days(5, 6))
+    assert_derived_tables_are_current(warehouse)
 
 
 def test_views_end_with_the_loaded_range_and_a_published_model_reports(spark, warehouse, tmp_path):

@@ -17,6 +17,7 @@ from footfall.operators.periods import Scope, period_measures
 from footfall.operators.star import list_views
 from footfall.plans.refresh import refresh_window
 from footfall.quality.export_checks import offending_rows
+from footfall.session import setting
 from footfall.sources import inputs
 from tests.events import days, export_of, shopping_visit
 
@@ -28,12 +29,11 @@ LONGEST_COMPILED_METHOD = 8_000
 
 @pytest.fixture
 def data_dir(spark, data_root):
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "9999"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield str(data_root / "sf0.001")
-    for name in settings:
-        spark.conf.unset(name)
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", False),
+        setting(spark, "spark.sql.maxMetadataStringLength", 9_999),
+    ):
+        yield str(data_root / "sf0.001")
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import skew
 from footfall.operators.components import connected_components
+from footfall.session import setting
 from tests.compare import assert_rows
 
 
@@ -55,9 +56,8 @@ def test_a_salted_lookup_equals_a_join(crowded, rows, how):
 @pytest.fixture
 def small_batches(spark):
     """Keep each task from seeing much of a graph, so that it takes several passes."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 64):
+        yield
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, small_batches):
