@@ -6,15 +6,13 @@ These use the ``source`` and ``medium`` parameters on a visit's landing event, a
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.channels import DIRECT_SOURCE
 from footfall.functions.dates import DAY
 from footfall.functions.events import blank_as_null, named
-from footfall.functions.numbers import money_sum, or_zero, ratio
+from footfall.functions.numbers import money_sum, or_zero
 from footfall.functions.params import Param
 from footfall.functions.rows import each_of
 from footfall.operators.skew import accumulate
@@ -28,11 +26,8 @@ WINDOW_OPENS, TOUCH, PURCHASE = 0, 1, 2
 MODELS = ("first_touch", "last_touch", "linear")
 CREDITS = ("purchases", "revenue_usd")
 
-# A chain has one state per medium and is solved as a dense matrix, which stays small up to here.
-MAX_MEDIUMS = 3_000
 
-
-def _touched(param: str) -> Column:
+def touched_by(param: str) -> Column:
     """The visit's own source or medium, on events that can be placed on a user's timeline."""
     placed = F.col("user_key").isNotNull() & F.col("event_timestamp").isNotNull()
     return F.when(placed, blank_as_null(Param(param, "string_value").value()))
@@ -54,7 +49,7 @@ def _numbered_touches(events: DataFrame, lookback: int) -> DataFrame:
         ]
     )
     timeline = (
-        events.withColumn("touched", _touched("source"))
+        events.withColumn("touched", touched_by("source"))
         .select("user_key", time, "purchase_revenue_in_usd", marks)
         .where("applies")
         .groupBy("user_key", time, "at", kind, "source")
@@ -141,80 +136,3 @@ def compare_attribution(events: DataFrame, lookback: int = LOOKBACK) -> DataFram
         .groupBy("model", "source")
         .agg(*(F.sum(credit).cast("double").alias(credit) for credit in CREDITS))
     )
-
-
-def journey_moves(events: DataFrame) -> DataFrame:
-    """How often users move from one ``origin`` medium to the next ``medium`` before they first buy.
-
-    A null origin is the start of a journey and a null medium its purchase. Journeys that stop
-    without a purchase simply have no last move.
-    """
-    source = F.col("touched")
-    marks = each_of(
-        [
-            {"kind": TOUCH, "medium": source, "applies": source.isNotNull()},
-            {"kind": PURCHASE, "medium": None, "applies": named("purchase")},
-        ]
-    )
-    timeline = (
-        events.dropna(subset=["user_key", "event_timestamp"])
-        .withColumn("touched", _touched("medium"))
-        .select("user_key", "event_timestamp", marks)
-        .where("applies")
-        .distinct()
-    )
-    is_purchase = (F.col("kind") == PURCHASE).cast("int")
-    walked = accumulate(
-        materialize(timeline, "journeys"),
-        keys=["user_key"],
-        order=["event_timestamp", "kind", "medium"],
-        totals={"purchases": is_purchase},
-        previous={"origin": F.col("medium")},
-    )
-    return (
-        walked.where(F.col("purchases") == is_purchase)
-        .dropna(how="all", subset=["origin", "medium"])
-        .groupBy("origin", "medium")
-        .agg(F.count("*").alias("moves"))
-    )
-
-
-def _solve_chain(moves: list[Row]) -> pa.Table:
-    """The chance of a purchase with and without each medium, from the chain's fundamental matrix.
-
-    ``visits[i, j]`` is the expected number of visits to j from i. Removing a medium loses the
-    chance of ever reaching it times the chance of buying from there, so one inverse serves all.
-    """
-    mediums = sorted({move.medium for move in moves} - {None})
-    state = {None: 0} | {medium: index for index, medium in enumerate(mediums, start=1)}
-    counts = np.zeros((len(state), len(state)))
-    for origin, medium, times in moves:
-        counts[state[origin], state[medium]] = times
-    touches = counts[:, 1:].sum(axis=0)
-    first_step = counts[0, 1:] / max(counts[0].sum(), 1)
-    visits = np.linalg.inv(np.eye(len(mediums)) - counts[1:, 1:] / touches[:, None])
-    buys_from = visits @ (counts[1:, 0] / touches)
-    reaches = first_step @ visits / np.diag(visits)
-    base_chance = first_step @ buys_from
-    return pa.table(
-        {
-            "medium": pa.array(mediums, pa.string()),
-            "touches": touches.astype(np.int64),
-            "base_chance": np.full(len(mediums), base_chance),
-            "chance_without": np.maximum(base_chance - reaches * buys_from, 0.0),
-        }
-    )
-
-
-def markov_attribution(events: DataFrame) -> DataFrame:
-    """How much of the chance of a purchase is lost if a medium is removed from all journeys.
-
-    Spark reduces the journeys to counts of moves. Only that matrix, whose size is checked and
-    does not grow with the traffic, is collected and solved exactly.
-    """
-    moves = materialize(journey_moves(events), "moves")
-    (mediums,) = moves.agg(F.count_distinct("medium")).first()
-    if mediums > MAX_MEDIUMS:
-        raise ValueError(f"{mediums} mediums are too many for a chain model; group them first")
-    chances = events.sparkSession.createDataFrame(_solve_chain(moves.collect()))
-    return chances.withColumn("removal_effect", 1 - ratio("chance_without", "base_chance"))

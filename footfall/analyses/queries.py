@@ -11,6 +11,7 @@ from footfall.analyses import (
     content,
     funnels,
     identity,
+    markov,
     propensity,
     recommendations,
     retention,
@@ -104,7 +105,7 @@ def attribution_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much purchases depend on each medium, by removing it from a chain of journeys."""
-    return attribution.markov_attribution(read_events(spark, data_dir))
+    return markov.markov_attribution(read_events(spark, data_dir))
 
 
 def approx_users_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

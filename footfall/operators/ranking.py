@@ -20,10 +20,14 @@ def across(aggregate: Column, within: Sequence[str] = ()) -> Column:
     return aggregate.over(Window.partitionBy(*within))
 
 
+def _rank(value: Column | str, within: Sequence[str], dense: bool) -> Column:
+    ranking = F.dense_rank() if dense else F.rank()
+    return ranking.over(Window.partitionBy(*within).orderBy(F.desc(value)))
+
+
 def rank_by(value: Column | str, within: Sequence[str] = (), dense: bool = False) -> Column:
     """1 plus the number of larger values, or of distinct larger values. Null ranks last."""
-    ranking = F.dense_rank() if dense else F.rank()
-    return ranking.over(Window.partitionBy(*within).orderBy(F.desc(value))).cast("long")
+    return _rank(value, within, dense).cast("long")
 
 
 def top_n(
@@ -34,8 +38,12 @@ def top_n(
     within: Sequence[str] = (),
     dense: bool = False,
 ) -> DataFrame:
-    """The members of rank ``n`` or better, with that rank. Ties at the cut all stay."""
-    return members.withColumn(name, rank_by(value, within, dense)).where(F.col(name) <= n)
+    """The members of rank ``n`` or better, with that rank. Ties at the cut all stay.
+
+    Filtering on the bare rank lets Spark drop the others in each task, before the shuffle.
+    """
+    best = members.withColumn(name, _rank(value, within, dense)).where(F.col(name) <= n)
+    return best.withColumn(name, F.col(name).cast("long"))
 
 
 def scale_to_max(

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from footfall import plain_sql
-from footfall.analyses import attribution, propensity, queries, recommendations, segments, sketches
+from footfall.analyses import markov, propensity, queries, recommendations, segments, sketches
 from tests.compare import assert_rows, duck
 from tests.events import days, event, events_of, item, jan, param, shopping_visit
 from tests.odd_rows import odd_events, write_odd_folder
@@ -124,8 +124,8 @@ def chance_of_buying(journeys: list[list], removed: str | None = None) -> float:
     return chances["Start"]
 
 
-@pytest.mark.parametrize("sliced", [False, True])
-def test_markov_attribution_equals_walking_the_chain(spark, request, sliced):
+@pytest.mark.parametrize(("sliced", "dense_mediums"), [(False, 500), (True, 2)])
+def test_markov_attribution_equals_walking_the_chain(spark, request, sliced, dense_mediums):
     if sliced:
         request.getfixturevalue("crowded")
     rows = odd_events(seed=6, count=2_000, shards=list(days(1, 9)))
@@ -137,13 +137,13 @@ def test_markov_attribution_equals_walking_the_chain(spark, request, sliced):
     without = {medium: chance_of_buying(journeys, medium) for medium in touches}
     expected = [(m, touches[m], base, without[m], 1 - without[m] / base) for m in touches]
     assert 0 < base < 1
-    assert_rows(attribution.markov_attribution(events_of(spark, rows)), expected)
+    assert_rows(markov.markov_attribution(events_of(spark, rows), dense_mediums), expected)
 
 
 def test_markov_attribution_without_purchases_or_touches(spark):
     browsing = events_of(spark, [event(params=[param("medium", "cpc")])])
-    assert_rows(attribution.markov_attribution(browsing), [("cpc", 1, 0.0, 0.0, None)])
-    assert attribution.markov_attribution(events_of(spark, [event("purchase")])).isEmpty()
+    assert_rows(markov.markov_attribution(browsing), [("cpc", 1, 0.0, 0.0, None)])
+    assert markov.markov_attribution(events_of(spark, [event("purchase")])).isEmpty()
 
 
 def test_propensity_ranks_and_calibrates_held_out_visits_repeatably(spark, data_dir):

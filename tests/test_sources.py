@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +116,9 @@ def test_scratch_data_lies_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(folders.CHECKPOINT_SETTING)
     (file,) = folders.materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     assert f"{shared}/footfall-" in file
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        folders.scratch_path(SimpleNamespace(conf={}, sparkContext=cluster), "anything")
