@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DayRange
+from footfall.functions.dates import DayRange, bounds
 from footfall.functions.rows import each_of
 from footfall.operators.periods import default_period
 from footfall.operators.sessions import SESSION_KEY, fact_sessions
@@ -101,8 +101,9 @@ def purchase_propensity(events: DataFrame, days: DayRange | None = None) -> Data
         *SESSION_KEY, "date_key", "session_start_ts", "session_end_ts", "has_purchase", *carried
     )
     sessions = materialize(sessions, "sessions")
-    days = days or default_period(sessions)
+    first_day, last_day = bounds(days or default_period(sessions))
     visits = materialize(visit_features(sessions), "visit-features")
-    training = visits.where(F.col("date_key") < F.lit(days and days.start))
-    scored = score_visits(training, visits.where(days.covers() if days else F.lit(False)))
+    day = F.col("date_key")
+    training = visits.where(day < first_day)
+    scored = score_visits(training, visits.where(day.between(first_day, last_day)))
     return scored.select(*SESSION_KEY, "has_purchase", "score")

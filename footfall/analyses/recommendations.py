@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.dates import day_literal
 from footfall.functions.events import NOT_SET, named
 from footfall.functions.rows import each_of
 from footfall.operators.flatten import each_item
@@ -28,7 +29,7 @@ def interactions(events: DataFrame, before: date | None) -> DataFrame:
     """The distinct users and products with an interaction before a day, and their category."""
     return (
         events.where(named(*INTEREST_EVENTS) & F.col("user_key").isNotNull())
-        .where(F.col("date_key") < F.lit(before))
+        .where(F.col("date_key") < day_literal(before))
         .select("user_key", each_item("item_id", "item_category"))
         .where(F.col("item_id") != NOT_SET)
         .groupBy("user_key", "item_id")

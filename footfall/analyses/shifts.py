@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.dates import bounds
 from footfall.functions.numbers import relative_change
 from footfall.functions.rows import each_of
 from footfall.operators.measures import Facts
@@ -21,12 +22,10 @@ def weekly_shifts(
     standard deviations of the difference of two Poisson counts, so that small sources stay quiet.
     """
     daily = materialize(facts.sessions_by("date_key", by), "daily-sessions")
-    visited = day_span(daily)
+    first_day, last_day = bounds(day_span(daily))
 
     def is_complete(monday: Column) -> Column:
-        if visited is None:
-            return F.lit(False)
-        return (monday >= visited.start) & (F.date_add(monday, 6) <= visited.end)
+        return (monday >= first_day) & (F.date_add(monday, 6) <= last_day)
 
     # A count serves its own week and, as the earlier count, the next: vanished members stay.
     week, count = F.trunc("date_key", "week"), F.col("sessions")

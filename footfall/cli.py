@@ -19,9 +19,8 @@ from footfall.functions.selection import Selection
 from footfall.operators.measures import KPIS, Facts
 from footfall.plans import build, load, publish, refresh, repair
 from footfall.quality import export_checks, rules, verification
-from footfall.session import local_settings, open_session
+from footfall.session import cached, local_settings, open_session
 from footfall.sources.export import FORMATS, read_export, write_shards
-from footfall.sources.folders import materialize
 from footfall.sources.inputs import site_lists
 from footfall.sources.json_lines import ingest_lines
 from footfall.sources.schema import EXPORT, EXPORT_LINE
@@ -164,9 +163,9 @@ class Commands:
         """Grade the model against the quality rules; the exit status is 1 if one fails."""
         export, today = self._export(), self.options.today or datetime.now(UTC).date()
         model = build.open_model(export, self._warehouse())
-        report = materialize(rules.quality_report(model, export, today).coalesce(1), "report")
-        _show(report)
-        return int(not report.where("status = 'FAIL'").isEmpty())
+        with cached(rules.quality_report(model, export, today)) as report:
+            _show(report)
+            return int(not report.where("status = 'FAIL'").isEmpty())
 
     def publish(self) -> None:
         """Write the slim model for a reporting tool."""

@@ -61,13 +61,23 @@ class DayRange:
 
     def covers(self, column: str = "date_key") -> Column:
         """True where a date column lies in the range."""
-        return F.col(column).between(self.start, self.end)
+        return F.col(column).between(*bounds(self))
 
     def covers_shard(self) -> Column:
         """True for export rows filed in the range. Compares text, so that folders are pruned."""
         return F.col("shard").between(shard_name(self.start), shard_name(self.end))
 
 
+def day_literal(day: date | None) -> Column:
+    """A day as a constant. PySpark's own conversion fails on placeholder years such as 0001."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def bounds(days: DayRange | None) -> tuple[Column, Column]:
+    """The first and the last day of a range as constants, both null if there is no range."""
+    return day_literal(days and days.start), day_literal(days and days.end)
+
+
 def shard_name(day: date) -> str:
     """The ``yyyyMMdd`` name of a day's shard."""
     return day.isoformat().replace("-", "")

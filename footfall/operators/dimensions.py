@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.channels import DEFAULT_SITES, SiteLists, with_channel
-from footfall.functions.dates import DayRange
+from footfall.functions.dates import DayRange, day_literal
 from footfall.functions.events import latest, latest_known
 from footfall.functions.keys import KEY_ATTRIBUTES, hash_key_sql
 from footfall.functions.params import SLOTS
@@ -99,8 +99,8 @@ def dim_user(events: DataFrame) -> DataFrame:
 
 def calendar(spark: SparkSession, days: DayRange) -> DataFrame:
     """One ``date_key`` per day of the range."""
-    offsets = spark.range(len(days), numPartitions=1)
-    return offsets.select(F.date_add(F.lit(days.start), F.col("id").cast("int")).alias("date_key"))
+    day = F.date_add(day_literal(days.start), F.col("id").cast("int"))
+    return spark.range(len(days), numPartitions=1).select(day.alias("date_key"))
 
 
 def dim_date(spark: SparkSession, today: date, start: date = CALENDAR_START) -> DataFrame:

@@ -150,8 +150,10 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_lists(export: DataFrame) -> DataFrame:
-    """All that the item fact and the parameter bridge need. Events with empty lists stay: they
-    take part in the numbering, or the ids would not match those of the event fact."""
+    """All that the item fact and the parameter bridge need.
+
+    Events with empty lists stay and are numbered too, or the ids would not match the event fact's.
+    """
     return export.select(*IDENTITY, "event_date", "event_params", "items")
 
 

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DayRange
+from footfall.functions.dates import DayRange, bounds, day_literal
 from footfall.functions.numbers import or_zero, relative_change
 from footfall.functions.selection import Selection
 from footfall.operators.measures import KPIS, SESSION_COUNTS, Facts, each_kpi, measures
@@ -49,15 +49,18 @@ class Period:
             return False
         return (self.days.start - self.first_data_date).days >= len(self.days)
 
+    @property
+    def comparison(self) -> DayRange | None:
+        """The equally long window that ends on the day before the period."""
+        return self.days and self.days.previous()
+
     def is_current(self) -> Column:
         """True for a ``date_key`` in the period."""
         return self.days.covers() if self.days else F.lit(False)
 
     def is_compared(self) -> Column:
         """True for a ``date_key`` in the period or in its comparison window."""
-        if self.days is None:
-            return F.lit(False)
-        return DayRange(self.days.previous().start, self.days.end).covers()
+        return F.col("date_key").between(bounds(self.comparison)[0], bounds(self.days)[1])
 
 
 @dataclass(frozen=True)
@@ -143,20 +146,17 @@ def mark_active_dates(dates: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def describe_period(scope: Scope) -> DataFrame:
     """One row with the period, its comparison window and its days with visits; none without one."""
-    period, days = scope.period, scope.period.days
-    comparison = days and days.previous()
-
-    def day(value: date | None) -> Column:
-        return F.lit(value).cast("date")
-
+    period = scope.period
+    start, end = bounds(period.days)
+    comparison_start, comparison_end = bounds(period.comparison)
     described = scope.facts.sessions.where(period.is_current()).agg(
-        day(days and days.start).alias("period_start"),
-        day(days and days.end).alias("period_end"),
-        F.lit(days and len(days)).cast("long").alias("period_days"),
+        start.alias("period_start"),
+        end.alias("period_end"),
+        (F.datediff(end, start) + 1).cast("long").alias("period_days"),
         F.count_distinct("date_key").alias("active_days"),
-        day(comparison and comparison.start).alias("comparison_start"),
-        day(comparison and comparison.end).alias("comparison_end"),
-        day(period.first_data_date).alias("first_data_date"),
+        comparison_start.alias("comparison_start"),
+        comparison_end.alias("comparison_end"),
+        day_literal(period.first_data_date).alias("first_data_date"),
         F.lit(period.available).alias("available"),
     )
     return described.dropna(subset=["period_start"])

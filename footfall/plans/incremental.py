@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DayRange
+from footfall.functions.dates import DayRange, day_literal
 from footfall.operators.dimensions import dim_user
 from footfall.operators.merge import merge_into
 from footfall.operators.sessions import SESSION_KEY, fact_sessions
@@ -58,7 +58,7 @@ def merge_touched(warehouse: Warehouse, name: str, touched: DataFrame, days: Day
     stored = join_on(table.read(), touched, derivation.keys, "semi")
     (since,) = stored.agg(F.least(F.min(derivation.first_day_column), F.lit(days.start))).first()
     day = F.col("date_key")
-    events = warehouse["fact_events"].read().where((day >= since) | day.isNull())
+    events = warehouse["fact_events"].read().where((day >= day_literal(since)) | day.isNull())
     theirs = lookup(events, touched, derivation.keys, spread_by=["event_id"], how="semi")
     merge_into(table, derivation.build(theirs), derivation.keys, touched)
 

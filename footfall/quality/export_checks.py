@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from footfall.functions.dates import DayRange, each_day, local_day, parse_day
+from footfall.functions.dates import DayRange, bounds, each_day, local_day, parse_day
 from footfall.functions.events import arrival_time
 from footfall.functions.numbers import money, money_sum, or_zero, ratio
 from footfall.functions.params import SLOTS, STANDARD_PARAMS, any_misplaced, any_repeated
@@ -160,9 +160,7 @@ def lookback_coverage(export: DataFrame, runs: DataFrame, zone: str) -> DataFram
     ``runs`` is the scheduler's log. An event was missed if it arrived after the last successful
     run that reloaded its day.
     """
-    shards = shard_range(export)
-    first_day = F.lit(shards and shards.start).cast("date")
-    last_day = F.lit(shards and shards.end).cast("date")
+    first_day, last_day = bounds(shard_range(export))
     run_day = local_day(F.unix_micros("started_at"), zone)
     reach = F.least("lookback_days", F.datediff(run_day, first_day)).cast("int")
     covered = each_day(F.date_sub(run_day, reach), F.least(F.date_sub(run_day, 1), last_day))

@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import each_day, each_period
+from footfall.functions.dates import bounds, each_day, each_period
 from footfall.functions.numbers import ratio
 from footfall.functions.selection import allows
 from footfall.operators.measures import KPIS, Facts, each_kpi, measures, measures_with_total
@@ -79,9 +79,7 @@ def kpis_by_selection(facts: Facts, selections: DataFrame) -> DataFrame:
     an equi-join on the day, with facts that are already reduced to one row per user and day.
     ``facts`` needs the attributes ``device_category`` and ``country``.
     """
-    history = day_span(facts.events)
-    first_day = F.lit(history and history.start).cast("date")
-    last_day = F.lit(history and history.end).cast("date")
+    first_day, last_day = bounds(day_span(facts.events))
     start, end = F.col("start_date"), F.col("end_date")
     valid = (
         selections.where(start <= end)

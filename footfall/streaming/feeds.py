@@ -26,7 +26,10 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         """The files as they arrive. A file that is rewritten in place is not seen again."""
-        reader = self.spark.readStream.schema(self.schema)
+        # Spark puts a column from folder names last and matches batches by position. Declaring it
+        # there keeps the columns aligned even if the first day's folder appears after the start.
+        shard_last = StructType(sorted(self.schema, key=lambda field: field.name == "shard"))
+        reader = self.spark.readStream.schema(shard_last)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.path)

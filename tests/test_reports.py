@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from footfall.functions.selection import Selection
@@ -75,6 +77,12 @@ def test_a_comparison_needs_data_from_its_first_day():
     assert not Period(days(15, 28), first_data_date=jan(2)).available
 
 
+def test_a_placeholder_year_is_a_date_like_any_other(spark):
+    facts = facts_of(spark, [event(event_date="00010101"), event(user="U2")])
+    described = describe_period(Scope.of(facts))
+    assert_rows(described.select("first_data_date", "available"), [(date.min, True)])
+
+
 def test_vanished_and_new_sources(movers):
     changes = comparisons.period_change(movers).where(USERS).where("source IN ('gone', 'new')")
     assert_rows(changes.select("source", "change_pct"), [("gone", -1.0), ("new", None)])

@@ -66,12 +66,18 @@ def test_equal_events_in_different_batches_get_different_ids(spark, tmp_path):
     assert {file for file in untouched if "2021-01-04" in file} <= set(stored.inputFiles())
 
 
-def test_an_export_of_daily_folders_is_an_inbox(spark, tmp_path):
-    courier = Courier(spark, tmp_path, follow_days)
-    for day in (4, 5):
-        write_shards(export_of(spark, [event(day=day)]), courier.inbox.path)
-        stored = courier.catch_up()
-    assert_rows(stored.select("date_key"), [(jan(4),), (jan(5),)])
+def test_a_running_stream_follows_an_export_of_daily_folders_from_its_first_day(spark, tmp_path):
+    (tmp_path / "export").mkdir()
+    inbox = Inbox(spark, str(tmp_path / "export"))
+    feed = follow_days(inbox, str(tmp_path / "warehouse"), every="200 milliseconds")
+    try:
+        for day in (4, 5):
+            rows = [event(day=day), event(day=day, event_date="")]
+            write_shards(export_of(spark, rows), inbox.path)
+            feed.query.processAllAvailable()
+    finally:
+        feed.query.stop()
+    assert_rows(feed.table.read().select("date_key"), [(jan(4),), (jan(5),)])
 
 
 def test_sessions_equal_the_batch_fact(spark, tmp_path):
