@@ -11,20 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.keys import hash_key_sql
+from footfall.operators.key_filter import split_by_hashes
 from footfall.operators.skew import CrowdedKeys, slice_crowded
 from footfall.sources.schema import EVENT
 
 IDENTITY = ("user_pseudo_id", "event_name", "event_timestamp", "event_bundle_sequence_id")
 EVENT_ID = hash_key_sql([*IDENTITY, "ordinal"], required="event_timestamp")
 
-# The most 64-bit words that the bitmap of repeated identities can have. It stays selective up to
-# some fifty million repeats, or about five billion events in one load.
-BITMAP_WORDS = 2**23
-
 
 def _json(value: str) -> str:
     return f"to_json({value}, map('ignoreNullFields', 'false'))"
@@ -95,39 +92,17 @@ def _numbered(sliced: DataFrame, order: Sequence[str], scope: Sequence[str]) ->
     return sliced.sparkSession.sql(numbered_sql("{sliced}", order, scope), sliced=sliced)
 
 
-def _split_off_repeats(export: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that are certainly alone with their keys, and those that may not be.
-
-    Only a hash per row is shuffled. Those that repeat are marked in a bitmap of fixed size, which
-    is broadcast. A false hit merely sends a row the long way.
-    """
-    key_hash = F.xxhash64(*keys)
-
-    def word(of: Column) -> Column:
-        return F.pmod(F.shiftright(of, 6), F.lit(BITMAP_WORDS)).alias("_word")
-
-    bitmap = (
-        export.groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") > 1)
-        .groupBy(word(F.col("key_hash")))
-        .agg(F.expr("bit_or(shiftleft(1L, int(key_hash & 63)))").alias("_bits"))
-    )
-    probed = export.select("*", word(key_hash)).join(F.broadcast(bitmap), "_word", "left")
-    is_marked = F.bit_get("_bits", key_hash.bitwiseAND(63).cast("int")).eqNullSafe(1)
-    alone, marked = probed.where(~is_marked), probed.where(is_marked)
-    return alone.drop("_word", "_bits"), marked.drop("_word", "_bits")
-
-
 def with_event_ids(
     export: DataFrame, order: Sequence[str] = FULL_ORDER, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``ordinal`` and ``event_id`` to every export row. A null timestamp gives a null id.
 
-    Nearly every event is alone with its identity, and so is number 1 without being shuffled.
+    Only a hash per row is shuffled to find the identities that repeat. Nearly every event is alone
+    with its own, and so becomes number 1 where it lies.
     """
     keys = [*scope, *IDENTITY]
-    alone, marked = _split_off_repeats(export, keys)
+    repeated = export.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > 1).drop("count")
+    marked, alone = split_by_hashes(export, keys, repeated)
     sliced = slice_copies(marked, order, scope, CrowdedKeys.find(export, keys))
     first = alone.withColumn("ordinal", F.lit(1)).withColumn("event_id", F.expr(EVENT_ID))
     return first.unionByName(_numbered(sliced, order, scope))

@@ -1,0 +1,49 @@
+"""Picking a few keys out of a huge table without shuffling it.
+
+The keys may still be too many to broadcast. So their hashes are marked in a bitmap of bounded
+size, and that is broadcast. It never misses a key. The more it holds, the more other rows it lets
+through as well, which costs time but changes no result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from footfall.operators.skew import join_on
+
+# The most 64-bit words that a bitmap can have. Fifty million keys let a tenth of the others pass.
+BITMAP_WORDS = 2**23
+
+
+def _word(key_hash: Column) -> Column:
+    return F.pmod(F.shiftright(key_hash, 6), F.lit(BITMAP_WORDS)).alias("_word")
+
+
+def split_by_hashes(
+    rows: DataFrame, keys: Sequence[str], hashes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may have their ``xxhash64`` among ``hashes``, and all the others."""
+    bitmap = (
+        hashes.toDF("key_hash")
+        .groupBy(_word(F.col("key_hash")))
+        .agg(F.expr("bit_or(shiftleft(1L, int(key_hash & 63)))").alias("_bits"))
+    )
+    key_hash = F.xxhash64(*keys)
+    probed = rows.select("*", _word(key_hash)).join(F.broadcast(bitmap), "_word", "left")
+    is_marked = F.bit_get("_bits", key_hash.bitwiseAND(63).cast("int")).eqNullSafe(1)
+    marked, others = probed.where(is_marked), probed.where(~is_marked)
+    return marked.drop("_word", "_bits"), others.drop("_word", "_bits")
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows of the keys in ``wanted``, and all rows of a few other keys."""
+    marked, _ = split_by_hashes(rows, wanted.columns, wanted.select(F.xxhash64(*wanted.columns)))
+    return marked
+
+
+def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows of the keys in ``wanted``. Null matches null."""
+    return join_on(possibly_among(rows, wanted), wanted, wanted.columns, "semi")

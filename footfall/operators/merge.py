@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from footfall.operators.key_filter import among
 from footfall.operators.skew import join_on
 from footfall.session import cached
 from footfall.sources.tables import StoredTable
@@ -26,8 +27,7 @@ def merge_into(
         touched = (changed if touched is None else touched).select(*keys)
         affected = changed.select(table.partition)
         if table.partition not in keys:
-            outdated = join_on(table.read(), touched, keys, "semi")
-            affected = affected.union(outdated.select(table.partition))
+            affected = affected.union(among(table.read(), touched).select(table.partition))
         partitions = [value for (value,) in affected.distinct().collect()]
         kept = join_on(table.read_partitions(partitions), touched, keys, "anti")
         table.replace_partitions(kept.unionByName(changed), partitions)

@@ -8,16 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DayRange, day_literal
 from footfall.operators.dimensions import dim_user
+from footfall.operators.key_filter import among, possibly_among
 from footfall.operators.merge import merge_into
 from footfall.operators.sessions import SESSION_KEY, fact_sessions
-from footfall.operators.skew import join_on, lookup
+from footfall.operators.skew import join_on
 from footfall.plans.load import load_days
+from footfall.session import run_together
 from footfall.sources.folders import materialize
 from footfall.sources.warehouse import Warehouse
 
@@ -51,16 +54,16 @@ def keys_in_window(warehouse: Warehouse, name: str, days: DayRange) -> DataFrame
 def merge_touched(warehouse: Warehouse, name: str, touched: DataFrame, days: DayRange) -> None:
     """Rebuild the ``touched`` keys of a table from their events, and delete those without any.
 
-    Days before the first one stored for any of these keys hold none of their events, and are
-    not read.
+    Days before the first one stored for any of these keys hold none of their events, and are not
+    read. The others are filtered where they lie and aggregated before the exact match on the keys.
     """
     derivation, table = DERIVATIONS[name], warehouse[name]
-    stored = join_on(table.read(), touched, derivation.keys, "semi")
-    (since,) = stored.agg(F.least(F.min(derivation.first_day_column), F.lit(days.start))).first()
+    first_day = F.least(F.min(derivation.first_day_column), day_literal(days.start))
+    (since,) = among(table.read(), touched).agg(first_day).first()
     day = F.col("date_key")
     events = warehouse["fact_events"].read().where((day >= day_literal(since)) | day.isNull())
-    theirs = lookup(events, touched, derivation.keys, spread_by=["event_id"], how="semi")
-    merge_into(table, derivation.build(theirs), derivation.keys, touched)
+    rebuilt = derivation.build(possibly_among(events, touched))
+    merge_into(table, join_on(rebuilt, touched, derivation.keys, "semi"), derivation.keys, touched)
 
 
 def reload_and_merge(
@@ -78,10 +81,13 @@ def reload_and_merge(
     for name, saved in pending.items():
         saved.append(keys_in_window(warehouse, name, days))
     load_days(export, warehouse, days)
-    touched = {}
-    for name, saved in pending.items():
-        keys = saved.read().unionByName(keys_in_window(warehouse, name, days)).distinct()
-        touched[name] = materialize(keys, "touched-keys")
-        merge_touched(warehouse, name, touched[name], days)
-        saved.replace(saved.empty())
-    return touched
+
+    def merge(name: str) -> DataFrame:
+        keys = pending[name].read().unionByName(keys_in_window(warehouse, name, days))
+        touched = materialize(keys.distinct(), "touched-keys")
+        merge_touched(warehouse, name, touched, days)
+        pending[name].replace(pending[name].empty())
+        return touched
+
+    merges = (partial(merge, name) for name in tables)
+    return dict(zip(tables, run_together(warehouse.spark, *merges)))

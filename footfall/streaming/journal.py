@@ -2,9 +2,10 @@
 
 Without a watermark, Spark's state store would hold every session ever seen. Here each batch is
 instead summarised into a journal, and the buckets of the table that it touched are computed again
-from their journal entries. Buckets follow time, so a batch touches the newest few and the cost of
-a batch does not grow with history. Both steps overwrite, so a replayed batch changes nothing and
-repairs whatever a crash left half done.
+from their journal entries. Buckets follow time, so a batch touches the newest few and leaves the
+rest of history alone. Both steps overwrite, so a replayed batch changes nothing and repairs
+whatever a crash left half done. The journal is not compacted: a bucket that never goes quiet, such
+as that of a stuck session id, gains a small file with every batch.
 """
 
 from __future__ import annotations
