@@ -8,7 +8,8 @@ WITH touches AS (
     FROM export_events WHERE event_name = 'purchase'
 ), credits AS (
     SELECT coalesce(touch, '(direct)') AS source, amount,
-        (row_number() OVER (PARTITION BY event ORDER BY touched_at, touch) = 1)::DOUBLE AS first_touch,
+        (row_number() OVER (PARTITION BY event ORDER BY touched_at, touch) = 1)::DOUBLE
+            AS first_touch,
         (row_number() OVER (PARTITION BY event ORDER BY touched_at DESC, touch DESC) = 1)::DOUBLE
             AS last_touch,
         1 / count(*) OVER (PARTITION BY event) AS linear

@@ -1,5 +1,7 @@
 WITH lines AS (SELECT * FROM ({{item_lines}}) WHERE session_id IS NOT NULL AND item_id IS NOT NULL),
-carted AS (SELECT DISTINCT user_key, session_id, item_id FROM lines WHERE event_name = 'add_to_cart'),
+carted AS (
+    SELECT DISTINCT user_key, session_id, item_id FROM lines WHERE event_name = 'add_to_cart'
+),
 abandoned AS (
     FROM carted EXCEPT SELECT user_key, session_id, item_id FROM lines WHERE event_name = 'purchase'
 )

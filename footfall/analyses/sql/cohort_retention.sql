@@ -7,7 +7,8 @@ WITH events AS (
         coalesce(sum(purchase_revenue_in_usd::DECIMAL(38, 6)), 0) AS amount
     FROM events GROUP BY ALL
 )
-SELECT cohort_week, week_number, cohort_users, active_users, active_users / cohort_users AS retention,
+SELECT cohort_week, week_number, cohort_users, active_users,
+    active_users / cohort_users AS retention,
     amount::DOUBLE AS revenue_usd,
     sum(amount) OVER (PARTITION BY cohort_week ORDER BY week_number) / cohort_users
         AS cumulative_revenue_per_user

@@ -5,6 +5,7 @@ WITH counted AS (
     LEFT JOIN export_events USING (event_name)
     GROUP BY ALL
 )
-SELECT *, events / nullif(lag(events) OVER (ORDER BY step), 0) AS step_rate, 1 - step_rate AS drop_off,
+SELECT *, events / nullif(lag(events) OVER (ORDER BY step), 0) AS step_rate,
+    1 - step_rate AS drop_off,
     events / nullif(first(events) OVER (ORDER BY step), 0) AS overall_rate
 FROM counted

@@ -12,7 +12,8 @@ WITH RECURSIVE steps AS (
     WHERE m.step = r.step + 1 AND m.event_timestamp > r.event_timestamp
 ), depths AS (
     SELECT device_category, coalesce(max(step), 0) AS depth
-    FROM (SELECT *, [user_key] AS visitor FROM ({{visits}})) LEFT JOIN reached USING (visitor, session_id)
+    FROM (SELECT *, [user_key] AS visitor FROM ({{visits}}))
+    LEFT JOIN reached USING (visitor, session_id)
     GROUP BY visitor, session_id, device_category
 )
 SELECT device_category, step, event_name, count(*) FILTER (depth >= step) AS sessions,

@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT event, unnest(items, max_depth := 2)
-    FROM (SELECT row_number() OVER () AS event, items FROM export_events WHERE event_name = 'purchase')
+    FROM (SELECT row_number() OVER () AS event, items
+        FROM export_events WHERE event_name = 'purchase')
 ), sold AS (
     SELECT item_id, sum(quantity)::BIGINT AS units,
         sum(item_revenue_in_usd::DECIMAL(38, 6))::DOUBLE AS revenue_usd,

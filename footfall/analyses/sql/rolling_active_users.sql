@@ -1,6 +1,8 @@
-WITH seen AS (SELECT DISTINCT [user_pseudo_id] AS visitor, date_key AS seen_on FROM ({{dated_export}})),
-days AS (
-    SELECT unnest(generate_series(min(seen_on), max(seen_on), INTERVAL 1 DAY))::DATE AS date_key FROM seen
+WITH seen AS (
+    SELECT DISTINCT [user_pseudo_id] AS visitor, date_key AS seen_on FROM ({{dated_export}})
+), days AS (
+    SELECT unnest(generate_series(min(seen_on), max(seen_on), INTERVAL 1 DAY))::DATE AS date_key
+    FROM seen
 )
 SELECT date_key,
     count(DISTINCT visitor) FILTER (seen_on = date_key) AS users_1d,

@@ -18,10 +18,12 @@ WITH traffic AS (
     GROUP BY ALL
 )
 SELECT source, medium, campaign,
-    contains(medium, 'cp') OR medium IN ('ppc', 'retargeting') OR starts_with(medium, 'paid') AS is_paid,
+    contains(medium, 'cp') OR medium IN ('ppc', 'retargeting')
+        OR starts_with(medium, 'paid') AS is_paid,
     'search' IN categories AS is_search,
     'social' IN categories OR 'social_alias' IN categories AS is_social,
     'video' IN categories AS is_video,
-    'shopping' IN categories OR regexp_matches(campaign, 'shopping|(^|e|[^a-z])shop') AS is_shopping,
+    'shopping' IN categories
+        OR regexp_matches(campaign, 'shopping|(^|e|[^a-z])shop') AS is_shopping,
     events
 FROM listed

@@ -6,8 +6,9 @@ load, can have changed. Those are computed again from all their events and merge
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -33,32 +34,32 @@ class Derivation:
     keys: tuple[str, ...]
     required: str
     first_day_column: str
-    pending_table: str
+    saved_keys: str
 
 
 DERIVATIONS = {
     "fact_sessions": Derivation(
-        fact_sessions, SESSION_KEY, "session_id", "date_key", "pending_sessions"
+        fact_sessions, SESSION_KEY, "session_id", "date_key", "window_sessions"
     ),
-    "dim_user": Derivation(dim_user, ("user_key",), "user_key", "first_seen_date", "pending_users"),
+    "dim_user": Derivation(dim_user, ("user_key",), "user_key", "first_seen_date", "window_users"),
 }
 
 
-def keys_in_window(warehouse: Warehouse, name: str, days: DayRange) -> DataFrame:
+def keys_on(warehouse: Warehouse, name: str, days: Collection[date]) -> DataFrame:
     """The keys of the table ``name`` that now have a stored event in ``days``."""
     derivation = DERIVATIONS[name]
     events = warehouse["fact_events"].read_partitions(days)
     return events.where(F.col(derivation.required).isNotNull()).select(*derivation.keys).distinct()
 
 
-def merge_touched(warehouse: Warehouse, name: str, touched: DataFrame, days: DayRange) -> None:
+def merge_touched(warehouse: Warehouse, name: str, touched: DataFrame, changed_from: date) -> None:
     """Rebuild the ``touched`` keys of a table from their events, and delete those without any.
 
-    Days before the first one stored for any of these keys hold none of their events, and are not
-    read. The others are filtered where they lie and aggregated before the exact match on the keys.
+    Days before ``changed_from`` and before the first one stored for any of these keys are not read.
+    The others are filtered where they lie, and aggregated before the exact match on the keys.
     """
     derivation, table = DERIVATIONS[name], warehouse[name]
-    first_day = F.least(F.min(derivation.first_day_column), day_literal(days.start))
+    first_day = F.least(F.min(derivation.first_day_column), day_literal(changed_from))
     (since,) = among(table.read(), touched).agg(first_day).first()
     day = F.col("date_key")
     events = warehouse["fact_events"].read().where((day >= day_literal(since)) | day.isNull())
@@ -74,20 +75,30 @@ def reload_and_merge(
 ) -> dict[str, DataFrame]:
     """Reload a window and bring ``tables`` up to date. Returns the keys touched in each.
 
-    The load destroys the evidence of who was in the window, so those keys are first saved in the
-    warehouse and kept until the merge is done. A run that failed can simply be repeated.
+    The load destroys the evidence of who was in the window. So each run first logs its window and
+    saves those keys in the warehouse. Whatever window the next run has, it also finishes the work
+    of every run that was not logged as finished.
     """
-    pending = {name: warehouse[DERIVATIONS[name].pending_table] for name in tables}
-    for name, saved in pending.items():
-        saved.append(keys_in_window(warehouse, name, days))
+    log = warehouse["merge_runs"]
+    entries = log.read().collect() if log.exists() else []
+    run = 1 + max((entry.run for entry in entries), default=0)
+    last_finished = max((entry.run for entry in entries if entry.finished), default=0)
+    unfinished = (DayRange(e.first_day, e.last_day) for e in entries if e.run > last_finished)
+    changed_days = set(days).union(*unfinished)
+    saved = {name: warehouse[DERIVATIONS[name].saved_keys] for name in tables}
+
+    log.append_row(run=run, first_day=days.start, last_day=days.end, finished=False)
+    for name in tables:
+        saved[name].append(keys_on(warehouse, name, days).withColumn("run", F.lit(run)))
     load_days(export, warehouse, days)
 
     def merge(name: str) -> DataFrame:
-        keys = pending[name].read().unionByName(keys_in_window(warehouse, name, days))
+        before = saved[name].read_partitions(range(last_finished + 1, run + 1)).drop("run")
+        keys = before.unionByName(keys_on(warehouse, name, changed_days))
         touched = materialize(keys.distinct(), "touched-keys")
-        merge_touched(warehouse, name, touched, days)
-        pending[name].replace(pending[name].empty())
+        merge_touched(warehouse, name, touched, min(changed_days))
         return touched
 
-    merges = (partial(merge, name) for name in tables)
-    return dict(zip(tables, run_together(warehouse.spark, *merges)))
+    touched = run_together(warehouse.spark, *(partial(merge, name) for name in tables))
+    log.append_row(run=run, first_day=days.start, last_day=days.end, finished=True)
+    return dict(zip(tables, touched))

@@ -6,7 +6,6 @@ from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.functions.channels import DEFAULT_SITES, SiteLists
 from footfall.functions.dates import DayRange
@@ -34,7 +33,10 @@ def refresh_window(
     rebuilt. The result is the same, and a long history is then scanned but never shuffled.
     """
     merged = [name for name in DERIVATIONS if incremental and warehouse[name].exists()]
-    reload_and_merge(export, warehouse, days, merged)
+    if merged:
+        reload_and_merge(export, warehouse, days, merged)
+    else:
+        load_days(export, warehouse, days)
     return build_model(export, warehouse, sites, today, up_to_date=merged)
 
 
@@ -84,12 +86,7 @@ def load_in_chunks(
     pending = [chunk for chunk in chunks if chunk not in skipped][:max_chunks]
     for chunk in pending:
         load_days(export, warehouse, chunk)
-        entry = warehouse.spark.range(1, numPartitions=1).select(
-            F.lit(chunk.start).alias("chunk_start"),
-            F.lit(chunk.end).alias("chunk_end"),
-            F.lit(run_number).cast("long").alias("run_number"),
-        )
-        record.append(entry)
+        record.append_row(chunk_start=chunk.start, chunk_end=chunk.end, run_number=run_number)
     return pending
 
 

@@ -6,7 +6,9 @@ WITH delivered AS (
 SELECT date_key, date_key BETWEEN '2025-01-08' AND '2025-01-10' AS reloaded, events, revenue_usd,
     coalesce(sessions, 0) AS sessions, coalesce(last_seen_users, 0) AS last_seen_users
 FROM ({{load_totals}})
-LEFT JOIN (SELECT date_key, count(*) AS sessions FROM ({{fact_sessions}}) GROUP BY ALL) USING (date_key)
+LEFT JOIN (
+    SELECT date_key, count(*) AS sessions FROM ({{fact_sessions}}) GROUP BY ALL
+) USING (date_key)
 LEFT JOIN (
     SELECT last_seen_date AS date_key, count(*) AS last_seen_users FROM ({{dim_user}}) GROUP BY ALL
 ) USING (date_key)

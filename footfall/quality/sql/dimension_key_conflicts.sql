@@ -9,7 +9,8 @@ WITH keys AS (
 )
 SELECT dimension, coalesce(sum(n), 0)::BIGINT AS row_count, count(key) AS distinct_keys,
     coalesce(sum(n) FILTER (key IS NULL), 0)::BIGINT AS null_key_rows,
-    count(key) FILTER (n > 1) AS repeated_keys, count(key) FILTER (versions > 1) AS conflicting_keys,
+    count(key) FILTER (n > 1) AS repeated_keys,
+    count(key) FILTER (versions > 1) AS conflicting_keys,
     coalesce(sum((n - 1) * events), 0)::BIGINT AS extra_event_rows
 FROM (VALUES ('device'), ('geo')) dimensions (dimension) LEFT JOIN keys USING (dimension)
 GROUP BY dimension

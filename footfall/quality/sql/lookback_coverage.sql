@@ -7,7 +7,8 @@ WITH arrivals AS (
     SELECT shard_date, count(run_id) AS runs, max(started_at) AS last_run_at
     FROM (SELECT DISTINCT shard_date FROM arrivals)
     LEFT JOIN refresh_runs ON succeeded
-        AND (started_at AT TIME ZONE 'America/Los_Angeles')::DATE - shard_date BETWEEN 1 AND lookback_days
+        AND (started_at AT TIME ZONE 'America/Los_Angeles')::DATE - shard_date
+            BETWEEN 1 AND lookback_days
     GROUP BY shard_date
 )
 SELECT shard_date, count(*) AS events, runs, last_run_at,

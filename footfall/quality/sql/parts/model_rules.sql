@@ -11,13 +11,15 @@ counts AS (
         dim_user_one_row_per_key: (SELECT count(*) - count(DISTINCT #1) FROM users),
         orphans_events_to_dim_traffic_source: (
             SELECT count(*) FROM events ANTI JOIN traffic USING (traffic_source_key)),
-        orphans_events_to_dim_user: (SELECT count(user_key) FROM events ANTI JOIN users USING (user_key)),
+        orphans_events_to_dim_user:
+            (SELECT count(user_key) FROM events ANTI JOIN users USING (user_key)),
         orphans_events_to_dim_date: (SELECT count(*) FROM events ANTI JOIN days USING (date_key)),
         orphans_sessions_to_dim_traffic_source: (
             SELECT count(*) FROM sessions ANTI JOIN traffic USING (traffic_source_key)),
         orphans_sessions_to_dim_user: (
             SELECT count(user_key) FROM sessions ANTI JOIN users USING (user_key)),
-        orphans_sessions_to_dim_date: (SELECT count(*) FROM sessions ANTI JOIN days USING (date_key)),
+        orphans_sessions_to_dim_date:
+            (SELECT count(*) FROM sessions ANTI JOIN days USING (date_key)),
         orphans_items_to_dim_item: (
             SELECT count(item_id) FROM lines ANTI JOIN products ON item_id = item_key)
     FROM ({{common_rules}})

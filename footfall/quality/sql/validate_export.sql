@@ -1,7 +1,8 @@
 WITH promoted AS (
     SELECT *, [
         {
-            'wants_text': name IN ('page_location', 'page_title', 'page_referrer', 'session_engaged'),
+            'wants_text':
+                name IN ('page_location', 'page_title', 'page_referrer', 'session_engaged'),
             'found': [p.value FOR p IN event_params IF p.key = name]
         }
         FOR name IN [
@@ -26,6 +27,7 @@ WITH promoted AS (
 )
 SELECT shard, problem, count(*) AS bad_rows, shard_rows,
     problem IN ('bad_date', 'misfiled', 'repeated_param') AS blocking
-FROM checked UNPIVOT (holds FOR problem IN (bad_date, misfiled, no_timestamp, repeated_param, wrong_slot))
+FROM checked
+UNPIVOT (holds FOR problem IN (bad_date, misfiled, no_timestamp, repeated_param, wrong_slot))
 WHERE holds
 GROUP BY ALL

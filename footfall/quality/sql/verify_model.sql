@@ -1,5 +1,6 @@
 WITH events AS ({{flatten_events}}), sizes AS ({{build_star_model}})
-SELECT 'row_count' AS section, table_name AS subject, row_count, NULL::BIGINT AS other_count FROM sizes
+SELECT 'row_count' AS section, table_name AS subject, row_count, NULL::BIGINT AS other_count
+FROM sizes
 UNION ALL
 SELECT 'dimension_keys', * FROM sizes
 WHERE table_name IN ('dim_device', 'dim_geo', 'dim_traffic_source', 'dim_item', 'dim_user')

@@ -1,7 +1,8 @@
 WITH categories AS (
     SELECT coalesce(device_category, 'Unknown') AS category,
         count(DISTINCT [user_key]) FILTER (is_current) AS new_users,
-        nullif(count(DISTINCT [user_key]) FILTER (available AND NOT is_current), 0) AS previous_new_users
+        nullif(count(DISTINCT [user_key]) FILTER (available AND NOT is_current), 0)
+            AS previous_new_users
     FROM ({{compared_activity}})
     WHERE event_name IN ('first_visit', 'first_open')
     GROUP BY category

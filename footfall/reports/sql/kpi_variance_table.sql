@@ -4,7 +4,8 @@ SELECT kpi, source, current_value, previous_value, variance,
     variance / widest AS variance_ratio
 FROM (
     SELECT *,
-        if(current_value IS NOT NULL AND (SELECT available FROM ({{report_period}})), change_abs, NULL)
+        if(current_value IS NOT NULL AND (SELECT available FROM ({{report_period}})), change_abs,
+            NULL)
             AS variance,
         nullif(max(greatest(current_value, previous_value)) OVER (PARTITION BY kpi), 0) AS largest,
         nullif(max(abs(change_abs)) OVER (PARTITION BY kpi), 0) AS widest

@@ -3,7 +3,8 @@ WITH activity AS ({{activity}}), selections AS (
         coalesce(comparison_start >= (SELECT min(date_key) FROM activity), false) AS available
     FROM report_selections WHERE start_date <= end_date
 ), measured AS (
-    SELECT selection_id, comparison_start, available, date_key >= start_date AS is_current, {{measures}}
+    SELECT selection_id, comparison_start, available, date_key >= start_date AS is_current,
+        {{measures}}
     FROM selections LEFT JOIN activity ON date_key BETWEEN comparison_start AND end_date
         AND (coalesce(len(device_categories), 0) = 0
             OR list_position(device_categories, device_category) > 0)

@@ -67,6 +67,11 @@ class StoredTable:
         """Add rows to the table."""
         self._writer(self._clustered(rows)).mode("append").parquet(self.path)
 
+    def append_row(self, **values: object) -> None:
+        """Add a single row, such as an entry in a log of runs."""
+        row = (F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in self.schema)
+        self.append(self.spark.range(1, numPartitions=1).select(*row))
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         if self.partition is None:

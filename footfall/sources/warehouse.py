@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from footfall.sources import model_schema
-from footfall.sources.schema import DATE, EXPORT, LONG, TEXT, record
+from footfall.sources.schema import BOOLEAN, DATE, EXPORT, LONG, TEXT, record
 from footfall.sources.tables import StoredTable
 
 # Schema and partition column of each table. Whatever grows with traffic is split by day.
@@ -25,8 +25,9 @@ MODEL_TABLES = {
 BOOKKEEPING_TABLES = {
     "quarantine": (EXPORT, "shard"),
     "loaded_chunks": (record(chunk_start=DATE, chunk_end=DATE, run_number=LONG), None),
-    "pending_sessions": (record(user_key=TEXT, session_id=LONG), None),
-    "pending_users": (record(user_key=TEXT), None),
+    "merge_runs": (record(run=LONG, first_day=DATE, last_day=DATE, finished=BOOLEAN), None),
+    "window_sessions": (record(user_key=TEXT, session_id=LONG, run=LONG), "run"),
+    "window_users": (record(user_key=TEXT, run=LONG), "run"),
 }
 
 

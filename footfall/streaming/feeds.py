@@ -17,7 +17,10 @@ from footfall.sources.tables import StoredTable
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder, or a pattern of folders, into which Parquet files are delivered whole."""
+    """A folder, or a pattern of folders, into which Parquet files are delivered whole.
+
+    Every new file counts as new rows. Only ``follow_days`` copes with files that replace others.
+    """
 
     spark: SparkSession
     path: str
@@ -73,14 +76,15 @@ def replay(
 ) -> DataFrame:
     """Run a stream over stored rows as they once arrived, and return the table it leaves.
 
-    The span of the numeric column ``arrival`` is cut into equal deliveries. ``follow`` gets an
+    The numeric column ``arrival`` orders them into deliveries of equal size. ``follow`` gets an
     inbox and a working folder in scratch space, and restarts from its checkpoint after each.
     """
     spark = rows.sparkSession
     root = folders.scratch_path(spark, "replay")
-    first, last = rows.agg(F.min("arrival"), F.max("arrival")).first()
-    part = F.width_bucket("arrival", F.lit(first or 0), F.lit((last or 0) + 1), deliveries)
-    parcelled = rows.withColumn("delivery", F.least(part, F.lit(deliveries))).drop("arrival")
+    shares = [number / deliveries for number in range(1, deliveries)]
+    later = (F.col("arrival") > cut for cut in rows.approxQuantile("arrival", shares, 0.01))
+    delivery = sum((F.when(is_later, 1).otherwise(0) for is_later in later), F.lit(1))
+    parcelled = rows.withColumn("delivery", delivery).drop("arrival")
     parcelled.write.partitionBy("delivery").parquet(root)
 
     inbox = Inbox(spark, f"{root}/arrived-*", schema)

@@ -149,7 +149,10 @@ def test_a_backfill_resumes_with_the_chunk_that_failed(spark, warehouse):
     assert_rows(warehouse["fact_events"].read(), flatten_events(export))
 
 
-def test_an_incremental_refresh_equals_a_rebuild_even_after_a_crash(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("next_run", [days(5, 6), days(7, 8)], ids=["repeated", "moved on"])
+def test_an_incremental_refresh_equals_a_rebuild_even_after_a_crash(
+    spark, warehouse, monkeypatch, next_run
+):
     refresh.refresh_window(export_of(spark, FIRST_DELIVERY), warehouse, days(3, 6))
     restated = export_of(spark, RESTATED)
 
@@ -159,7 +162,7 @@ def test_an_incremental_refresh_equals_a_rebuild_even_after_a_crash(spark, wareh
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(incremental, "merge_touched", crash)
         refresh.refresh_window(restated, warehouse, days(5, 6), incremental=True)
-    model = refresh.refresh_window(restated, warehouse, days(5, 6), incremental=True)
+    model = refresh.refresh_window(restated, warehouse, next_run, incremental=True)
     assert_derived_tables_are_current(warehouse)
     assert_rows(
         model["dim_user"].select("user_key", F.day("last_seen_date")),
