@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.skew import join_on, lookup
+from footfall.sources.folders import materialize
+
 # Words are separated by the space and by these: tab, line feed, vertical tab, form feed, return.
 CONTROL_SPACES = "\t\n\v\f\r"
 
-# The most rows of two 64-bit keys that are broadcast: about 100 MB as a hash table.
-BROADCAST_KEYS = 2_000_000
+# The most rows of keys and counts that are broadcast: under 100 MB as a hash table.
+BROADCAST_ROWS = 500_000
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -37,6 +40,15 @@ def hash_range(value: Column, ranges: int) -> Column:
     return F.shiftright((F.shiftright(value, 32) + 2**31) * ranges, 32)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count stored keys, and mark them for broadcast if few. Otherwise a join shuffles them."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+def attach(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` of a few short columns, in which null matches null.
+
+    The table is stored and counted. A small one is broadcast, and the rows stay where they are.
+    Otherwise both are shuffled, and the rows of a crowded key are dealt out by ``spread_by``.
+    """
+    stored = materialize(table, "keys")
+    if stored.count() <= BROADCAST_ROWS:
+        return join_on(rows, F.broadcast(stored), keys, how)
+    return lookup(rows, stored, keys, [spread_by], how)

@@ -29,9 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm import shingles
-from footfall.llm.columns import broadcast_if_few
-from footfall.operators.skew import join_on
-from footfall.sources.folders import materialize
+from footfall.llm.columns import attach
 
 LEAKS = pa.schema(
     {
@@ -202,6 +200,6 @@ def find_leaks(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """``docs`` without the documents that hold an item. Rows with one id, or none, go together."""
-    leaked = materialize(find_leaks(docs, benchmark, search).select("doc_id").distinct(), "leaked")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id")
-    return join_on(rows, broadcast_if_few(leaked), ["doc_id"], "left_anti").select("row.*")
+    leaked = find_leaks(docs, benchmark, search).select("doc_id").distinct()
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return attach(rows, leaked, ["doc_id"], "text_hash", "left_anti").select("row.*")
