@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import decontamination, quality_rules, sharding, substring_dedup
+from footfall.llm import (
+    decontamination,
+    jaccard_join,
+    packing,
+    pii,
+    pii_spans,
+    quality_rules,
+    sharding,
+    substring_dedup,
+    warc_reader,
+    warc_writer,
+)
 from footfall.llm.columns import or_empty, words
+from footfall.sources.folders import scratch_path
 
 SHARDS = 40
 
@@ -61,3 +73,55 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     left = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     digest = F.sha2(F.concat_ws(" ", words("text")), 256)
     return left.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.default_detector(spark))
+    certain = F.filter("spans", lambda span: span["probability"].isNull())
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        fields = ("kind", "start", "end")
+        each = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii_spans.CERTAIN),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in ZIP packages, each payload once, and list the records as read back."""
+    folder = scratch_path(spark, "packages")
+    warc_writer.write_packages(read_table(spark, data_dir, "pages"), folder)
+    return warc_reader.read_packages(spark, folder).select(
+        warc_writer.page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc_writer.page_id_of("refers_to").alias("refers_to"),
+        "problem",
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents are 0.8 alike or more."""
+    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Where each piece of ``docs`` goes in 2,048-token sequences, with a checksum of its ids."""
+    pieces = packing.token_pieces(docs)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence and offset of each piece of each document, in 2,048-token sequences."""
+    return packing_plan(read_table(spark, data_dir, "documents"))
