@@ -123,8 +123,8 @@ class ItemIndex:
     def candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         """Pairs of a document and an item with enough agreeing MinHashes, ordered by document.
 
-        Segments are cut from all shingles of the batch in a row. An agreement is credited to the
-        document that holds the segment's least shingle.
+        Segments are cut from all shingles of the batch in a row. An agreement is credited to every
+        document that holds the segment's least shingle there.
         """
         shortest, longest = self.partitions[0].segment, self.partitions[-1].segment
         keys = np.pad(shingles.odd_keys(hashes), (0, -len(hashes) % longest), "edge")
@@ -136,9 +136,11 @@ class ItemIndex:
                 while len(minima) * partition.segment > len(keys):
                     minima = np.minimum(minima[::2], minima[1::2])
                 segments, items = partition.agreeing(number, minima)
-                least = (keys.reshape(-1, partition.segment)[segments] * order).argmin(axis=1)
-                docs = np.searchsorted(bounds, segments * partition.segment + least, "right") - 1
-                votes.append(shingles.distinct(docs * len(self.ids) + items))
+                values = keys.reshape(-1, partition.segment)[segments] * order
+                hits, offsets = np.nonzero(values == minima[segments, None])
+                places = segments[hits] * partition.segment + offsets
+                docs = np.searchsorted(bounds, np.minimum(places, len(hashes) - 1), "right") - 1
+                votes.append(shingles.distinct(docs * len(self.ids) + items[hits]))
         pairs, agreements = np.unique(np.concatenate(votes), return_counts=True)
         return zip(*np.divmod(pairs[agreements >= self.search.agreements_needed()], len(self.ids)))
 
