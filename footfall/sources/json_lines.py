@@ -30,9 +30,10 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The field in which Spark reports that it could not convert some part of a line.
 UNCONVERTED = "_footfall_unconverted"
 
-# The JSON values that text and amounts accept, as ``schema_of_variant`` names them.
+# The JSON values that text and amounts accept, by their kind as ``schema_of_variant`` names it.
+# Very long whole numbers count as doubles there, so they are told by how they are written.
 ACCEPTED_KINDS = {
-    TEXT: "{kind} IN ('STRING', 'VOID', 'BIGINT') OR {kind} RLIKE '^DECIMAL.(19|[23][0-9]),0'",
+    TEXT: "{kind} IN ('STRING', 'VOID') OR {value} RLIKE '^-?[0-9]+$'",
     DOUBLE: "{kind} LIKE 'DECIMAL%' OR {kind} IN ('VOID', 'BIGINT', 'DOUBLE')",
 }
 
@@ -59,14 +60,16 @@ def _unconverted(kind: DataType) -> DataType:
     return VariantType() if kind in ACCEPTED_KINDS else kind
 
 
-def _misfit_sql(path: str, kind: DataType) -> str:
-    """SQL that is true if a value at or below ``path`` is one that its field must not take."""
+def _misfit_sql(sent: str, value: str, kind: DataType) -> str:
+    """SQL that is true if something ``sent``, and read as ``value``, does not suit its field."""
     if isinstance(kind, StructType):
-        return " OR ".join(_misfit_sql(f"{path}.{field.name}", field.dataType) for field in kind)
+        fields = (_misfit_sql(f"{sent}.{f.name}", f"{value}.{f.name}", f.dataType) for f in kind)
+        return " OR ".join(fields)
     if isinstance(kind, ArrayType):
-        return f"exists({path}, entry -> {_misfit_sql('entry', kind.elementType)})"
+        misfit = _misfit_sql("entry", "parsed", kind.elementType)
+        return f"array_contains(zip_with({sent}, {value}, (entry, parsed) -> {misfit}), TRUE)"
     if kind in ACCEPTED_KINDS:
-        accepted = ACCEPTED_KINDS[kind].format(kind=f"schema_of_variant({path})")
+        accepted = ACCEPTED_KINDS[kind].format(kind=f"schema_of_variant({sent})", value=value)
         return f"NOT ({accepted})"
     return "FALSE"
 
@@ -81,19 +84,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     payload = F.col("payload")
     as_sent = _unconverted(EVENT).add(UNCONVERTED, TEXT)
     options = STRICT_JSON | {"columnNameOfCorruptRecord": UNCONVERTED}
-    misfit = F.expr(f"sent.{UNCONVERTED} IS NOT NULL OR {_misfit_sql('sent', EVENT)}")
+    misfit = F.expr(f"sent.{UNCONVERTED} IS NOT NULL OR {_misfit_sql('sent', 'event', EVENT)}")
     status = (
         F.when(payload.isNull() | payload.rlike(r"^[ \t\r\n]*\z"), "blank")
         .when(~_is_one_object(payload), "malformed")
         .when(misfit, "bad_type")
         .otherwise("ok")
     )
-    # The generator keeps the optimizer from copying the parse into each of the checks.
-    sent = F.explode(F.array(F.from_json(payload, as_sent, options)))
+    # The generators keep the optimizer from copying the parses into each of the checks.
     return (
-        lines.select("*", sent.alias("sent"))
-        .select(*lines.columns, status.alias("status"))
-        .withColumn("event", F.when(F.col("status") == "ok", F.from_json(payload, EVENT)))
+        lines.withColumn("sent", F.explode(F.array(F.from_json(payload, as_sent, options))))
+        .withColumn("event", F.explode(F.array(F.from_json(payload, EVENT))))
+        .select(*lines.columns, status.alias("status"), "event")
+        .withColumn("event", F.when(F.col("status") == "ok", F.col("event")))
     )
 
 
