@@ -17,6 +17,7 @@ from footfall.functions.events import NOT_SET, named
 from footfall.functions.rows import each_of
 from footfall.operators.flatten import each_item
 from footfall.operators.ranking import share_of_sum
+from footfall.operators.skew import lookup
 from footfall.sources.folders import materialize
 
 INTEREST_EVENTS = ("view_item", "add_to_cart", "purchase")
@@ -61,22 +62,21 @@ def recommend(seen: DataFrame, n: int = 10) -> DataFrame:
 
     Within a shelf the score follows popularity. So the best new products lie among the first
     places of the user's shelves: ``n`` of them, plus as many as the user has already seen there.
-    Scoring just those gives the exact top of the whole catalogue.
+    Scoring just those gives the exact top of the whole catalogue, at a cost in step with ``seen``.
     """
     seen = materialize(seen, "interactions")
     shelves = materialize(_shelves(seen), "shelves")
-    known = F.array_size("known")
-    score = known * F.col("appeal") + PRIOR_PRODUCTS * F.col("popularity")
+    shelved = lookup(seen, shelves.select("item_id", "shelf"), ["item_id"], ["user_key"])
+    tastes = shelved.groupBy("user_key", "shelf").agg(F.count("*").alias("known"))
+    places = materialize(tastes, "tastes").withColumn(
+        "place", F.explode(F.sequence(F.lit(1), (F.col("known") + n).cast("int")))
+    )
+    score = F.col("known") * F.col("appeal") + PRIOR_PRODUCTS * F.col("popularity")
     candidates = (
-        seen.join(shelves.select("item_id", "shelf"), "item_id")
-        .repartition("user_key")
-        .groupBy("user_key", "shelf")
-        .agg(F.collect_list("item_id").alias("known"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), known + n)))
-        .join(shelves, ["shelf", "place"])
-        .where(~F.array_contains("known", F.col("item_id")))
+        lookup(places, shelves, ["shelf", "place"], ["user_key"], "inner")
         .groupBy("user_key", "item_id")
         .agg(F.max(score).alias("score"))
+        .join(seen, ["user_key", "item_id"], "anti")
     )
     best_first = Window.partitionBy("user_key").orderBy(F.desc("score"), "item_id")
     return (

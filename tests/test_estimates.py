@@ -140,6 +140,30 @@ def test_markov_attribution_equals_walking_the_chain(spark, request, sliced, den
     assert_rows(markov.markov_attribution(events_of(spark, rows), dense_mediums), expected)
 
 
+def test_markov_attribution_of_thousands_of_mediums_equals_solving_each_removal(spark):
+    rng, count = np.random.default_rng(0), 2_500
+    paths = [[n % count, *(rng.zipf(1.3, rng.integers(3)) % count)] for n in range(6_000)]
+    rows = [
+        event(user=str(user), at=at, params=[param("medium", f"m{medium}")])
+        for user, path in enumerate(paths)
+        for at, medium in enumerate(rng.permutation(path))
+    ]
+    rows += [event("purchase", str(user), at=9) for user in range(0, len(paths), 7)]
+    found = {row.medium: row for row in markov.markov_attribution(events_of(spark, rows)).collect()}
+    assert len(found) == count
+
+    states = {name: n for n, name in enumerate(["Start", "Buy", "Loss", *found])}
+    moves = [move for journey in journeys_of(rows) for move in pairwise(map(states.get, journey))]
+    origins, targets = np.array(moves).T
+    leaving = np.maximum(np.bincount(origins, minlength=len(states)), 1)
+    for medium in (f"m{n}" for n in [*range(20), *range(20, count, 40)]):
+        chances = np.zeros(len(states))
+        for _ in range(200):
+            chances[[states["Buy"], states[medium]]] = 1, 0
+            chances = np.bincount(origins, chances[targets], len(states)) / leaving
+        assert found[medium].chance_without == pytest.approx(chances[0], abs=1e-9)
+
+
 def test_markov_attribution_without_purchases_or_touches(spark):
     browsing = events_of(spark, [event(params=[param("medium", "cpc")])])
     assert_rows(markov.markov_attribution(browsing), [("cpc", 1, 0.0, 0.0, None)])
@@ -229,3 +253,15 @@ def test_recommendations_follow_taste_and_stop_when_products_run_out(spark):
     seen = recommendations.interactions(events_of(spark, rows), before=jan(6))
     suggested = recommendations.recommend(seen).where("user_key = 'a'")
     assert_rows(suggested, [("a", 1, "cup"), ("a", 2, "tee")])
+
+
+def test_a_user_with_thousands_of_products_gets_the_best_of_the_rest(spark):
+    def fans(user: str, first: int, last: int):
+        return spark.range(first, last).selectExpr(
+            f"'{user}' AS user_key", "lpad(id, 5, '0') AS item_id", "'all' AS item_category"
+        )
+
+    seen = fans("bot", 0, 20_000).union(fans("a", 19_990, 20_020)).union(fans("b", 20_018, 20_020))
+    expected = [20_018, 20_019, *range(20_000, 20_008)]
+    suggested = recommendations.recommend(seen).where("user_key = 'bot'")
+    assert_rows(suggested, [("bot", n, str(product)) for n, product in enumerate(expected, 1)])
