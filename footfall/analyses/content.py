@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.events import named
-from footfall.functions.numbers import money, money_sum, or_zero
+from footfall.functions.numbers import money, money_sum, or_zero, ratio
+from footfall.functions.rows import stack
+from footfall.operators.sessions import SESSION_KEY
+from footfall.operators.skew import accumulate, lookup
+from footfall.sources.folders import materialize
 
 
 def landing_pages(sessions: DataFrame) -> DataFrame:
@@ -53,6 +57,32 @@ def page_engagement(events: DataFrame) -> DataFrame:
     )
 
 
+def page_flow(events: DataFrame) -> DataFrame:
+    """How often visits move from one page to the next. Null is outside: an entrance or an exit."""
+    order = ["event_timestamp", "to_page"]
+    views = (
+        events.where(named("page_view"))
+        .select(*SESSION_KEY, "event_timestamp", without_query("page_location").alias("to_page"))
+        .dropna()
+        .distinct()
+    )
+    views = materialize(views, "page-views")
+    arrivals = accumulate(views, SESSION_KEY, order, {}, previous={"from_page": F.col("to_page")})
+    exits = views.groupBy(*SESSION_KEY).agg(F.max(F.struct(*order))["to_page"].alias("from_page"))
+    flow = (
+        stack([arrivals, exits])
+        .groupBy("from_page", "to_page", *SESSION_KEY)
+        .count()
+        .groupBy("from_page", "to_page")
+        .agg(F.sum("count").alias("moves"), F.count("*").alias("sessions"))
+    )
+    flow = materialize(flow, "page-flow")
+    leaving = flow.groupBy("from_page").agg(F.sum("moves").alias("leaving"))
+    return lookup(flow, leaving, ["from_page"], ["to_page"]).select(
+        *flow.columns, ratio("moves", "leaving").alias("share")
+    )
+
+
 def events_by_param(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Events, users and revenue per value of some parameters, as text, and per event name.
 

@@ -54,6 +54,11 @@ def carted_not_bought(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.carted_not_bought(read_events(spark, data_dir))
 
 
+def list_and_promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product lists and promotions, each with the sales of the products that it showed last."""
+    return sales.placement_sales(read_events(spark, data_dir))
+
+
 def net_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with refunds booked back to the day of their order."""
     return sales.net_revenue_by_day(read_events(spark, data_dir))
@@ -69,6 +74,11 @@ def page_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.page_engagement(read_events(spark, data_dir))
 
 
+def page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visits enter, which page follows which, and where they leave."""
+    return content.page_flow(read_events(spark, data_dir))
+
+
 def events_by_param(
     spark: SparkSession,
     data_dir: str,

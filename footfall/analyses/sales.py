@@ -14,6 +14,14 @@ from footfall.functions.rows import each_of, stack
 from footfall.operators.flatten import each_item
 from footfall.operators.ranking import rank_by
 from footfall.operators.sessions import SESSION_KEY
+from footfall.operators.skew import accumulate
+from footfall.sources.folders import materialize
+
+# Each kind of placement, with the event that shows it and the item field that names it.
+PLACEMENTS = {
+    "list": ("view_item_list", "item_list_id"),
+    "promotion": ("view_promotion", "promotion_id"),
+}
 
 
 def _with_product(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -97,6 +105,52 @@ def carted_not_bought(events: DataFrame) -> DataFrame:
     )
 
 
+def placement_sales(events: DataFrame) -> DataFrame:
+    """Per product list and promotion, its impressions and the sold lines that it showed last.
+
+    Within a visit, product and kind, a running count of impressions gives every sale the number
+    of the one before it. So sales meet their impression by grouping, and no pairs are formed.
+    """
+    shown_by, fields = zip(*PLACEMENTS.values())
+    is_sale, keys = named("purchase"), [*SESSION_KEY, "item_id", "kind"]
+    order = ["event_timestamp", "is_sale", "placement"]
+    kinds = each_of(
+        {"kind": kind, "applies": is_sale | named(event), "placement": F.when(~is_sale, F.col(field))}
+        for kind, (event, field) in PLACEMENTS.items()
+    )
+    moments = (
+        events.where(named("purchase", *shown_by))
+        .select("*", each_item("item_id", "item_revenue_in_usd", *fields))
+        .dropna(subset=[*SESSION_KEY, "event_timestamp", "item_id"])
+        .select("*", kinds, is_sale.alias("is_sale"))
+        .where("applies")
+        .groupBy(*keys, *order)
+        .agg(
+            F.count_if(~is_sale).alias("impressions"),
+            F.count_if(is_sale).alias("sold_lines"),
+            F.sum(F.when(is_sale, money("item_revenue_in_usd"))).alias("revenue"),
+        )
+    )
+    shown = {"shown": (~F.col("is_sale")).cast("int")}
+    sums = [F.sum(name).alias(name) for name in ("impressions", "sold_lines", "revenue")]
+    return (
+        accumulate(materialize(moments, "placements"), keys, order, shown)
+        .where(F.col("shown") > 0)
+        .groupBy(*keys, "shown")
+        .agg(F.max("placement").alias("placement"), *sums)
+        .groupBy("kind", "placement", *SESSION_KEY)
+        .agg(*sums)
+        .groupBy("kind", "placement")
+        .agg(
+            F.sum("impressions").alias("impressions"),
+            F.count("*").alias("sessions"),
+            F.sum("sold_lines").alias("sold_lines"),
+            F.count_if(F.col("sold_lines") > 0).alias("buying_sessions"),
+            or_zero(money_sum("revenue")).alias("revenue_usd"),
+        )
+    )
+
+
 def net_revenue_by_day(events: DataFrame) -> DataFrame:
     """Daily revenue, shipping and tax, with refunds booked back to the day of their order.
 

@@ -10,28 +10,25 @@ from datetime import UTC, date, datetime
 from functools import partial
 from zoneinfo import ZoneInfoNotFoundError
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from footfall.catalog import describe_queries, named_queries
 from footfall.functions.channels import DEFAULT_SITES, SiteLists
 from footfall.functions.dates import DayRange
 from footfall.functions.selection import Selection
 from footfall.operators.measures import KPIS, Facts
-from footfall.plans import build, load, publish, refresh, repair
+from footfall.plans import build, load, publish, refresh, release, repair
 from footfall.quality import export_checks, rules, verification
-from footfall.session import cached, local_settings, open_session
+from footfall.session import local_settings, open_session
 from footfall.sources.export import FORMATS, read_export, write_shards
-from footfall.sources.inputs import site_lists
 from footfall.sources.json_lines import ingest_lines
 from footfall.sources.schema import EXPORT, EXPORT_LINE
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming import days, totals, visits
 from footfall.streaming.feeds import Inbox
 
-SHOWN_ROWS = 100
-
-# The order ledger's state grows with the orders, so it is kept on disk and not on the heap.
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# How many rows of a query or statement are shown if it is not written to a folder.
+PREVIEW_ROWS = 100
 
 STREAMS = {
     "days": days.follow_days,
@@ -62,6 +59,9 @@ OPTIONS = {
     "device": {"action": "append", "default": [], "help": "a device category; may be repeated"},
     "country": {"action": "append", "default": [], "help": "a country; may be repeated"},
     "kpi": {"choices": list(KPIS), "default": "Total users"},
+    "selections": {"help": "Parquet table of saved selections, to report on all of them at once"},
+    "waive": {"action": "append", "default": [], "help": "a test that may fail; may be repeated"},
+    "statement": {"help": "SQL over the twelve tables of the model"},
     "table": {"choices": list(STREAMS), "help": "what the stream keeps current"},
     "every": {"help": 'interval such as "5 minutes"; by default catch up once and stop'},
     "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "a query listed below"},
@@ -82,7 +82,9 @@ COMMAND_OPTIONS = {
     "verify": ("export warehouse", "format"),
     "check": ("export warehouse", "format today"),
     "publish": ("export warehouse output", "format"),
-    "report": ("warehouse output", "start end device country kpi"),
+    "release": ("export warehouse output", "format start end waive sites today"),
+    "report": ("warehouse output", "start end device country selections kpi"),
+    "sql": ("export warehouse statement", "format output"),
     "stream": ("table input output", "every sites"),
     "query": ("name input", "output"),
 }
@@ -161,44 +163,66 @@ class Commands:
 
     def check(self) -> int:
         """Grade the model against the quality rules; the exit status is 1 if one fails."""
-        export, today = self._export(), self.options.today or datetime.now(UTC).date()
+        export = self._export()
         model = build.open_model(export, self._warehouse())
-        with cached(rules.quality_report(model, export, today)) as report:
-            _show(report)
-            return int(not report.where("status = 'FAIL'").isEmpty())
+        report = _show(rules.quality_report(model, export, self._today()))
+        return int(any(result.status == "FAIL" for result in report))
 
     def publish(self) -> None:
         """Write the slim model for a reporting tool."""
         model = build.open_model(self._export(), self._warehouse())
         publish.publish_model(model, self.options.output)
 
+    def release(self) -> int:
+        """Refresh a window, if given, and publish unless a rule fails; then the exit status is 1."""
+        options, warehouse = self.options, self._warehouse()
+        timing = self._days(), self._today()
+        blocking = release.release(
+            self._export(), warehouse, options.output, *timing, options.waive, self._sites()
+        )
+        print(f"not published, because of {', '.join(blocking)}" if blocking else "published")
+        return int(bool(blocking))
+
     def report(self) -> None:
         """Write the tables behind the user-acquisition page, by default for the last two weeks."""
         options = self.options
         selection = Selection(self._days(), options.device, options.country)
         model = build.stored_tables(self._warehouse())
+        if options.selections:
+            if selection.days or selection.conditions():
+                raise ValueError("saved selections bring their own days and filters")
+            saved = self.spark.read.parquet(options.selections)
+            publish.write_saved_pages(model, saved, options.output, options.kpi)
+            return
         facts = Facts.from_model(model, publish.page_attributes(selection))
         page = publish.write_acquisition_page(facts, options.output, selection, options.kpi)
         _show(page["cards"].orderBy("kpi_order"))
         _show(page["quality"].orderBy("quality_rank"))
 
+    def sql(self) -> None:
+        """Run SQL on the stored model; show its first rows, or write all to a new folder."""
+        self._deliver(build.query_model(self._export(), self._warehouse(), self.options.statement))
+
     def stream(self) -> None:
         """Keep a table current from the files that arrive in a folder."""
         table, follow = self.options.table, STREAMS[self.options.table]
         if table == "channels":
             follow = partial(follow, sites=self._sites())
-        if table == "orders":
-            self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         inbox = Inbox(self.spark, self.options.input, EXPORT_LINE if table == "hours" else EXPORT)
         follow(inbox, self.options.output, self.options.every).query.awaitTermination()
 
     def query(self) -> None:
         """Run a named query on a data folder; show its first rows, or write all to a new folder."""
-        result = named_queries()[self.options.name](self.spark, self.options.input)
+        self._deliver(named_queries()[self.options.name](self.spark, self.options.input))
+
+    def _deliver(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
-            _show(result)
+            result.show(PREVIEW_ROWS, truncate=False)
+
+    def _today(self) -> date:
+        return self.options.today or datetime.now(UTC).date()
 
     def _days(self) -> DayRange | None:
         start, end = self.options.start, self.options.end
@@ -214,11 +238,17 @@ class Commands:
 
     def _sites(self) -> SiteLists:
         path = self.options.sites
-        return site_lists(self.spark.read.parquet(path)) if path else DEFAULT_SITES
+        return self.spark.read.parquet(path) if path else DEFAULT_SITES
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _show(summary: DataFrame) -> list[Row]:
+    """Print a summary whole, and return its rows. It has a few per day, table or rule."""
+    rows = summary.collect()
+    lines = [summary.columns, *(["" if value is None else str(value) for value in row] for row in rows)]
+    widths = [max(map(len, column)) for column in zip(*lines)]
+    for line in lines:
+        print("  ".join(map(str.ljust, line, widths)).rstrip())
+    return rows
 
 
 def _parser() -> argparse.ArgumentParser:

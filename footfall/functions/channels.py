@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Site names without prefix or domain ending, by category.
-SiteLists = Mapping[str, Collection[str]]
+# Site names without prefix or domain ending: a table of ``site`` and ``category`` of any size, or
+# a few names by category.
+SiteLists = DataFrame | Mapping[str, Collection[str]]
 
 # Well-known public sites, used unless a property keeps lists of its own.
 DEFAULT_SITES: SiteLists = {
@@ -67,36 +68,64 @@ def fold_traffic(columns: Sequence[str] = TRAFFIC_COLUMNS) -> Column:
     return F.struct(*(text.alias(name) for text, name in zip(texts, names)))
 
 
-def _comes_from(source: Column, sites: SiteLists, category: str) -> Column:
+def _sites_by_first_label(spark: SparkSession, sites: SiteLists) -> DataFrame:
+    """The listed sites with their categories, grouped by the part before their first dot."""
+    if not isinstance(sites, DataFrame):
+        listed = json.dumps([{"site": s, "category": c} for c, own in sites.items() for s in own])
+        parsed = F.from_json(F.lit(listed), "array<struct<site:string,category:string>>")
+        sites = spark.range(1, numPartitions=1).select(F.inline(parsed))
+    site = F.lower("site").alias("site")
+    return sites.groupBy(F.substring_index(site, ".", 1)).agg(
+        F.collect_set(F.struct(site, "category"))
+    )
+
+
+def with_candidate_sites(rows: DataFrame, traffic: str, sites: SiteLists) -> DataFrame:
+    """Add to the folded column ``traffic`` the few listed ``sites`` that its source could name.
+
+    A site starts at the source's first label or, after a prefix, at its second. So two equi-joins
+    find them however long the lists are, and ``rows`` may be a stream.
+    """
+    labelled = _sites_by_first_label(rows.sparkSession, sites)
+    labels = F.split(F.col(traffic).source, r"\.", 3)
+    for place in range(2):
+        listed = labelled.toDF("_label", f"_sites_{place}")
+        rows = rows.join(listed, F.get(labels, place) == F.col("_label"), "left").drop("_label")
+    found = F.concat(F.coalesce("_sites_0", F.array()), F.coalesce("_sites_1", F.array()))
+    with_sites = F.col(traffic).withField("sites", found)
+    return rows.withColumn(traffic, with_sites).drop("_sites_0", "_sites_1")
+
+
+def _comes_from(traffic: str, category: str) -> Column:
     """The whole source is an allowed prefix, a listed site and perhaps a domain ending."""
-    if not sites.get(category):
-        return F.lit(False)
-    prefixes = "|".join(map(re.escape, HOST_PREFIXES[category]))
-    names = "|".join(map(re.escape, sites[category]))
-    return source.rlike(rf"^(?:{prefixes})?(?:{names})(?:\.[a-z.]+)?\z")
+    source = f"{traffic}.source"
+    hosts = ", ".join(f"'{prefix}' || listed.site" for prefix in ("", *HOST_PREFIXES[category]))
+    ends_well = rf"substr({source}, length(host) + 1) RLIKE r'^(\.[a-z.]+)?\z'"
+    named = f"exists(array({hosts}), host -> startswith({source}, host) AND {ends_well})"
+    return F.expr(f"exists({traffic}.sites, listed -> listed.category <=> '{category}' AND {named})")
 
 
-def traffic_flags(traffic: Column, sites: SiteLists = DEFAULT_SITES) -> dict[str, Column]:
-    """Whether folded traffic is paid, search, social, video or shopping. Several can hold."""
-    source, medium, campaign = traffic.source, traffic.medium, traffic.campaign
-    is_alias = source.isin(*sites.get("social_alias", ()))
+def traffic_flags(traffic: str) -> dict[str, Column]:
+    """Whether traffic with its sites is paid, search, social, video or shopping; several can be."""
+    source, medium, campaign = (F.col(traffic)[part] for part in ("source", "medium", "campaign"))
+    alias = F.struct(source.alias("site"), F.lit("social_alias").alias("category"))
     return {
         "is_paid": medium.contains("cp") | medium.isin(*PAID_MEDIUMS) | medium.startswith("paid"),
-        "is_search": _comes_from(source, sites, "search"),
-        "is_social": _comes_from(source, sites, "social") | is_alias,
-        "is_video": _comes_from(source, sites, "video"),
-        "is_shopping": _comes_from(source, sites, "shopping") | campaign.rlike(SHOP_CAMPAIGN),
+        "is_search": _comes_from(traffic, "search"),
+        "is_social": _comes_from(traffic, "social") | F.array_contains(f"{traffic}.sites", alias),
+        "is_video": _comes_from(traffic, "video"),
+        "is_shopping": _comes_from(traffic, "shopping") | campaign.rlike(SHOP_CAMPAIGN),
     }
 
 
-def channel_of(traffic: Column, sites: SiteLists = DEFAULT_SITES) -> Column:
-    """The first channel whose rule holds for folded traffic, else ``Unassigned``."""
-    source, medium = traffic.source, traffic.medium
-    paid, search, social, video, shopping = traffic_flags(traffic, sites).values()
+def channel_of(traffic: str) -> Column:
+    """The first channel whose rule holds for traffic with its sites, else ``Unassigned``."""
+    source, medium, campaign = (F.col(traffic)[part] for part in ("source", "medium", "campaign"))
+    paid, search, social, video, shopping = traffic_flags(traffic).values()
     pushed = medium.endswith("push") | medium.rlike("mobile|notification")
     rules = {
         "Direct": (source == DIRECT_SOURCE) & medium.isin(*DIRECT_MEDIUMS),
-        "Cross-network": traffic.campaign.contains("cross-network"),
+        "Cross-network": campaign.contains("cross-network"),
         "Paid Shopping": paid & shopping,
         "Paid Search": paid & search,
         "Paid Social": paid & social,
@@ -126,4 +155,4 @@ def with_channel(
 ) -> DataFrame:
     """Add each row's channel. Its traffic is folded once and not again for every rule."""
     folded = rows.withColumn(name, fold_traffic(columns))
-    return folded.withColumn(name, channel_of(F.col(name), sites))
+    return with_candidate_sites(folded, name, sites).withColumn(name, channel_of(name))

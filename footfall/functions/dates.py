@@ -63,9 +63,9 @@ class DayRange:
         """True where a date column lies in the range."""
         return F.col(column).between(*bounds(self))
 
-    def covers_shard(self) -> Column:
-        """True for export rows filed in the range. Compares text, so that folders are pruned."""
-        return F.col("shard").between(shard_name(self.start), shard_name(self.end))
+    def covers_shard(self, column: str = "shard") -> Column:
+        """True where ``yyyyMMdd`` text lies in the range. It is not parsed, so scans can skip by it."""
+        return F.col(column).between(shard_name(self.start), shard_name(self.end))
 
 
 def day_literal(day: date | None) -> Column:

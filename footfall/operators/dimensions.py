@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.channels import DEFAULT_SITES, SiteLists, with_channel
 from footfall.functions.dates import DayRange, day_literal
-from footfall.functions.events import latest, latest_known
+from footfall.functions.events import latest
 from footfall.functions.keys import KEY_ATTRIBUTES, hash_key_sql
 from footfall.functions.params import SLOTS
 from footfall.sources.model_schema import (
@@ -76,25 +76,50 @@ def dim_item(item_lines: DataFrame) -> DataFrame:
     return latest_per_key(seen, ["item_key"], PRODUCT_ATTRIBUTES)
 
 
+def _user_parts(events: DataFrame) -> DataFrame:
+    """Each event as a part of its user, in a form that can be merged with other parts."""
+    account = F.when(F.col("user_id").isNotNull(), F.struct("event_timestamp", "user_id"))
+    return events.where(F.col("user_key").isNotNull()).select(
+        "user_key",
+        account.alias("account"),
+        F.col("user_first_touch_timestamp").alias("first_touch"),
+        F.col("date_key").alias("first_seen_date"),
+        F.col("date_key").alias("last_seen_date"),
+        F.struct("event_timestamp", "user_ltv_revenue", "user_ltv_currency").alias("value"),
+    )
+
+
+def _merge_user_parts(parts: DataFrame, *by: Column) -> DataFrame:
+    least = (F.min(name).alias(name) for name in ("first_touch", "first_seen_date"))
+    greatest = (F.max(name).alias(name) for name in ("account", "last_seen_date", "value"))
+    return parts.groupBy("user_key", *by).agg(*least, *greatest)
+
+
+def daily_user_parts(events: DataFrame) -> DataFrame:
+    """One part per user and ``day`` on which they have events."""
+    return _merge_user_parts(_user_parts(events), F.col("last_seen_date").alias("day"))
+
+
+def users_from_parts(parts: DataFrame) -> DataFrame:
+    """The rows of the user dimension, given all parts of these users."""
+    return _merge_user_parts(parts).select(
+        "user_key",
+        "account.user_id",
+        F.timestamp_micros("first_touch").alias("first_touch_timestamp"),
+        "first_seen_date",
+        "last_seen_date",
+        "value.user_ltv_revenue",
+        "value.user_ltv_currency",
+    )
+
+
 def dim_user(events: DataFrame) -> DataFrame:
     """One row per browser or app install.
 
     The account is the last one known, since signing out does not unlink it. The lifetime value
     is whatever the latest event says, even null.
     """
-    value = latest("user_ltv_revenue", "user_ltv_currency")
-    return (
-        events.where(F.col("user_key").isNotNull())
-        .groupBy("user_key")
-        .agg(
-            latest_known("user_id").alias("user_id"),
-            F.timestamp_micros(F.min("user_first_touch_timestamp")).alias("first_touch_timestamp"),
-            F.min("date_key").alias("first_seen_date"),
-            F.max("date_key").alias("last_seen_date"),
-            value["user_ltv_revenue"].alias("user_ltv_revenue"),
-            value["user_ltv_currency"].alias("user_ltv_currency"),
-        )
-    )
+    return users_from_parts(_user_parts(events))
 
 
 def calendar(spark: SparkSession, days: DayRange) -> DataFrame:

@@ -10,13 +10,14 @@ The numbering is written as SQL text because the SQL table functions run the ver
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.keys import hash_key_sql
-from footfall.operators.key_filter import split_by_hashes
 from footfall.operators.skew import CrowdedKeys, slice_crowded
+from footfall.sources.folders import materialize
 from footfall.sources.schema import EVENT
 
 IDENTITY = ("user_pseudo_id", "event_name", "event_timestamp", "event_bundle_sequence_id")
@@ -92,17 +93,35 @@ def _numbered(sliced: DataFrame, order: Sequence[str], scope: Sequence[str]) ->
     return sliced.sparkSession.sql(numbered_sql("{sliced}", order, scope), sliced=sliced)
 
 
-def with_event_ids(
-    export: DataFrame, order: Sequence[str] = FULL_ORDER, scope: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``ordinal`` and ``event_id`` to every export row. A null timestamp gives a null id.
+@dataclass(frozen=True)
+class Repeats:
+    """The hashes of the identities that several rows of an export share, within ``scope``."""
 
-    Only a hash per row is shuffled to find the identities that repeat. Nearly every event is alone
-    with its own, and so becomes number 1 where it lies.
-    """
-    keys = [*scope, *IDENTITY]
-    repeated = export.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > 1).drop("count")
-    marked, alone = split_by_hashes(export, keys, repeated)
-    sliced = slice_copies(marked, order, scope, CrowdedKeys.find(export, keys))
-    first = alone.withColumn("ordinal", F.lit(1)).withColumn("event_id", F.expr(EVENT_ID))
-    return first.unionByName(_numbered(sliced, order, scope))
+    scope: Sequence[str]
+    hashes: DataFrame
+    crowded: CrowdedKeys
+
+    @classmethod
+    def count(cls, export: DataFrame, scope: Sequence[str] = ()) -> Repeats:
+        """Count the identities once. This reads their fields only and shuffles a hash per row."""
+        counts = export.groupBy(F.xxhash64(*scope, *IDENTITY).alias("key_hash")).count()
+        repeated = materialize(counts.where(F.col("count") > 1), "repeated-identities")
+        return cls(scope, repeated.select("key_hash"), CrowdedKeys.among(repeated))
+
+    def number(self, export: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add ``ordinal`` and ``event_id`` to the counted rows, or to some columns of them.
+
+        Nearly every event is alone with its identity, and is number 1 without being sorted. The
+        hashes are stored, so Spark picks the join by their true size: while it can broadcast
+        them, those events are not even shuffled.
+        """
+        repeats = F.xxhash64(*self.scope, *IDENTITY) == F.col("key_hash")
+        tied, alone = (export.join(self.hashes, repeats, how) for how in ("semi", "anti"))
+        first = alone.withColumn("ordinal", F.lit(1)).withColumn("event_id", F.expr(EVENT_ID))
+        sliced = slice_copies(tied, order, self.scope, self.crowded)
+        return first.unionByName(_numbered(sliced, order, self.scope))
+
+
+def with_event_ids(export: DataFrame, order: Sequence[str] = FULL_ORDER) -> DataFrame:
+    """Add ``ordinal`` and ``event_id`` to every export row. A null timestamp gives a null id."""
+    return Repeats.count(export).number(export, order)

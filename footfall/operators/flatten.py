@@ -19,6 +19,7 @@ from footfall.operators.event_ids import (
     FACT_ORDER,
     IDENTITY,
     LIST_ORDER,
+    Repeats,
     numbered_sql,
     with_event_ids,
 )
@@ -85,11 +86,11 @@ class Flattening:
     unnest: str | None = None
     id_order: Sequence[str] | None = None
 
-    def select(self, rows: DataFrame) -> DataFrame:
+    def select(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The table over export rows that already have their ids, where it needs any."""
         if self.unnest:
             rows = rows.withColumn("entry", F.explode(self.unnest))
-        return rows.selectExpr(*_select_list(self.columns))
+        return rows.selectExpr(*_select_list(self.columns), *keep)
 
     def sql(self, sliced: str) -> str:
         """SQL for the table over a relation that ``slice_copies`` has prepared."""
@@ -123,25 +124,24 @@ PROPERTIES = Flattening(
 )
 
 
-def flatten_events(export: DataFrame, per_shard: bool = False) -> DataFrame:
+def flatten_events(export: DataFrame, repeats: Repeats | None = None) -> DataFrame:
     """The event fact: one row of 66 columns per export row.
 
     ``date_key`` is the exported ``event_date``, a day in the property's time zone, and is null
-    where that is malformed. With ``per_shard``, equal events are numbered within their shard, so
-    that an id does not depend on which other shards were loaded with it.
+    where that is malformed. Pass the export's ``repeats`` if they have been counted already.
     """
-    scope = ["shard"] if per_shard else []
-    return EVENTS.select(with_event_ids(export.drop("user_properties"), FACT_ORDER, scope))
+    repeats = repeats or Repeats.count(export)
+    return EVENTS.select(repeats.number(export.drop("user_properties"), FACT_ORDER))
 
 
 def plain_events(export: DataFrame) -> DataFrame:
-    """The event fact without ``event_id``, and with the lists of parameters and items.
+    """The event fact without ``event_id``, and with the raw date, parameters and items.
 
     Only the id needs a shuffle, so this is a mere projection. Analyses that run on the raw
     export start here, and the scan reads just the nested fields that they go on to use.
     """
     columns = _from_event(*(name for name in FACT_EVENTS.names if name != "event_id"))
-    return export.selectExpr(*_select_list(columns), "event_params", "items")
+    return export.selectExpr(*_select_list(columns), "event_date", "event_params", "items")
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def event_lists(export: DataFrame) -> DataFrame:
 
     Events with empty lists stay and are numbered too, or the ids would not match the event fact's.
     """
-    return export.select(*IDENTITY, "event_date", "event_params", "items")
+    return export.select(*IDENTITY, "shard", "event_date", "event_params", "items")
 
 
 def flatten_event_items(export: DataFrame) -> DataFrame:

@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.channels import SiteLists, with_channel
+from footfall.functions.dates import DayRange
 from footfall.functions.events import FIRST_VISIT_EVENTS, blank_as_null, named
 from footfall.functions.numbers import money
 from footfall.functions.rows import each_of, stack
-from footfall.operators.sessions import fact_sessions
+from footfall.operators.sessions import event_parts, sessions_from_parts
 from footfall.operators.star import Model, star_join
 from footfall.sources.model_schema import CHANNEL_COLUMN
 
@@ -71,49 +72,78 @@ def _columns_of(attributes: Sequence[str]) -> list[str]:
     return [ATTRIBUTE_COLUMNS.get(name, name) for name in attributes]
 
 
+def _shared(rows: DataFrame, attributes: Sequence[str]) -> list[Column]:
+    kinds = dict(rows.dtypes)
+    return [
+        (blank_as_null(column) if kinds[column] == "string" else F.col(column)).alias(name)
+        for name, column in zip(attributes, _columns_of(attributes))
+    ]
+
+
+def _counted_events(events: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    return events.select(
+        *(name for name in ("date_key", "event_date") if name in events.columns),
+        *_shared(events, attributes),
+        "user_key",
+        F.when(named(*FIRST_VISIT_EVENTS), 1).alias("new_users"),
+        F.when(named("purchase"), 1).alias("purchases"),
+        money("purchase_revenue_in_usd").alias("revenue"),
+    )
+
+
+def _counted_sessions(
+    visits: DataFrame, attributes: Sequence[str], counts: Column | bool = True
+) -> DataFrame:
+    return visits.select(
+        "date_key",
+        *_shared(visits, attributes),
+        F.when(F.lit(counts), 1).alias("sessions"),
+        F.when(F.col("is_engaged") & counts, 1).alias("engaged_sessions"),
+    )
+
+
 @dataclass(frozen=True)
 class Facts:
-    """Events and sessions under the same attribute names, cut down to what the measures count."""
+    """Events and sessions under the same attribute names, cut down to what the measures count.
+
+    ``timeline`` has the sessions and, with null counts, enough other rows to reach back to the
+    first day with any event. It is known only as long as the facts are whole.
+    """
 
     events: DataFrame
     sessions: DataFrame
+    timeline: DataFrame | None = None
 
     @classmethod
     def from_events(cls, events: DataFrame, attributes: Sequence[str] = ()) -> Facts:
         """From flat events alone. Sessions carry their first event's attributes, so no join."""
-        sessions = fact_sessions(events, carry=_columns_of(attributes))
-        return cls._counting(events, sessions, attributes)
+        visits = sessions_from_parts(event_parts(events, _columns_of(attributes), strays=True))
+        is_session = F.col("session_id").isNotNull()
+        return cls(
+            _counted_events(events, attributes),
+            _counted_sessions(visits.where(is_session), attributes),
+            _counted_sessions(visits, attributes, is_session),
+        )
 
     @classmethod
     def from_model(cls, model: Model, attributes: Sequence[str] = ()) -> Facts:
         """From a stored or published model, with attributes of its shared dimensions."""
         columns = _columns_of(attributes)
-        events = star_join(model, "fact_events", columns)
-        return cls._counting(events, star_join(model, "fact_sessions", columns), attributes)
+        events = _counted_events(star_join(model, "fact_events", columns), attributes)
+        sessions = _counted_sessions(star_join(model, "fact_sessions", columns), attributes)
+        first_day = model["fact_events"].agg(F.min("date_key").alias("date_key"))
+        return cls(events, sessions, stack([sessions, first_day]))
 
-    @classmethod
-    def _counting(cls, events: DataFrame, sessions: DataFrame, attributes: Sequence[str]) -> Facts:
-        kinds = dict(sessions.dtypes)
-        shared = [
-            (blank_as_null(column) if kinds[column] == "string" else F.col(column)).alias(name)
-            for name, column in zip(attributes, _columns_of(attributes))
-        ]
-        return cls(
-            events.select(
-                "date_key",
-                *shared,
-                "user_key",
-                F.when(named(*FIRST_VISIT_EVENTS), 1).alias("new_users"),
-                F.when(named("purchase"), 1).alias("purchases"),
-                money("purchase_revenue_in_usd").alias("revenue"),
-            ),
-            sessions.select(
-                "date_key",
-                *shared,
-                F.lit(1).alias("sessions"),
-                F.when(F.col("is_engaged"), 1).alias("engaged_sessions"),
-            ),
-        )
+    def during(self, days: DayRange | None) -> Facts:
+        """Keep the events and sessions of some days; none without days.
+
+        Events from the export are also filtered on their date as it was written. That keeps the
+        same rows, and lets the scan skip all files and row groups of other days.
+        """
+        kept = self.where(days.covers() if days else F.lit(False))
+        if days and "event_date" in self.events.columns:
+            return replace(kept, events=kept.events.where(days.covers_shard("event_date")))
+        return kept
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Facts:
         """Apply the same step to events and sessions."""

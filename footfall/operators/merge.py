@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from footfall.operators.key_filter import among
 from footfall.operators.skew import join_on
 from footfall.session import cached
 from footfall.sources.tables import StoredTable
@@ -18,16 +17,21 @@ def merge_into(
     """Store ``rows`` in place of the stored rows with the same keys; null matches null.
 
     ``touched`` names all keys that changed, if there are more than ``rows`` has: the others are
-    deleted. Only partitions that lose or gain a row are rewritten, and a row may move between
-    them. Repeating a merge changes nothing. If the application dies in the very moment of the
-    swap, though, a partition can be missing, and the table has to be rebuilt.
+    deleted. Only partitions that lose or gain a row are rewritten. If the partition column is one
+    of the keys, no other partition is read; otherwise a row may have moved, and the key columns of
+    the whole table are searched for it.
+
+    Repeating a merge changes nothing. If the application dies in the very moment of the swap,
+    though, a partition can be missing, and the table has to be rebuilt.
     """
     table.create()
     with cached(rows.select(*table.schema.names)) as changed:
         touched = (changed if touched is None else touched).select(*keys)
-        affected = changed.select(table.partition)
-        if table.partition not in keys:
-            affected = affected.union(among(table.read(), touched).select(table.partition))
+        if table.partition in keys:
+            affected = touched.select(table.partition)
+        else:
+            stored = join_on(table.read(), touched, keys, "semi")
+            affected = changed.select(table.partition).union(stored.select(table.partition))
         partitions = [value for (value,) in affected.distinct().collect()]
         kept = join_on(table.read_partitions(partitions), touched, keys, "anti")
         table.replace_partitions(kept.unionByName(changed), partitions)

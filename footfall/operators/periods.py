@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import DayRange, bounds, day_literal
 from footfall.functions.numbers import or_zero, relative_change
+from footfall.functions.rows import stack
 from footfall.functions.selection import Selection
 from footfall.operators.measures import KPIS, SESSION_COUNTS, Facts, each_kpi, measures
 from footfall.operators.star import day_span
-from footfall.session import run_together
 from footfall.sources.folders import materialize
 
 DEFAULT_PERIOD_DAYS = 14
@@ -58,10 +58,6 @@ class Period:
         """True for a ``date_key`` in the period."""
         return self.days.covers() if self.days else F.lit(False)
 
-    def is_compared(self) -> Column:
-        """True for a ``date_key`` in the period or in its comparison window."""
-        return F.col("date_key").between(bounds(self.comparison)[0], bounds(self.days)[1])
-
 
 @dataclass(frozen=True)
 class Scope:
@@ -74,27 +70,37 @@ class Scope:
     def of(cls, facts: Facts, selection: Selection = Selection()) -> Scope:
         """Settle the period, by default the two weeks up to the last day on which a visit began.
 
-        That day and the first day with data ignore all filters. Finding the day means forming
-        every session, so their daily counts are stored on the way and the reports reuse those.
+        That day and the first day with data ignore all filters. Finding them means forming every
+        session, so their daily counts are stored on the way and the reports reuse those.
         """
-
-        def with_days() -> tuple[Facts, DayRange | None]:
-            if selection.days:
-                return facts, selection.days
-            grain = [name for name in facts.sessions.columns if name not in SESSION_COUNTS]
-            daily = materialize(facts.sessions_by(*grain), "daily-sessions")
-            return replace(facts, sessions=daily), default_period(daily)
-
-        spark = facts.events.sparkSession
-        (selected, days), history = run_together(spark, with_days, lambda: day_span(facts.events))
+        sessions, timeline, day = facts.sessions, facts.timeline, F.col("date_key")
+        if selection.days:
+            history = day_span(facts.events)
+            period = Period(selection.days, history and history.start)
+        else:
+            if timeline is None:
+                timeline = stack([sessions, facts.events.select(day)])
+            grain = [name for name in sessions.columns if name not in SESSION_COUNTS]
+            daily = materialize(Facts(facts.events, timeline).sessions_by(*grain), "daily-sessions")
+            visited = F.col("sessions").isNotNull()
+            first, last = daily.agg(F.min(day), F.max(F.when(visited, day))).first()
+            sessions = daily.where(visited)
+            period = Period(last and DayRange.ending(last, DEFAULT_PERIOD_DAYS), first)
+
+        selected = Facts(facts.events, sessions)
         for condition in selection.conditions().values():
             selected = selected.where(condition)
-        return cls(selected, Period(days, history and history.start))
+        return cls(selected, period)
+
+    def current(self) -> Facts:
+        """The facts of the period alone."""
+        return self.facts.during(self.period.days)
 
     def compared(self) -> Facts:
         """The facts of both windows, told apart by ``is_current``, for one scan over the two."""
-        both = self.facts.where(self.period.is_compared())
-        return both.derive(is_current=self.period.is_current())
+        period = self.period
+        both = self.facts.during(period.days and DayRange(period.comparison.start, period.days.end))
+        return both.derive(is_current=period.is_current())
 
 
 def period_measures(scope: Scope, by: str | None = None) -> DataFrame:

@@ -66,18 +66,19 @@ def _folded_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per folded ``traffic``. Spellings are counted first, so that few rows are folded."""
     spellings = read_events(spark, data_dir).groupBy(*channels.TRAFFIC_COLUMNS).count()
     folded = spellings.groupBy(channels.fold_traffic().alias("traffic"))
-    return folded.agg(F.sum("count").alias("events"))
+    counted = folded.agg(F.sum("count").alias("events"))
+    return channels.with_candidate_sites(counted, "traffic", inputs.sites(spark, data_dir))
 
 
 def traffic_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each traffic source marked as paid, search, social, video or shopping."""
-    flags = channels.traffic_flags(F.col("traffic"), inputs.sites(spark, data_dir))
+    flags = channels.traffic_flags("traffic")
     return _folded_traffic(spark, data_dir).withColumns(flags).select("traffic.*", *flags, "events")
 
 
 def channel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each traffic source with its marketing channel."""
-    channel = channels.channel_of(F.col("traffic"), inputs.sites(spark, data_dir))
+    channel = channels.channel_of("traffic")
     return _folded_traffic(spark, data_dir).select("traffic.*", channel.alias("channel"))
 
 

@@ -58,6 +58,6 @@ def share_of_sum(value: Column | str, within: Sequence[str] = ()) -> Column:
     return ratio(value, across(F.sum(value), within))
 
 
-def total_of(measure: str) -> Column:
+def total_of(measure: str, within: Sequence[str] = ()) -> Column:
     """The measure on the row marked ``is_total``. Distinct counts and ratios cannot be summed."""
-    return across(F.max(F.when(F.col("is_total"), F.col(measure))))
+    return across(F.max(F.when(F.col("is_total"), F.col(measure))), within)

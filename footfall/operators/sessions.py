@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import MINUTE, SECOND, time_bucket
@@ -23,12 +23,15 @@ ENGAGED_AFTER = 10 * SECOND
 ENGAGED_VIEWS = 2
 
 
-def event_parts(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Each event as a part of its session, in a form that can be merged with other parts."""
+def event_parts(events: DataFrame, carry: Sequence[str] = (), strays: bool = False) -> DataFrame:
+    """Each event as a part of its session, in a form that can be merged with other parts.
+
+    With ``strays``, a user's events without a session id stay, as if null were one more id.
+    """
     entrance = F.struct(
         "event_timestamp", F.col("page_location").alias("entrance_page"), *ENTRANCE_KEYS, *carry
     )
-    return events.where(F.col("session_id").isNotNull()).select(
+    return events.where(F.col("session_id").isNotNull() | F.lit(strays)).select(
         *SESSION_KEY,
         "date_key",
         F.col("event_timestamp").alias("session_start_ts"),
@@ -41,8 +44,13 @@ def event_parts(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def merge_session_parts(parts: DataFrame) -> DataFrame:
-    """Merge all parts of each session. Tasks merge their own first, so a stuck id is harmless."""
+def merge_session_parts(
+    parts: DataFrame, by: Sequence[Column] = (), also: Sequence[Column] = ()
+) -> DataFrame:
+    """Merge all parts of each session. Tasks merge their own first, so a stuck id is harmless.
+
+    Parts stay apart where they differ in ``by``, and ``also`` are further aggregates.
+    """
     merges = {
         "date_key": F.min,
         "session_start_ts": F.min,
@@ -53,12 +61,12 @@ def merge_session_parts(parts: DataFrame) -> DataFrame:
         "is_engaged": F.bool_or,
         "entrance": F.min,
     }
-    return parts.groupBy(*SESSION_KEY).agg(
-        *(merge(name).alias(name) for name, merge in merges.items())
+    return parts.groupBy(*SESSION_KEY, *by).agg(
+        *(merge(name).alias(name) for name, merge in merges.items()), *also
     )
 
 
-def finish_sessions(merged: DataFrame) -> DataFrame:
+def finish_sessions(merged: DataFrame, *keep: str) -> DataFrame:
     """Turn fully merged parts into rows of the session fact."""
     return merged.selectExpr(
         *SESSION_KEY,
@@ -71,16 +79,27 @@ def finish_sessions(merged: DataFrame) -> DataFrame:
         "double(revenue) AS session_revenue_usd",
         "is_engaged",
         "entrance.*",
+        *keep,
     ).drop("event_timestamp")
 
 
+def daily_parts(events: DataFrame) -> DataFrame:
+    """One part per session and ``day`` on which it has events."""
+    return merge_session_parts(event_parts(events), by=[F.col("date_key").alias("day")])
+
+
+def sessions_from_parts(parts: DataFrame) -> DataFrame:
+    """The rows of the session fact, given all parts of these sessions."""
+    return finish_sessions(merge_session_parts(parts))
+
+
 def fact_sessions(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per user and exported session id, dated by its first day.
 
     Give it all of history and filter afterwards, or visits that cross midnight are split. The
     entrance page, the keys and any event columns named in ``carry`` come from the first event.
     """
-    return finish_sessions(merge_session_parts(event_parts(events, carry)))
+    return sessions_from_parts(event_parts(events, carry))
 
 
 def inactivity_sessions(events: DataFrame, idle_limit: int = IDLE_LIMIT) -> DataFrame:

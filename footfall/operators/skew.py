@@ -1,8 +1,8 @@
 """Windows and joins that stay parallel when one key holds a large share of the rows.
 
 Aggregates need no such help, because Spark combines them before the shuffle. Windows and joins
-send a whole key to one task. So the operators here first look for crowded keys in a sample and
-then spread exactly those. The sample only picks the plan: results are the same either way.
+send a whole key to one task. So the operators here first look for crowded keys, in a sample or in
+counts that are at hand, and then spread exactly those. That only picks the plan, never the result.
 """
 
 from __future__ import annotations
@@ -29,6 +29,10 @@ SAMPLE_HITS = 50
 MAX_CROWDED_KEYS = 10_000
 
 
+def _crowded_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(CROWDED_ROWS_SETTING, str(CROWDED_ROWS)))
+
+
 @dataclass(frozen=True)
 class CrowdedKeys:
     """The 64-bit hashes of the keys that are too large for one task."""
@@ -37,18 +41,17 @@ class CrowdedKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> CrowdedKeys:
-        """Look for crowded keys. This runs a job that reads the key columns only."""
-        threshold = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(CROWDED_ROWS)))
+        """Look for crowded keys in a sample. This runs a job that reads the key columns only."""
+        threshold = _crowded_rows(rows.sparkSession)
         hits = min(SAMPLE_HITS, threshold)
-        largest = (
-            rows.select(*keys)
-            .sample(hits / threshold, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .count()
-            .where(F.col("count") >= hits)
-            .orderBy(F.desc("count"))
-            .take(MAX_CROWDED_KEYS)
-        )
+        sample = rows.select(*keys).sample(hits / threshold, seed=0)
+        return cls.among(sample.groupBy(F.xxhash64(*keys).alias("key_hash")).count(), hits)
+
+    @classmethod
+    def among(cls, counts: DataFrame, least: int | None = None) -> CrowdedKeys:
+        """The crowded ones of keys that are given as ``key_hash`` and ``count``."""
+        crowded = counts.where(F.col("count") >= (least or _crowded_rows(counts.sparkSession)))
+        largest = crowded.orderBy(F.desc("count")).take(MAX_CROWDED_KEYS)
         return cls(tuple(row.key_hash for row in largest))
 
     def __bool__(self) -> bool:

@@ -1,4 +1,4 @@
-"""Building the star model from the stored event fact, and opening it."""
+"""Building the star model from the stored event fact, and opening it to DataFrames and SQL."""
 
 from __future__ import annotations
 
@@ -10,8 +10,13 @@ from pyspark.sql import DataFrame
 
 from footfall.functions.channels import DEFAULT_SITES, SiteLists
 from footfall.functions.dates import DayRange
-from footfall.operators.star import Model, day_span, derived_tables, list_views
+from footfall.operators.dimensions import dim_item
+from footfall.operators.flatten import ITEMS
+from footfall.operators.star import Model, day_span, derived_tables, list_views, numbered_lists
+from footfall.plans.incremental import DERIVATIONS, rebuild_parts
+from footfall.plans.load import loaded_by_window
 from footfall.session import run_together
+from footfall.sources.folders import materialize
 from footfall.sources.warehouse import MODEL_TABLES, Warehouse
 
 
@@ -28,15 +33,44 @@ def loaded_range(warehouse: Warehouse) -> DayRange:
     return span
 
 
-def bind_history_views(export: DataFrame, history: DayRange) -> dict[str, DataFrame]:
+def store_item_fact(export: DataFrame, warehouse: Warehouse) -> None:
+    """Store the item lines of all that is loaded, and have every later load keep them current.
+
+    Until then the item fact is a view, and each build reads the export's history for ``dim_item``.
+    """
+    items = warehouse["fact_event_items"]
+    try:
+        loaded = export.where(loaded_range(warehouse).covers_shard())
+    except EmptyFactError:
+        items.create()
+        return
+    lines = ITEMS.select(numbered_lists(loaded, loaded_by_window(warehouse)), "shard")
+    items.replace(materialize(lines, "item-lines"))
+
+
+def _named(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Let the tables answer to their names in this session's SQL."""
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return tables
+
+
+def _stored_items(warehouse: Warehouse, history: DayRange) -> DataFrame | None:
+    items = warehouse["fact_event_items"]
+    return items.read().where(history.covers_shard()).drop("shard") if items.exists() else None
+
+
+def bind_history_views(
+    export: DataFrame, warehouse: Warehouse, history: DayRange
+) -> dict[str, DataFrame]:
     """Point the item and bridge views at the shards of ``history``, for DataFrames and SQL.
 
     The export may hold more; the views must not show what the event fact does not have yet.
     """
-    views = list_views(export.where(history.covers_shard()))
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return views
+    views = list_views(export.where(history.covers_shard()), loaded_by_window(warehouse))
+    if (lines := _stored_items(warehouse, history)) is not None:
+        views["fact_event_items"] = lines
+    return _named(views)
 
 
 def build_model(
@@ -49,7 +83,8 @@ def build_model(
     """Rebuild the sessions and all dimensions from the stored events, and rebind the views.
 
     A full rebuild cannot create duplicate keys and keeps every "latest" attribute current.
-    Tables named in ``up_to_date`` are left alone. Returns the twelve tables as then stored.
+    Tables named in ``up_to_date`` are left alone. Returns the twelve tables as then stored, which
+    also answer to their names in SQL.
     """
     history = loaded_range(warehouse)
     tables = derived_tables(
@@ -58,14 +93,16 @@ def build_model(
         sites,
         today or datetime.now(UTC).date(),
     )
-    bind = partial(bind_history_views, export, history)
-    writes = [
-        partial(warehouse[name].replace, rows)
-        for name, rows in tables.items()
-        if name not in up_to_date
-    ]
-    views, *_ = run_together(warehouse.spark, bind, *writes)
-    return stored_tables(warehouse) | views
+    if (lines := _stored_items(warehouse, history)) is not None:
+        tables["dim_item"] = dim_item(lines)
+    outdated = [name for name in tables if name not in up_to_date]
+    views, *_ = run_together(
+        warehouse.spark,
+        partial(bind_history_views, export, warehouse, history),
+        *(partial(warehouse[name].replace, tables[name]) for name in outdated),
+        *(partial(rebuild_parts, warehouse, name) for name in outdated if name in DERIVATIONS),
+    )
+    return _named(stored_tables(warehouse)) | views
 
 
 def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -74,5 +111,12 @@ def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def open_model(export: DataFrame, warehouse: Warehouse) -> Model:
-    """All twelve tables of a model that was built earlier."""
-    return stored_tables(warehouse) | bind_history_views(export, loaded_range(warehouse))
+    """All twelve tables of a model that was built earlier, also under their names in SQL."""
+    views = bind_history_views(export, warehouse, loaded_range(warehouse))
+    return _named(stored_tables(warehouse)) | views
+
+
+def query_model(export: DataFrame, warehouse: Warehouse, statement: str) -> DataFrame:
+    """Run SQL against the twelve tables as they are stored now, whoever refreshed them last."""
+    open_model(export, warehouse)
+    return warehouse.spark.sql(statement)

@@ -1,7 +1,8 @@
 """Keeping the two large derived tables current without rebuilding them.
 
-After a window is reloaded, only the sessions and users with an event in it, before or after the
-load, can have changed. Those are computed again from all their events and merged in.
+Both are kept a second time as *parts*: what each day's events say about each session or user, in a
+form that can be merged. After a window is reloaded, only its days' parts are made anew. The keys
+with a part in it, before or after, are merged from their parts, and no other event is read.
 """
 
 from __future__ import annotations
@@ -14,57 +15,87 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DayRange, day_literal
-from footfall.operators.dimensions import dim_user
-from footfall.operators.key_filter import among, possibly_among
+from footfall.functions.dates import DayRange
+from footfall.operators import dimensions, sessions
 from footfall.operators.merge import merge_into
-from footfall.operators.sessions import SESSION_KEY, fact_sessions
 from footfall.operators.skew import join_on
 from footfall.plans.load import load_days
 from footfall.session import run_together
 from footfall.sources.folders import materialize
+from footfall.sources.tables import StoredTable
 from footfall.sources.warehouse import Warehouse
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Derivation:
-    """How a stored table follows from the events. Those without ``required`` have no row in it."""
+    """How a stored table follows from the events: by ``build``, or ``from_parts`` of ``to_parts``."""
 
-    build: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
-    required: str
-    first_day_column: str
+    build: Step
+    to_parts: Step
+    from_parts: Step
     saved_keys: str
 
 
 DERIVATIONS = {
     "fact_sessions": Derivation(
-        fact_sessions, SESSION_KEY, "session_id", "date_key", "window_sessions"
+        sessions.SESSION_KEY,
+        sessions.fact_sessions,
+        sessions.daily_parts,
+        sessions.sessions_from_parts,
+        "window_sessions",
+    ),
+    "dim_user": Derivation(
+        ("user_key",),
+        dimensions.dim_user,
+        dimensions.daily_user_parts,
+        dimensions.users_from_parts,
+        "window_users",
     ),
-    "dim_user": Derivation(dim_user, ("user_key",), "user_key", "first_seen_date", "window_users"),
 }
 
 
-def keys_on(warehouse: Warehouse, name: str, days: Collection[date]) -> DataFrame:
-    """The keys of the table ``name`` that now have a stored event in ``days``."""
-    derivation = DERIVATIONS[name]
-    events = warehouse["fact_events"].read_partitions(days)
-    return events.where(F.col(derivation.required).isNotNull()).select(*derivation.keys).distinct()
+def parts_of(warehouse: Warehouse, name: str) -> StoredTable:
+    """Where the parts of the table ``name`` are kept, split by ``day``."""
+    schema = DERIVATIONS[name].to_parts(warehouse["fact_events"].empty()).schema
+    return StoredTable(warehouse.spark, f"{warehouse[name].path}_parts", schema, "day")
 
 
-def merge_touched(warehouse: Warehouse, name: str, touched: DataFrame, changed_from: date) -> None:
-    """Rebuild the ``touched`` keys of a table from their events, and delete those without any.
+def rebuild_parts(warehouse: Warehouse, name: str) -> None:
+    """Keep the parts in step with a table that is being rebuilt, if a merge ever made them."""
+    if warehouse[DERIVATIONS[name].saved_keys].exists():
+        events = warehouse["fact_events"].read()
+        parts_of(warehouse, name).replace(DERIVATIONS[name].to_parts(events))
 
-    Days before ``changed_from`` and before the first one stored for any of these keys are not read.
-    The others are filtered where they lie, and aggregated before the exact match on the keys.
-    """
-    derivation, table = DERIVATIONS[name], warehouse[name]
-    first_day = F.least(F.min(derivation.first_day_column), day_literal(changed_from))
-    (since,) = among(table.read(), touched).agg(first_day).first()
-    day = F.col("date_key")
-    events = warehouse["fact_events"].read().where((day >= day_literal(since)) | day.isNull())
-    rebuilt = derivation.build(possibly_among(events, touched))
-    merge_into(table, join_on(rebuilt, touched, derivation.keys, "semi"), derivation.keys, touched)
+
+def _replace_parts(warehouse: Warehouse, name: str, days: Collection[date | str]) -> None:
+    if days:
+        events = warehouse["fact_events"].read_partitions(days)
+        parts_of(warehouse, name).replace_partitions(DERIVATIONS[name].to_parts(events), days)
+
+
+def save_keys(warehouse: Warehouse, name: str, days: Collection[date], run: int) -> None:
+    """Note who has a part in ``days``. The first merge of a warehouse makes all parts for this."""
+    derivation, parts = DERIVATIONS[name], parts_of(warehouse, name)
+    _replace_parts(warehouse, name, warehouse["fact_events"].partitions() - parts.partitions())
+    keys = parts.read_partitions(days).select(*derivation.keys).distinct()
+    warehouse[derivation.saved_keys].append(keys.withColumn("run", F.lit(run)))
+
+
+def merge_touched(
+    warehouse: Warehouse, name: str, days: Collection[date], runs: Collection[int]
+) -> DataFrame:
+    """Merge the keys that ``runs`` saved and those now in ``days``, and return them all."""
+    derivation, parts = DERIVATIONS[name], parts_of(warehouse, name)
+    _replace_parts(warehouse, name, days)
+    before = warehouse[derivation.saved_keys].read_partitions(runs).select(*derivation.keys)
+    keys = before.union(parts.read_partitions(days).select(*derivation.keys))
+    touched = materialize(keys.distinct(), "touched-keys")
+    merged = derivation.from_parts(join_on(parts.read(), touched, derivation.keys, "semi"))
+    merge_into(warehouse[name], merged, derivation.keys, touched)
+    return touched
 
 
 def reload_and_merge(
@@ -75,7 +106,7 @@ def reload_and_merge(
 ) -> dict[str, DataFrame]:
     """Reload a window and bring ``tables`` up to date. Returns the keys touched in each.
 
-    The load destroys the evidence of who was in the window. So each run first logs its window and
+    New parts destroy the evidence of who was in the window. So each run first logs its window and
     saves those keys in the warehouse. Whatever window the next run has, it also finishes the work
     of every run that was not logged as finished.
     """
@@ -85,20 +116,14 @@ def reload_and_merge(
     last_finished = max((entry.run for entry in entries if entry.finished), default=0)
     unfinished = (DayRange(e.first_day, e.last_day) for e in entries if e.run > last_finished)
     changed_days = set(days).union(*unfinished)
-    saved = {name: warehouse[DERIVATIONS[name].saved_keys] for name in tables}
+
+    def for_each_table(step: Callable, runs: object) -> list:
+        jobs = (partial(step, warehouse, name, changed_days, runs) for name in tables)
+        return run_together(warehouse.spark, *jobs)
 
     log.append_row(run=run, first_day=days.start, last_day=days.end, finished=False)
-    for name in tables:
-        saved[name].append(keys_on(warehouse, name, days).withColumn("run", F.lit(run)))
+    for_each_table(save_keys, run)
     load_days(export, warehouse, days)
-
-    def merge(name: str) -> DataFrame:
-        before = saved[name].read_partitions(range(last_finished + 1, run + 1)).drop("run")
-        keys = before.unionByName(keys_on(warehouse, name, changed_days))
-        touched = materialize(keys.distinct(), "touched-keys")
-        merge_touched(warehouse, name, touched, min(changed_days))
-        return touched
-
-    touched = run_together(warehouse.spark, *(partial(merge, name) for name in tables))
+    touched = for_each_table(merge_touched, range(last_finished + 1, run + 1))
     log.append_row(run=run, first_day=days.start, last_day=days.end, finished=True)
     return dict(zip(tables, touched))

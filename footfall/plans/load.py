@@ -1,29 +1,31 @@
-"""Loading the stored event fact from the export."""
+"""Loading the stored event fact, and the item fact if that is stored too, from the export."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import shard_name
-from footfall.functions.events import named
+from footfall.functions.events import is_well_filed, named
 from footfall.functions.numbers import money_sum
-from footfall.operators.flatten import flatten_events
+from footfall.operators.event_ids import LIST_ORDER, Repeats
+from footfall.operators.flatten import ITEMS, event_lists, flatten_events
 from footfall.quality.export_checks import require_loadable
 from footfall.session import run_together
 from footfall.sources.export import is_read_by_day
+from footfall.sources.folders import materialize
 from footfall.sources.warehouse import Warehouse
 
 # The control totals that show whether two loads stored the same events.
 LOAD_TOTALS = ("events", "distinct_ids", "max_event_id", "purchases", "revenue_usd")
 
 
-def is_well_filed() -> Column:
-    """True for export rows whose ``event_date`` is their shard; never null."""
-    return F.col("event_date").eqNullSafe(F.col("shard"))
+def _item_lines(export: DataFrame, repeats: Repeats) -> DataFrame:
+    return ITEMS.select(repeats.number(event_lists(export), LIST_ORDER), "shard")
 
 
 def load_days(
@@ -36,7 +38,11 @@ def load_days(
     another day, no later load of its shard would ever replace it. With ``strict``, such rows and
     repeated parameter keys stop the load before anything is written.
 
-    The fact is written last, so a load that fails leaves the stored events as they were.
+    Equal events are numbered within their shard, so an id does not depend on which other shards
+    were loaded with it. Item lines of rows in the quarantine are stored without an id.
+
+    All else is computed into scratch space first, and published only once the fact is in place.
+    So a load that fails before that changes no table, and one that fails later must be repeated.
     """
     shards = [shard_name(day) for day in days]
     if not shards:
@@ -44,19 +50,49 @@ def load_days(
     delivered = export.where(F.col("shard").isin(shards))
     if strict:
         require_loadable(delivered)
-    warehouse["fact_events"].create()
-    well_filed = is_well_filed()
-    _, events = run_together(
-        warehouse.spark,
-        lambda: warehouse["quarantine"].replace_partitions(delivered.where(~well_filed), shards),
-        lambda: flatten_events(delivered.where(well_filed), per_shard=True),
+    fact, items = warehouse["fact_events"], warehouse["fact_event_items"]
+    fact.create()
+    kept = delivered.where(is_well_filed())
+
+    def number() -> tuple[Repeats, DataFrame]:
+        repeats = Repeats.count(kept, scope=["shard"])
+        return repeats, flatten_events(kept, repeats)
+
+    (repeats, events), set_aside = run_together(
+        warehouse.spark, number, lambda: materialize(delivered.where(~is_well_filed()), "set-aside")
     )
-    warehouse["fact_events"].replace_partitions(events, days, clustered=is_read_by_day(export))
+    publications = [partial(warehouse["quarantine"].replace_partitions, set_aside, shards)]
+    if items.exists():
+        unlinked = ITEMS.select(set_aside.withColumn("event_id", F.lit(None)), "shard")
+        lines = materialize(_item_lines(kept, repeats).unionByName(unlinked), "item-lines")
+        publications.append(partial(items.replace_partitions, lines, shards))
+    if (log := warehouse["loads_since_reload"]).exists():
+        publications.append(partial(log.append_row, shards=shards))
+
+    fact.replace_partitions(events, days, clustered=is_read_by_day(export))
+    run_together(warehouse.spark, *publications)
 
 
 def full_reload(export: DataFrame, warehouse: Warehouse) -> None:
     """Replace the whole event fact with the whole export, whatever it held. No row is set aside."""
-    warehouse["fact_events"].replace(flatten_events(export))
+    items, log = warehouse["fact_event_items"], warehouse["loads_since_reload"]
+    repeats = Repeats.count(export)
+    lines = materialize(_item_lines(export, repeats), "item-lines") if items.exists() else None
+    warehouse["fact_events"].replace(flatten_events(export, repeats))
+    if lines is not None:
+        items.replace(lines)
+    if log.exists():
+        log.replace(log.empty())
+    log.create()
+
+
+def loaded_by_window(warehouse: Warehouse) -> Column:
+    """True for export rows whose shard was last loaded by a window and not by a full reload."""
+    log = warehouse["loads_since_reload"]
+    if not log.exists():
+        return F.lit(True)
+    loads = log.read().collect() if log.partitions() else []
+    return F.col("shard").isin(sorted({shard for load in loads for shard in load.shards}))
 
 
 def daily_totals(events: DataFrame, names: Collection[str] = LOAD_TOTALS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -10,20 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.functions.rows import stack
 from footfall.functions.selection import Selection
 from footfall.operators.measures import KPIS, Facts
 from footfall.operators.periods import Scope, period_measures
 from footfall.operators.star import LEAN_COLUMNS, Model, lean_model
 from footfall.reports import breakdowns, comparisons, verdicts
+from footfall.reports.saved import FILTERS, SavedScopes
 from footfall.session import run_together
 from footfall.sources.folders import materialize
-from footfall.sources.schema import DATE, ITEM, fields_of, record
+from footfall.sources.model_schema import FACT_EVENT_ITEMS
 from footfall.sources.tables import StoredTable
 from footfall.sources.warehouse import MODEL_TABLES
 
 
 def _published_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable]:
-    items = (record(date_key=DATE, **fields_of(ITEM)), "date_key")
+    items = (FACT_EVENT_ITEMS, "date_key")
     tables = {}
     for name, (schema, partition) in (MODEL_TABLES | {"fact_event_items": items}).items():
         lean = StructType([schema[column] for column in LEAN_COLUMNS.get(name, schema.names)])
@@ -46,42 +48,75 @@ def open_published(spark: SparkSession, folder: str) -> Model:
     return {name: table.read() for name, table in _published_tables(spark, folder).items()}
 
 
+def published_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``row_count`` of each reporting table; 0 for one that was never published."""
+    return stack(
+        (table.read() if table.exists() else table.empty()).agg(
+            F.lit(name).alias("table_name"), F.count("*").alias("row_count")
+        )
+        for name, table in _published_tables(spark, folder).items()
+    )
+
+
 def page_attributes(selection: Selection) -> list[str]:
     """The attributes that the facts of the report page need under a selection."""
     return ["source", *selection.conditions()]
 
 
-def acquisition_page(
-    facts: Facts, selection: Selection = Selection(), kpi: str = "Total users"
+def _require_kpi(kpi: str) -> None:
+    if kpi not in KPIS:
+        raise ValueError(f"unknown KPI {kpi!r}; choose from {', '.join(KPIS)}")
+
+
+def _visuals(
+    by_source: DataFrame, trend: DataFrame, kpi: str, within: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
     """The table behind each visual of the user-acquisition page.
 
     Four of the five come from one small stored aggregate, so they cannot disagree and the facts
     are not read again for each.
     """
-    if kpi not in KPIS:
-        raise ValueError(f"unknown KPI {kpi!r}; choose from {', '.join(KPIS)}")
-    scope = Scope.of(facts, selection)
-    table = materialize(period_measures(scope, "source"), "period-measures")
-    in_period = replace(scope, facts=scope.facts.where(scope.period.is_current()))
-    chosen = F.col("kpi") == kpi
+    table, chosen = materialize(by_source, "period-measures"), F.col("kpi") == kpi
     return {
-        "cards": comparisons.cards(table),
-        "trend": breakdowns.daily_trend(in_period).where(chosen).drop("in_period"),
-        "variance": comparisons.variance_table(table).where(chosen),
-        "quality": verdicts.channel_quality(table),
-        "quadrant": verdicts.quadrant(table),
+        "cards": comparisons.cards(table, within),
+        "trend": trend.where(chosen),
+        "variance": comparisons.variance_table(table, within=within).where(chosen),
+        "quality": verdicts.channel_quality(table, within=within),
+        "quadrant": verdicts.quadrant(table, within=within),
     }
 
 
-def write_acquisition_page(
-    facts: Facts, folder: str, selection: Selection = Selection(), kpi: str = "Total users"
-) -> dict[str, DataFrame]:
-    """Store one table per visual in place of the last run's, and return them as stored."""
-    visuals = acquisition_page(facts, selection, kpi)
+def _store(visuals: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     tables = {
         name: StoredTable(rows.sparkSession, f"{folder}/{name}", rows.schema)
         for name, rows in visuals.items()
     }
     _replace_all(tables, visuals)
     return {name: table.read() for name, table in tables.items()}
+
+
+def acquisition_page(
+    facts: Facts, selection: Selection = Selection(), kpi: str = "Total users"
+) -> dict[str, DataFrame]:
+    """The table behind each visual of the user-acquisition page, under one selection."""
+    _require_kpi(kpi)
+    scope = Scope.of(facts, selection)
+    trend = breakdowns.daily_trend(replace(scope, facts=scope.current())).drop("in_period")
+    return _visuals(period_measures(scope, "source"), trend, kpi)
+
+
+def write_acquisition_page(
+    facts: Facts, folder: str, selection: Selection = Selection(), kpi: str = "Total users"
+) -> dict[str, DataFrame]:
+    """Store one table per visual in place of the last run's, and return them as stored."""
+    return _store(acquisition_page(facts, selection, kpi), folder)
+
+
+def write_saved_pages(
+    model: Model, selections: DataFrame, folder: str, kpi: str = "Total users"
+) -> dict[str, DataFrame]:
+    """Store the page of every saved selection, from the model alone: one table per visual."""
+    _require_kpi(kpi)
+    scopes = SavedScopes.of(Facts.from_model(model, [*FILTERS, "source"]), selections, "source")
+    by_source = scopes.period_measures("source")
+    return _store(_visuals(by_source, scopes.daily_trend(), kpi, ["selection_id"]), folder)

@@ -5,21 +5,22 @@ Use these to rehearse a job on a property's data before pointing it at the real
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DayRange, each_day
-from footfall.functions.numbers import money_sum, or_zero
+from footfall.functions.numbers import money, money_sum, or_zero
 from footfall.functions.rows import stack
 from footfall.functions.selection import Selection
 from footfall.operators.flatten import read_events
 from footfall.operators.measures import Facts, measures
 from footfall.operators.sessions import SESSION_KEY
 from footfall.operators.skew import join_on
-from footfall.operators.star import filter_model
-from footfall.plans import build, incremental, load, publish, refresh, repair
+from footfall.operators.star import LINKS, filter_model
+from footfall.plans import build, incremental, load, publish, refresh, release, repair
 from footfall.plans.rehearsal import (
     built_model,
     exported_days,
@@ -31,6 +32,8 @@ from footfall.quality.verification import table_profile
 from footfall.sources import inputs
 from footfall.sources.export import with_restated
 from footfall.sources.folders import materialize, scratch_path
+from footfall.sources.model_schema import CHANNEL_COLUMN
+from footfall.sources.schema import PRODUCT_ATTRIBUTES
 from footfall.sources.warehouse import Warehouse
 
 # The column whose distinct values describe each history view.
@@ -40,6 +43,29 @@ VIEW_MEMBERS = {
     "bridge_user_properties": "property_key",
 }
 
+# An attribute of each dimension to slice by, and the revenue column of each fact.
+SLICES = {
+    "dim_date": "day_name",
+    "dim_device": "browser_version",
+    "dim_geo": "country",
+    "dim_traffic_source": CHANNEL_COLUMN,
+    "dim_user": "first_seen_date",
+    "dim_app_info": "app_version",
+    "dim_item": "item_category",
+}
+REVENUES = {
+    "fact_events": "purchase_revenue_in_usd",
+    "fact_sessions": "session_revenue_usd",
+    "fact_event_items": "item_revenue_in_usd",
+}
+
+# The tests that any export fails once it has misfiled events or events without a time.
+TESTS_OF_RAW_DIRT = (
+    "fact_events_matches_source_row_count",
+    "event_id_unique",
+    "event_id_and_date_key_not_null",
+)
+
 
 def _with_counts(totals: DataFrame, key: str, **tables: DataFrame) -> DataFrame:
     """Add the number of rows that each of ``tables``, a single column of keys, has per key."""
@@ -210,7 +236,7 @@ def history_views(
             history = build.loaded_range(warehouse)
         except build.EmptyFactError:
             continue
-        build.bind_history_views(export, history)
+        build.bind_history_views(export, warehouse, history)
         counts.append(_view_counts(spark, stage, history))
     if counts:
         return stack(counts)
@@ -228,12 +254,8 @@ def publish_reporting_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.open_published(spark, folder)["fact_events"]
 
 
-def acquisition_report(
-    spark: SparkSession, data_dir: str, selection: Selection = Selection(), kpi: str = "Total users"
-) -> DataFrame:
-    """Store the tables behind the user-acquisition page, and list what each visual shows."""
-    facts = Facts.from_events(read_events(spark, data_dir), publish.page_attributes(selection))
-    page = publish.write_acquisition_page(facts, scratch_path(spark, "page"), selection, kpi)
+def _page_listing(page: Mapping[str, DataFrame], *keys: str) -> DataFrame:
+    """What each visual of a page shows, in one table."""
     shown = {
         "cards": ("kpi", "current_value", "change_pct", "direction"),
         "trend": ("string(date_key)", "value"),
@@ -244,12 +266,118 @@ def acquisition_report(
     roles = ("label", "value", "second_value", "status")
     return stack(
         page[visual].selectExpr(
-            f"'{visual}' AS visual", *(f"{value} AS {role}" for value, role in zip(values, roles))
+            *keys,
+            f"'{visual}' AS visual",
+            *(f"{value} AS {role}" for value, role in zip(values, roles)),
         )
         for visual, values in shown.items()
     )
 
 
+def acquisition_report(
+    spark: SparkSession, data_dir: str, selection: Selection = Selection(), kpi: str = "Total users"
+) -> DataFrame:
+    """Store the tables behind the user-acquisition page, and list what each visual shows."""
+    facts = Facts.from_events(read_events(spark, data_dir), publish.page_attributes(selection))
+    folder = scratch_path(spark, "page")
+    return _page_listing(publish.write_acquisition_page(facts, folder, selection, kpi))
+
+
+def saved_reports_from_model(
+    spark: SparkSession, data_dir: str, kpi: str = "Total users"
+) -> DataFrame:
+    """The user-acquisition page of every saved selection, computed from the stored model."""
+    model, selections = built_model(spark, data_dir), inputs.table(spark, data_dir, "report_selections")
+    pages = publish.write_saved_pages(model, selections, scratch_path(spark, "pages"), kpi)
+    return _page_listing(pages, "selection_id")
+
+
+def gated_publication(
+    spark: SparkSession,
+    data_dir: str,
+    days: DayRange = inputs.RESTATED_DAYS,
+    today: date = inputs.TODAY,
+) -> DataFrame:
+    """Release the export with waivers, then its restated days without and with them."""
+    export, sites = inputs.export(spark, data_dir), inputs.sites(spark, data_dir)
+    restated = with_restated(export, inputs.restated(spark, data_dir), days)
+    warehouse, folder = scratch_warehouse(spark), scratch_path(spark, "published")
+    runs = [
+        (export, exported_days(export), TESTS_OF_RAW_DIRT),
+        (restated, days, ()),
+        (restated, None, TESTS_OF_RAW_DIRT),
+    ]
+    outcomes = []
+    for number, (current, window, waived) in enumerate(runs, start=1):
+        blocking = release.release(current, warehouse, folder, window, today, waived, sites)
+        outcome = publish.published_rows(spark, folder).select(
+            F.lit(number).cast("long").alias("run_number"),
+            "table_name",
+            F.lit(len(blocking)).cast("long").alias("blocking_tests"),
+            F.lit(not blocking).alias("published"),
+            "row_count",
+        )
+        outcomes.append(materialize(outcome, "release"))
+    return stack(outcomes)
+
+
+def refresh_item_fact(
+    spark: SparkSession, data_dir: str, days: DayRange = inputs.RESTATED_DAYS
+) -> DataFrame:
+    """Each product with its stored item lines, after a reload that saw the restated days only."""
+    export, warehouse = inputs.export(spark, data_dir), scratch_warehouse(spark)
+    build.store_item_fact(export, warehouse)
+    load.load_days(export, warehouse, exported_days(export))
+    restated, sites = inputs.restated(spark, data_dir), inputs.sites(spark, data_dir)
+    model = refresh.refresh_window(restated, warehouse, days, sites, inputs.TODAY)
+
+    stored_ids = model["fact_events"].select("event_id", F.lit(True).alias("is_linked")).distinct()
+    totals = (
+        model["fact_event_items"]
+        .groupBy("event_id", "item_id")
+        .agg(F.count("*").alias("lines"), F.sum(money("item_revenue_in_usd")).alias("revenue"))
+        .join(stored_ids, "event_id", "left")
+        .groupBy("item_id")
+        .agg(
+            F.sum("lines").alias("item_lines"),
+            F.sum(F.when(F.col("is_linked"), F.col("lines")).otherwise(0)).alias("linked_lines"),
+            money_sum("revenue").alias("revenue_usd"),
+        )
+    )
+    products = totals.join(model["dim_item"], F.col("item_id") == F.col("item_key"), "left")
+    return products.select("item_id", *PRODUCT_ATTRIBUTES, *totals.columns[1:])
+
+
+def query_model_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact sliced by each related dimension, asked by table name in a new session."""
+    warehouse, session = scratch_warehouse(spark), spark.newSession()
+    built_model(spark, data_dir, warehouse=warehouse)
+    slices = [
+        f"""
+        SELECT '{fact}' AS fact, '{dimension}' AS dimension, string({SLICES[dimension]}) AS member,
+            sum(row_count) AS row_count, double(sum(revenue)) AS revenue_usd
+        FROM (
+            SELECT {link.fact_key} AS used_key, count(*) AS row_count,
+                sum(CAST({REVENUES[fact]} AS DECIMAL(38, 6))) AS revenue
+            FROM {fact} GROUP BY used_key
+        )
+        LEFT JOIN {dimension} ON used_key = {link.key}
+        GROUP BY member
+        """
+        for dimension, link in LINKS.items()
+        for fact in link.facts
+    ]
+    bridges = [
+        f"SELECT '{view}', NULL, {member}, count(*), NULL FROM {view} GROUP BY {member}"
+        for view, member in VIEW_MEMBERS.items()
+        if view not in REVENUES
+    ]
+    reopened, path = Warehouse(session, warehouse.root), scratch_path(spark, "slices")
+    statement = " UNION ALL ".join(slices + bridges)
+    build.query_model(inputs.export(session, data_dir), reopened, statement).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def model_kpis_by_channel(
     spark: SparkSession,
     data_dir: str,
@@ -268,10 +396,10 @@ def sql_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     days = exported_days(export)
     return spark.sql(
         """
-        SELECT platform, item_brand, count(*) AS item_lines, sum(quantity) AS units
-        FROM flatten_events(:first, :last) JOIN flatten_event_items(:first, :last) USING (event_id)
+        SELECT platform, line.item_brand, count(*) AS item_lines, sum(line.quantity) AS units
+        FROM events_with_id(:first, :last) LATERAL VIEW explode(items) AS line
         WHERE event_name = 'purchase'
-        GROUP BY platform, item_brand
+        GROUP BY platform, line.item_brand
         """,
         args={"first": days.start, "last": days.end},
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from footfall.functions.channels import DEFAULT_SITES, SiteLists
 from footfall.functions.dates import DayRange
 from footfall.operators.star import Model
-from footfall.plans.build import build_model
+from footfall.plans.build import build_model, store_item_fact
 from footfall.plans.incremental import DERIVATIONS, reload_and_merge
 from footfall.plans.load import load_days
 from footfall.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def refresh_window(
     """Load a window of days, then rebuild the model over all loaded history.
 
     With ``incremental``, the sessions and users that are already stored are merged and not
-    rebuilt. The result is the same, and a long history is then scanned but never shuffled.
+    rebuilt. The result is the same, but only the window's events are read for them.
     """
     merged = [name for name in DERIVATIONS if incremental and warehouse[name].exists()]
     if merged:
@@ -99,6 +99,11 @@ def backfill(
     sites: SiteLists = DEFAULT_SITES,
     today: date | None = None,
 ) -> Model:
-    """Load history chunk by chunk, then build the model once. Chunk size changes no result."""
+    """Load history chunk by chunk, then build the model once. Chunk size changes no result.
+
+    From here on the warehouse stores its item fact, so no refresh reads old shards again.
+    """
+    if not warehouse["fact_event_items"].partitions():
+        store_item_fact(export, warehouse)
     load_in_chunks(export, warehouse, days, chunk_days, resume)
     return build_model(export, warehouse, sites, today)

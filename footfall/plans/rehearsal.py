@@ -33,8 +33,13 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def built_model(spark: SparkSession, data_dir: str, today: date = inputs.TODAY) -> Model:
-    """The model built in a scratch warehouse from every row of the folder's export."""
-    export, warehouse = inputs.export(spark, data_dir), scratch_warehouse(spark)
+def built_model(
+    spark: SparkSession,
+    data_dir: str,
+    today: date = inputs.TODAY,
+    warehouse: Warehouse | None = None,
+) -> Model:
+    """The model built from every row of the folder's export, by default in a scratch warehouse."""
+    export, warehouse = inputs.export(spark, data_dir), warehouse or scratch_warehouse(spark)
     full_reload(export, warehouse)
     return build_model(export, warehouse, inputs.sites(spark, data_dir), today)

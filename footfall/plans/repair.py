@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DayRange
+from footfall.functions.events import is_well_filed
 from footfall.functions.keys import KEY_ATTRIBUTES
 from footfall.functions.rows import stack
 from footfall.operators.flatten import plain_events
-from footfall.plans.load import is_well_filed, load_days
+from footfall.plans.load import load_days
 from footfall.sources.folders import materialize
 from footfall.sources.model_schema import FACT_EVENTS
 from footfall.sources.warehouse import Warehouse

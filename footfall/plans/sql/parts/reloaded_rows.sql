@@ -1,7 +1,2 @@
 -- The rows stored once the restated window has been loaded as well.
-SELECT * FROM (
-    SELECT * FROM export_events WHERE shard NOT BETWEEN '20250106' AND '20250110'
-    UNION ALL BY NAME
-    SELECT * FROM export_restated WHERE shard BETWEEN '20250106' AND '20250110'
-)
-WHERE event_date = shard
+SELECT * FROM ({{restated_export}}) WHERE event_date = shard

@@ -6,15 +6,15 @@ no join, so a key on a third of the fact rows costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import or_zero
 from footfall.functions.rows import each_of, stack, summarize_as
-from footfall.operators.skew import lookup
-from footfall.operators.star import LINKS, Model
+from footfall.operators.skew import CrowdedKeys, lookup
+from footfall.operators.star import LINKS, Link, Model
 
 # The short name of each fact in test names and audit results.
 FACT_LABELS = {"fact_events": "events", "fact_sessions": "sessions", "fact_event_items": "items"}
@@ -85,12 +85,24 @@ def orphans(fact: str, dimension: str) -> Column:
     return _total(dimension, f"IF({unmatched}, {fact}, 0)")
 
 
-def orphan_rows(model: Model, fact: str, dimension: str) -> DataFrame:
-    """The very rows of a fact that :func:`orphans` counts, for whoever has to repair them."""
-    link = LINKS[dimension]
-    rows = model[fact].dropna(subset=[link.fact_key]) if link.optional else model[fact]
-    known = model[dimension].select(F.col(link.key).alias(link.fact_key)).dropna().distinct()
-    return lookup(rows, known, [link.fact_key], spread_by=rows.columns, how="anti")
+def orphan_rows(
+    model: Model, fact: str, *dimensions: str, links: Mapping[str, Link] = LINKS
+) -> DataFrame:
+    """The very rows of a fact that :func:`orphans` counts, for whoever has to repair them.
+
+    Each comes once, with a flag ``no_<dimension>`` for each of ``dimensions``. Other ``links``
+    check any tables by any key; an optional one exempts null keys.
+    """
+    rows, flags = model[fact], {name: f"no_{dimension_label(name)}" for name in dimensions}
+    for name, flag in flags.items():
+        link = links[name]
+        key = [link.fact_key]
+        known = model[name].select(link.key, F.lit(False)).toDF(*key, flag).dropna().distinct()
+        crowded = CrowdedKeys.find(model[fact], key)
+        rows = lookup(rows, known, key, spread_by=model[fact].columns, crowded=crowded)
+        exempt = F.col(link.fact_key).isNull() & link.optional
+        rows = rows.withColumn(flag, F.coalesce(flag, ~exempt))
+    return rows.where(" OR ".join(flags.values()))
 
 
 def orphan_keys(model: Model, facts: Sequence[str], dimensions: Sequence[str]) -> DataFrame:

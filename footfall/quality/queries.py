@@ -5,8 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.functions.dates import DayRange
+from footfall.functions.rows import stack
+from footfall.operators.dimensions import dim_date
 from footfall.operators.flatten import read_events
 from footfall.operators.star import Model
 from footfall.plans.rehearsal import built_model
@@ -103,6 +106,18 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphan_keys(_legacy_model(spark, data_dir), facts, LEGACY_DIMENSIONS)
 
 
+def orphan_rows(spark: SparkSession, data_dir: str, today: date = inputs.TODAY) -> DataFrame:
+    """The earlier loader's fact rows that lack a device, a place or a day of the calendar."""
+    model = {**_legacy_model(spark, data_dir), "dim_date": dim_date(spark, today)}
+    dimensions = (*LEGACY_DIMENSIONS, "dim_date")
+    found = stack(
+        keys.orphan_rows(model, fact, *dimensions).withColumn("fact", F.lit(keys.FACT_LABELS[fact]))
+        for fact in ("fact_events", "fact_sessions")
+    )
+    own = ("event_id", "user_key", "session_id", "date_key", "device_key", "geo_key")
+    return found.select("fact", *own, "no_device", "no_geo", "no_date")
+
+
 def session_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier loader's visits that are missing, stale, split or miscounted."""
     events = _legacy(spark, data_dir, "fact_events")

@@ -1,4 +1,4 @@
-"""The base measures cut by attributes, calendar grains and saved selections."""
+"""The base measures cut by attributes and calendar grains."""
 
 from __future__ import annotations
 
@@ -8,13 +8,11 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import bounds, each_day, each_period
+from footfall.functions.dates import each_period
 from footfall.functions.numbers import ratio
-from footfall.functions.selection import allows
 from footfall.operators.measures import KPIS, Facts, each_kpi, measures, measures_with_total
-from footfall.operators.periods import Scope, kpi_changes
+from footfall.operators.periods import Scope
 from footfall.operators.ranking import rank_by, scale_to_max, share_of_sum, total_of
-from footfall.operators.star import day_span
 
 # Each share with the measure it is taken of.
 SHARES = {
@@ -70,39 +68,3 @@ def top_by_sessions(facts: Facts, within: str, by: str, n: int = 3) -> DataFrame
         scale_to_max("sessions", within=[within]).alias("ratio_to_leader"),
     )
     return ranked.where(F.col("sessions_rank") <= n)
-
-
-def kpis_by_selection(facts: Facts, selections: DataFrame) -> DataFrame:
-    """The headline KPIs and their change under each saved selection, in one pass over the facts.
-
-    Each selection is unrolled into its days, cut to those with data. Matching ranges then becomes
-    an equi-join on the day, with facts that are already reduced to one row per user and day.
-    ``facts`` needs the attributes ``device_category`` and ``country``.
-    """
-    first_day, last_day = bounds(day_span(facts.events))
-    start, end = F.col("start_date"), F.col("end_date")
-    valid = (
-        selections.where(start <= end)
-        .withColumn("comparison_start", F.date_sub(start, F.datediff(end, start) + 1))
-        .withColumn("available", (F.col("comparison_start") >= first_day).eqNullSafe(True))
-    )
-    days = each_day(F.greatest("comparison_start", first_day), F.least(end, last_day))
-    selected_days = valid.where(first_day.isNotNull()).withColumn("date_key", days)
-    selected = (
-        facts.rolled_up("date_key", "device_category", "country")
-        .transform(lambda rows: rows.join(selected_days, "date_key"))
-        .where(allows(F.col("device_categories"), F.col("device_category")))
-        .where(allows(F.col("countries"), F.col("country")))
-        .derive(is_current=F.col("date_key") >= start)
-    )
-    measured = measures(selected, ["selection_id", "is_current"], list(KPIS.values()))
-    table = valid.join(measured, "selection_id", "left")
-    return kpi_changes(table, ["selection_id", "comparison_start"]).select(
-        "selection_id",
-        "kpi",
-        "comparison_start",
-        "available",
-        "current_value",
-        "previous_value",
-        "change_pct",
-    )

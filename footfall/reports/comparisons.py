@@ -1,11 +1,14 @@
 """Reports that set a period against the one before.
 
 ``table`` is always the result of ``period_measures`` for the attribute ``by``, so one pass over
-the facts can feed any number of these reports.
+the facts can feed any number of these reports. Where it holds several reports' measures at once,
+the columns ``within`` tell them apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +26,20 @@ PERCENT_CAP = 100
 PER_KPI = ("kpi",)
 
 
-def _member_changes(table: DataFrame, by: str) -> DataFrame:
-    return kpi_changes(table.where(~F.col("is_total")), [by])
+def _member_changes(table: DataFrame, *by: str) -> DataFrame:
+    return kpi_changes(table.where(~F.col("is_total")), by)
 
 
 def _larger_value() -> Column:
     return F.greatest("current_value", "previous_value")
 
 
-def cards(table: DataFrame) -> DataFrame:
+def cards(table: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The five headline KPIs in total, with their change and its direction."""
     change = F.col("change_pct")
     direction = F.when(change > 0, "up").when(change < 0, "down").when(change == 0, "flat")
-    return kpi_changes(table.where("is_total"), []).select(
+    return kpi_changes(table.where("is_total"), within).select(
+        *within,
         "kpi_order",
         "kpi",
         "current_value",
@@ -59,19 +63,21 @@ def period_change(table: DataFrame, by: str = "source") -> DataFrame:
     )
 
 
-def variance_table(table: DataFrame, by: str = "source") -> DataFrame:
+def variance_table(table: DataFrame, by: str = "source", within: Sequence[str] = ()) -> DataFrame:
     """Current against previous value per member, with bar lengths on one scale per KPI."""
     variance = F.when(F.col("available") & F.col("current_value").isNotNull(), F.col("change_abs"))
-    return _member_changes(table, by).select(
+    scale = (*within, *PER_KPI)
+    return _member_changes(table, *within, by).select(
+        *within,
         "kpi",
         by,
         "current_value",
         "previous_value",
         variance.alias("variance"),
         F.when(variance >= 0, "up").when(variance < 0, "down").alias("direction"),
-        scale_to_max("current_value", _larger_value(), PER_KPI).alias("current_ratio"),
-        scale_to_max("previous_value", _larger_value(), PER_KPI).alias("previous_ratio"),
-        scale_to_max(variance, F.abs("change_abs"), PER_KPI).alias("variance_ratio"),
+        scale_to_max("current_value", _larger_value(), scale).alias("current_ratio"),
+        scale_to_max("previous_value", _larger_value(), scale).alias("previous_ratio"),
+        scale_to_max(variance, F.abs("change_abs"), scale).alias("variance_ratio"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators.flatten import read_events
 from footfall.operators.measures import TRAFFIC, Facts, measures, measures_with_total
 from footfall.operators.periods import Scope, describe_period, period_measures
-from footfall.reports import breakdowns, comparisons, verdicts
+from footfall.reports import breakdowns, comparisons, saved, verdicts
 from footfall.sources import inputs
 
 
@@ -43,7 +43,7 @@ def kpis_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpis_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline KPIs and their change under every saved selection."""
     facts = _facts(spark, data_dir, "device_category", "country")
-    return breakdowns.kpis_by_selection(facts, inputs.table(spark, data_dir, "report_selections"))
+    return saved.kpis_by_selection(facts, inputs.table(spark, data_dir, "report_selections"))
 
 
 def kpi_slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from footfall.functions.numbers import or_zero, ratio
 from footfall.functions.rows import each_of
 from footfall.operators.measures import Facts, measures
 from footfall.operators.periods import CHANGE_DECIMALS, Scope
-from footfall.operators.ranking import across, scale_to_max, share_of_sum, top_n, total_of
+from footfall.operators.ranking import across, scale_to_max, top_n, total_of
 from footfall.reports.comparisons import AXIS_HEADROOM
+from footfall.sources.folders import materialize
 
 # Fewer sessions than this are too few for a verdict.
 MIN_SESSIONS = 100
@@ -30,20 +31,30 @@ MIN_ECVR_AXIS = 0.001
 BENCHMARKS = ("sessions", "engagement_rate", "ecvr", "revenue_per_user")
 
 
-def judge(
-    members: DataFrame, within: Sequence[str] = (), min_sessions: int = MIN_SESSIONS
-) -> DataFrame:
+def _totals() -> dict[str, Column]:
+    """The aggregates over all members against which each one is judged."""
+    return {
+        "all_sessions": F.sum("sessions"),
+        "all_purchases": F.sum("purchases"),
+        "active_members": F.count("sessions"),
+    }
+
+
+def _beside_totals(members: DataFrame, within: Sequence[str]) -> DataFrame:
+    return members.withColumns({name: across(total, within) for name, total in _totals().items()})
+
+
+def _judge(members: DataFrame, min_sessions: int = MIN_SESSIONS) -> DataFrame:
     """Keep the members with sessions and add their ``session_share`` and ``verdict``.
 
     A member is big with at least an even share of the sessions, and converts with at least the
     overall rate. That rate includes the purchases of members without sessions.
     """
-    overall_ecvr = ratio(across(F.sum("purchases"), within), across(F.sum("sessions"), within))
     yardsticks = {
-        "session_share": share_of_sum("sessions", within),
-        "even_share": ratio(F.lit(1), across(F.count("sessions"), within)),
+        "session_share": ratio("sessions", "all_sessions"),
+        "even_share": ratio(F.lit(1), "active_members"),
         "ecvr": or_zero("ecvr"),
-        "overall_ecvr": or_zero(overall_ecvr),
+        "overall_ecvr": or_zero(ratio("all_purchases", "all_sessions")),
     }
     big = F.col("session_share") >= F.col("even_share")
     converts = F.col("ecvr") >= F.col("overall_ecvr")
@@ -58,16 +69,21 @@ def judge(
     return active.withColumn("verdict", verdict)
 
 
-def _largest(judged: DataFrame, n: int) -> DataFrame:
-    return top_n(judged, "sessions", n, "quality_rank", dense=True)
+def _largest(judged: DataFrame, n: int, within: Sequence[str]) -> DataFrame:
+    return top_n(judged, "sessions", n, "quality_rank", within, dense=True)
 
 
 def channel_quality(
-    table: DataFrame, by: str = "source", n: int = SHOWN_MEMBERS, min_sessions: int = MIN_SESSIONS
+    table: DataFrame,
+    by: str = "source",
+    n: int = SHOWN_MEMBERS,
+    min_sessions: int = MIN_SESSIONS,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """The period's largest members with a verdict each, from a ``period_measures`` table."""
-    members = table.where(F.col("is_current") & ~F.col("is_total"))
-    return _largest(judge(members, min_sessions=min_sessions), n).select(
+    members = _beside_totals(table.where(F.col("is_current") & ~F.col("is_total")), within)
+    return _largest(_judge(members, min_sessions), n, within).select(
+        *within,
         by,
         "quality_rank",
         "sessions",
@@ -84,16 +100,18 @@ def benchmark(table: DataFrame) -> DataFrame:
     return table.where(F.col("is_current") & F.col("is_total")).select(*BENCHMARKS)
 
 
-def quadrant(table: DataFrame, by: str = "source", n: int = SHOWN_MEMBERS) -> DataFrame:
+def quadrant(
+    table: DataFrame, by: str = "source", n: int = SHOWN_MEMBERS, within: Sequence[str] = ()
+) -> DataFrame:
     """Positions from 0 to 100 by share and conversion, with the lines between the verdicts.
 
     The axes fit all active members, so a member stays in place whatever the cut.
     """
-    benchmarks = {f"bench_{measure}": total_of(measure) for measure in BENCHMARKS}
+    benchmarks = {f"bench_{measure}": total_of(measure, within) for measure in BENCHMARKS}
     members = table.where("is_current").withColumns(benchmarks).where(~F.col("is_total"))
 
     def axis(value: str, shortest: float) -> Column:
-        return F.greatest(AXIS_HEADROOM * across(F.max(value)), F.lit(shortest))
+        return F.greatest(AXIS_HEADROOM * across(F.max(value), within), F.lit(shortest))
 
     def along(value: str, length: str) -> Column:
         return 100 * F.col(value) / F.col(length)
@@ -102,7 +120,8 @@ def quadrant(table: DataFrame, by: str = "source", n: int = SHOWN_MEMBERS) -> Da
         return F.round(F.round(position, CHANGE_DECIMALS), 1)
 
     axes = {"x_max": axis("session_share", MIN_SHARE_AXIS), "y_max": axis("ecvr", MIN_ECVR_AXIS)}
-    return _largest(judge(members).withColumns(axes), n).select(
+    return _largest(_judge(_beside_totals(members, within)).withColumns(axes), n, within).select(
+        *within,
         by,
         "quality_rank",
         marker(along("session_share", "x_max")).alias("x"),
@@ -125,14 +144,17 @@ def segment_verdicts(
         .agg(F.sum("sessions").alias("sessions"), F.sum("purchases").alias("purchases"))
         .withColumn("ecvr", ratio("purchases", "sessions"))
     )
-    return judge(members, ["breakdown"], min_sessions).select(
+    # Campaigns are not bounded, so the totals are joined to the members and not a window over them.
+    members = materialize(members, "segments")
+    totals = members.groupBy("breakdown").agg(*(v.alias(name) for name, v in _totals().items()))
+    return _judge(members.join(F.broadcast(totals), "breakdown"), min_sessions).select(
         "breakdown", "member", "sessions", "session_share", "ecvr", "verdict"
     )
 
 
 def top_by_new_users(scope: Scope, by: str = "country", n: int = SHOWN_MEMBERS) -> DataFrame:
     """The members that bring most new users in the period, and whether their visits convert."""
-    facts = scope.facts.where(scope.period.is_current()).arrivals_and_orders()
+    facts = scope.current().arrivals_and_orders()
     members = measures(facts, [by], ["new_users", "ecvr"]).where(F.col("new_users").isNotNull())
     return top_n(members, "new_users", n).select(
         by,

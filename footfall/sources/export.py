@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StructType
 
 from footfall.functions.dates import DayRange
 from footfall.functions.numbers import or_zero
+from footfall.functions.rows import stack
 from footfall.sources import folders
 from footfall.sources.schema import EVENT, EXPORT, TEXT, fields_of, record
 
@@ -29,36 +31,56 @@ def _checked(file_format: str) -> str:
     return file_format
 
 
+def _as_stored(declared: DataType, stored: DataType | None) -> DataType:
+    """``declared`` with whole numbers in those text fields that are ``stored`` so."""
+    if isinstance(declared, StructType) and isinstance(stored, StructType):
+        found = fields_of(stored)
+        return record(**{f.name: _as_stored(f.dataType, found.get(f.name)) for f in declared})
+    if isinstance(declared, ArrayType) and isinstance(stored, ArrayType):
+        return ArrayType(_as_stored(declared.elementType, stored.elementType))
+    return stored if declared == TEXT and isinstance(stored, IntegralType) else declared
+
+
+def _by_layout(spark: SparkSession, paths: list[str]) -> list[tuple[StructType, list[str]]]:
+    """Daily Parquet folders, grouped under the schema that reads them; one footer tells a day's."""
+    groups = defaultdict(list)
+    for path in paths:
+        groups[folders.parquet_layout(spark, path)].append(path)
+    groups.pop(None, None)
+    return [(_as_stored(EVENT, spark.read.parquet(own[0]).schema), own) for own in groups.values()]
+
+
 def read_export(
-    spark: SparkSession,
-    path: str,
-    days: DayRange | None = None,
-    file_format: str = "parquet",
-    stored_as: StructType = EVENT,
+    spark: SparkSession, path: str, days: DayRange | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Read the shards of ``days``, or all of them, in the declared schema.
 
     Folders outside the range are not even listed, and a day without a folder has no rows. A path
     without any shard is an error, since loading from it would empty the stored days.
 
-    Some exports hold numbers in text fields such as ``stream_id``. JSON needs no help with that;
-    for Parquet, describe the files in ``stored_as`` and the fields are converted.
+    Some exports hold whole numbers in text fields such as ``stream_id``, and may do so on some
+    days only. Those numbers become their digits.
     """
     found = [match for match in map(SHARD_FOLDER.fullmatch, folders.names_in(spark, path)) if match]
     if not found:
         raise FileNotFoundError(f"{path} has no folders named shard=yyyyMMdd or events_yyyyMMdd")
     wanted = (match[0] for match in found if days is None or date.fromisoformat(match[1]) in days)
     paths = [f"{path}/{name}" for name in sorted(wanted)]
-    reader = spark.read.format(_checked(file_format)).option("mode", "FAILFAST")
-    if all(match[0].startswith("shard=") for match in found):
-        partitioned = record(**fields_of(stored_as), shard=TEXT)
-        rows, shard = reader.load(paths, schema=partitioned, basePath=path), F.col("shard")
-    else:
-        rows = reader.load(paths, schema=stored_as)
-        shard = F.regexp_extract("_metadata.file_path", f"{SHARD_FOLDER.pattern}/[^/]+$", 1)
-    rows = rows.select(shard.alias("shard"), *stored_as.names)
-    rows = rows if stored_as == EVENT else rows.to(EXPORT)
-    return rows.withMetadata("shard", {READ_BY_DAY: True})
+
+    def read(stored_as: StructType, own: list[str]) -> DataFrame:
+        reader = spark.read.format(_checked(file_format)).option("mode", "FAILFAST")
+        if all(match[0].startswith("shard=") for match in found):
+            partitioned = record(**fields_of(stored_as), shard=TEXT)
+            rows, shard = reader.load(own, schema=partitioned, basePath=path), F.col("shard")
+        else:
+            rows = reader.load(own, schema=stored_as)
+            shard = F.regexp_extract("_metadata.file_path", f"{SHARD_FOLDER.pattern}/[^/]+$", 1)
+        rows = rows.select(shard.alias("shard"), *stored_as.names)
+        return rows if stored_as == EVENT else rows.to(EXPORT)
+
+    layouts = _by_layout(spark, paths) if file_format == "parquet" else []
+    export = stack(read(*layout) for layout in layouts or [(EVENT, paths)])
+    return export.withMetadata("shard", {READ_BY_DAY: True})
 
 
 def is_read_by_day(export: DataFrame) -> bool:

@@ -13,7 +13,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,10 +31,15 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {entry.getPath().getName() for entry in files.listStatus(location)}
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    files, location = _locate(spark, pattern)
-    return [entry.getPath().toString() for entry in files.globStatus(location) or ()]
+def parquet_layout(spark: SparkSession, folder: str) -> str | None:
+    """The schema in the footer of a folder's first Parquet file, as text; none without a file."""
+    name = min((name for name in names_in(spark, folder) if name[0] not in "._"), default=None)
+    if name is None:
+        return None
+    location = _locate(spark, f"{folder}/{name}")[1]
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    return footer.getFileMetaData().getSchema().toString()
 
 
 def make(spark: SparkSession, folder: str) -> None:

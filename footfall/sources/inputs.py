@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
-from footfall.functions.channels import SiteLists
 from footfall.functions.dates import DayRange
 from footfall.sources.schema import (
     BOOLEAN,
@@ -46,9 +44,6 @@ DECLARED_SCHEMAS = {
     ),
 }
 
-# Site lists are hand-kept settings that become part of a query's expressions.
-MAX_SITE_ROWS = 20_000
-
 
 def as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the folder with whatever columns its files have."""
@@ -70,17 +65,6 @@ def restated(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "export_restated")
 
 
-def sites(spark: SparkSession, data_dir: str) -> SiteLists:
+def sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property's own site lists for channel grouping."""
-    return site_lists(table(spark, data_dir, "source_sites"))
-
-
-def site_lists(listed: DataFrame) -> SiteLists:
-    """Turn rows of ``site`` and ``category`` into site lists, after checking their size."""
-    rows = listed.select("site", "category").take(MAX_SITE_ROWS + 1)
-    if len(rows) > MAX_SITE_ROWS:
-        raise ValueError(f"the site lists have more than {MAX_SITE_ROWS} rows")
-    by_category = defaultdict(set)
-    for site, category in rows:
-        by_category[category].add(site.lower())
-    return {category: sorted(names) for category, names in by_category.items()}
+    return table(spark, data_dir, "source_sites")

@@ -10,6 +10,7 @@ from footfall.sources.schema import (
     DOUBLE,
     ECOMMERCE,
     GEO,
+    ITEM,
     LONG,
     PARAM_VALUE,
     PRODUCT_ATTRIBUTES,
@@ -69,6 +70,8 @@ FACT_EVENTS = record(
     **{name: PARAM_VALUE[param.slot].dataType for name, param in STANDARD_PARAMS.items()},
 )
 
+FACT_EVENT_ITEMS = record(event_id=TEXT, date_key=DATE, event_timestamp=LONG, **fields_of(ITEM))
+
 FACT_SESSIONS = record(
     user_key=TEXT,
     session_id=LONG,

@@ -20,6 +20,9 @@ PartitionValue = date | int | str | None
 # How Spark names the folder of rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark stages an overwrite only for partitions, so a table that has none is kept as a single one.
+WHOLE_TABLE = "whole_table"
+
 
 class ForeignFolderError(ValueError):
     """A table was to be written where something else is stored."""
@@ -30,7 +33,7 @@ class StoredTable:
     """A folder of Parquet files, split into one subfolder per value of ``partition`` if given.
 
     Rows are only ever replaced through Spark's own writer, and only in a folder that this table
-    created. Partitions use dynamic overwrite, which stages new files out of sight and swaps them
+    created. All writes use dynamic overwrite, which stages new files out of sight and swaps them
     in once every task has succeeded, so a failed write leaves the table as it was. The swap takes
     one step per partition: if the application dies in the middle of it, repeat the write. A table
     has one writer at a time.
@@ -63,6 +66,10 @@ class StoredTable:
         """The rows of some partitions, without listing the files of the others."""
         return self._scan([f"{self.path}/{name}" for name in self._stored_folders(values)])
 
+    def partitions(self) -> set[str]:
+        """The values that have a folder, as they are spelled there. A folder may hold no rows."""
+        return {name.partition("=")[2] for name in self._stored_folders()}
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
         self._writer(self._clustered(rows)).mode("append").parquet(self.path)
@@ -74,10 +81,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        if self.partition is None:
-            self._writer(rows).mode("overwrite").parquet(self.path)
-        else:
-            self._swap(self._clustered(rows), self._stored_folders())
+        self._swap(self._clustered(rows), self._stored_folders())
 
     def replace_partitions(
         self, rows: DataFrame, values: Iterable[PartitionValue], clustered: bool = False
@@ -88,6 +92,10 @@ class StoredTable:
         """
         self._swap(rows if clustered else self._clustered(rows), self._stored_folders(values))
 
+    @property
+    def _split_by(self) -> str:
+        return self.partition or WHOLE_TABLE
+
     def _swap(self, rows: DataFrame, outdated: list[str]) -> None:
         """Overwrite the partitions that have rows, then the other ``outdated`` ones with none."""
         paths = [f"{self.path}/{name}" for name in outdated]
@@ -98,13 +106,13 @@ class StoredTable:
         run_together(self.spark, *(partial(self._write_empty, name) for name in emptied))
 
     def _write_empty(self, folder: str) -> None:
-        self.empty().drop(self.partition).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        self.empty().drop(self._split_by).write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _files(self, paths: list[str]) -> set[str]:
         return set(self._scan(paths).inputFiles()) if paths else set()
 
     def _stored_folders(self, values: Iterable[PartitionValue] | None = None) -> list[str]:
-        prefix, entries = f"{self.partition}=", folders.names_in(self.spark, self.path)
+        prefix, entries = f"{self._split_by}=", folders.names_in(self.spark, self.path)
         names = {name for name in entries if name.startswith(prefix)}
         if values is not None:
             names &= {f"{prefix}{NULL_PARTITION if value is None else value}" for value in values}
@@ -134,5 +142,5 @@ class StoredTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._claim()
-        writer = rows.selectExpr(*self.schema.names).write
-        return writer if self.partition is None else writer.partitionBy(self.partition)
+        constant = [] if self.partition else [f"1 AS {WHOLE_TABLE}"]
+        return rows.selectExpr(*self.schema.names, *constant).write.partitionBy(self._split_by)

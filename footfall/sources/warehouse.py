@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import ArrayType
 
 from footfall.sources import model_schema
-from footfall.sources.schema import BOOLEAN, DATE, EXPORT, LONG, TEXT, record
+from footfall.sources.schema import BOOLEAN, DATE, EXPORT, LONG, TEXT, fields_of, record
 from footfall.sources.tables import StoredTable
 
 # Schema and partition column of each table. Whatever grows with traffic is split by day.
@@ -22,9 +23,13 @@ MODEL_TABLES = {
     "dim_user": (model_schema.DIM_USER, "last_seen_date"),
     "dim_date": (model_schema.DIM_DATE, None),
 }
-BOOKKEEPING_TABLES = {
+OTHER_TABLES = {
+    # Optional. Split by the day on which lines were filed, since loads replace them shard by shard.
+    "fact_event_items": (record(**fields_of(model_schema.FACT_EVENT_ITEMS), shard=TEXT), "shard"),
     "quarantine": (EXPORT, "shard"),
     "loaded_chunks": (record(chunk_start=DATE, chunk_end=DATE, run_number=LONG), None),
+    "loads_since_reload": (record(shards=ArrayType(TEXT)), None),
+    "test_results": (record(run=LONG, test=TEXT, status=TEXT, failing_rows=LONG, waived=BOOLEAN), "run"),
     "merge_runs": (record(run=LONG, first_day=DATE, last_day=DATE, finished=BOOLEAN), None),
     "window_sessions": (record(user_key=TEXT, session_id=LONG, run=LONG), "run"),
     "window_users": (record(user_key=TEXT, run=LONG), "run"),
@@ -39,5 +44,5 @@ class Warehouse:
     root: str
 
     def __getitem__(self, name: str) -> StoredTable:
-        schema, partition = (MODEL_TABLES | BOOKKEEPING_TABLES)[name]
+        schema, partition = (MODEL_TABLES | OTHER_TABLES)[name]
         return StoredTable(self.spark, f"{self.root.rstrip('/')}/{name}", schema, partition)

@@ -3,25 +3,49 @@
 from __future__ import annotations
 
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.plans.load import load_days
+from footfall.sources.tables import StoredTable
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.feeds import Feed, Inbox
 
 
+def _land(rows: DataFrame, path: str, batch_id: int) -> None:
+    """File a batch's rows under their shards, in place of an earlier attempt at the same batch."""
+    (
+        rows.withColumn("batch", F.lit(batch_id))
+        .hint("rebalance", "shard")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("shard", "batch")
+        .parquet(path)
+    )
+
+
 def follow_days(inbox: Inbox, folder: str, every: str | None = None) -> Feed:
     """Reload every day that new files touch into the warehouse at ``folder``.
 
-    A late event can renumber its equals, so a day is always loaded whole from all its files.
-    The stream itself only finds the days and keeps no state.
+    A late event can renumber its equals, so a day is always loaded whole, and only from its own
+    files. An inbox of ``shard=`` folders has them apart already; the rows of any other are first
+    filed by shard under ``landed``. The stream itself only finds the files and keeps no state.
     """
-    warehouse = Warehouse(inbox.spark, folder)
-
-    def reload(batch: DataFrame, _batch_id: int) -> None:
-        days = [date.fromisoformat(shard) for (shard,) in batch.distinct().collect()]
-        load_days(inbox.received(), warehouse, days)
-
-    shards = inbox.stream().select("shard")
-    return Feed.start(shards, reload, warehouse["fact_events"], f"{folder}/checkpoint", every)
+    spark, warehouse = inbox.spark, Warehouse(inbox.spark, folder)
+
+    def reload(batch: DataFrame, batch_id: int) -> None:
+        shards, files = batch.agg(F.collect_set("shard"), F.collect_set("file_path")).first()
+        if not shards:
+            return
+        files = list(map(unquote, files))
+        by_shard, is_filed, _ = files[0].rpartition("/shard=")
+        if not is_filed:
+            by_shard = f"{folder}/landed"
+            _land(spark.read.schema(inbox.schema).parquet(*files), by_shard, batch_id)
+        received = StoredTable(spark, by_shard, inbox.schema, "shard").read_partitions(shards)
+        load_days(received, warehouse, list(map(date.fromisoformat, shards)))
+
+    arrivals = inbox.stream().select("shard", "_metadata.file_path")
+    return Feed.start(arrivals, reload, warehouse["fact_events"], f"{folder}/checkpoint", every)

@@ -37,10 +37,6 @@ class Inbox:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.path)
 
-    def received(self) -> DataFrame:
-        """All files that have arrived so far."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
 
 @dataclass(frozen=True)
 class Feed:

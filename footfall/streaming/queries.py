@@ -31,6 +31,10 @@ def _replay_export(
     return replay(inputs.export(spark, data_dir).select(*fields, arrival), follow).drop("bucket")
 
 
+def _store_per_core(spark: SparkSession, follow: Callable[..., Feed]) -> Callable[..., Feed]:
+    return partial(follow, stores=spark.sparkContext.defaultParallelism)
+
+
 def stream_refresh_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per day of an event fact that followed the arriving files."""
     return daily_totals(_replay_export(spark, data_dir, days.follow_days))
@@ -39,13 +43,14 @@ def stream_refresh_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session fact as the stream maintained it."""
     fields = [*COMMON_FIELDS, "event_params", "ecommerce", "device", "geo", "traffic_source"]
-    return _replay_export(spark, data_dir, visits.follow_sessions, fields)
+    return _replay_export(spark, data_dir, _store_per_core(spark, visits.follow_sessions), fields)
 
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart additions that no purchase followed within 30 minutes."""
     fields = [*COMMON_FIELDS, "event_params", "event_value_in_usd"]
-    return _replay_export(spark, data_dir, visits.follow_abandoned_carts, fields)
+    follow = _store_per_core(spark, visits.follow_abandoned_carts)
+    return _replay_export(spark, data_dir, follow, fields).drop("interval")
 
 
 def stream_channel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +61,7 @@ def stream_channel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unique_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ledger, with each transaction exactly once."""
-    follow = partial(totals.follow_orders, state_stores=spark.sparkContext.defaultParallelism)
+    follow = _store_per_core(spark, totals.follow_orders)
     return _replay_export(spark, data_dir, follow, [*COMMON_FIELDS, "ecommerce"])
 
 
@@ -64,4 +69,5 @@ def stream_intraday_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly users, purchases and revenue from the raw streaming export."""
     lines = inputs.table(spark, data_dir, "export_lines")
     arriving = lines.withColumn("arrival", F.unix_micros("received_at"))
-    return replay(arriving, totals.follow_hourly_totals, EXPORT_LINE).drop("bucket")
+    hours = replay(arriving, _store_per_core(spark, totals.follow_hourly_totals), EXPORT_LINE)
+    return hours.select("hour_start", "events", "users", "purchases", "revenue_usd")

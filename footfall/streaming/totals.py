@@ -2,46 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.channels import DEFAULT_SITES, SiteLists, with_channel
-from footfall.functions.dates import DAY, HOUR, time_bucket
+from footfall.functions.dates import HOUR, SECOND, time_bucket
 from footfall.functions.events import FIRST_VISIT_EVENTS, has_order_id, named
 from footfall.functions.numbers import money, money_sum
+from footfall.functions.rows import row_list
 from footfall.operators.flatten import plain_events
 from footfall.operators.merge import merge_into
-from footfall.operators.skew import shuffle_width
-from footfall.session import cached, setting
+from footfall.session import cached
 from footfall.sources.json_lines import REJECTED_LINE, parse_lines
 from footfall.sources.schema import LONG, fields_of, record
 from footfall.sources.tables import StoredTable
 from footfall.streaming.feeds import Feed, Inbox
-from footfall.streaming.journal import JournaledTable, bucket_of
+from footfall.streaming.upserts import arrival_bucket, state_stores, upsert_changes
 
 QUARANTINED_LINE = record(**fields_of(REJECTED_LINE), batch=LONG)
 
 # Days times channels are a few thousand rows a year, however large the cluster is.
 CHANNEL_STATE_STORES = 2
 
+# What a raw line may claim and still be counted: an epoch second in the years 1 to 9999, and an
+# amount so far below the limit of exact sums that no number of lines can overflow one.
+FIRST_SECOND, END_SECOND = -62_135_596_800, 253_402_300_800
+LARGEST_AMOUNT = 1e18
 
-def _upsert_changes(
-    totals: DataFrame, keys: Sequence[str], state_stores: int, folder: str, every: str | None
-) -> Feed:
-    """Merge the changed groups of a streaming aggregate into a table split by ``bucket``.
-
-    The aggregate hands over whole totals and not increments, so a replayed batch is harmless.
-    Every batch commits every one of the ``state_stores``, whose number the first run fixes.
-    """
-    table = StoredTable(totals.sparkSession, f"{folder}/table", totals.schema, "bucket")
-
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        merge_into(table, changed, keys)
-
-    with setting(totals.sparkSession, "spark.sql.shuffle.partitions", state_stores):
-        return Feed.start(totals, upsert, table, f"{folder}/checkpoint", every)
+HOURS_PER_BUCKET = 10_000
+HOURLY_SUMS = ("events", "users", "purchases", "revenue")
 
 
 def follow_channel_totals(
@@ -59,17 +48,17 @@ def follow_channel_totals(
         )
         .withColumn("bucket", F.trunc("date_key", "month"))
     )
-    keys = ["bucket", "date_key", "channel"]
-    return _upsert_changes(totals, keys, CHANNEL_STATE_STORES, folder, every)
+    with state_stores(inbox.spark, CHANNEL_STATE_STORES, on_disk=False):
+        return upsert_changes(totals, ["date_key", "channel"], folder, every)
 
 
 def follow_orders(
-    inbox: Inbox, folder: str, every: str | None = None, state_stores: int | None = None
+    inbox: Inbox, folder: str, every: str | None = None, stores: int | None = None
 ) -> Feed:
     """Keep a ledger with each order once, as its earliest purchase event describes it.
 
     Event time decides and not arrival, so a late but earlier purchase replaces the stored one.
-    The state is one small row per order, by default in one store per shuffle partition.
+    The state is one small row per order, on disk.
     """
     time = F.col("event_timestamp")
     earliest = F.max(
@@ -83,73 +72,107 @@ def follow_orders(
     orders = (
         plain_events(inbox.stream())
         .where(named("purchase") & has_order_id())
+        .select("*", arrival_bucket())
         .groupBy("transaction_id")
-        .agg(earliest.alias("earliest"), F.count("*").alias("times_seen"))
+        .agg(
+            earliest.alias("earliest"),
+            F.count("*").alias("times_seen"),
+            F.min("bucket").alias("bucket"),
+        )
         .select(
             "transaction_id",
             "earliest.event_timestamp",
             "earliest.revenue_usd",
             "earliest.user_key",
             "times_seen",
-            bucket_of("earliest.event_timestamp", DAY).alias("bucket"),
+            "bucket",
         )
     )
-    stores = state_stores or shuffle_width(inbox.spark)
-    return _upsert_changes(orders, ["transaction_id"], stores, folder, every)
+    with state_stores(inbox.spark, stores):
+        return upsert_changes(orders, ["transaction_id"], folder, every)
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """What the hourly totals need of each good line, once per payload."""
-    counted = ["hour_start", "digest", "user_pseudo_id", "event_name", "purchase_revenue_in_usd"]
-    return lines.where(F.col("hour_start").isNotNull()).select(*counted).distinct()
+def _news(lines: DataFrame) -> DataFrame:
+    """What raw lines tell that no earlier line has: a payload, a user in an hour, or a bad line."""
+    time, amount = F.col("event.event_timestamp"), F.col("event.ecommerce.purchase_revenue_in_usd")
+    absurd = ~time.between(FIRST_SECOND * SECOND, END_SECOND * SECOND - 1) | (
+        F.abs(amount) >= LARGEST_AMOUNT
+    )
+    is_ok = F.col("status") == "ok"
 
+    def mark(kind: str, *identity: str) -> dict[str, object]:
+        return {"kind": kind, "digest": F.unhex(F.sha2(F.to_json(F.struct(*identity)), 256))}
 
-def _hourly_totals(lines: DataFrame) -> DataFrame:
+    good = row_list([mark("event", "payload"), mark("user", "hour", "event.user_pseudo_id")])
+    bad = row_list([mark("rejected", "line_id", "received_at", "payload")])
     return (
-        _distinct_lines(lines)
-        .groupBy("hour_start", "user_pseudo_id")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(named("purchase")).alias("purchases"),
-            F.sum(money("purchase_revenue_in_usd")).alias("revenue"),
+        parse_lines(lines)
+        .withColumn("status", F.when(absurd, "out_of_range").otherwise(F.col("status")))
+        .withColumn("hour", F.when(is_ok, time_bucket(time, HOUR)))
+        .select("*", F.inline(F.when(~is_ok, bad).when(F.col("hour").isNotNull(), good)))
+        .withColumn("payload", F.when(~is_ok, F.col("payload")))
+        .select("*", "event.event_name", money(F.when(is_ok, amount)).alias("revenue"))
+        .drop("event")
+        .dropDuplicates(["kind", "digest"])
+    )
+
+
+def _increments(news: DataFrame, batch_id: int) -> DataFrame:
+    """What one batch adds to each hour, as rows of the hourly table."""
+    is_event, hour = F.col("kind") == "event", F.col("hour")
+    revenue = F.sum(F.when(is_event, F.col("revenue")))
+    return (
+        news.where(hour.isNotNull())
+        .groupBy(
+            F.timestamp_micros(hour).alias("hour_start"),
+            F.floor(hour / (HOURS_PER_BUCKET * HOUR)).alias("bucket"),
         )
-        .groupBy("hour_start")
         .agg(
-            F.sum("events").alias("events"),
-            F.count("*").alias("users"),
-            F.sum("purchases").alias("purchases"),
-            money_sum("revenue").alias("revenue_usd"),
+            F.count_if(is_event).alias("events"),
+            F.count_if(~is_event).alias("users"),
+            F.count_if(is_event & named("purchase")).alias("purchases"),
+            revenue.cast("double").alias("revenue_usd"),
+            revenue.alias("revenue"),
+            F.lit(batch_id).cast("long").alias("batch"),
         )
     )
 
 
-def follow_hourly_totals(inbox: Inbox, folder: str, every: str | None = None) -> Feed:
+def _add_once(table: StoredTable, increments: DataFrame, batch_id: int) -> None:
+    """Add a batch's increments to the stored hours, except to those that it has reached before."""
+    buckets = [bucket for (bucket,) in increments.select("bucket").distinct().collect()]
+    stored = table.read_partitions(buckets).select("hour_start", F.struct("*").alias("stored"))
+    sums = {
+        name: F.coalesce(F.col(name) + F.col(f"stored.{name}"), name, f"stored.{name}")
+        for name in HOURLY_SUMS
+    }
+    totals = (
+        increments.join(stored, "hour_start", "left")
+        .where(~F.col("stored.batch").eqNullSafe(batch_id))
+        .withColumns(sums)
+        .withColumn("revenue_usd", F.col("revenue").cast("double"))
+    )
+    merge_into(table, totals, ["bucket", "hour_start"])
+
+
+def follow_hourly_totals(
+    inbox: Inbox, folder: str, every: str | None = None, stores: int | None = None
+) -> Feed:
     """Keep exact totals per UTC hour of event time current, from an inbox of raw JSON lines.
 
     Lines with the same payload are redeliveries and count once. Bad lines go to the table
-    ``quarantine`` and never stop the stream.
+    ``quarantine`` and never stop the stream. So do lines whose time or amount is ``out_of_range``.
+    The state is a digest per line, and per user and hour, on disk.
     """
-    is_bad = F.col("status") != "ok"
-    lines = parse_lines(inbox.stream()).select(
-        "line_id",
-        "shard",
-        "received_at",
-        "status",
-        F.when(is_bad, F.col("payload")).alias("payload"),
-        F.unhex(F.sha2("payload", 256)).alias("digest"),
-        F.timestamp_micros(time_bucket(F.col("event.event_timestamp"), HOUR)).alias("hour_start"),
-        "event.user_pseudo_id",
-        "event.event_name",
-        "event.ecommerce.purchase_revenue_in_usd",
-    )
-    hour = bucket_of("unix_micros(hour_start)", HOUR)
-    hours = JournaledTable(lines, folder, _distinct_lines, _hourly_totals, bucket=hour)
-    quarantine = StoredTable(inbox.spark, f"{folder}/quarantine", QUARANTINED_LINE, "batch")
+    spark, news = inbox.spark, _news(inbox.stream())
+    hours = StoredTable(spark, f"{folder}/table", _increments(news, 0).schema, "bucket")
+    quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINED_LINE, "batch")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            rejected = batch.where(is_bad).withColumn("batch", F.lit(batch_id))
+            rejected = batch.where(F.col("kind") == "rejected").withColumn("batch", F.lit(batch_id))
             quarantine.replace_partitions(rejected, [batch_id])
-            hours.absorb(batch, batch_id)
+            _add_once(hours, _increments(batch, batch_id), batch_id)
 
-    return Feed.start(lines, absorb, hours.table, f"{folder}/checkpoint", every)
+    with state_stores(spark, stores):
+        return Feed.start(news, absorb, hours, f"{folder}/checkpoint", every)

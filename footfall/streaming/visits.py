@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import DAY, MINUTE, SECOND, time_bucket
+from footfall.functions.dates import MINUTE, time_bucket
 from footfall.functions.events import named
-from footfall.functions.rows import each_of
+from footfall.functions.rows import row_list
 from footfall.operators.flatten import plain_events
 from footfall.operators.sessions import (
     SESSION_KEY,
@@ -16,85 +16,75 @@ from footfall.operators.sessions import (
     merge_session_parts,
 )
 from footfall.streaming.feeds import Feed, Inbox
-from footfall.streaming.journal import JournaledTable, bucket_of
+from footfall.streaming.upserts import arrival_bucket, state_stores, upsert_changes
 
 # How long after an addition a purchase still redeems the cart.
 CART_PATIENCE = 30 * MINUTE
 
+INTERVAL_KEY = (*SESSION_KEY, "interval")
 
-def _session_bucket() -> Column:
-    """The day on which a visit began: its id is the epoch second of that moment."""
-    return bucket_of("session_id", DAY // SECOND)
 
-
-def _follow(stream: DataFrame, journal: JournaledTable, folder: str, every: str | None) -> Feed:
-    return Feed.start(stream, journal.absorb, journal.table, f"{folder}/checkpoint", every)
-
-
-def follow_sessions(inbox: Inbox, folder: str, every: str | None = None) -> Feed:
+def follow_sessions(
+    inbox: Inbox, folder: str, every: str | None = None, stores: int | None = None
+) -> Feed:
     """Keep the session fact current. No visit is ever closed: a late event can still change it."""
-    parts = event_parts(plain_events(inbox.stream()))
-    journal = JournaledTable(
-        parts,
-        folder,
-        summarize=merge_session_parts,
-        combine=lambda entries: finish_sessions(merge_session_parts(entries)),
-        bucket=_session_bucket(),
-    )
-    return _follow(parts, journal, folder, every)
+    parts = event_parts(plain_events(inbox.stream())).select("*", arrival_bucket())
+    merged = merge_session_parts(parts, also=[F.min("bucket").alias("bucket")])
+    with state_stores(inbox.spark, stores):
+        return upsert_changes(finish_sessions(merged, "bucket"), SESSION_KEY, folder, every)
 
 
-def _distinct_moments(moments: DataFrame) -> DataFrame:
-    return moments.groupBy(*SESSION_KEY, "event_name", "event_timestamp").agg(
-        F.max("event_value_in_usd").alias("event_value_in_usd")
-    )
-
+def _intervals(events: DataFrame) -> DataFrame:
+    """Per visit and half hour, the additions and the two purchases that could redeem them.
 
-def abandoned_carts(moments: DataFrame, patience: int = CART_PATIENCE) -> DataFrame:
-    """The cart additions that no purchase of the same visit followed within ``patience``.
-
-    Time is cut into intervals of that length. An addition is redeemed by the last purchase of its
-    own interval or by the first of the next, so it meets one row and not every purchase.
+    Those are the last purchase of the same interval and the first of the next.
     """
     time = F.col("event_timestamp")
-    interval = time_bucket(time, patience)
-    seen_from = each_of(
-        [
-            {"interval": interval, "own": time, "next": None},
-            {"interval": interval - patience, "own": None, "next": time},
-        ]
-    )
-    purchases = (
-        moments.where(named("purchase"))
-        .select(*SESSION_KEY, seen_from)
-        .groupBy(*SESSION_KEY, "interval")
-        .agg(F.max("own").alias("last_own"), F.min("next").alias("first_next"))
+    interval = time_bucket(time, CART_PATIENCE)
+    addition = F.struct(time.alias("cart_ts"), F.col("event_value_in_usd").alias("cart_value_usd"))
+    marks = F.when(
+        named("purchase"),
+        row_list(
+            [
+                {"interval": interval, "own": time, "next": None},
+                {"interval": interval - CART_PATIENCE, "own": None, "next": time},
+            ]
+        ),
+    ).otherwise(row_list([{"interval": interval, "own": None, "next": None}]))
+    return (
+        events.where(named("add_to_cart", "purchase"))
+        .dropna(subset=[*SESSION_KEY, "event_timestamp"])
+        .select("*", F.inline(marks), arrival_bucket())
+        .groupBy(*INTERVAL_KEY)
+        .agg(
+            F.collect_set(F.when(named("add_to_cart"), addition)).alias("additions"),
+            F.max("own").alias("last_own"),
+            F.min("next").alias("first_next"),
+            F.min("bucket").alias("bucket"),
+        )
     )
-    redeemed = (F.col("last_own") >= time) | (F.col("first_next") <= time + patience)
+
+
+def _abandoned(intervals: DataFrame) -> DataFrame:
+    """The additions that no purchase of the same visit followed in time, one per instant."""
+    time = F.col("cart_ts")
+    redeemed = (F.col("last_own") >= time) | (F.col("first_next") - time <= CART_PATIENCE)
     return (
-        _distinct_moments(moments.where(named("add_to_cart")))
-        .withColumn("interval", interval)
-        .join(purchases, [*SESSION_KEY, "interval"], "left")
+        intervals.select("*", F.inline("additions"))
         .where(~redeemed.eqNullSafe(True))
-        .select(
-            *SESSION_KEY,
-            time.alias("cart_ts"),
-            F.col("event_value_in_usd").alias("cart_value_usd"),
-        )
+        .groupBy(*INTERVAL_KEY, "bucket", "cart_ts")
+        .agg(F.max("cart_value_usd").alias("cart_value_usd"))
     )
 
 
-def follow_abandoned_carts(inbox: Inbox, folder: str, every: str | None = None) -> Feed:
+def follow_abandoned_carts(
+    inbox: Inbox, folder: str, every: str | None = None, stores: int | None = None
+) -> Feed:
     """Keep the list of abandoned additions current.
 
     A purchase takes an addition off the list however late it arrives. A join of two streams
     could not do that, because it never takes a row back.
     """
-    moments = (
-        plain_events(inbox.stream())
-        .where(named("add_to_cart", "purchase"))
-        .select(*SESSION_KEY, "event_name", "event_timestamp", "event_value_in_usd")
-        .dropna(subset=[*SESSION_KEY, "event_timestamp"])
-    )
-    journal = JournaledTable(moments, folder, _distinct_moments, abandoned_carts, _session_bucket())
-    return _follow(moments, journal, folder, every)
+    intervals = _intervals(plain_events(inbox.stream()))
+    with state_stores(inbox.spark, stores):
+        return upsert_changes(intervals, INTERVAL_KEY, folder, every, rows_of=_abandoned)

@@ -25,6 +25,7 @@ VALUES_BY_FIELD = {
     "event_name": [
         *["view_item", "add_to_cart", "begin_checkout", "purchase"] * 3,
         *["page_view", "screen_view", "first_visit", "first_open", "refund", "Purchase", ""],
+        *["view_item_list", "view_promotion"],
     ],
     "user_pseudo_id": ["busy"] * 8 + ["", "a", "A", "b", "c", "d", "～", "\U0001f600"],
     "user_id": [None] * 150 + ["", "a", "x", "y", "z"],

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from footfall.analyses import attribution, funnels, identity, retention, sales
+import pyarrow.parquet as pq
+
+from footfall.analyses import attribution, content, funnels, identity, retention, sales, shifts
+from footfall.catalog import named_queries
+from footfall.operators.dimensions import dim_user, latest_user_properties
+from footfall.operators.flatten import flatten_user_properties
+from footfall.operators.measures import Facts
+from footfall.operators.sessions import fact_sessions
 from footfall.operators.star import catalogue
 from tests.compare import assert_rows
-from tests.events import event, events_of, jan, param, shopping_visit
+from tests.events import arrow, event, events_of, export_of, item, jan, param, shopping_visit
 
 HOUR = 3_600
 
@@ -87,3 +94,164 @@ def test_accounts_chain_devices_but_blanks_and_lookalikes_do_not(spark):
         identity.stitch_identities(events_of(spark, rows)),
         [("a", "a", 3, 2), ("b", "a", 3, 2), ("c", "a", 3, 2), ("d", "d", 1, 1), ("x", "x", 1, 0)],
     )
+
+
+def test_a_plain_funnel_can_widen_and_always_has_its_three_steps(spark):
+    rows = [event("view_item"), event("add_to_cart"), event("add_to_cart", None), event("Purchase")]
+    assert_rows(
+        funnels.event_funnel(events_of(spark, rows)),
+        [
+            (1, "view_item", 1, 1, None, None, 1.0),
+            (2, "add_to_cart", 2, 2, 2.0, -1.0, 2.0),
+            (3, "purchase", 0, 0, 0.0, 1.0, 0.0),
+        ],
+    )
+    nothing = funnels.event_funnel(events_of(spark, [])).select("events", "overall_rate")
+    assert_rows(nothing, [(0, None)] * 3)
+
+
+SALES = [
+    event("purchase", at=None, items=[item("x", 2, item_brand="old", coupon="")]),
+    event("purchase", items=[item(None, 1, 5.0, item_brand="old")]),
+    event("view_item", at=1, items=[item("x", item_brand="new")]),
+]
+
+
+def test_sales_go_to_the_current_brand_and_to_their_own_coupon(spark):
+    events = events_of(spark, SALES)
+    known, nameless = (1, 1, 2, 20.0, 0.8), (1, 0, 1, 5.0, 0.2)
+    assert_rows(
+        sales.sales_breakdown(events, catalogue(events)),
+        [
+            ("brand", "new", *known),
+            ("brand", None, *nameless),
+            ("coupon", "", *known),
+            ("coupon", None, *nameless),
+            ("category", None, 2, 1, 3, 25.0, 1.0),
+        ],
+    )
+
+
+def test_every_query_of_sales_counts_a_purchase_without_a_time(spark, tmp_path):
+    pq.write_table(arrow(SALES), tmp_path / "export_events.parquet")
+    for name in ("product_sales", "sql_item_sales"):
+        assert_rows(named_queries()[name](spark, str(tmp_path)).agg({"units": "sum"}), [(3,)])
+
+
+def test_only_the_same_product_in_the_same_visit_redeems_a_cart(spark):
+    steps = [("purchase", 1, "x"), *[("add_to_cart", 1, "xy")] * 2, ("add_to_cart", 2, "x")]
+    rows = [
+        event(name, None, at=at, session=session, items=[*map(item, products), item(None)])
+        for at, (name, session, products) in enumerate([*steps, ("purchase", 3, "y")])
+    ]
+    assert_rows(sales.carted_not_bought(events_of(spark, rows)), [("x", 2, 1, 0.5), ("y", 1, 1, 1.0)])
+
+
+def test_a_sale_goes_to_the_last_list_and_the_last_promotion_that_showed_it(spark):
+    def listed(name, at, product="x", **fields):
+        return event("view_item_list", at=at, items=[item(product, item_list_id=name)], **fields)
+
+    rows = [
+        *(listed("early", 0), listed("a", 5), listed("b", 5), listed("b", 5), listed("late", 6)),
+        listed("b", 0, "y", session=2),
+        event("view_promotion", items=[item("x")]),
+        event("purchase", at=5, items=[item("x"), item("x", price=1.0), item("y")]),
+    ]
+    assert_rows(
+        sales.placement_sales(events_of(spark, rows)),
+        [
+            *(("list", name, 1, 1, 0, 0, 0.0) for name in ("early", "a", "late")),
+            ("list", "b", 3, 2, 2, 1, 11.0),
+            ("promotion", None, 1, 1, 2, 1, 11.0),
+        ],
+    )
+
+
+def on_page(page: str, *params: dict, **fields) -> dict:
+    return event(params=[param("page_location", page), *params], **fields)
+
+
+def test_a_visit_enters_moves_even_to_the_same_page_and_leaves(spark):
+    views = [("/b", 0), ("/a?x", 0), ("/a#y", 0), ("/b", 1)]
+    rows = [*(on_page(page, at=at) for page, at in views), on_page("/b", session=2), event(at=2)]
+    assert_rows(
+        content.page_flow(events_of(spark, rows)),
+        [
+            (None, "/a", 1, 1, 0.5),
+            (None, "/b", 1, 1, 0.5),
+            ("/a", "/b", 1, 1, 1.0),
+            ("/b", "/b", 1, 1, 1 / 3),
+            ("/b", None, 2, 2, 2 / 3),
+        ],
+    )
+
+
+def test_a_visit_of_unknown_engagement_is_a_bounce(spark):
+    rows = [
+        on_page("/a", param("session_engaged", "1")),
+        event("purchase", at=10.9),
+        on_page("/a", session=2, at=None),
+        on_page("/a?x", session=3, at=None),
+    ]
+    assert_rows(
+        content.landing_pages(fact_sessions(events_of(spark, rows))),
+        [("/a", 2, 1, 0.5, 0.5, 10.0, 1), ("/a?x", 1, 0, 0.0, 1.0, None, 0)],
+    )
+
+
+def test_a_page_has_its_latest_known_title_and_the_time_of_all_its_events(spark):
+    rows = [
+        on_page("/a?x#y", param("page_title", "old"), param("entrances", 1)),
+        on_page("/a#y", param("page_title", "new"), at=1),
+        on_page("/a", param("engagement_time_msec", 3_000), name="scroll", user=None, at=2),
+        on_page("/a/"),
+    ]
+    assert_rows(
+        content.page_engagement(events_of(spark, rows)),
+        [("/a", "new", 2, 1, 2, 3_000, 1.5), ("/a/", None, 1, 0, 1, 0, 0.0)],
+    )
+
+
+def test_an_event_counts_once_per_value_of_a_parameter(spark):
+    twice = event(revenue=2.0, params=[param("k", "7"), param("k", 7), param("k", 0.5)])
+    rows = [twice, event(user=None, params=[param("k", 7)]), event(params=[param("K", 7)])]
+    assert_rows(
+        content.events_by_param(events_of(spark, rows), ["k"]),
+        [("k", "7", "page_view", 2, 2, 2.0), ("k", None, "page_view", 1, 1, 2.0)],
+    )
+
+
+def test_two_visits_on_one_day_do_not_make_a_returning_user(spark):
+    rows = [event(), event(session=2), event(user="undated", event_date=None), event(user=None)]
+    rows += [event(user="back", day=day, user_ltv={"revenue": float(day)}) for day in (5, 8)]
+    assert_rows(
+        retention.returning_users(dim_user(events_of(spark, rows))),
+        [("single_day", 1, 0.5, 0.0, None), ("returning", 1, 0.5, 3.0, 8.0)],
+    )
+
+
+def test_a_cohort_may_skip_a_week_and_its_revenue_adds_up(spark):
+    rows = [event(day=4, revenue=4.0), event(user="U2", day=10), event(day=18, revenue=2.0)]
+    assert_rows(
+        retention.cohort_retention(events_of(spark, [*rows, event(user="U3", day=11)])),
+        [(jan(4), 0, 2, 2, 1.0, 4.0, 2.0), (jan(4), 2, 2, 1, 0.5, 2.0, 3.0), (jan(11), 0, 1, 1, 1.0, 0.0, 0.0)],
+    )
+
+
+def test_a_shift_needs_three_standard_errors_and_two_whole_weeks(spark):
+    visits = [("gone", 4, 9), ("small", 4, 8), (None, 17, 9), ("partial week", 18, 30)]
+    rows = [event(user=f"{s}{n}", day=day, source=s) for s, day, count in visits for n in range(count)]
+    assert_rows(
+        shifts.weekly_shifts(Facts.from_events(events_of(spark, rows), ["source"])),
+        [("gone", jan(11), 0, 9, -1.0, "down"), (None, jan(11), 9, 0, None, "up")],
+    )
+
+
+def test_a_property_s_own_time_decides_and_ties_take_the_greatest_value(spark):
+    values = [("tie a", 2), ("tie b", 2), ("z older", 1), ("z undated", None)]
+    plans = ({"string_value": value, "set_timestamp_micros": at} for value, at in values)
+    rows = [event(at=n, user_properties=[{"key": "k", "value": plan}]) for n, plan in enumerate(plans)]
+    assert_rows(
+        latest_user_properties(flatten_user_properties(export_of(spark, rows))),
+        [("U1", "k", "tie b", None, None, None, 2, 1)],
+    )

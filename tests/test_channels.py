@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from footfall.functions.channels import DEFAULT_SITES, with_channel
-from footfall.sources import inputs
 from tests.compare import assert_rows
 
 EVERY_CHANNEL = [
@@ -61,10 +60,21 @@ def test_own_sites_replace_the_defaults_and_match_literally(spark):
         ("youtube.com", None, None, "Unassigned"),
         (".example", None, None, "Unassigned"),
     ]
-    assert_rows(classify(spark, cases, inputs.site_lists(listed)), cases)
+    assert_rows(classify(spark, cases, listed), cases)
 
 
-def test_oversized_site_lists_are_refused(spark):
-    listed = spark.range(inputs.MAX_SITE_ROWS + 1).selectExpr("string(id) site", "'video' category")
-    with pytest.raises(ValueError, match="more than"):
-        inputs.site_lists(listed)
+def test_long_site_lists_and_sites_that_look_like_prefixes(spark):
+    numbered = spark.range(25_000).selectExpr("'Site' || id AS site", "'video' AS category")
+    odd = [("m", "social"), ("www.x", "search"), ("x", "shopping"), (None, "video"), ("y", None)]
+    cases = [
+        ("site0", None, None, "Organic Video"),
+        ("m.site24999.co.uk", "cpc", None, "Paid Video"),
+        ("site25000.com", None, None, "Unassigned"),
+        ("l.site7.com", None, None, "Unassigned"),
+        ("m.com", None, None, "Organic Social"),
+        ("lm.m", None, None, "Organic Social"),
+        ("www.x.org", None, None, "Organic Shopping"),
+        ("y", None, None, "Unassigned"),
+    ]
+    listed = numbered.union(spark.createDataFrame(odd, "site string, category string"))
+    assert_rows(classify(spark, cases, listed), cases)

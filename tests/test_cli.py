@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import shlex
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
 from footfall.cli import main
-from tests.events import arrow, event, shopping_visit
+from footfall.functions.dates import DayRange, shard_name
+from footfall.sources.inputs import DECLARED_SCHEMAS
+from tests.events import arrow, event, jan, param, shopping_visit
 
 
 @pytest.fixture
@@ -15,7 +20,7 @@ def run(spark, tmp_path):
 
     def run_command(line: str) -> int:
         places = f"--export {tmp_path}/export --warehouse {tmp_path}/warehouse"
-        return main(line.format(here=tmp_path, places=places).split())
+        return main(shlex.split(line.format(here=tmp_path, places=places)))
 
     assert run_command("shard --input {here}/events.parquet --export {here}/export") == 0
     return run_command
@@ -31,9 +36,31 @@ def test_from_export_to_report(spark, run, tmp_path, capsys):
     assert [card.current_value for card in cards] == [1, None, 1, 1, 50]
 
 
+def test_sql_saved_reports_and_a_release(spark, run, tmp_path, capsys):
+    assert run("release {places} --start 2021-01-05 --end 2021-01-06 --output {here}/model") == 0
+    assert capsys.readouterr().out == "published\n"
+    statement = "SELECT upper(device_category) FROM fact_sessions JOIN dim_device USING (device_key)"
+    assert run(f"sql {{places}} --statement '{statement}'") == 0
+    assert "MOBILE" in capsys.readouterr().out
+
+    saved = [{"selection_id": 7, "start_date": jan(6), "end_date": jan(6)}]
+    pq.write_table(arrow(saved, DECLARED_SCHEMAS["report_selections"]), tmp_path / "saved")
+    assert run("report --warehouse {here}/warehouse --selections {here}/saved --output {here}/p") == 0
+    assert spark.read.parquet(f"{tmp_path}/p/trend").first()[:4] == (7, "Total users", jan(6), 1.0)
+
+
+def test_a_summary_is_never_cut(run, tmp_path, capsys):
+    shards = [shard_name(day) for day in DayRange(jan(7), date(2021, 2, 28))]
+    faulty = event(at=None, event_date=None, params=[param("ga_session_id", 2)])
+    pq.write_table(arrow(faulty | {"shard": shard} for shard in shards), tmp_path / "more")
+    assert run("shard --input {here}/more --export {here}/export") == 0
+    assert run("validate --export {here}/export --output {here}/problems") == 0
+    printed = capsys.readouterr().out
+    assert all(printed.count(shard) == 3 for shard in shards)
+
+
 def test_the_order_stream_catches_up_and_stops(spark, run, tmp_path):
     assert run("stream --table orders --input {here}/export --output {here}/orders") == 0
-    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     assert spark.read.parquet(f"{tmp_path}/orders/table").first().transaction_id == "T-1001"
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -12,15 +13,15 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import DayRange
 from footfall.operators.flatten import flatten_events
 from footfall.operators.measures import Facts, measures
-from footfall.plans import build, incremental, publish, refresh
+from footfall.plans import build, incremental, publish, refresh, release
 from footfall.plans.load import full_reload, load_days
 from footfall.plans.repair import repair_days
 from footfall.quality.export_checks import BadExportError
 from footfall.sources import folders
 from footfall.sources.model_schema import FACT_EVENTS
-from footfall.sources.tables import ForeignFolderError
+from footfall.sources.tables import ForeignFolderError, StoredTable
 from tests.compare import assert_rows
-from tests.events import days, event, export_of, jan, shopping_visit
+from tests.events import days, event, export_of, item, jan, param, shopping_visit
 
 MIDNIGHT = 14 * 3600
 
@@ -35,6 +36,10 @@ FIRST_DELIVERY = [
 RESTATED = [event(user=None, day=6, at=9), event("purchase", "fresh", day=6, revenue=3.0)]
 
 
+def crash(*_):
+    raise OSError("cluster lost")
+
+
 def stored(warehouse):
     return warehouse["fact_events"].read().select(F.day("date_key"), "user_key")
 
@@ -90,6 +95,44 @@ def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, warehouse)
     assert_rows(stored(warehouse), before)
 
 
+def test_a_failed_rebuild_leaves_a_table_without_partitions_as_it_was(spark, tmp_path):
+    numbers = spark.range(5, numPartitions=5)
+    table = StoredTable(spark, str(tmp_path / "dimension"), numbers.schema)
+    table.replace(numbers)
+    with pytest.raises(SparkRuntimeException, match="disk full"):
+        table.replace(numbers.selectExpr("IF(id = 4, raise_error('disk full'), -id) AS id"))
+    assert_rows(table.read(), numbers)
+    table.replace(numbers.limit(0))
+    assert table.read().isEmpty()
+
+
+def test_a_failed_load_changes_neither_events_nor_items_nor_quarantine(spark, warehouse):
+    def delivery(product):
+        return export_of(spark, [event(items=[item(product)], event_date=d) for d in ("20210105", "")])
+
+    def contents():
+        return [warehouse[name].read().collect() for name in tables]
+
+    tables = ("fact_events", "fact_event_items", "quarantine")
+    build.store_item_fact(delivery("old"), warehouse)
+    load_days(delivery("old"), warehouse, days(5, 5))
+    before = contents()
+    unreadable = F.when(F.col("event_date") != "", F.raise_error("unreadable")).otherwise("WEB")
+    with pytest.raises(SparkRuntimeException, match="unreadable"):
+        broken = delivery("new").repartition(2).withColumn("platform", unreadable)
+        load_days(broken, warehouse, days(5, 5))
+    assert contents() == before and list(map(len, before)) == [1, 2, 1]
+
+
+def test_a_retry_empties_the_days_that_a_crash_after_the_swap_left(spark, warehouse, monkeypatch):
+    load_days(export_of(spark, FIRST_DELIVERY), warehouse, days(5, 6))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(StoredTable, "_write_empty", crash)
+        load_days(export_of(spark, RESTATED), warehouse, days(5, 6))
+    load_days(export_of(spark, RESTATED), warehouse, days(5, 6))
+    assert_rows(stored(warehouse), [(6, None), (6, "fresh")])
+
+
 def test_a_strict_load_refuses_before_it_writes(spark, warehouse):
     with pytest.raises(BadExportError, match="1 misfiled"):
         load_days(export_of(spark, [event(event_date="20210101")]), warehouse, days(5, 5), True)
@@ -156,9 +199,6 @@ def test_an_incremental_refresh_equals_a_rebuild_even_after_a_crash(
     refresh.refresh_window(export_of(spark, FIRST_DELIVERY), warehouse, days(3, 6))
     restated = export_of(spark, RESTATED)
 
-    def crash(*_):
-        raise OSError("cluster lost")
-
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(incremental, "merge_touched", crash)
         refresh.refresh_window(restated, warehouse, days(5, 6), incremental=True)
@@ -172,6 +212,81 @@ def test_an_incremental_refresh_equals_a_rebuild_even_after_a_crash(
     assert_derived_tables_are_current(warehouse)
 
 
+def test_a_merge_reads_no_events_outside_its_window_despite_a_stuck_session(spark, warehouse):
+    history = [event(user="stuck", day=day, revenue=0.1, user_id=str(day)) for day in range(1, 7)]
+    refresh.refresh_window(export_of(spark, history), warehouse, days(1, 5))
+    incremental.reload_and_merge(export_of(spark, history), warehouse, days(6, 6))
+    for file in Path(warehouse["fact_events"].path).glob("date_key=2021-01-0[1-4]/*.parquet"):
+        file.write_text("deliberately corrupted for the test, so that reading it fails")
+
+    incremental.reload_and_merge(export_of(spark, RESTATED), warehouse, days(5, 6))
+    events = flatten_events(export_of(spark, history[:4] + RESTATED))
+    for name, derivation in incremental.DERIVATIONS.items():
+        assert_rows(warehouse[name].read(), derivation.build(events))
+
+
+def test_merges_and_rebuilds_can_take_turns(spark, warehouse):
+    first = export_of(spark, FIRST_DELIVERY)
+    refresh.refresh_window(first, warehouse, days(3, 5))
+    incremental.reload_and_merge(first, warehouse, days(6, 6))
+    refresh.refresh_window(export_of(spark, RESTATED), warehouse, days(5, 6))
+    incremental.reload_and_merge(first, warehouse, days(4, 4))
+    assert_derived_tables_are_current(warehouse)
+
+
+def test_a_stored_event_finds_its_own_lists_and_never_those_of_a_set_aside_row(spark, warehouse):
+    def twin(name, **fields):
+        return event(params=[param("twin", name)], items=[item(name)], platform=name, **fields)
+
+    def assert_linked(expected):
+        views = build.bind_history_views(export, warehouse, days(5, 6))
+        linked = warehouse["fact_events"].read().select("event_id", "platform")
+        for rows in (views["fact_event_items"], views["bridge_event_params"].where("param_key = 'twin'")):
+            assert rows.count() == 3
+            linked = linked.join(rows, "event_id")
+        assert_rows(linked.select("platform", "item_id", "string_value"), [(n, n, n) for n in expected])
+
+    export = export_of(spark, [twin("a", event_date=""), twin("b", shard="20210106"), twin("c")])
+    full_reload(export, warehouse)
+    assert_linked("abc")
+    full_reload(export_of(spark, [event(day=6)]), warehouse)
+    load_days(export, warehouse, days(5, 6))
+    assert_linked("c")
+    build.store_item_fact(export, warehouse)
+    assert_rows(warehouse["fact_event_items"].read().select(F.count("event_id")), [(1,)])
+    load_days(export, warehouse, days(6, 6))
+    assert_linked("c")
+
+
+def test_stored_items_follow_a_reload_that_sees_only_its_window(spark, warehouse):
+    names = {3: "oldest", 4: "old", 5: "withdrawn"}
+    history = [event(day=day, items=[item("x", item_name=name)]) for day, name in names.items()]
+    refresh.backfill(export_of(spark, history), warehouse, days(3, 5))
+    assert_rows(spark.sql("SELECT item_name FROM dim_item"), [("withdrawn",)])
+    refresh.refresh_window(export_of(spark, [event(day=6, items=[item("y")])]), warehouse, days(5, 6))
+    lines = """
+        SELECT day(events.date_key), dim_item.item_name
+        FROM fact_events events JOIN fact_event_items USING (event_id)
+        JOIN dim_item ON item_id = item_key
+    """
+    assert_rows(spark.sql(lines), [(3, "old"), (4, "old"), (6, "y")])
+
+
+def test_a_failing_model_is_published_only_once_its_test_is_waived(spark, warehouse, tmp_path):
+    def run(window, *waived):
+        blocking = release.release(export, warehouse, folder, window, jan(20), waived)
+        return blocking, dict(publish.published_rows(spark, folder).collect())["fact_events"]
+
+    export = export_of(spark, [event(), event(day=6), event(day=6, event_date=None)])
+    folder, miscount = str(tmp_path / "published"), "fact_events_matches_source_row_count"
+    assert run(days(5, 5)) == ([], 1)
+    assert run(days(6, 6)) == ([miscount], 1)
+    assert run(None, miscount) == ([], 2)
+    results = warehouse["test_results"].read()
+    assert results.count() == 3 * 24 and results.where("status = 'WARN'").count() == 3
+    assert_rows(results.where("status = 'FAIL'").select("run", "waived"), [(2, False), (3, True)])
+
+
 def test_views_end_with_the_loaded_range_and_a_published_model_reports(spark, warehouse, tmp_path):
     unloaded = [row | {"shard": "20210109", "event_date": "20210109"} for row in shopping_visit()]
     model = refresh.backfill(export_of(spark, shopping_visit() + unloaded), warehouse, days(1, 6))

@@ -84,6 +84,20 @@ def test_scans_skip_unused_nested_fields(spark, data_dir, name, unread):
     assert schemas and not [field for field in unread if f"{field}:" in schemas]
 
 
+def test_event_ids_take_two_scans_and_force_no_broadcast(spark, data_dir):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert "Broadcast" not in plan_of(flatten_events(inputs.export(spark, data_dir)))
+    plan = plan_of(flatten_events(inputs.export(spark, data_dir)))
+    assert len(re.findall("FileScan.*export_events", plan)) == 2
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("name", ["kpi_cards", "channel_quality", "geo_acquisition"])
+def test_a_period_report_pushes_its_days_into_the_scan_of_the_export(spark, data_dir, name):
+    (scan,) = re.findall("FileScan.*export_events.*", plan_of(QUERIES[name](spark, data_dir)))
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(event_date,\d{8}\)", scan)
+
+
 def test_a_view_numbers_no_events_for_a_query_without_ids(spark, data_dir):
     items = list_views(inputs.export(spark, data_dir))["fact_event_items"]
     assert "Exchange" not in plan_of(items.drop("event_id"))

@@ -5,22 +5,29 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.plans.build import query_model
 from footfall.plans.refresh import refresh_window
-from footfall.quality import export_checks, keys, rules
+from footfall.quality import export_checks, keys, rules, verification
 from footfall.sources.warehouse import Warehouse
 from tests.compare import assert_rows
 from tests.events import days, event, export_of, jan, param, shopping_visit
 
+EVENTS = [*shopping_visit(), event(day=6, session=2), event(day=7, user=None)]
+
 
 @pytest.fixture(scope="module")
 def export(spark):
-    return export_of(spark, [*shopping_visit(), event(day=6, session=2), event(day=7, user=None)])
+    return export_of(spark, EVENTS)
+
+
+@pytest.fixture(scope="module")
+def root(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("sound"))
 
 
 @pytest.fixture(scope="module")
-def model(spark, export, tmp_path_factory):
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("sound")))
-    return refresh_window(export, warehouse, days(5, 7), today=jan(8))
+def model(spark, export, root):
+    return refresh_window(export, Warehouse(spark, root), days(5, 7), today=jan(8))
 
 
 def findings(model, export, today=jan(10)) -> list[tuple]:
@@ -70,6 +77,47 @@ def test_emptied_dimensions_orphan_all_rows_but_those_without_a_user(model, expo
     assert keys.orphan_rows(model, "fact_event_items", "dim_item").isEmpty()
 
 
+ROWS = {
+    **{"fact_events": 8, "fact_sessions": 3, "fact_event_items": 5},
+    **{"bridge_event_params": 20, "bridge_user_properties": 0},
+    **{"dim_device": 2, "dim_geo": 1, "dim_traffic_source": 2, "dim_app_info": 0},
+    **{"dim_item": 2, "dim_user": 1, "dim_date": 1_096},
+}
+
+
+def test_verification_by_hand(model):
+    events, stray = model["fact_events"], {"geo_key": F.lit("lost"), "app_info_key": F.lit("app")}
+    again = events.where("event_name = 'purchase'").withColumns(stray | {"platform": F.lit("IOS")})
+    faulty = {"fact_events": events.union(again), "dim_user": model["dim_user"].union(model["dim_user"])}
+    rows = ROWS | {"fact_events": 9, "dim_user": 2}
+    assert_rows(
+        verification.verify_model(model | faulty),
+        [
+            *(("row_count", name, count, None) for name, count in rows.items()),
+            *(("dimension_keys", name, rows[name], ROWS[name]) for name in rules.KEYED_DIMENSIONS),
+            ("duplicate_id", again.first().event_id, 2, None),
+            *(("orphans", name, int(name == "geo"), None) for name in ("device", "geo", "traffic_source")),
+            ("platform", None, 8, 0),
+            ("platform", "IOS", 1, 1),
+        ],
+    )
+
+
+def test_the_checks_after_a_backfill_run_as_plain_sql_in_a_new_session(spark, model, root):
+    session = spark.newSession()
+    counts = " UNION ALL ".join(f"SELECT '{name}', count(*) FROM {name}" for name in model)
+    assert_rows(query_model(export_of(session, EVENTS), Warehouse(session, root), counts), ROWS.items())
+    assert all(session.table(name).dtypes == rows.dtypes for name, rows in model.items())
+    checks = {
+        "SELECT event_id FROM fact_events GROUP BY event_id HAVING count(*) > 1": [],
+        "SELECT count(*), count(DISTINCT device_key) FROM dim_device": [(2, 2)],
+        "SELECT count(*) FROM fact_events ANTI JOIN dim_geo USING (geo_key)": [(0,)],
+        "SELECT platform, count(*), count(app_info_key) FROM fact_events GROUP BY 1": [(None, 8, 0)],
+    }
+    for statement, expected in checks.items():
+        assert_rows(session.sql(statement), expected)
+
+
 def test_validation_keeps_the_evidence_and_strictness_blocks(spark, tmp_path):
     lossy = export_of(spark, [event(at=None, params=[param("session_engaged", 1)]), event()])
     problems = export_checks.validate_export(lossy, str(tmp_path), strict=True).drop("shard")

@@ -49,6 +49,9 @@ def test_query(comparisons, name):
         "star_join_sessions",
         "attribution_comparison",
         "identity_stitching",
+        "page_flow",
+        "list_and_promotion_sales",
+        "orphan_rows",
     ],
 )
 def test_query_with_crowded_keys(spark, crowded, data_dir, name):

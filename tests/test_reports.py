@@ -9,11 +9,13 @@ import pytest
 from footfall.functions.selection import Selection
 from footfall.operators.measures import Facts, measures, measures_with_total
 from footfall.operators.periods import Period, Scope, describe_period, period_measures
-from footfall.plans.publish import acquisition_page, page_attributes
-from footfall.reports import breakdowns, comparisons, verdicts
+from footfall.plans.publish import acquisition_page, page_attributes, write_saved_pages
+from footfall.reports import breakdowns, comparisons, saved, verdicts
 from footfall.sources.folders import materialize
+from footfall.sources.inputs import DECLARED_SCHEMAS
 from tests.compare import assert_rows
 from tests.events import days, event, events_of, jan, shopping_visit
+from tests.test_model import model_of
 
 USERS = "kpi = 'Total users'"
 
@@ -161,3 +163,136 @@ def test_the_page_follows_its_filters_but_availability_does_not(spark):
     assert page["cards"].where(USERS).first().current_value == 1
     with pytest.raises(ValueError, match="unknown KPI"):
         acquisition_page(facts, selection, kpi="Sessions")
+
+
+def test_the_first_day_with_data_may_have_no_visit_and_the_last_visit_ends_the_period(spark):
+    rows = [event(day=1, session=None), event(day=28), event(day=29), event(day=31, session=None)]
+    for facts in (facts_of(spark, rows), facts_of(spark, rows).transform(lambda rows: rows)):
+        scope = Scope.of(facts)
+        assert scope.period == Period(days(15, 28), first_data_date=jan(1))
+        assert_rows(scope.facts.sessions.select("date_key", "sessions"), [(jan(28), 1)])
+
+
+def test_targets_share_one_axis_that_fits_even_the_previous_values(movers):
+    axis = 1.15 * 8
+    assert_rows(
+        comparisons.versus_target(movers).where(USERS).drop("kpi"),
+        [
+            ("new", 3.0, None, None, False, 3 / axis, None),
+            ("grown", 4.0, 1.0, 3.0, False, 4 / axis, 1 / axis),
+            ("flat", 2.0, 2.0, 0.0, False, 2 / axis, 2 / axis),
+            ("eighth", 7.0, 8.0, -0.125, True, 7 / axis, 8 / axis),
+        ],
+    )
+
+
+def test_the_quadrant_s_axes_and_benchmark_include_sources_below_the_cut(spark):
+    rows = visitors("a", 4, buyers=1) + visitors(None, 4) + visitors("small", 2, buyers=2)
+    table = second_day_against_first(spark, rows)
+    benchmark = (10, None, 0.3, None)
+    shared = (100 / 3 / (1.15 * 0.4), 100 * 0.3 / 1.15, *benchmark)
+    assert_rows(verdicts.benchmark(table), [benchmark])
+    assert_rows(
+        verdicts.quadrant(table, n=1), [("a", 1, 87.0, 21.7, *shared), (None, 1, 87.0, 0.0, *shared)]
+    )
+
+
+def newcomers(spark, attribute: str, counts: dict, *others: dict) -> Scope:
+    """First visits on days 1 and 2 per member, which is both a device category and a country."""
+    rows = [
+        event("first_visit", f"{member} {day} {n}", day)
+        | {"device": {"category": member}, "geo": {"country": member}}
+        for member, per_day in counts.items()
+        for day, count in enumerate(per_day, start=1)
+        for n in range(count)
+    ]
+    facts = Facts.from_events(events_of(spark, [*rows, *others]), [attribute])
+    return Scope.of(facts, Selection(days(2, 2)))
+
+
+def test_momentum_merges_unknown_devices_and_scales_within_the_cut(spark):
+    counts = {None: (0, 1), "": (0, 1), "mobile": (6, 2), "tv": (9, 1), "gone": (5, 0)}
+    assert_rows(
+        comparisons.new_user_momentum(newcomers(spark, "device_category", counts), n=1),
+        [("Unknown", 0, 2, None, 2, None, 0.5), ("mobile", 0, 2, 6, -4, -4 / 6, -1.0)],
+    )
+
+
+def test_a_country_is_good_from_exactly_one_percent_and_ties_stay(spark):
+    counts = {"A": (0, 100), "": (0, 25), "B": (0, 25), "C": (50, 24)}
+    scope = newcomers(spark, "country", counts, event("purchase", "A 2 0", 2, geo={"country": "A"}))
+    assert_rows(
+        verdicts.top_by_new_users(scope, n=2),
+        [("A", 100, 100.0, 0.01, True), (None, 25, 25.0, None, False), ("B", 25, 25.0, None, False)],
+    )
+
+
+def test_a_purchase_without_a_visit_raises_the_bar_for_every_segment(spark):
+    stray = [event("purchase", session=None, source="no visits")] * 2
+    facts = facts_of(spark, visitors("a", 6, buyers=2) + visitors("", 2, buyers=2) + stray)
+    assert_rows(
+        verdicts.segment_verdicts(facts, ["source"], min_sessions=2),
+        [("source", "a", 6, 0.75, 1 / 3, "Fix funnel"), ("source", None, 2, 0.25, 1.0, "Hidden gem")],
+    )
+
+
+def test_shares_within_a_group_are_taken_before_the_cut(spark):
+    counts = {"a": 3, "b": 3, "c": 2, None: 2, "cut": 1}
+    facts = facts_of(spark, [row for source, n in counts.items() for row in visitors(source, n)])
+    assert_rows(
+        breakdowns.top_by_sessions(facts, "date_key", "source").drop("date_key"),
+        [(s, 3, 1, 1, 3 / 11, 1.0) for s in "ab"] + [(s, 2, 3, 2, 2 / 11, 2 / 3) for s in ("c", None)],
+    )
+
+
+def test_subtotals_of_the_cube_count_a_user_once_and_differ_from_the_null_member(spark):
+    facts = facts_of(spark, [event(source="a"), event(source="", at=1), event(user="U2")])
+    assert_rows(
+        breakdowns.slicer_cube(facts, ["source"]).select("all_source", "source", "total_users", "sessions"),
+        [(True, None, 2, 2), (False, None, 2, 1), (False, "a", 1, 1)],
+    )
+
+
+def test_weeks_run_across_the_year_s_end_and_a_visit_counts_on_its_first_day(spark):
+    facts = facts_of(spark, [event(day=3), event(day=4), event(user="U2", event_date=None)])
+    assert_rows(
+        breakdowns.by_calendar(facts).select("grain", "period_start", "total_users", "sessions"),
+        [("week", date(2020, 12, 28), 1, 1), ("week", jan(4), 1, None), ("month", jan(1), 1, 1)],
+    )
+
+
+SELECTIONS = [
+    (1, jan(2), jan(2), None, []),
+    (2, jan(2), jan(2), ["mobile", "mobile"], [None]),
+    (3, jan(2), jan(3), None, None),
+    (4, jan(2), jan(2), ["unknown"], None),
+    (5, jan(3), jan(2), None, None),
+]
+SELECTED_EVENTS = [
+    event(user="a", day=1),
+    event(user="b", day=2, device={"category": "mobile"}, geo={"country": ""}, source="s"),
+    event(user="c", day=2, device={"category": "mobile"}, geo={"country": "X"}, source="t"),
+]
+
+
+def test_saved_selections_that_filter_reach_too_far_match_nothing_or_are_reversed(spark):
+    facts = Facts.from_events(events_of(spark, SELECTED_EVENTS), list(saved.FILTERS))
+    selections = spark.createDataFrame(SELECTIONS, DECLARED_SCHEMAS["report_selections"])
+    assert_rows(
+        saved.kpis_by_selection(facts, selections).where(USERS).drop("kpi"),
+        [
+            (1, jan(1), True, 2.0, 1.0, 1.0),
+            (2, jan(1), True, 1.0, None, None),
+            (3, date(2020, 12, 31), False, 2.0, None, None),
+            (4, jan(1), True, None, None, None),
+        ],
+    )
+
+
+def test_saved_pages_do_not_affect_each_other(spark, tmp_path):
+    selections = spark.createDataFrame(SELECTIONS, DECLARED_SCHEMAS["report_selections"])
+    pages = write_saved_pages(model_of(spark, SELECTED_EVENTS), selections, str(tmp_path))
+    assert_rows(pages["cards"].groupBy("selection_id").count(), [(n, 5) for n in (1, 2, 3, 4)])
+    assert_rows(pages["trend"].select("selection_id", "value"), [(1, 2.0), (2, 1.0), (3, 2.0)])
+    shares = pages["quality"].where("source = 's'").select("selection_id", "session_share")
+    assert_rows(shares, [(1, 0.5), (2, 1.0), (3, 0.5)])

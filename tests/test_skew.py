@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from footfall.operators import key_filter, skew
+from footfall.operators import skew
 from footfall.operators.components import connected_components
 from footfall.session import setting
 from tests.compare import assert_rows
@@ -53,13 +53,10 @@ def test_a_salted_lookup_equals_a_join(crowded, rows, how):
     assert_rows(salted, skew.join_on(rows, table, ["key"], how))
 
 
-def test_an_overfull_bitmap_lets_more_through_but_changes_no_result(rows, monkeypatch):
-    wanted = rows.where("id < 200").select("key").distinct()
-    expected = skew.join_on(rows, wanted, ["key"], "semi")
-    assert_rows(key_filter.possibly_among(rows, wanted), expected)
-    monkeypatch.setattr(key_filter, "BITMAP_WORDS", 1)
-    assert expected.count() < key_filter.possibly_among(rows, wanted).count() < rows.count()
-    assert_rows(key_filter.among(rows, wanted), expected)
+def test_exact_counts_name_the_crowded_keys_without_a_sample(crowded, rows):
+    counts = rows.groupBy(F.xxhash64("key").alias("key_hash")).count()
+    found = rows.where(skew.CrowdedKeys.among(counts).include(["key"])).select("key").distinct()
+    assert_rows(found, [("hot",), (None,)])
 
 
 @pytest.fixture

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from footfall.sources import folders
 from footfall.sources.export import is_read_by_day, read_export, write_shards
 from footfall.sources.json_lines import ingest_lines, parse_lines
-from footfall.sources.schema import EVENT, EXPORT, EXPORT_LINE, LONG, fields_of, record
+from footfall.sources.schema import EXPORT, EXPORT_LINE
 from tests.compare import assert_rows
-from tests.events import days, event, export_of
+from tests.events import days, event, export_of, item
 from tests.odd_rows import odd_events
 
 # Made up for the test: payloads that are deliberately broken, each in one way.
@@ -45,6 +45,8 @@ PAYLOADS = {
         '{"event_timestamp":99999999999999999999}',
         '{"event_name":true}',
         '{"event_name":1.5}',
+        '{"event_name":1e39}',
+        '{"event_name":1.0}',
         '{"event_name":{"a":1}}',
         '{"event_value_in_usd":"NaN"}',
         '{"event_value_in_usd":"1.5"}',
@@ -82,13 +84,24 @@ def test_an_export_survives_the_trip_through_daily_folders(spark, tmp_path, file
     assert read_export(spark, str(tmp_path), days(20, 21), file_format).isEmpty()
 
 
-def test_dumped_daily_tables_with_numbers_for_text(spark, tmp_path):
-    numeric = export_of(spark, [event()]).withColumn("stream_id", F.lit(7).cast("long"))
-    numeric.drop("shard").write.parquet(str(tmp_path / "events_20210105"))
-    stored_as = record(**fields_of(EVENT) | {"stream_id": LONG})
-    read = read_export(spark, str(tmp_path), stored_as=stored_as)
-    assert_rows(read.select("shard", "stream_id"), [("20210105", "7")])
-    assert read_export(spark, str(tmp_path), days(1, 2), stored_as=stored_as).isEmpty()
+def test_dumped_daily_tables_with_numbers_for_text_on_some_days(spark, tmp_path):
+    consent = {"analytics_storage": "Yes"}
+    texts = export_of(spark, [event(stream_id="web", privacy_info=consent, items=[item("x")])])
+    numbers = {
+        "stream_id": F.lit(7).cast("long"),
+        "privacy_info": F.col("privacy_info").withField("analytics_storage", F.lit(1)),
+        "items": F.transform("items", lambda line: line.withField("item_list_index", F.lit(-3))),
+    }
+    texts.withColumns(numbers).drop("shard").write.parquet(str(tmp_path / "events_20210105"))
+    texts.drop("shard").write.parquet(str(tmp_path / "events_20210106"))
+    (tmp_path / "events_20210107").mkdir()
+    read = read_export(spark, str(tmp_path))
+    assert read.schema.simpleString() == EXPORT.simpleString()
+    assert_rows(
+        read.select("shard", "stream_id", "privacy_info.analytics_storage", "items.item_list_index"),
+        [("20210105", "7", "1", ["-3"]), ("20210106", "web", "Yes", [None])],
+    )
+    assert read_export(spark, str(tmp_path), days(7, 9)).isEmpty()
 
 
 def test_a_folder_without_shards_is_not_an_empty_export(spark, tmp_path):
@@ -102,6 +115,14 @@ def test_each_line_gets_its_status(spark):
     assert_rows(parse_lines(lines).select("payload", "status"), expected)
 
 
+def test_a_whole_number_of_any_length_becomes_its_digits(spark):
+    digits = "1234567890" * 6
+    payload = f'{{"stream_id":{digits[:39]},"items":[{{"item_list_index":-{digits}}}]}}'
+    parsed = parse_lines(spark.createDataFrame([(payload,)], "payload string"))
+    found = parsed.select("status", "event.stream_id", "event.items.item_list_index")
+    assert_rows(found, [("ok", digits[:39], [f"-{digits}"])])
+
+
 def test_ingested_lines_are_an_export_and_none_is_lost(spark, tmp_path):
     payloads = ['{"stream_id":7,"geo":{"country":"\\u00cele"}}', '{"geo":{"country":"Île"}}', "{"]
     rows = [(n, "20210105", datetime.now(UTC), payload) for n, payload in enumerate(payloads)]

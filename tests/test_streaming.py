@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -119,15 +120,73 @@ def test_late_events_update_their_own_day_and_channel(spark, tmp_path):
     )
 
 
-def test_redelivered_lines_count_once_and_bad_ones_are_set_aside(spark, tmp_path):
-    def line(payload):
-        text = payload if isinstance(payload, str) else json.dumps(payload)
-        return dict(line_id=1, shard="20210105", received_at=datetime.now(UTC), payload=text)
+HOURLY = ("hour_start", "events", "users", "purchases", "revenue_usd")
+
+
+def line(payload):
+    text = payload if isinstance(payload, str) else json.dumps(payload)
+    return dict(line_id=1, shard="20210105", received_at=datetime.now(UTC), payload=text)
 
+
+def test_redelivered_lines_count_once_and_bad_ones_are_set_aside(spark, tmp_path):
     purchase = line(event("purchase", revenue=4.0))
     courier = Courier(spark, tmp_path, totals.follow_hourly_totals, EXPORT_LINE)
     courier.deliver([purchase, purchase, line("{"), line(event(at=None))])
     hours = courier.deliver_with_crash([purchase, line(event(user=None, at=3599)), line("")])
-    assert_rows(hours, [(datetime(2021, 1, 5, 10, tzinfo=UTC), 2, 2, 1, 4.0)])
+    assert_rows(hours.select(*HOURLY), [(datetime(2021, 1, 5, 10, tzinfo=UTC), 2, 2, 1, 4.0)])
     quarantine = spark.read.parquet(str(tmp_path / "work" / "quarantine"))
     assert_rows(quarantine.select("status"), [("malformed",), ("blank",)])
+
+
+def test_absurd_times_and_amounts_are_set_aside_and_the_stream_goes_on(spark, tmp_path):
+    # Made up for the test: well-formed lines that no total could hold.
+    absurd = [
+        {"ecommerce": {"purchase_revenue_in_usd": 1e40}, "event_timestamp": 1},
+        {"event_timestamp": -(2**63)},
+        {"event_timestamp": 2**63 - 1},
+    ]
+    courier = Courier(spark, tmp_path, totals.follow_hourly_totals, EXPORT_LINE)
+    courier.deliver([*map(line, absurd), line(event(revenue=0.1))])
+    hours = courier.deliver([line(event("purchase", revenue=0.2))])
+    assert_rows(hours.select(*HOURLY), [(datetime(2021, 1, 5, 10, tzinfo=UTC), 2, 1, 1, 0.3)])
+    quarantine = spark.read.parquet(str(tmp_path / "work" / "quarantine"))
+    assert_rows(quarantine.select("status"), [("out_of_range",)] * 3)
+
+
+@pytest.mark.parametrize(
+    ("follow", "batches", "rows_per_batch"),
+    [
+        (partial(visits.follow_sessions, stores=1), 20, 2),
+        (partial(visits.follow_abandoned_carts, stores=1), 6, 1),
+        (partial(totals.follow_orders, stores=1), 6, 1),
+        (follow_days, 4, 3),
+    ],
+    ids=["sessions", "carts", "orders", "days"],
+)
+def test_a_batch_reads_no_more_as_history_grows(
+    spark, tmp_path, monkeypatch, follow, batches, rows_per_batch
+):
+    """All visits have the counter-style id 1, and a stuck visit repeats its order in every batch."""
+    for number in range(batches):
+        rows = [
+            event("purchase", "stuck", day=1 + number, order="again"),
+            event("purchase", f"buyer {number}", day=1 + number, order=str(number)),
+            event("add_to_cart", f"browser {number}", day=1 + number),
+        ]
+        pq.write_table(arrow(rows), tmp_path / f"delivery {number:02}.parquet")
+    read, reads = StoredTable.read_partitions, []
+
+    def counting(table, values):
+        rows = read(table, values)
+        reads.append((len(rows.inputFiles()), rows.count()))
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read_partitions", counting)
+    monkeypatch.delattr(StoredTable, "read")
+    feed = follow(Inbox(spark, f"{tmp_path}/*.parquet", max_files_per_batch=1), f"{tmp_path}/work")
+    feed.query.awaitTermination()
+    monkeypatch.undo()
+    assert len(reads) == batches and all(files <= 1 and rows <= 3 for files, rows in reads)
+    assert feed.table.read().count() // batches == rows_per_batch
+    for state in feed.query.lastProgress.stateOperators:
+        assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
