@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import join_on, lookup
@@ -16,6 +16,21 @@ CONTROL_SPACES = "\t\n\v\f\r"
 # The most rows of keys and counts that are broadcast: under 100 MB as a hash table.
 BROADCAST_ROWS = 500_000
 
+# Spark fills a batch for Python with 10,000 rows or 64 MB, which it then holds several times over.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session names a size of its own."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def texts_of(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and ``text``, for an operator that hands them to Python."""
+    limit_batches(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), "text")
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once; a lambda would compute it once per element."""

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm import shingles
-from footfall.llm.columns import attach
+from footfall.llm.columns import attach, texts_of
 
 LEAKS = pa.schema(
     {
@@ -192,7 +192,7 @@ def find_leaks(
     repeated benchmark rows count once. Other columns are ignored; an empty table gives no rows.
     """
     context = docs.sparkSession.sparkContext
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = texts_of(docs)
     passes = []
     for block in _item_blocks(benchmark, search, block_bytes):
         index = context.broadcast(cloudpickle.dumps(ItemIndex(block, search)))

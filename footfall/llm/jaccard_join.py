@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm import shingles
-from footfall.llm.columns import attach
+from footfall.llm.columns import attach, limit_batches
 from footfall.llm.lsh_forest import Forest, shared_nodes
 from footfall.operators.components import connected_components
 from footfall.operators.skew import CrowdedKeys, lookup
@@ -217,6 +217,7 @@ def _signed_rows(docs: DataFrame, forest: Forest, width: int) -> DataFrame:
 
 def _classified_rows(docs: DataFrame, forest: Forest, width: int, side_shingles: int) -> DataFrame:
     """The key of every row, its ``n_links``, and the ``first`` row of its class."""
+    limit_batches(docs.sparkSession)
     rows = _signed_rows(docs, forest, width)
     texts = rows.where((F.col("row_id") == F.col("text_id")) & (F.col("size") > 0))
     described = texts.select("text_id", *ROW_KEY, "size", "copies", "first")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from footfall.llm.columns import texts_of
 from footfall.llm.shingles import in_runs
 from footfall.llm.tokens import Encoder, share_vocabulary
 from footfall.sources.folders import materialize
@@ -68,8 +69,7 @@ def token_pieces(
     other columns are ignored.
     """
     cut = partial(_cut, share_vocabulary(docs.sparkSession, vocabulary), capacity, end_id)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(cut, from_arrow_schema(PIECES))
+    return texts_of(docs).mapInArrow(cut, from_arrow_schema(PIECES))
 
 
 def sequences_to_open(pieces: pd.Series, gaps: pd.Series, capacity: int) -> int:

@@ -21,8 +21,10 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from footfall.llm import pii_spans
 from footfall.llm.boosting import BoostedTrees
+from footfall.llm.columns import limit_batches
 from footfall.llm.pii_examples import LABEL, made_up_examples
 from footfall.llm.pii_spans import KINDS, Span
+from footfall.sources.folders import materialize
 
 SPANS = pa.list_(pa.struct([*LABEL, pa.field("probability", pa.float64())]))
 CANDIDATES = pa.schema(
@@ -117,7 +119,8 @@ def train_detector(
 
 def default_detector(spark: SparkSession) -> Detector:
     """A detector trained on made-up examples. It is the same in every run, for every corpus."""
-    return train_detector(made_up_examples(spark))
+    # Two Python steps in one task would make every executor keep twice as many Python workers.
+    return train_detector(materialize(made_up_examples(spark), "examples"))
 
 
 def _from_spans(
@@ -143,6 +146,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     whole, and null or empty ones have no spans. Rows are independent, so repeated rows get equal
     spans and other columns pass through, except that ``spans`` is replaced. No rows give no rows.
     """
+    limit_batches(docs.sparkSession)
     found = _from_spans(detector, lambda _, spans: [span._asdict() for span in spans], SPANS)
     return docs.withColumn("spans", F.coalesce(found, F.array()))
 
@@ -159,4 +163,5 @@ def masked(text: str, spans: Sequence[Span]) -> str:
 
 def redact(docs: DataFrame, detector: Detector) -> DataFrame:
     """Replace the personal data in ``text`` by tags. Texts without any, null too, stay as they are."""
+    limit_batches(docs.sparkSession)
     return docs.withColumn("text", F.coalesce(_from_spans(detector, masked, pa.string()), "text"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from footfall.llm.columns import hash_range
+from footfall.llm.columns import hash_range, texts_of
 from footfall.llm.shingles import Words, bounds_of, equal_runs, mix
 
 NUMBER, BYTES = pa.int64(), pa.binary()
@@ -213,7 +213,7 @@ def remove_repeated_passages(
     """
     if min(window, depth, block_bytes) < 1 or counters_per_byte <= 0:
         raise ValueError("the window, the sketch and the blocks must have a size above 0")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = texts_of(docs)
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)
     total = texts.agg(size).first()[0] or 1
     blocks = math.ceil(total / block_bytes)

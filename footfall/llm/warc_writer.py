@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import warc_records
-from footfall.llm.columns import attach, or_empty
+from footfall.llm.columns import attach, limit_batches, or_empty
 from footfall.llm.storage import new_file
 from footfall.sources import folders
 
@@ -106,6 +106,7 @@ def write_packages(pages: DataFrame, folder: str, captured: datetime | None = No
     if folders.names_in(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     folders.make(spark, folder)
+    limit_batches(spark)
     payloads = pages.select(
         F.col("page_id").cast("long"), "url", or_empty("html").cast("binary").alias("payload")
     ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
