@@ -115,7 +115,11 @@ def placement_sales(events: DataFrame) -> DataFrame:
     is_sale, keys = named("purchase"), [*SESSION_KEY, "item_id", "kind"]
     order = ["event_timestamp", "is_sale", "placement"]
     kinds = each_of(
-        {"kind": kind, "applies": is_sale | named(event), "placement": F.when(~is_sale, F.col(field))}
+        {
+            "kind": kind,
+            "applies": is_sale | named(event),
+            "placement": F.when(~is_sale, F.col(field)),
+        }
         for kind, (event, field) in PLACEMENTS.items()
     )
     moments = (

@@ -174,7 +174,7 @@ class Commands:
         publish.publish_model(model, self.options.output)
 
     def release(self) -> int:
-        """Refresh a window, if given, and publish unless a rule fails; then the exit status is 1."""
+        """Refresh a window, if given, and publish unless a rule fails, which exits with 1."""
         options, warehouse = self.options, self._warehouse()
         timing = self._days(), self._today()
         blocking = release.release(
@@ -244,7 +244,8 @@ class Commands:
 def _show(summary: DataFrame) -> list[Row]:
     """Print a summary whole, and return its rows. It has a few per day, table or rule."""
     rows = summary.collect()
-    lines = [summary.columns, *(["" if value is None else str(value) for value in row] for row in rows)]
+    cells = (["" if value is None else str(value) for value in row] for row in rows)
+    lines = [summary.columns, *cells]
     widths = [max(map(len, column)) for column in zip(*lines)]
     for line in lines:
         print("  ".join(map(str.ljust, line, widths)).rstrip())

@@ -102,7 +102,8 @@ def _comes_from(traffic: str, category: str) -> Column:
     hosts = ", ".join(f"'{prefix}' || listed.site" for prefix in ("", *HOST_PREFIXES[category]))
     ends_well = rf"substr({source}, length(host) + 1) RLIKE r'^(\.[a-z.]+)?\z'"
     named = f"exists(array({hosts}), host -> startswith({source}, host) AND {ends_well})"
-    return F.expr(f"exists({traffic}.sites, listed -> listed.category <=> '{category}' AND {named})")
+    fits = f"listed.category <=> '{category}' AND {named}"
+    return F.expr(f"exists({traffic}.sites, listed -> {fits})")
 
 
 def traffic_flags(traffic: str) -> dict[str, Column]:

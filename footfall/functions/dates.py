@@ -64,7 +64,7 @@ class DayRange:
         return F.col(column).between(*bounds(self))
 
     def covers_shard(self, column: str = "shard") -> Column:
-        """True where ``yyyyMMdd`` text lies in the range. It is not parsed, so scans can skip by it."""
+        """True where ``yyyyMMdd`` text lies in the range. Unparsed, so that scans can skip."""
         return F.col(column).between(shard_name(self.start), shard_name(self.end))
 
 

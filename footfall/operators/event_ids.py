@@ -12,15 +12,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.events import is_well_filed
 from footfall.functions.keys import hash_key_sql
 from footfall.operators.skew import CrowdedKeys, slice_crowded
 from footfall.sources.folders import materialize
 from footfall.sources.schema import EVENT
 
 IDENTITY = ("user_pseudo_id", "event_name", "event_timestamp", "event_bundle_sequence_id")
+LOAD = "load"
 EVENT_ID = hash_key_sql([*IDENTITY, "ordinal"], required="event_timestamp")
 
 
@@ -81,16 +83,34 @@ def numbered_sql(sliced: str, order: Sequence[str], scope: Sequence[str] = ()) -
     """
 
 
-def number_all(export: DataFrame, order: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``ordinal`` and ``event_id`` by sending every row through the window.
+def with_load(export: DataFrame, by_window: Column | bool) -> DataFrame:
+    """Add the ``LOAD`` scope: which rows were numbered together when the event fact was loaded.
 
-    This suits a view: the optimizer drops all of it from queries that do not use the id.
+    A full load numbers all rows together. Where ``by_window`` holds, each shard's well-filed rows
+    were numbered apart, and the others were set aside.
     """
-    return _numbered(slice_copies(export, order, scope), order, scope)
+    shard = F.concat_ws(" ", "shard", is_well_filed())
+    return export.withColumn(LOAD, F.when(F.lit(by_window), shard))
+
+
+def stored_ids_only(numbered: DataFrame) -> DataFrame:
+    """Take the id from the rows that their load set aside, so that they match no stored event."""
+    is_stored = F.col(LOAD).isNull() | is_well_filed()
+    return numbered.withColumn("event_id", F.when(is_stored, F.col("event_id")))
 
 
-def _numbered(sliced: DataFrame, order: Sequence[str], scope: Sequence[str]) -> DataFrame:
-    return sliced.sparkSession.sql(numbered_sql("{sliced}", order, scope), sliced=sliced)
+def number_all(
+    export: DataFrame,
+    order: Sequence[str],
+    scope: Sequence[str] = (),
+    crowded: CrowdedKeys | None = None,
+) -> DataFrame:
+    """Add ``ordinal`` and ``event_id`` by sending every row through the window.
+
+    This suits a view: the optimizer drops all of it from queries that do not use the id.
+    """
+    sliced = slice_copies(export, order, scope, crowded)
+    return export.sparkSession.sql(numbered_sql("{sliced}", order, scope), sliced=sliced)
 
 
 @dataclass(frozen=True)
@@ -118,8 +138,7 @@ class Repeats:
         repeats = F.xxhash64(*self.scope, *IDENTITY) == F.col("key_hash")
         tied, alone = (export.join(self.hashes, repeats, how) for how in ("semi", "anti"))
         first = alone.withColumn("ordinal", F.lit(1)).withColumn("event_id", F.expr(EVENT_ID))
-        sliced = slice_copies(tied, order, self.scope, self.crowded)
-        return first.unionByName(_numbered(sliced, order, self.scope))
+        return first.unionByName(number_all(tied, order, self.scope, self.crowded))
 
 
 def with_event_ids(export: DataFrame, order: Sequence[str] = FULL_ORDER) -> DataFrame:

@@ -73,13 +73,14 @@ def _folded_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each traffic source marked as paid, search, social, video or shopping."""
     flags = channels.traffic_flags("traffic")
-    return _folded_traffic(spark, data_dir).withColumns(flags).select("traffic.*", *flags, "events")
+    flagged = _folded_traffic(spark, data_dir).withColumns(flags)
+    return flagged.select("traffic.*", *flags, "events").drop("sites")
 
 
 def channel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each traffic source with its marketing channel."""
-    channel = channels.channel_of("traffic")
-    return _folded_traffic(spark, data_dir).select("traffic.*", channel.alias("channel"))
+    channel = channels.channel_of("traffic").alias("channel")
+    return _folded_traffic(spark, data_dir).select("traffic.*", channel).drop("sites")
 
 
 def dim_device(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.channels import SiteLists
 from footfall.functions.dates import DayRange
-from footfall.functions.events import is_well_filed
 from footfall.functions.selection import Selection
 from footfall.operators import dimensions, flatten
-from footfall.operators.event_ids import LIST_ORDER, number_all
+from footfall.operators.event_ids import LIST_ORDER, LOAD, number_all, stored_ids_only, with_load
 from footfall.operators.sessions import fact_sessions
 from footfall.operators.skew import CrowdedKeys, lookup
 from footfall.sources.schema import PRODUCT_ATTRIBUTES
@@ -84,21 +83,19 @@ def day_span(rows: DataFrame) -> DayRange | None:
     return None if first is None else DayRange(first, last)
 
 
-def numbered_lists(export: DataFrame, by_window: Column | bool = False) -> DataFrame:
-    """Each event's lists under the id that the event fact has for it.
-
-    That id depends on the load. A full one numbers all rows together. Where ``by_window`` holds,
-    each shard's well-filed rows were numbered apart, and the others were set aside without an id.
-    """
-    load = F.when(F.lit(by_window), F.concat_ws(" ", "shard", is_well_filed()))
-    numbered = number_all(flatten.event_lists(export).withColumn("load", load), LIST_ORDER, ["load"])
-    is_stored = F.col("load").isNull() | is_well_filed()
-    return numbered.withColumn("event_id", F.when(is_stored, F.col("event_id")))
+def numbered_lists(
+    export: DataFrame, by_window: Column | bool = False, crowded: CrowdedKeys | None = None
+) -> DataFrame:
+    """Each event's lists, under the id that the event fact has for it."""
+    lists = with_load(flatten.event_lists(export), by_window)
+    return stored_ids_only(number_all(lists, LIST_ORDER, [LOAD], crowded))
 
 
-def list_views(export: DataFrame, by_window: Column | bool = False) -> dict[str, DataFrame]:
+def list_views(
+    export: DataFrame, by_window: Column | bool = False, crowded: CrowdedKeys | None = None
+) -> dict[str, DataFrame]:
     """The item fact and the two bridges. They stay lazy: few questions need their many rows."""
-    numbered = numbered_lists(export, by_window)
+    numbered = numbered_lists(export, by_window, crowded)
     return {
         "fact_event_items": flatten.ITEMS.select(numbered),
         "bridge_event_params": flatten.PARAMS.select(numbered),

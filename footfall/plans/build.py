@@ -14,7 +14,7 @@ from footfall.operators.dimensions import dim_item
 from footfall.operators.flatten import ITEMS
 from footfall.operators.star import Model, day_span, derived_tables, list_views, numbered_lists
 from footfall.plans.incremental import DERIVATIONS, rebuild_parts
-from footfall.plans.load import loaded_by_window
+from footfall.plans.load import numbering_of
 from footfall.session import run_together
 from footfall.sources.folders import materialize
 from footfall.sources.warehouse import MODEL_TABLES, Warehouse
@@ -44,7 +44,7 @@ def store_item_fact(export: DataFrame, warehouse: Warehouse) -> None:
     except EmptyFactError:
         items.create()
         return
-    lines = ITEMS.select(numbered_lists(loaded, loaded_by_window(warehouse)), "shard")
+    lines = ITEMS.select(numbered_lists(loaded, *numbering_of(warehouse)), "shard")
     items.replace(materialize(lines, "item-lines"))
 
 
@@ -67,7 +67,7 @@ def bind_history_views(
 
     The export may hold more; the views must not show what the event fact does not have yet.
     """
-    views = list_views(export.where(history.covers_shard()), loaded_by_window(warehouse))
+    views = list_views(export.where(history.covers_shard()), *numbering_of(warehouse))
     if (lines := _stored_items(warehouse, history)) is not None:
         views["fact_event_items"] = lines
     return _named(views)

@@ -30,7 +30,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Derivation:
-    """How a stored table follows from the events: by ``build``, or ``from_parts`` of ``to_parts``."""
+    """How a stored table follows from the events: at once by ``build``, or by way of parts."""
 
     keys: tuple[str, ...]
     build: Step

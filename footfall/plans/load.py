@@ -12,20 +12,33 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import shard_name
 from footfall.functions.events import is_well_filed, named
 from footfall.functions.numbers import money_sum
-from footfall.operators.event_ids import LIST_ORDER, Repeats
+from footfall.operators.event_ids import LIST_ORDER, LOAD, Repeats, stored_ids_only, with_load
 from footfall.operators.flatten import ITEMS, event_lists, flatten_events
+from footfall.operators.skew import CrowdedKeys
 from footfall.quality.export_checks import require_loadable
 from footfall.session import run_together
 from footfall.sources.export import is_read_by_day
-from footfall.sources.folders import materialize
+from footfall.sources.folders import materialize, scratch_scope
+from footfall.sources.tables import StoredTable
 from footfall.sources.warehouse import Warehouse
 
 # The control totals that show whether two loads stored the same events.
 LOAD_TOTALS = ("events", "distinct_ids", "max_event_id", "purchases", "revenue_usd")
 
 
-def _item_lines(export: DataFrame, repeats: Repeats) -> DataFrame:
-    return ITEMS.select(repeats.number(event_lists(export), LIST_ORDER), "shard")
+def _facts(
+    export: DataFrame, warehouse: Warehouse, by_window: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """The events to store and, if the warehouse stores them, the item lines in scratch space."""
+    repeats = Repeats.count(with_load(export, by_window), [LOAD])
+    if repeats.crowded:
+        warehouse["crowded_identities"].append_row(hashes=list(repeats.crowded.hashes))
+    kept = export.where(is_well_filed()) if by_window else export
+    events = flatten_events(with_load(kept, by_window), repeats)
+    if not warehouse["fact_event_items"].exists():
+        return events, None
+    lists = repeats.number(with_load(event_lists(export), by_window), LIST_ORDER)
+    return events, materialize(ITEMS.select(stored_ids_only(lists), "shard"), "item-lines")
 
 
 def load_days(
@@ -50,49 +63,52 @@ def load_days(
     delivered = export.where(F.col("shard").isin(shards))
     if strict:
         require_loadable(delivered)
-    fact, items = warehouse["fact_events"], warehouse["fact_event_items"]
+    fact, log = warehouse["fact_events"], warehouse["loads_since_reload"]
     fact.create()
-    kept = delivered.where(is_well_filed())
-
-    def number() -> tuple[Repeats, DataFrame]:
-        repeats = Repeats.count(kept, scope=["shard"])
-        return repeats, flatten_events(kept, repeats)
-
-    (repeats, events), set_aside = run_together(
-        warehouse.spark, number, lambda: materialize(delivered.where(~is_well_filed()), "set-aside")
-    )
-    publications = [partial(warehouse["quarantine"].replace_partitions, set_aside, shards)]
-    if items.exists():
-        unlinked = ITEMS.select(set_aside.withColumn("event_id", F.lit(None)), "shard")
-        lines = materialize(_item_lines(kept, repeats).unionByName(unlinked), "item-lines")
-        publications.append(partial(items.replace_partitions, lines, shards))
-    if (log := warehouse["loads_since_reload"]).exists():
-        publications.append(partial(log.append_row, shards=shards))
-
-    fact.replace_partitions(events, days, clustered=is_read_by_day(export))
-    run_together(warehouse.spark, *publications)
+    with scratch_scope(warehouse.spark):
+        (events, lines), set_aside = run_together(
+            warehouse.spark,
+            lambda: _facts(delivered, warehouse, by_window=True),
+            lambda: materialize(delivered.where(~is_well_filed()), "set-aside"),
+        )
+        fact.replace_partitions(events, days, clustered=is_read_by_day(export))
+        publications = [
+            partial(warehouse[name].replace_partitions, rows, shards)
+            for name, rows in {"quarantine": set_aside, "fact_event_items": lines}.items()
+            if rows is not None
+        ]
+        run_together(warehouse.spark, *publications)
+    if log.exists():
+        log.append_row(shards=shards)
 
 
 def full_reload(export: DataFrame, warehouse: Warehouse) -> None:
     """Replace the whole event fact with the whole export, whatever it held. No row is set aside."""
-    items, log = warehouse["fact_event_items"], warehouse["loads_since_reload"]
-    repeats = Repeats.count(export)
-    lines = materialize(_item_lines(export, repeats), "item-lines") if items.exists() else None
-    warehouse["fact_events"].replace(flatten_events(export, repeats))
-    if lines is not None:
-        items.replace(lines)
+    with scratch_scope(warehouse.spark):
+        events, lines = _facts(export, warehouse, by_window=False)
+        warehouse["fact_events"].replace(events)
+        if lines is not None:
+            warehouse["fact_event_items"].replace(lines)
+    log = warehouse["loads_since_reload"]
     if log.exists():
         log.replace(log.empty())
     log.create()
 
 
-def loaded_by_window(warehouse: Warehouse) -> Column:
-    """True for export rows whose shard was last loaded by a window and not by a full reload."""
+def _logged(log: StoredTable) -> list:
+    """The different entries of a log whose rows are one list each."""
+    rows = log.read().collect() if log.partitions() else []
+    return sorted({entry for (entries,) in rows for entry in entries})
+
+
+def numbering_of(warehouse: Warehouse) -> tuple[Column, CrowdedKeys]:
+    """What views need to number the export as the loads did, without reading any of it.
+
+    That is which rows' shards were last loaded by a window, and which identities were crowded.
+    """
     log = warehouse["loads_since_reload"]
-    if not log.exists():
-        return F.lit(True)
-    loads = log.read().collect() if log.partitions() else []
-    return F.col("shard").isin(sorted({shard for load in loads for shard in load.shards}))
+    by_window = F.col("shard").isin(_logged(log)) if log.exists() else F.lit(True)
+    return by_window, CrowdedKeys(tuple(_logged(warehouse["crowded_identities"])))
 
 
 def daily_totals(events: DataFrame, names: Collection[str] = LOAD_TOTALS) -> DataFrame:

@@ -287,7 +287,8 @@ def saved_reports_from_model(
     spark: SparkSession, data_dir: str, kpi: str = "Total users"
 ) -> DataFrame:
     """The user-acquisition page of every saved selection, computed from the stored model."""
-    model, selections = built_model(spark, data_dir), inputs.table(spark, data_dir, "report_selections")
+    model = built_model(spark, data_dir)
+    selections = inputs.table(spark, data_dir, "report_selections")
     pages = publish.write_saved_pages(model, selections, scratch_path(spark, "pages"), kpi)
     return _page_listing(pages, "selection_id")
 

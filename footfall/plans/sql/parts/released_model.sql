@@ -6,7 +6,8 @@ WITH delivered AS (FROM export_events), stored AS ({{loaded_rows}}), history AS
     SELECT test FROM (WITH export_events AS (FROM stored) FROM ({{model_rules}}))
     WHERE status = 'FAIL'
     UNION
-    SELECT 'fact_events_matches_source_row_count' FROM history WHERE event_date IS DISTINCT FROM shard
+    SELECT 'fact_events_matches_source_row_count'
+    FROM history WHERE event_date IS DISTINCT FROM shard
 ), sizes (table_name, row_count) AS (
     FROM (
         WITH export_events AS (FROM stored)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -43,7 +44,8 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     Waits for all of them, then raises the first error if there was one.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = map(inheritable_thread_target(spark), jobs)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [job.result() for job in running]
 
 

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -82,7 +87,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if not files.exists(location):
         files.mkdirs(location)
         files.deleteOnExit(location)
-    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope.get() or folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes when it ends, so that a long run piles none up."""
+    folder = scratch_path(spark, "scope")
+    files, location = _locate(spark, folder)
+    files.mkdirs(location)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        files.delete(location, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -11,6 +11,8 @@ from footfall.sources import model_schema
 from footfall.sources.schema import BOOLEAN, DATE, EXPORT, LONG, TEXT, fields_of, record
 from footfall.sources.tables import StoredTable
 
+TEST_RESULT = record(run=LONG, test=TEXT, status=TEXT, failing_rows=LONG, waived=BOOLEAN)
+
 # Schema and partition column of each table. Whatever grows with traffic is split by day.
 MODEL_TABLES = {
     "fact_events": (model_schema.FACT_EVENTS, "date_key"),
@@ -29,7 +31,8 @@ OTHER_TABLES = {
     "quarantine": (EXPORT, "shard"),
     "loaded_chunks": (record(chunk_start=DATE, chunk_end=DATE, run_number=LONG), None),
     "loads_since_reload": (record(shards=ArrayType(TEXT)), None),
-    "test_results": (record(run=LONG, test=TEXT, status=TEXT, failing_rows=LONG, waived=BOOLEAN), "run"),
+    "crowded_identities": (record(hashes=ArrayType(LONG)), None),
+    "test_results": (TEST_RESULT, "run"),
     "merge_runs": (record(run=LONG, first_day=DATE, last_day=DATE, finished=BOOLEAN), None),
     "window_sessions": (record(user_key=TEXT, session_id=LONG, run=LONG), "run"),
     "window_users": (record(user_key=TEXT, run=LONG), "run"),

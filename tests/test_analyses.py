@@ -144,7 +144,9 @@ def test_only_the_same_product_in_the_same_visit_redeems_a_cart(spark):
         event(name, None, at=at, session=session, items=[*map(item, products), item(None)])
         for at, (name, session, products) in enumerate([*steps, ("purchase", 3, "y")])
     ]
-    assert_rows(sales.carted_not_bought(events_of(spark, rows)), [("x", 2, 1, 0.5), ("y", 1, 1, 1.0)])
+    assert_rows(
+        sales.carted_not_bought(events_of(spark, rows)), [("x", 2, 1, 0.5), ("y", 1, 1, 1.0)]
+    )
 
 
 def test_a_sale_goes_to_the_last_list_and_the_last_promotion_that_showed_it(spark):
@@ -234,13 +236,19 @@ def test_a_cohort_may_skip_a_week_and_its_revenue_adds_up(spark):
     rows = [event(day=4, revenue=4.0), event(user="U2", day=10), event(day=18, revenue=2.0)]
     assert_rows(
         retention.cohort_retention(events_of(spark, [*rows, event(user="U3", day=11)])),
-        [(jan(4), 0, 2, 2, 1.0, 4.0, 2.0), (jan(4), 2, 2, 1, 0.5, 2.0, 3.0), (jan(11), 0, 1, 1, 1.0, 0.0, 0.0)],
+        [
+            (jan(4), 0, 2, 2, 1.0, 4.0, 2.0),
+            (jan(4), 2, 2, 1, 0.5, 2.0, 3.0),
+            (jan(11), 0, 1, 1, 1.0, 0.0, 0.0),
+        ],
     )
 
 
 def test_a_shift_needs_three_standard_errors_and_two_whole_weeks(spark):
     visits = [("gone", 4, 9), ("small", 4, 8), (None, 17, 9), ("partial week", 18, 30)]
-    rows = [event(user=f"{s}{n}", day=day, source=s) for s, day, count in visits for n in range(count)]
+    rows = [
+        event(user=f"{s}{n}", day=day, source=s) for s, day, count in visits for n in range(count)
+    ]
     assert_rows(
         shifts.weekly_shifts(Facts.from_events(events_of(spark, rows), ["source"])),
         [("gone", jan(11), 0, 9, -1.0, "down"), (None, jan(11), 9, 0, None, "up")],
@@ -250,7 +258,9 @@ def test_a_shift_needs_three_standard_errors_and_two_whole_weeks(spark):
 def test_a_property_s_own_time_decides_and_ties_take_the_greatest_value(spark):
     values = [("tie a", 2), ("tie b", 2), ("z older", 1), ("z undated", None)]
     plans = ({"string_value": value, "set_timestamp_micros": at} for value, at in values)
-    rows = [event(at=n, user_properties=[{"key": "k", "value": plan}]) for n, plan in enumerate(plans)]
+    rows = [
+        event(at=n, user_properties=[{"key": "k", "value": plan}]) for n, plan in enumerate(plans)
+    ]
     assert_rows(
         latest_user_properties(flatten_user_properties(export_of(spark, rows))),
         [("U1", "k", "tie b", None, None, None, 2, 1)],

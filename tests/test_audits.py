@@ -105,7 +105,9 @@ def test_daily_counts_cover_the_stored_range_with_its_gaps(spark, model):
 def test_the_excess_of_an_order_is_all_but_its_earliest_purchase(spark):
     reports = [("a", None, 100.0), ("a", 1, 2.0), (None, 1, 5.0), ("b", 9, None)]
     rows = [event("purchase", user, at=at, revenue=paid, order="T") for user, at, paid in reports]
-    rows += [event("purchase", order=order) for order in ("(not set)", "(not set)", None, None, "t")]
+    rows += [
+        event("purchase", order=order) for order in ("(not set)", "(not set)", None, None, "t")
+    ]
     assert_rows(
         audits.duplicate_transactions(events_of(spark, rows)),
         [("T", 4, 2, micros(jan(5), 1), micros(jan(5), 9), 107.0, 102.0)],
@@ -114,10 +116,19 @@ def test_the_excess_of_an_order_is_all_but_its_earliest_purchase(spark):
 
 def test_an_order_is_listed_from_one_cent_off_its_lines(spark):
     lines = [item("a", price=0.1), item("b", price=0.2)]
-    orders = {"exact": (0.3, lines), "near": (0.309, lines), "off": (0.29, lines), "bare": (4.0, None)}
-    rows = [event("purchase", order=o, revenue=paid, items=own) for o, (paid, own) in orders.items()]
+    orders = {
+        "exact": (0.3, lines),
+        "near": (0.309, lines),
+        "off": (0.29, lines),
+        "bare": (4.0, None),
+    }
+    rows = [
+        event("purchase", order=o, revenue=paid, items=own) for o, (paid, own) in orders.items()
+    ]
     assert_rows(
-        audits.order_item_reconciliation(events_of(spark, rows)).drop("user_key", "event_timestamp"),
+        audits.order_item_reconciliation(events_of(spark, rows)).drop(
+            "user_key", "event_timestamp"
+        ),
         [("off", 2, 0.29, 0.3, -0.01), ("bare", 0, 4.0, 0.0, 4.0)],
     )
 
@@ -134,8 +145,13 @@ def test_revenue_without_a_user_or_a_visit_is_unplaced(spark):
 def test_a_repeated_parameter_counts_its_event_once(spark):
     lists = [[param("k", ""), param("k", 1)], [{"key": "k"}, param(None, 0.5)], [], None]
     assert_rows(
-        export_checks.parameter_profile(export_of(spark, [event(event_params=own) for own in lists])),
-        [("page_view", "k", 3, 2, 0.5, 1, 1, 0, 0, 1), ("page_view", None, 1, 1, 0.25, 0, 0, 0, 1, 0)],
+        export_checks.parameter_profile(
+            export_of(spark, [event(event_params=own) for own in lists])
+        ),
+        [
+            ("page_view", "k", 3, 2, 0.5, 1, 1, 0, 0, 1),
+            ("page_view", None, 1, 1, 0.25, 0, 0, 0, 1, 0),
+        ],
     )
 
 

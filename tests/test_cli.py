@@ -39,13 +39,14 @@ def test_from_export_to_report(spark, run, tmp_path, capsys):
 def test_sql_saved_reports_and_a_release(spark, run, tmp_path, capsys):
     assert run("release {places} --start 2021-01-05 --end 2021-01-06 --output {here}/model") == 0
     assert capsys.readouterr().out == "published\n"
-    statement = "SELECT upper(device_category) FROM fact_sessions JOIN dim_device USING (device_key)"
+    statement = "SELECT upper(device_category) FROM fact_sessions NATURAL JOIN dim_device"
     assert run(f"sql {{places}} --statement '{statement}'") == 0
     assert "MOBILE" in capsys.readouterr().out
 
     saved = [{"selection_id": 7, "start_date": jan(6), "end_date": jan(6)}]
     pq.write_table(arrow(saved, DECLARED_SCHEMAS["report_selections"]), tmp_path / "saved")
-    assert run("report --warehouse {here}/warehouse --selections {here}/saved --output {here}/p") == 0
+    command = "report --warehouse {here}/warehouse --selections {here}/saved --output {here}/p"
+    assert run(command) == 0
     assert spark.read.parquet(f"{tmp_path}/p/trend").first()[:4] == (7, "Total users", jan(6), 1.0)
 
 

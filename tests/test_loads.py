@@ -108,7 +108,9 @@ def test_a_failed_rebuild_leaves_a_table_without_partitions_as_it_was(spark, tmp
 
 def test_a_failed_load_changes_neither_events_nor_items_nor_quarantine(spark, warehouse):
     def delivery(product):
-        return export_of(spark, [event(items=[item(product)], event_date=d) for d in ("20210105", "")])
+        return export_of(
+            spark, [event(items=[item(product)], event_date=d) for d in ("20210105", "")]
+        )
 
     def contents():
         return [warehouse[name].read().collect() for name in tables]
@@ -241,10 +243,13 @@ def test_a_stored_event_finds_its_own_lists_and_never_those_of_a_set_aside_row(s
     def assert_linked(expected):
         views = build.bind_history_views(export, warehouse, days(5, 6))
         linked = warehouse["fact_events"].read().select("event_id", "platform")
-        for rows in (views["fact_event_items"], views["bridge_event_params"].where("param_key = 'twin'")):
+        params = views["bridge_event_params"].where("param_key = 'twin'")
+        for rows in (views["fact_event_items"], params):
             assert rows.count() == 3
             linked = linked.join(rows, "event_id")
-        assert_rows(linked.select("platform", "item_id", "string_value"), [(n, n, n) for n in expected])
+        assert_rows(
+            linked.select("platform", "item_id", "string_value"), [(n, n, n) for n in expected]
+        )
 
     export = export_of(spark, [twin("a", event_date=""), twin("b", shard="20210106"), twin("c")])
     full_reload(export, warehouse)
@@ -258,12 +263,29 @@ def test_a_stored_event_finds_its_own_lists_and_never_those_of_a_set_aside_row(s
     assert_linked("c")
 
 
+def test_a_build_on_stored_items_reads_nothing_of_the_export(spark, warehouse):
+    export = export_of(spark, shopping_visit()).repartition(2)
+    refresh.backfill(export, warehouse, days(5, 5))
+    unreadable = export.where(F.raise_error(F.col("shard")).isNull())
+    assert build.build_model(unreadable, warehouse)["dim_item"].count() == 2
+
+
+def test_views_split_the_flood_of_copies_that_a_load_has_met(spark, warehouse, crowded):
+    flood = export_of(spark, [event(items=[item("x")])] * 50).repartition(5)
+    model = refresh.backfill(flood, warehouse, days(5, 5))
+    assert any("/slices-" in file for file in model["bridge_event_params"].inputFiles())
+    for name in ("fact_event_items", "bridge_event_params"):
+        assert_rows(model[name].select("event_id"), model["fact_events"].select("event_id"))
+
+
 def test_stored_items_follow_a_reload_that_sees_only_its_window(spark, warehouse):
     names = {3: "oldest", 4: "old", 5: "withdrawn"}
     history = [event(day=day, items=[item("x", item_name=name)]) for day, name in names.items()]
     refresh.backfill(export_of(spark, history), warehouse, days(3, 5))
     assert_rows(spark.sql("SELECT item_name FROM dim_item"), [("withdrawn",)])
-    refresh.refresh_window(export_of(spark, [event(day=6, items=[item("y")])]), warehouse, days(5, 6))
+    refresh.refresh_window(
+        export_of(spark, [event(day=6, items=[item("y")])]), warehouse, days(5, 6)
+    )
     lines = """
         SELECT day(events.date_key), dim_item.item_name
         FROM fact_events events JOIN fact_event_items USING (event_id)

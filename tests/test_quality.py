@@ -88,7 +88,10 @@ ROWS = {
 def test_verification_by_hand(model):
     events, stray = model["fact_events"], {"geo_key": F.lit("lost"), "app_info_key": F.lit("app")}
     again = events.where("event_name = 'purchase'").withColumns(stray | {"platform": F.lit("IOS")})
-    faulty = {"fact_events": events.union(again), "dim_user": model["dim_user"].union(model["dim_user"])}
+    faulty = {
+        "fact_events": events.union(again),
+        "dim_user": model["dim_user"].union(model["dim_user"]),
+    }
     rows = ROWS | {"fact_events": 9, "dim_user": 2}
     assert_rows(
         verification.verify_model(model | faulty),
@@ -96,7 +99,10 @@ def test_verification_by_hand(model):
             *(("row_count", name, count, None) for name, count in rows.items()),
             *(("dimension_keys", name, rows[name], ROWS[name]) for name in rules.KEYED_DIMENSIONS),
             ("duplicate_id", again.first().event_id, 2, None),
-            *(("orphans", name, int(name == "geo"), None) for name in ("device", "geo", "traffic_source")),
+            *(
+                ("orphans", name, int(name == "geo"), None)
+                for name in ("device", "geo", "traffic_source")
+            ),
             ("platform", None, 8, 0),
             ("platform", "IOS", 1, 1),
         ],
@@ -106,13 +112,17 @@ def test_verification_by_hand(model):
 def test_the_checks_after_a_backfill_run_as_plain_sql_in_a_new_session(spark, model, root):
     session = spark.newSession()
     counts = " UNION ALL ".join(f"SELECT '{name}', count(*) FROM {name}" for name in model)
-    assert_rows(query_model(export_of(session, EVENTS), Warehouse(session, root), counts), ROWS.items())
+    assert_rows(
+        query_model(export_of(session, EVENTS), Warehouse(session, root), counts), ROWS.items()
+    )
     assert all(session.table(name).dtypes == rows.dtypes for name, rows in model.items())
     checks = {
         "SELECT event_id FROM fact_events GROUP BY event_id HAVING count(*) > 1": [],
         "SELECT count(*), count(DISTINCT device_key) FROM dim_device": [(2, 2)],
         "SELECT count(*) FROM fact_events ANTI JOIN dim_geo USING (geo_key)": [(0,)],
-        "SELECT platform, count(*), count(app_info_key) FROM fact_events GROUP BY 1": [(None, 8, 0)],
+        "SELECT platform, count(*), count(app_info_key) FROM fact_events GROUP BY 1": [
+            (None, 8, 0)
+        ],
     }
     for statement, expected in checks.items():
         assert_rows(session.sql(statement), expected)

@@ -193,7 +193,10 @@ def test_the_quadrant_s_axes_and_benchmark_include_sources_below_the_cut(spark):
     shared = (100 / 3 / (1.15 * 0.4), 100 * 0.3 / 1.15, *benchmark)
     assert_rows(verdicts.benchmark(table), [benchmark])
     assert_rows(
-        verdicts.quadrant(table, n=1), [("a", 1, 87.0, 21.7, *shared), (None, 1, 87.0, 0.0, *shared)]
+        verdicts.quadrant(table, n=1), [
+            ("a", 1, 87.0, 21.7, *shared),
+            (None, 1, 87.0, 0.0, *shared),
+        ]
     )
 
 
@@ -223,7 +226,11 @@ def test_a_country_is_good_from_exactly_one_percent_and_ties_stay(spark):
     scope = newcomers(spark, "country", counts, event("purchase", "A 2 0", 2, geo={"country": "A"}))
     assert_rows(
         verdicts.top_by_new_users(scope, n=2),
-        [("A", 100, 100.0, 0.01, True), (None, 25, 25.0, None, False), ("B", 25, 25.0, None, False)],
+        [
+            ("A", 100, 100.0, 0.01, True),
+            (None, 25, 25.0, None, False),
+            ("B", 25, 25.0, None, False),
+        ],
     )
 
 
@@ -232,7 +239,10 @@ def test_a_purchase_without_a_visit_raises_the_bar_for_every_segment(spark):
     facts = facts_of(spark, visitors("a", 6, buyers=2) + visitors("", 2, buyers=2) + stray)
     assert_rows(
         verdicts.segment_verdicts(facts, ["source"], min_sessions=2),
-        [("source", "a", 6, 0.75, 1 / 3, "Fix funnel"), ("source", None, 2, 0.25, 1.0, "Hidden gem")],
+        [
+            ("source", "a", 6, 0.75, 1 / 3, "Fix funnel"),
+            ("source", None, 2, 0.25, 1.0, "Hidden gem"),
+        ],
     )
 
 
@@ -241,14 +251,17 @@ def test_shares_within_a_group_are_taken_before_the_cut(spark):
     facts = facts_of(spark, [row for source, n in counts.items() for row in visitors(source, n)])
     assert_rows(
         breakdowns.top_by_sessions(facts, "date_key", "source").drop("date_key"),
-        [(s, 3, 1, 1, 3 / 11, 1.0) for s in "ab"] + [(s, 2, 3, 2, 2 / 11, 2 / 3) for s in ("c", None)],
+        [(s, 3, 1, 1, 3 / 11, 1.0) for s in "ab"]
+        + [(s, 2, 3, 2, 2 / 11, 2 / 3) for s in ("c", None)],
     )
 
 
 def test_subtotals_of_the_cube_count_a_user_once_and_differ_from_the_null_member(spark):
     facts = facts_of(spark, [event(source="a"), event(source="", at=1), event(user="U2")])
     assert_rows(
-        breakdowns.slicer_cube(facts, ["source"]).select("all_source", "source", "total_users", "sessions"),
+        breakdowns.slicer_cube(facts, ["source"]).select(
+            "all_source", "source", "total_users", "sessions"
+        ),
         [(True, None, 2, 2), (False, None, 2, 1), (False, "a", 1, 1)],
     )
 

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.session import run_together
 from footfall.sources import folders
 from footfall.sources.export import is_read_by_day, read_export, write_shards
 from footfall.sources.json_lines import ingest_lines, parse_lines
@@ -98,7 +99,9 @@ def test_dumped_daily_tables_with_numbers_for_text_on_some_days(spark, tmp_path)
     read = read_export(spark, str(tmp_path))
     assert read.schema.simpleString() == EXPORT.simpleString()
     assert_rows(
-        read.select("shard", "stream_id", "privacy_info.analytics_storage", "items.item_list_index"),
+        read.select(
+            "shard", "stream_id", "privacy_info.analytics_storage", "items.item_list_index"
+        ),
         [("20210105", "7", "1", ["-3"]), ("20210106", "web", "Yes", [None])],
     )
     assert read_export(spark, str(tmp_path), days(7, 9)).isEmpty()
@@ -139,6 +142,17 @@ def test_scratch_data_lies_in_the_folder_that_the_session_names(spark):
     assert f"{shared}/footfall-" in file
 
 
+def test_a_scope_frees_its_own_scratch_data_and_no_other(spark):
+    def stored() -> str:
+        return folders.materialize(spark.range(1, numPartitions=1), "number").inputFiles()[0]
+
+    before = stored()
+    with folders.scratch_scope(spark):
+        within = [stored(), *run_together(spark, stored)]
+    kept = [folders.exists(spark, file) for file in (before, *within, stored())]
+    assert kept == [True, False, False, True]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -166,7 +166,7 @@ def test_absurd_times_and_amounts_are_set_aside_and_the_stream_goes_on(spark, tm
 def test_a_batch_reads_no_more_as_history_grows(
     spark, tmp_path, monkeypatch, follow, batches, rows_per_batch
 ):
-    """All visits have the counter-style id 1, and a stuck visit repeats its order in every batch."""
+    """All visits have the counter-style id 1, and a stuck one repeats its order every time."""
     for number in range(batches):
         rows = [
             event("purchase", "stuck", day=1 + number, order="again"),
