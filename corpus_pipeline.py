@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from footfall.llm import decontamination, jaccard_join, pii, quality_rules
 from footfall.llm.queries import packing_plan, read_table
 from footfall.session import open_session
-from footfall.sources.folders import materialize
+from footfall.sources.folders import scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +65,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
