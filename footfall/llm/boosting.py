@@ -70,7 +70,8 @@ class BoostedTrees:
         """Fit the map from scores to probabilities on held-out rows, by Platt's method."""
         positives, negatives = labels.sum(), len(labels) - labels.sum()
         targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-        inputs, weights = np.column_stack([self.scores(features), np.ones(len(labels))]), np.zeros(2)
+        inputs = np.column_stack([self.scores(features), np.ones(len(labels))])
+        weights = np.zeros(2)
         for _ in range(30):
             chances = _logistic(inputs @ weights)
             curvature = (inputs.T * (chances * (1 - chances))) @ inputs + 1e-6 * np.eye(2)
@@ -78,7 +79,9 @@ class BoostedTrees:
         return replace(self, slope=weights[0], intercept=weights[1])
 
 
-def _gains(cells: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, bins: int) -> np.ndarray:
+def _gains(
+    cells: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, bins: int
+) -> np.ndarray:
     """For each cut of one feature, how well it splits all leaves; ``cells`` is leaf and bin."""
     size = (cells.max() // bins + 1) * bins
     pull, weight = (

@@ -118,6 +118,7 @@ def expand_replies(
     rendered = F.transform("turns", lambda turn: template.render(turn["role"], turn["text"]))
     reply = template.escape(F.element_at("turns", n_turns)["text"])
     loss_end = F.length("text") - len(template.end)
+    loss_start = loss_end - F.when(is_reply(n_turns), F.length(reply)).otherwise(0)
     return (
         conversations.withColumn("rendered", rendered)
         .select("*", F.posexplode(endings).alias("example", "n_turns"))
@@ -128,7 +129,7 @@ def expand_replies(
             "example",
             "n_turns",
             "text",
-            (loss_end - F.when(is_reply(n_turns), F.length(reply)).otherwise(0)).alias("loss_start"),
+            loss_start.alias("loss_start"),
             loss_end.alias("loss_end"),
             (n_turns == count).alias("is_whole"),
         )

@@ -200,7 +200,9 @@ def find_leaks(
     return reduce(DataFrame.unionByName, passes)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """``docs`` without the documents that hold an item. Rows with one id, or none, go together."""
     leaked = find_leaks(docs, benchmark, search).select("doc_id").distinct()
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))

@@ -80,10 +80,11 @@ def _label_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         rows = []
         for text, spans, key in zip(*batch.to_pydict().values()):
-            true = {Span(span["kind"], span["start"], span["end"]) for span in filter(None, spans or ())}
+            true = {Span(s["kind"], s["start"], s["end"]) for s in filter(None, spans or ())}
             for place, span in enumerate(pii_spans.candidate_spans(text or "")):
                 row = {"key": (key >> 1) + place, "held_out": key % 3 == 0, "kind": span.kind}
-                rows.append(row | {"features": pii_spans.features(text, span), "label": span in true})
+                row |= {"features": pii_spans.features(text, span), "label": span in true}
+                rows.append(row)
         yield pa.RecordBatch.from_pylist(rows, CANDIDATES)
 
 
@@ -139,7 +140,7 @@ def _from_spans(
 
 
 def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
-    """Add ``spans``: each one's ``kind``, ``start`` and ``end`` in code points, and ``probability``.
+    """Add ``spans``, each with ``kind``, ``start``, ``end`` (code points) and ``probability``.
 
     The probability is null for a certain span. Spans are ordered by start and then as in
     ``KINDS``; only certain ones of different kinds can overlap. Texts of any length are searched
@@ -152,7 +153,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
 
 
 def masked(text: str, spans: Sequence[Span]) -> str:
-    """``text`` with a tag such as ``[EMAIL]`` for each span; overlapping spans share the first's."""
+    """``text`` with a tag such as ``[EMAIL]`` for each span; overlapping spans share one."""
     parts, done = [], 0
     for span in spans:
         if span.start >= done:
@@ -162,6 +163,6 @@ def masked(text: str, spans: Sequence[Span]) -> str:
 
 
 def redact(docs: DataFrame, detector: Detector) -> DataFrame:
-    """Replace the personal data in ``text`` by tags. Texts without any, null too, stay as they are."""
+    """Replace the personal data in ``text`` by tags. Other texts, null too, stay as they are."""
     limit_batches(docs.sparkSession)
     return docs.withColumn("text", F.coalesce(_from_spans(detector, masked, pa.string()), "text"))

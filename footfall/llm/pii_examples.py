@@ -42,7 +42,7 @@ PERSONAL = {
         ("~ [at] ~ [dot] com", "~.~(at)~.org", "~ at ~ dot net", "~## AT ~ DOT com", "~ @ ~.de"),
         ("~.~ at ~.com",),
     ),
-    "ip": Shapes(("2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%", "2%%%:%%%%:%::%")),
+    "ip": Shapes(("2%%%" + ":%%%%" * 7, "2%%%:%%%::%%%%:%%", "2%%%:%%%%:%::%")),
     "card": Shapes(("4###.####.####.####", "5### #### #### ####"), ("4############",)),
     "phone": Shapes(
         ("(!##) !##-####", "!##-!##-####", "!##.!##.####", "0! ## ## ## ##", "0!# #### ####"),
@@ -57,7 +57,7 @@ PERSONAL = {
 }
 HARMLESS = (
     *("978-#-###-#####-#", "19##-20##", "20## 20## 20##", "!.###.###.###", "! ### ###", "#.#.##"),
-    *("## ### # #### ## ###", "### ### ### ### ###", "##.#######", "1############", "!###############"),
+    *("## ### # #### ## ###", "###" + " ###" * 4, "##.#######", "1" + "#" * 12, "!" + "#" * 15),
     *("1#:2#:3#", "%%:%%:%%:%%:%%:%%", "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "XK##^^^^########"),
     *("~-~-~-20##", "~/~/~#/~", "~_~_~_v#", "~~~#", "~ at ~.com in 20##", "#### #### ####"),
 )

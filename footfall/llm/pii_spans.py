@@ -35,7 +35,7 @@ _HARMLESS = frozenset(HARMLESS_CUES.split())
 
 
 class Span(NamedTuple):
-    """Code points ``start`` to ``end``, exclusive. ``probability`` is ``None`` for a certain one."""
+    """Code points ``start`` to ``end``, exclusive. A certain span has no ``probability``."""
 
     kind: str
     start: int
@@ -102,7 +102,8 @@ _WORD, _PART = regex.compile(r"\p{L}[\p{L}0-9]*"), regex.compile(r"[\p{L}0-9]+")
 def certain_spans(text: str) -> Iterator[Span]:
     """Per kind, the leftmost matches that do not overlap, less those that fail their check."""
     for kind, (pattern, check) in _CERTAIN.items():
-        yield from (Span(kind, *match.span()) for match in pattern.finditer(text) if check(match[0]))
+        passing = (match for match in pattern.finditer(text) if check(match[0]))
+        yield from (Span(kind, *match.span()) for match in passing)
 
 
 def candidate_spans(text: str) -> Iterator[Span]:

@@ -70,7 +70,7 @@ class Measures:
     def of(cls, column: Column | str = "text") -> Measures:
         """The measures of a text column. All are 0 for null, and characters are code points."""
         text = or_empty(column)
-        duplicates = let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+        repeats = let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
         return cls(
             n_chars=F.length(text).cast("long"),
             n_words=F.size(words(text)).cast("long"),
@@ -79,7 +79,7 @@ class Measures:
             n_capitals=_count(text, r"\p{Lu}"),
             n_exclamations=_count(text, "!"),
             n_lines=F.size(_lines(text)).cast("long"),
-            n_dup_lines=duplicates.cast("long"),
+            n_dup_lines=repeats.cast("long"),
             n_repeat_words=let(words(text), _repeated_words).cast("long"),
         )
 

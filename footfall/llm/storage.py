@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The ``path`` and ``length`` of the non-empty files under a folder, without reading them."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.load(path).select("path", "length")
+    files = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return files.load(path, format="binaryFile").select("path", "length")
 
 
 def block_starts(length: Column, step: Column | int) -> Column:

@@ -33,6 +33,7 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
 def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     """The ids by bytes, if this is plain byte-level BPE whose ids rise with its merges."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    specials = definition["added_tokens"]
     plain = (
         model.get("type") == "BPE"
         and splitter.get("type") == "ByteLevel"
@@ -40,7 +41,7 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(t["rstrip"] or SAFE_CUT.search(t["content"]) for t in definition["added_tokens"])
+        and not any(t["rstrip"] or SAFE_CUT.search(t["content"]) for t in specials)
     )
     if not plain:
         return None

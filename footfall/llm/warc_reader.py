@@ -31,7 +31,9 @@ from footfall.sources.folders import materialize
 
 TEXT, NUMBER, HEADERS = pa.string(), pa.int64(), pa.map_(pa.string(), pa.string())
 MEMBERS = pa.schema({"path": TEXT, "name": TEXT, "method": NUMBER, "start": NUMBER, "size": NUMBER})
-ENTRIES = pa.schema({"path": TEXT, "url": TEXT, "filename": TEXT, "offset": NUMBER, "length": NUMBER})
+ENTRIES = pa.schema(
+    {"path": TEXT, "url": TEXT, "filename": TEXT, "offset": NUMBER, "length": NUMBER}
+)
 RECORDS = pa.schema(
     {"path": TEXT, "position": NUMBER, "url": TEXT, "record_type": TEXT, "record_id": TEXT}
     | {"refers_to": TEXT, "headers": HEADERS, "http_headers": HEADERS, "payload": pa.binary()}
@@ -173,7 +175,8 @@ def _describe(data: bytes) -> dict:
         return columns | {"payload": None, "payload_bytes": size, "payload_digest": stated}
     digest = payload_digest(record.payload)
     problem = None if stated in (None, digest) else "the payload does not match its digest"
-    return columns | {"payload_bytes": len(record.payload), "payload_digest": digest, "problem": problem}
+    measured = {"payload_bytes": len(record.payload), "payload_digest": digest}
+    return columns | measured | {"problem": problem}
 
 
 def _stretches(entries: Iterable[dict]) -> Iterator[list[dict]]:
@@ -198,9 +201,10 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open_file(path) as file:
             for stretch in _stretches(entries):
                 start = stretch[0]["position"]
-                spans = [(e["position"] - start, e["position"] - start + e["length"]) for e in stretch]
-                data = file.read_at(max(end for _, end in spans), start)
-                records += (entry | _describe(data[a:b]) for entry, (a, b) in zip(stretch, spans))
+                spans = [(entry["position"] - start, entry["length"]) for entry in stretch]
+                data = file.read_at(max(map(sum, spans)), start)
+                for entry, (at, length) in zip(stretch, spans):
+                    records.append(entry | _describe(data[at : at + length]))
         yield pa.RecordBatch.from_pylist(records, RECORDS)
 
 
@@ -223,5 +227,5 @@ def read_records(entries: DataFrame, block_bytes: int = 4 << 20) -> DataFrame:
 
 
 def read_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """All indexed records of the ``.wacz`` and ``.zip`` files under a folder; none if it is empty."""
+    """All indexed records of the ``.wacz`` and ``.zip`` files under a folder, if it has any."""
     return read_records(read_index(list_members(list_files(spark, folder, "*.{wacz,zip}"))))

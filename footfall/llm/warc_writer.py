@@ -45,7 +45,7 @@ def _records(pages: Iterable[dict], date: str, index: list[bytes]) -> Iterator[b
     offset = 0
     for page in pages:
         payload, is_revisit = page["payload"], page["original"] not in (None, page["page_id"])
-        url = re.sub(r"[\x00-\x20\x7f]", lambda match: quote(match[0]), page["url"] or "about:blank")
+        url = re.sub(r"[\x00-\x20\x7f]", lambda bad: quote(bad[0]), page["url"] or "about:blank")
         digest = f"sha1:{warc_records.payload_digest(payload)}"
         headers = {
             "WARC-Type": "revisit" if is_revisit else "response",

@@ -43,7 +43,7 @@ ENCRYPTED_FLAG, UTF8_FLAG = 1, 1 << 11
 
 
 class Member(NamedTuple):
-    """A member's bytes, as they are kept by ``method``, are ``size`` long and begin at ``start``."""
+    """A member's bytes, as kept by ``method``, are ``size`` long and begin at ``start``."""
 
     name: str
     method: int

@@ -38,7 +38,9 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark):
     rows += [*rows[:20], (99, 0, "assistant", prose(0, 200_000))]
 
     expected = []
-    ordered = sorted((c is None, c, n is None, n, role or "", text or "") for c, n, role, text in rows)
+    ordered = sorted(
+        (c is None, c, n is None, n, role or "", text or "") for c, n, role, text in rows
+    )
     for conv_id, own in groupby(ordered, key=lambda row: row[1]):
         said = [row[-2:] for row in own]
         replies = [n for n, (role, _) in enumerate(said) if role == "assistant"]
@@ -59,7 +61,9 @@ def test_no_rows_and_no_replies(spark):
     assert expand_replies(spark.createDataFrame([(1, 0, "user", "hello?")], TURNS)).isEmpty()
 
 
-@pytest.mark.parametrize("markers", [("<", "<b>", "<c>"), ("<a>", "<a>", "<c>"), ("##", "<b>", "<c>")])
+@pytest.mark.parametrize(
+    "markers", [("<", "<b>", "<c>"), ("<a>", "<a>", "<c>"), ("##", "<b>", "<c>")]
+)
 def test_templates_that_could_be_forged_are_refused(markers):
     with pytest.raises(ValueError):
         Template(*markers)

@@ -24,7 +24,9 @@ def shingles_of(text: str | None) -> set:
 def brute_force(docs: list[tuple], items: list[tuple]) -> list[tuple]:
     wanted = [(item_id, own) for item_id, text in set(items) if (own := shingles_of(text))]
     held = [(doc_id, shingles_of(text)) for doc_id, text in docs]
-    pairs = ((d, i, len(item), len(item & doc) / len(item)) for d, doc in held for i, item in wanted)
+    pairs = (
+        (d, i, len(item), len(item & doc) / len(item)) for d, doc in held for i, item in wanted
+    )
     return [pair for pair in pairs if pair[-1] >= 0.8]
 
 

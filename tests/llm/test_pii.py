@@ -55,7 +55,10 @@ def plain_spans(text: str) -> list[tuple]:
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 14 <= len(digits(value)) <= 19 and luhn(value)),
+        "card": (
+            r"[0-9]([ -]?[0-9])+",
+            lambda value: 14 <= len(digits(value)) <= 19 and luhn(value),
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
     }
     matches = ((kind, m, ok) for kind, (form, ok) in rules.items() for m in re.finditer(form, text))
@@ -68,7 +71,8 @@ def detector(spark):
 
 
 def test_certain_spans_equal_the_plain_patterns_and_always_stay(detector):
-    rng, parts = Random(0), [*"0123456789", *"...  -+@()ab\n😀٣", "255", "256", "0000", "4111", "+49"]
+    rng = Random(0)
+    parts = [*"0123456789", *"...  -+@()ab\n😀٣", "255", "256", "0000", "4111", "+49"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(70))) for _ in range(4_000)]
     certain = [[s[:3] for s in spans if s.probability is None] for spans in detector.spans(texts)]
     assert certain == [plain_spans(text) for text in texts]
@@ -129,7 +133,9 @@ def test_odd_rows_and_columns(spark, detector):
     assert_rows(found.drop("spans"), docs.drop("spans"))
     assert found.where("size(spans) = 0").count() == len(ODD_TEXTS)
     at_end = (9, "email", len(long_text) + 1, len(long_text) + 7, None)
-    assert_rows(found.selectExpr("doc_id", "inline(spans)"), [at_end, *[(None, "email", 0, 6, None)] * 2])
+    assert_rows(
+        found.selectExpr("doc_id", "inline(spans)"), [at_end, *[(None, "email", 0, 6, None)] * 2]
+    )
     unchanged = pii.redact(docs, detector).where("doc_id < 9").select("doc_id", "text")
     assert_rows(unchanged, list(enumerate(ODD_TEXTS)))
     assert pii.redact(docs_of(spark, []), detector).isEmpty()

@@ -31,7 +31,11 @@ DOCS = {
 
 def documents(spark, rows):
     return docs_of(spark, rows).withColumns(
-        {"lang": F.lit(None).cast("string"), "source": F.lit("web"), "n_chars": F.lit(-1).cast("long")}
+        {
+            "lang": F.lit(None).cast("string"),
+            "source": F.lit("web"),
+            "n_chars": F.lit(-1).cast("long"),
+        }
     )
 
 

@@ -53,7 +53,9 @@ def test_personal_data(spark, data_dir, docs):
     for doc_id, text in docs:
         spans = plain_spans(text)
         listed = [":".join(map(str, span)) for span in spans]
-        counts = (sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone"))
+        counts = (
+            sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")
+        )
         assert found[doc_id][1:6] == (*counts, sha256(",".join(listed)))
         added = set(found[doc_id].spans.split(",")) - {"", *listed}
         assert all(span in found[doc_id].spans for span in listed)

@@ -11,7 +11,9 @@ from footfall.llm.shingles import Words, in_runs
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, docs_of, windows, words_of
 
-WORDS = st.sampled_from(["a", "b", "\x00", "a\x00", "é", "12345678", "123456789", "x" * 17, " ", "\n"])
+WORDS = st.sampled_from(
+    ["a", "b", "\x00", "a\x00", "é", "12345678", "123456789", "x" * 17, " ", "\n"]
+)
 TEXTS = st.lists(st.none() | st.lists(WORDS, max_size=30).map("".join), min_size=1, max_size=6)
 
 

@@ -71,7 +71,13 @@ def test_layout_nulls_and_repeated_rows(spark):
     docs = with_clashes(docs_of(spark, rows), "block", "tie", "n_words")
     assert_rows(
         remove_repeated_passages(docs, window=2, block_bytes=40),
-        [(None, "null", 3, 2), (1, "x y z", 3, 0), (1, "", 3, 3), (2, " a\n\nb ", 6, 4), (3, None, 0, 0)],
+        [
+            (None, "null", 3, 2),
+            (1, "x y z", 3, 0),
+            (1, "", 3, 3),
+            (2, " a\n\nb ", 6, 4),
+            (3, None, 0, 0),
+        ],
     )
     assert remove_repeated_passages(docs_of(spark, [])).isEmpty()
 

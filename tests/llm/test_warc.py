@@ -32,7 +32,8 @@ def foreign_record(payload: bytes, stated: bytes | None = None) -> bytes:
     """An uncompressed record as another tool might write it, with a folded header."""
     block = b"HTTP/1.1 200 OK\r\nServer: test\r\n\r\n" + payload
     head = (
-        "WARC/1.0\r\nwarc-type: response\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
+        "WARC/1.0\r\nwarc-type: response\r\n"
+        "Content-Type: application/http;\r\n msgtype=response\r\n"
         f"WARC-Payload-Digest: sha1:{digest_of(stated or payload)}\r\n"
         f"Content-Length: {len(block)}\r\n\r\n"
     )
@@ -95,7 +96,7 @@ def test_pages_come_back_with_each_payload_stored_once(spark, tmp_path):
         write_packages(pages, str(tmp_path))
 
 
-def test_a_foreign_package_with_compressed_indexes_and_damaged_records(spark, tmp_path, monkeypatch):
+def test_a_package_with_compressed_indexes_and_damaged_records(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 8)
     plain = [foreign_record(b"a"), foreign_record(b"b", stated=b"other"), b"noise", b"WARC/1.0"]
     packed = [gzip.compress(foreign_record(b"c"))[:-9], gzip.compress(foreign_record(b"d"))]
