@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from footfall.llm.columns import texts_of
 from footfall.llm.shingles import in_runs
 from footfall.llm.tokens import Encoder, share_vocabulary
+from footfall.operators.skew import shuffle_width
 from footfall.sources.folders import materialize
 
 PIECES = pa.schema(
@@ -35,7 +36,8 @@ PIECES = pa.schema(
     | {"piece": pa.int32(), "ids": pa.binary()}
 )
 
-# Rows of one length are ranked in lanes of about this many, so that a common length is no hot key.
+# Rows of one length are ranked in lanes, so that a common length is no hot key. There is a lane per
+# so many rows, and at least one per eight tasks. Their limit bounds the census, and nothing else.
 LANE_ROWS = 1_000_000
 MAX_LANES = 512
 
@@ -127,7 +129,8 @@ def _after(swept: DataFrame, shortest: int) -> DataFrame:
     """The pieces that still wait, and the gaps that may still take one."""
     is_gap, waits = F.col("is_gap"), F.col("partner").isNull() & ~F.col("is_gap")
     left = F.max(F.when(is_gap, F.col("room"))) - F.sum(F.when(is_gap, 0).otherwise(F.col("size")))
-    gaps = swept.where(~waits).groupBy(F.coalesce("partner", "id").alias("id")).agg(left.alias("size"))
+    sequence = F.coalesce("partner", "id").alias("id")
+    gaps = swept.where(~waits).groupBy(sequence).agg(left.alias("size"))
     useful = gaps.where(F.col("size") >= shortest).withColumn("is_gap", F.lit(True))
     return swept.where(waits).select("is_gap", "id", "size").unionByName(useful)
 
@@ -138,18 +141,18 @@ def _rounds(line: DataFrame, capacity: int, lanes: int) -> Iterator[DataFrame]:
     lane = F.pmod("id", F.lit(lanes)).alias("lane")
     while True:
         census = line.groupBy("is_gap", "size", lane).count().toArrow().to_pandas()
-        pieces, gaps = (
-            census[census["is_gap"] == kind].groupby("size")["count"].sum() for kind in (False, True)
-        )
+        is_gap = census["is_gap"]
+        pieces, gaps = (census[rows].groupby("size")["count"].sum() for rows in (~is_gap, is_gap))
         if pieces.empty:
             return
         new = range(opened, opened + sequences_to_open(pieces, gaps, capacity))
         empty = spark.range(new.start, new.stop, numPartitions=lanes).select(
             F.lit(True).alias("is_gap"), "id", F.lit(capacity).alias("size")
         )
-        counts = [(True, capacity, first % lanes, len(new[i::lanes])) for i, first in enumerate(new[:lanes])]
+        counts = [(True, capacity, n % lanes, len(range(n, new.stop, lanes))) for n in new[:lanes]]
         if counts:
-            census = pd.concat([census, pd.DataFrame(counts, columns=census.columns)], ignore_index=True)
+            added = pd.DataFrame(counts, columns=census.columns)
+            census = pd.concat([census, added], ignore_index=True)
         swept = materialize(sweep(line.unionByName(empty).select("*", lane), census), "sweep")
         yield swept.where(F.col("partner").isNotNull()).select("id", "size", "partner")
         line, opened = _after(swept, int(pieces.index.min())), new.stop
@@ -164,24 +167,25 @@ def pack(pieces: DataFrame, capacity: int = 2048, lane_rows: int = LANE_ROWS) ->
     that is null or outside 1 to ``capacity`` is refused. No rows give no rows.
     """
     size = F.col("length").cast("long").alias("size")
-    keyed = pieces.select(F.struct("*").alias("row"), size, F.monotonically_increasing_id().alias("id"))
-    keyed = materialize(keyed, "pieces")
+    sized = pieces.select(F.struct("*").alias("row"), size)
+    keyed = materialize(sized.withColumn("id", F.monotonically_increasing_id()), "pieces")
     rows, fitting = keyed.agg(F.count("*"), F.count_if(F.col("size").between(1, capacity))).first()
     if fitting < rows:
         raise ValueError(f"{rows - fitting} lengths are not from 1 to {capacity}")
 
     line = keyed.select(F.lit(False).alias("is_gap"), "id", "size")
-    lanes = min(rows // lane_rows + 1, MAX_LANES)
+    lanes = min(max(rows // lane_rows + 1, shuffle_width(pieces.sparkSession) // 8), MAX_LANES)
     nothing = keyed.limit(0).select("id", "size", F.col("id").alias("partner"))
     placed = reduce(DataFrame.unionByName, _rounds(line, capacity, lanes), nothing)
     end = F.sum("size").over(Window.partitionBy("partner").orderBy(F.desc("size"), "id"))
     places = placed.select("id", "partner", (end - F.col("size")).alias("offset"))
-    row = F.col("row").withField("sequence_id", F.col("partner")).withField("offset", F.col("offset"))
+    row = F.col("row").withField("sequence_id", F.col("partner"))
+    row = row.withField("offset", F.col("offset"))
     return keyed.join(places, "id").select(row.alias("row")).select("row.*")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed token pieces: its joined ``ids`` and each piece's ``lengths``."""
+    """One row per sequence of packed token pieces: their joined ``ids`` and their ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
