@@ -11,9 +11,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from footfall.llm import shingles
 from footfall.llm.columns import attach, limit_batches
 from footfall.llm.lsh_forest import Forest, shared_nodes
+from footfall.llm.verification import SIDE_SHINGLES, verify_meetings
 from footfall.operators.components import connected_components
 from footfall.operators.skew import CrowdedKeys, lookup
 from footfall.sources.folders import materialize
@@ -32,14 +33,6 @@ from footfall.sources.folders import materialize
 # What tells a row of the input from all different rows, even where ids are null or repeated.
 ROW_KEY = ["doc_id", "text_hash"]
 
-# One side of a tile has about this many shingles, where a text counts as so many more than it has.
-# That makes 8 MB of hashes, or 2,000 texts.
-SIDE_SHINGLES = 1_000_000
-TEXT_WEIGHT = 500
-
-# Overlaps are counted as products of 0/1 matrices, with this many shingles at a time.
-MATRIX_COLUMNS = 1024
-
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's different shingles of ``width`` lower-cased words, as 64-bit hashes.
@@ -55,13 +48,15 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def _sign(forest: Forest, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(
+    forest: Forest, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for docs in shingles.in_runs(batches):
         sets = shingle_sets(docs["text"], width)
         signatures = iter(forest.signatures([members for members in sets if len(members)]))
         added = {
             "size": pa.array(map(len, sets), pa.int64()),
-            "digest": pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], "binary"),
+            "digest": pa.array(map(xxhash.xxh3_128_digest, sets), "binary"),
             "signature": pa.array([next(signatures) if len(s) else None for s in sets], "binary"),
         }
         yield pa.record_batch({name: docs[name] for name in ROW_KEY} | added)
@@ -70,65 +65,7 @@ def _sign(forest: Forest, width: int, batches: Iterator[pa.RecordBatch]) -> Iter
 def _shingle(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in shingles.in_runs(batches):
         sets = [members.tobytes() for members in shingle_sets(docs["text"], width)]
-        yield pa.record_batch({"text_id": docs["text_id"], "shingles": pa.array(sets, "binary")})
-
-
-def overlaps(sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many members each of the sets numbered ``left`` shares with each of those in ``right``."""
-    members = np.concatenate(sets)
-    order = np.argsort(members)
-    owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(own) for own in sets])[order]
-    as_before = np.append(False, np.diff(members[order]) == 0)
-    shared = as_before | np.roll(as_before, -1)
-    owners, columns = owners[shared], np.cumsum(~as_before[shared]) - 1
-    counts = np.zeros((len(left), len(right)))
-    for _, at in shingles.equal_runs(columns // MATRIX_COLUMNS):
-        places = columns[at] % MATRIX_COLUMNS
-        holds = np.zeros((len(sets), places[-1] + 1), np.float32)
-        holds[owners[at], places] = 1
-        counts += holds[left] @ holds[right].T
-    return counts
-
-
-def _anchors(linked: np.ndarray, left: np.ndarray, right: np.ndarray, texts: int) -> np.ndarray:
-    """For each text of a tile, the first text that the tile's links connect it to."""
-    anchors, before = np.arange(texts, dtype=np.int32), None
-    while not np.array_equal(anchors, before):
-        before = anchors.copy()
-        for own, other, links in ((left, right, linked), (right, left, linked.T)):
-            np.minimum.at(anchors, anchors[own], np.where(links, anchors[other], texts).min(axis=1))
-        anchors = anchors[anchors]
-    return anchors
-
-
-def _compare(rows: list[dict], threshold: float) -> Iterator[dict]:
-    """Compare the two sides of a tile, or its only side with itself, and report linked texts."""
-    rows = sorted({row["text_id"]: row for row in rows}.values(), key=lambda row: row["text_id"])
-    left, right = (np.flatnonzero([r["side"] == r[end] for r in rows]) for end in ("low", "high"))
-    if len(rows) < 2 or not len(left) or not len(right):
-        return
-    sets = [np.frombuffer(row["shingles"], np.uint64) for row in rows]
-    sizes, copies = np.array([len(own) for own in sets]), np.array([r["copies"] for r in rows])
-    common = overlaps(sets, left, right)
-    linked = common / (sizes[left, None] + sizes[right] - common) >= threshold
-    linked &= left[:, None] != right
-    links = np.zeros(len(rows), np.int64)
-    links[left], links[right] = linked @ copies[right], copies[left] @ linked
-    for row, count, anchor in zip(rows, links, _anchors(linked, left, right, len(rows))):
-        if count:
-            yield {"text_id": row["text_id"], "links": count, "anchor": rows[anchor]["text_id"]}
-
-
-def _verify(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    reports = []
-    for _, tile in groupby(rows, key=lambda row: (row["low"], row["high"])):
-        reports += _compare(list(tile), threshold)
-        if len(reports) > 10_000:
-            yield pa.RecordBatch.from_pylist(reports)
-            reports = []
-    if reports:
-        yield pa.RecordBatch.from_pylist(reports)
+        yield docs.drop_columns("text").append_column("shingles", pa.array(sets, "binary"))
 
 
 def _meetings(nodes: DataFrame) -> DataFrame:
@@ -149,37 +86,6 @@ def _meetings(nodes: DataFrame) -> DataFrame:
     return with_node(homed, homes).groupBy("text_id", "home").agg(meets.alias("meets"))
 
 
-def _seats(candidates: DataFrame, side_shingles: int) -> DataFrame:
-    """Cut both parties of every meeting into sides, and list the ``tiles`` of each text."""
-    home, other = F.col("home"), F.col("other")
-    present = candidates.select(
-        "text_id", "copies", "size", "home", F.explode("meets").alias("other")
-    ).withColumn("meeting", F.xxhash64(F.least(home, other), F.greatest(home, other)))
-
-    def sides(party: Column) -> Column:
-        return F.ceil(F.sum(F.when(party, F.col("size") + TEXT_WEIGHT)) / side_shingles)
-
-    counts = present.groupBy("meeting").agg(
-        sides(home <= other).alias("lower"), sides(home >= other).alias("upper")
-    )
-    own_sides = F.when(home <= other, F.col("lower")).otherwise(F.col("upper"))
-    other_sides = F.col("lower") + F.col("upper") - own_sides
-    side = F.xxhash64(home, other, F.pmod(F.xxhash64("text_id"), own_sides))
-
-    def tile(number: Column) -> Column:
-        ends = side, F.xxhash64(other, home, number)
-        return F.struct(
-            F.least(*ends).alias("low"), F.greatest(*ends).alias("high"), side.alias("side")
-        )
-
-    tiles = F.transform(F.sequence(F.lit(0).cast("long"), other_sides - 1), tile)
-    return (
-        lookup(present, counts, ["meeting"], ["text_id"], "inner")
-        .groupBy("text_id", "copies")
-        .agg(F.flatten(F.collect_list(tiles)).alias("tiles"))
-    )
-
-
 def _keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), *columns
@@ -215,27 +121,32 @@ def _signed_rows(docs: DataFrame, forest: Forest, width: int) -> DataFrame:
     )
 
 
+def _candidates(docs: DataFrame, texts: DataFrame, forest: Forest, width: int) -> DataFrame:
+    """The texts that have company in the forest, with their meetings and their shingle sets."""
+    described = texts.select("text_id", *ROW_KEY, "size", "copies", "first")
+    meeting = _meetings(shared_nodes(texts, forest)).join(described, "text_id")
+    meeting = materialize(meeting, "meetings")
+    wanted = meeting.select(*ROW_KEY, "text_id")
+    fetched = (
+        attach(_keyed(docs, "text"), wanted, ROW_KEY, "text_hash", "inner")
+        .select("text_id", "text")
+        .dropDuplicates(["text_id"])
+        .join(meeting.drop(*ROW_KEY), "text_id")
+    )
+    schema = fetched.drop("text").schema.add("shingles", "binary")
+    return materialize(fetched.mapInArrow(partial(_shingle, width), schema), "candidates")
+
+
 def _classified_rows(docs: DataFrame, forest: Forest, width: int, side_shingles: int) -> DataFrame:
     """The key of every row, its ``n_links``, and the ``first`` row of its class."""
     limit_batches(docs.sparkSession)
     rows = _signed_rows(docs, forest, width)
     texts = rows.where((F.col("row_id") == F.col("text_id")) & (F.col("size") > 0))
-    described = texts.select("text_id", *ROW_KEY, "size", "copies", "first")
-    meetings = _meetings(shared_nodes(texts, forest))
-    candidates = materialize(meetings.join(described, "text_id"), "candidates")
-
-    wanted = candidates.select(*ROW_KEY, "text_id")
-    sets = (
-        attach(_keyed(docs, "text"), wanted, ROW_KEY, "text_hash", "inner")
-        .select("text_id", "text")
-        .mapInArrow(partial(_shingle, width), "text_id long, shingles binary")
-    )
+    candidates = _candidates(docs, texts, forest, width)
     reports = (
-        sets.join(_seats(candidates, side_shingles).hint("shuffle_hash"), "text_id")
-        .select("text_id", "copies", "shingles", F.inline("tiles"))
-        .repartition("low", "high")
-        .sortWithinPartitions("low", "high")
-        .mapInArrow(partial(_verify, forest.threshold), "text_id long, links long, anchor long")
+        verify_meetings(candidates.drop("first"), forest.threshold, side_shingles)
+        .groupBy("text_id", "anchor")
+        .agg(F.sum("links").alias("links"))
     )
     reports = materialize(reports, "links")
 
@@ -244,12 +155,12 @@ def _classified_rows(docs: DataFrame, forest: Forest, width: int, side_shingles:
     linked = (
         reports.groupBy("text_id")
         .agg(F.sum("links").alias("links"))
-        .join(components.select(F.col("node").cast("long").alias("text_id"), "component"), "text_id")
+        .join(components.selectExpr("bigint(node) AS text_id", "component"), "text_id")
         .join(candidates.select("text_id", "first"), "text_id")
     )
     linked = materialize(linked, "linked")
     eldest = linked.groupBy("component").agg(F.min("first").alias("eldest"))
-    classes = lookup(linked, eldest, ["component"], ["text_id"]).select("text_id", "links", "eldest")
+    classes = lookup(linked, eldest, ["component"], ["text_id"]).drop("component", "first")
     return attach(rows, classes, ["text_id"], "row_id").select(
         *ROW_KEY,
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),

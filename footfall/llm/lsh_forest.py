@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from footfall.llm import shingles
 from footfall.sources.folders import materialize
 
-# A path is the tree's number and then a label per MinHash, each of this type.
+# A path has a label of this type per MinHash. The tree's number follows the first label, so that
+# every tree is spread evenly over the sort.
 LABEL = np.dtype(">u2")
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Finds the share ``recall`` of the pairs with a Jaccard similarity of ``threshold`` or more."""
+    """Finds the share ``recall`` of the pairs whose Jaccard similarity reaches ``threshold``."""
 
     threshold: float = 0.8
     recall: float = 0.99999
@@ -95,7 +96,7 @@ def _prune(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in filter(len, batches):
         prefixes = _labels(batch["path"], 1 + forest.depth)[:, : 1 + forest.safe_prefix]
         joined = (prefixes[1:] == prefixes[:-1]).all(axis=1)
-        later = np.flatnonzero(joined & (prefixes[1:, 0] == 0)) + 1
+        later = np.flatnonzero(joined & (prefixes[1:, 1] == 0)) + 1
         agreement = np.zeros(len(batch), np.int64)
         if len(later):
             own, other = (
@@ -116,9 +117,11 @@ def shared_nodes(texts: DataFrame, forest: Forest) -> DataFrame:
     width = forest.depth * LABEL.itemsize
     tree = F.col("tree")
     number = F.unhex(F.lpad(F.hex(tree), 2 * LABEL.itemsize, "0"))
-    paths = texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1)))).select(
+    labels = F.substring("signature", tree * width + 1, width)
+    trees = F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1)))
+    paths = texts.withColumn("tree", trees).select(
         "text_id",
-        F.concat(number, F.substring("signature", tree * width + 1, width)).alias("path"),
+        F.overlay(labels, number, LABEL.itemsize + 1, 0).alias("path"),
         F.when(tree == 0, F.col("signature")).alias("signature"),
     )
     tries = paths.repartitionByRange("path", "text_id").sortWithinPartitions("path", "text_id")

@@ -8,10 +8,11 @@ from random import Random
 import numpy as np
 import pytest
 
-from footfall.llm import columns
-from footfall.llm.jaccard_join import drop_near_duplicates, overlaps, similarity_classes
+from footfall.llm import columns, verification
+from footfall.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from footfall.llm.lsh_forest import LABEL, Forest
 from footfall.llm.shingles import mix
+from footfall.llm.verification import overlaps, verify_meetings
 from footfall.session import setting
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, docs_of, edited, prose, windows, with_clashes, words_of
@@ -86,6 +87,18 @@ def test_no_rows(spark):
 def test_overlaps_across_several_matrices():
     sets = [np.arange(start, start + 3_000, dtype=np.uint64) for start in (0, 1, 2_500, 9_000)]
     assert overlaps(sets, [0, 3], [1, 2]).tolist() == [[2_999, 500], [0, 0]]
+    assert overlaps([sets[0][:0]] * 2, [0], [1]).tolist() == [[0]]
+
+
+def test_a_tight_family_is_linked_without_a_single_comparison(spark, monkeypatch):
+    monkeypatch.setattr(verification, "_compare", None)
+    sets = ([*range(n % 5, 100), 1_000 + n] for n in range(5_000))
+    rows = [
+        (n, 2, len(own), np.array(own, np.uint64).tobytes(), 7, [7]) for n, own in enumerate(sets)
+    ]
+    schema = "text_id long, copies long, size long, shingles binary, home long, meets array<long>"
+    reports = verify_meetings(spark.createDataFrame(rows, schema), threshold=0.8)
+    assert_rows(reports, [(n, 2 * 4_999, 0) for n in range(5_000)])
 
 
 def test_prefixes_match_as_often_as_the_recall_assumes():
