@@ -97,7 +97,7 @@ def train_detector(
     """Fit a detector to texts with their true ``spans`` (``kind``, ``start``, ``end``).
 
     Spark makes the candidates and their features. At most ``max_candidates`` of them, chosen by a
-    hash of their text, come to the driver. Two thirds of the texts grow the trees. The others
+    hash of their text, are collected. Two thirds of the texts grow the trees. The others
     calibrate them, and set each kind's threshold as low as ``precision`` allows.
     """
     candidates = labelled.select("text", "spans", F.xxhash64("text").alias("key")).mapInArrow(

@@ -11,7 +11,7 @@ import regex
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "birth_date", "secret")
 
 # Every span of any kind needs one of these, so other texts need no closer look.
-TRIGGER = r"[0-9@]|[A-Z]{16}|[ (\[](?:dot|DOT)[ )\]]|[(\[](?:at|AT)[)\]]"
+TRIGGER = r"[0-9@]|[A-Z]{16}|[(\[](at|AT)[)\]]| (at|AT) [^ ]+(\.[a-z]|[ (\[]+(dot|DOT))"
 
 # Words that announce a value of each kind, and words that announce a harmless look-alike.
 CUES = {
@@ -82,7 +82,7 @@ _AT = r"(?: ?[(\[](?:at|AT)[)\]] ?| (?:at|AT|@) )"
 _DOT = r"(?: ?[(\[](?:dot|DOT)[)\]] ?| (?:dot|DOT) |\.)"
 LOOSE = {
     "email": rf"[\w.+-]++(*SKIP){_AT}[\w-]{{1,63}}(?:{_DOT}[a-z]{{2,24}}\b){{1,4}}",
-    "ip": r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])",
+    "ip": r"(?<![\w:])(?=[A-Fa-f:]{0,38}[0-9])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "birth_date": r"\b[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{1,4}\b",
     "secret": r"(?<![\w+/-])(?=[\w+/-]*?(?:[0-9]|[A-Z]{16}))[A-Za-z0-9_+/-]{16,}+={0,2}",

@@ -79,6 +79,15 @@ def test_certain_spans_equal_the_plain_patterns_and_always_stay(detector):
     assert {span[0] for spans in certain for span in spans} == set(pii_spans.CERTAIN)
 
 
+def test_a_text_without_a_trigger_has_no_span_and_no_candidate():
+    rng = Random(1)
+    parts = ["ab", "é", " ", ".", "-", ":", " at ", " AT ", "(at)", " dot ", "[DOT]", "ABCDEFGH"]
+    texts = ("".join(rng.choices(parts, k=7)) for _ in range(50_000))
+    for text in texts:
+        if not re.search(pii_spans.TRIGGER, text):
+            assert not [*pii_spans.certain_spans(text), *pii_spans.candidate_spans(text)], text
+
+
 def test_hand_written_texts_are_redacted_and_look_alikes_are_not(spark, detector):
     docs = docs_of(spark, enumerate([*PERSONAL, *HARMLESS]))
     assert_rows(pii.redact(docs, detector), list(enumerate([*PERSONAL.values(), *HARMLESS])))
