@@ -28,7 +28,7 @@ MAX_POINTS = 1 << 20
 
 def _numbers(values: Sequence[int]) -> Column:
     """A constant array, sent as one literal however long it is."""
-    return F.from_json(F.lit(str(list(values))), "array<long>")
+    return F.array_remove(F.split(F.lit(" ".join(map(str, values))), " "), "").cast("array<long>")
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class Ring:
 
     def arc(self, position: Column) -> Column:
         """The number of the first point at or after ``position``, by binary search."""
-        points = F.split(F.lit(",".join(map(str, self.points))), ",").cast("array<long>")
+        points = _numbers(self.points)
         steps = F.lit([1 << bit for bit in reversed(range(len(self.points).bit_length()))])
 
         def advance(passed: Column, step: Column) -> Column:
