@@ -1,13 +1,14 @@
-"""Best-fit packing of documents into sequences of fixed length, in bulk-synchronous rounds.
+"""Best-fit packing of documents into sequences of fixed length, in bulk-synchronous steps.
 
-A round sorts the waiting pieces and the open gaps into one line, longest first. Along that line a
+A step sorts the waiting pieces and the open gaps into one line, longest first. Along that line a
 gap is an opening bracket and a piece a closing one: the bracket that a piece closes is its
 successor, the tightest free gap that holds it. Pieces that want the same gap get it by rank, and
 the others get the next tightest. Brackets match where their nesting level is equal, so the sweep
-is a prefix sum and one shuffle by level. Then the gaps are updated, and the next round begins.
+is a prefix sum and one shuffle by level. Then the gaps are updated, and the next step begins.
 
-All rounds work on the whole corpus, not on parts of it. They number about ten to twenty at any
-size, and the driver sees only counts by length.
+The line is sorted in ranges, each one lane of one size. Tasks rank the rows within the ranges, and
+only the ranges' counts are collected, to tell each where it starts. Every step works on the whole
+corpus, and it takes about ten to twenty of them at any size.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ LANE_ROWS = 1_000_000
 MAX_LANES = 512
 
 # Sequences are opened for pieces of which a sequence holds up to this many times as many as of the
-# longest. A value nearer 1 follows sequential best-fit more closely, and takes more rounds.
+# longest. A value nearer 1 follows sequential best-fit more closely, and takes more steps.
 OPENING_BAND = 1.4
 
 
@@ -135,8 +136,8 @@ def _after(swept: DataFrame, shortest: int) -> DataFrame:
     return swept.where(waits).select("is_gap", "id", "size").unionByName(useful)
 
 
-def _rounds(line: DataFrame, capacity: int, lanes: int) -> Iterator[DataFrame]:
-    """Run rounds until no piece waits, and yield the pieces that each one placed."""
+def _steps(line: DataFrame, capacity: int, lanes: int) -> Iterator[DataFrame]:
+    """Run steps until no piece waits, and yield the pieces that each one placed."""
     spark, opened = line.sparkSession, 0
     lane = F.pmod("id", F.lit(lanes)).alias("lane")
     while True:
@@ -176,7 +177,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, lane_rows: int = LANE_ROWS) ->
     line = keyed.select(F.lit(False).alias("is_gap"), "id", "size")
     lanes = min(max(rows // lane_rows + 1, shuffle_width(pieces.sparkSession) // 8), MAX_LANES)
     nothing = keyed.limit(0).select("id", "size", F.col("id").alias("partner"))
-    placed = reduce(DataFrame.unionByName, _rounds(line, capacity, lanes), nothing)
+    placed = reduce(DataFrame.unionByName, _steps(line, capacity, lanes), nothing)
     end = F.sum("size").over(Window.partitionBy("partner").orderBy(F.desc("size"), "id"))
     places = placed.select("id", "partner", (end - F.col("size")).alias("offset"))
     row = F.col("row").withField("sequence_id", F.col("partner"))
