@@ -88,15 +88,18 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which takes in all of its bytes, eight at a time."""
-        lengths = self.ends - self.starts
-        eights = (lengths + 7) >> 3
-        place = ranges(0, eights) * 8
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        surplus = np.maximum(place + 8 - np.repeat(lengths, eights), 0).astype(np.uint64)
-        parts = eight_from[np.repeat(self.starts, eights) + place] << (surplus * 8)
-        parts = mix(parts ^ mix(place.astype(np.uint64)))
-        return mix(np.add.reduceat(parts, bounds_of(eights)[:-1]) + lengths.astype(np.uint64))
+        hashes = np.empty(len(self.starts), np.uint64)
+        for _, run in equal_runs(self.starts // RUN_BYTES):
+            starts, lengths = self.starts[run], self.ends[run] - self.starts[run]
+            eights = (lengths + 7) >> 3
+            place = ranges(0, eights) * 8
+            surplus = np.maximum(place + 8 - np.repeat(lengths, eights), 0).astype(np.uint64)
+            parts = eight_from[np.repeat(starts, eights) + place] << (surplus * 8)
+            parts = mix(parts ^ mix(place.astype(np.uint64)))
+            hashes[run] = np.add.reduceat(parts, bounds_of(eights)[:-1]) + lengths.astype(np.uint64)
+        return mix(hashes)
 
     def window_counts(self, width: int) -> np.ndarray:
         """How many windows of ``width`` consecutive words each text has."""
