@@ -58,14 +58,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet in the shared folder.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return the packing plan.
 
+    Each stage's result is stored as Parquet under its name, in ``output`` or else in scratch space.
     Further columns pass through the first four stages, and an empty table gives an empty result.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
+        path = f"{output}/{name}" if output else scratch_path(spark, name)
         with scratch_scope(spark):
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
@@ -75,9 +76,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the packing plan")
+    parser.add_argument("output", help="new folder for the result of each stage")
     arguments = parser.parse_args()
-    run(open_session(), arguments.data).write.parquet(arguments.output)
+    run(open_session(), arguments.data, arguments.output)
 
 
 if __name__ == "__main__":
