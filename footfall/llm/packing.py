@@ -14,6 +14,7 @@ corpus, and it takes about ten to twenty of them at any size.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
@@ -87,9 +88,18 @@ def sequences_to_open(pieces: pd.Series, gaps: pd.Series, capacity: int) -> int:
     return needed
 
 
-def _levels(census: pd.DataFrame, longest: int) -> pd.DataFrame:
+def _most_slots(census: pd.DataFrame, longest: int) -> int:
+    """The fewest slots per gap that give every piece one, or else as many as any gap can have."""
+    gaps, pieces = census[census["is_gap"]], census[~census["is_gap"]]
+    fits = gaps["size"] // longest
+    return bisect_left(
+        range(fits.max()), pieces["count"].sum(), key=lambda n: fits.clip(upper=n) @ gaps["count"]
+    )
+
+
+def _levels(census: pd.DataFrame, longest: int, most: int) -> pd.DataFrame:
     """Each range of the line, with its ``position`` and the nesting level ``before`` it."""
-    slots = np.where(census["is_gap"], np.maximum(census["size"] // longest, 1), 1)
+    slots = np.where(census["is_gap"], np.clip(census["size"] // longest, 1, most), 1)
     steps = census["count"] * np.where(census["is_gap"], slots, -1)
     ranges = steps.groupby([census["size"] // slots, census["is_gap"], census["lane"]]).sum()
     ranges = ranges.sort_index(ascending=False)
@@ -102,10 +112,12 @@ def sweep(line: DataFrame, census: pd.DataFrame) -> DataFrame:
 
     ``line`` has ``is_gap``, ``id``, ``size`` and ``lane``, and ``census`` counts its rows. A gap
     that holds several of the longest piece enters as that many equal slots, so short pieces fill
-    it in one round. Slots keep the size of their whole gap as ``room``.
+    it in one step. Slots keep the size of their whole gap as ``room``.
     """
     longest = int(census.loc[~census["is_gap"], "size"].max())
-    slots = F.when(F.col("is_gap"), F.greatest(F.floor(F.col("size") / longest), F.lit(1)))
+    most = max(_most_slots(census, longest), 1)
+    fits = F.least(F.floor(F.col("size") / longest), F.lit(most))
+    slots = F.when(F.col("is_gap") & (fits > 1), fits)
     slotted = line.withColumn("slots", slots.otherwise(1).cast("int")).select(
         "is_gap",
         "id",
@@ -114,7 +126,7 @@ def sweep(line: DataFrame, census: pd.DataFrame) -> DataFrame:
         F.explode(F.array_repeat(F.floor(F.col("size") / F.col("slots")), "slots")).alias("size"),
     )
     keys = ["size", "is_gap", "lane"]
-    levels = line.sparkSession.createDataFrame(pa.Table.from_pandas(_levels(census, longest)))
+    levels = line.sparkSession.createDataFrame(pa.Table.from_pandas(_levels(census, longest, most)))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("id"))
     level = F.col("before") + F.when(F.col("is_gap"), rank).otherwise(1 - rank)
     # Gaps and pieces alternate on a level, and each size passes a level at most once with each.

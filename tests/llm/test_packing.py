@@ -88,6 +88,14 @@ def test_a_sweep_gives_each_piece_the_tightest_gap_that_longer_ones_left(spark):
     assert_rows([(size, gaps[partner]) for size, partner in matches], expected)
 
 
+def test_a_few_crumbs_do_not_cut_every_gap_into_thousands_of_slots(spark):
+    line = spark.range(400).selectExpr(
+        "id < 100 is_gap", "id", "IF(id < 100, 2000, 1) size", "0 lane"
+    )
+    swept = sweep(line, line.groupBy("is_gap", "size", "lane").count().toPandas())
+    assert (swept.where("is_gap").count(), swept.dropna(subset="partner").count()) == (300, 300)
+
+
 LENGTHS = {
     "like prose": lambda rng: int(rng.lognormvariate(6.5, 1)) % 2048 + 1,
     "a hot length and crumbs": lambda rng: rng.choice([1_100, *[rng.randint(1, 12)] * 9]),
