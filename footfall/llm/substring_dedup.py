@@ -22,24 +22,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from footfall.llm import parcels
 from footfall.llm.columns import hash_range, texts_of
-from footfall.llm.shingles import Words, bounds_of, equal_runs, mix
+from footfall.llm.shingles import Words, bounds_of, mix
 
 NUMBER, BYTES = pa.int64(), pa.binary()
 SKETCHES = pa.schema({"slice": NUMBER, "block": NUMBER, "counters": BYTES})
 ESTIMATES = pa.schema({"block": NUMBER, "slice": NUMBER, "repeated": BYTES})
-CLAIMS = pa.schema(
-    {"bucket": NUMBER, "block": NUMBER}
-    | {"digests": BYTES, "doc_ids": BYTES, "starts": BYTES, "known_repeats": BYTES}
-)
+CLAIMS = pa.schema({"bucket": NUMBER, "block": NUMBER, "claims": BYTES, "known_repeats": BYTES})
 REPEATS = pa.schema({"block": NUMBER, "starts": BYTES})
 RESULT = pa.schema({"doc_id": NUMBER, "text": pa.string(), "n_words": NUMBER, "n_removed": NUMBER})
 
+START = np.dtype("<i4")
+CLAIM = np.dtype([("digest", "<i8", 2), ("doc_id", "<i8"), ("start", START)])
+
 # What a row counts towards the size of a block, besides its text.
 ROW_BYTES = 32
 
@@ -47,19 +47,8 @@ ROW_BYTES = 32
 BLOCKS_PER_GROUP = 2
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Ascending integers as compressed differences, stored byte plane by byte plane."""
-    steps = np.diff(numbers, prepend=0).astype("<i8")
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i8").cumsum()
-
-
-def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+def _from_block(docs: pa.Table, rows: int) -> pa.Array:
+    return pa.repeat(docs["block"][0], rows)
 
 
 def _in_order(docs: pa.Table) -> tuple[pa.Table, Words]:
@@ -98,28 +87,25 @@ class Passes:
         words = Words.of(docs["text"].combine_chunks())
         cells, counts = np.unique(self._cells(words), return_counts=True)
         slices, places = np.divmod(cells, self.slice_width)
-        counters, block = places * 2 + (counts > 1), docs["block"][0].as_py()
-        return _table([(n, block, _pack(counters[at])) for n, at in equal_runs(slices)], SKETCHES)
+        slices, sizes = np.unique(slices, return_counts=True)
+        counters = parcels.of_ascending(places * 2 + (counts > 1), sizes)
+        return pa.table([slices, _from_block(docs, len(slices)), counters], schema=SKETCHES)
 
     def merge(self, sketches: pa.Table) -> pa.Table:
         """Add up one slice of all sketches, and tell each block which of its counters reach two."""
-        parts = [_unpack(packed) for packed in sketches["counters"].to_pylist()]
-        totals = np.zeros(self.slice_width, np.uint8)
-        for part in parts:
-            totals[part >> 1] = np.minimum(totals[part >> 1] + 1 + (part & 1), 2)
-        repeated = [np.packbits(totals[part >> 1] > 1).tobytes() for part in parts]
+        counters, sizes = parcels.ascending_in(sketches["counters"])
+        totals = np.zeros(self.slice_width, np.uint32)
+        np.add.at(totals, counters >> 1, (1 + (counters & 1)).astype(np.uint32))
+        repeated = parcels.of_bits(totals[counters >> 1] > 1, sizes)
         return pa.table([sketches["block"], sketches["slice"], repeated], schema=ESTIMATES)
 
     def suspects(self, words: Words, estimates: pa.Table) -> np.ndarray:
         """The first words of the windows whose least merged counter is two."""
         cells, cell_of = np.unique(self._cells(words), return_inverse=True)
-        answers = dict(zip(estimates["slice"].to_pylist(), estimates["repeated"].to_pylist()))
-        repeated = np.zeros(len(cells), bool)
-        for number, at in equal_runs(cells // self.slice_width):
-            bits = np.frombuffer(answers[number], np.uint8)
-            repeated[at] = np.unpackbits(bits, count=at.stop - at.start)
+        _, sizes = np.unique(cells // self.slice_width, return_counts=True)
+        repeated = parcels.bits_in(estimates.sort_by("slice")["repeated"], sizes)
         in_every_row = repeated[cell_of].reshape(self.depth, -1).all(axis=0)
-        return words.window_starts(self.window)[in_every_row]
+        return words.window_starts(self.window)[in_every_row].astype(START)
 
     def _digests(self, words: Words, starts: np.ndarray) -> np.ndarray:
         """The 128-bit digests of some windows, each taken of its words joined by single spaces."""
@@ -141,41 +127,36 @@ class Passes:
         starts = self.suspects(words, estimates)
         digests = self._digests(words, starts)
         later = _later_copies(digests)
-        block, nothing = docs["block"][0].as_py(), _pack(starts[:0])
-        rows = [(block % self.buckets, block, b"", nothing, nothing, _pack(starts[later]))]
+        firsts = np.flatnonzero(~later)
+        firsts = firsts[np.argsort(digests[firsts, 0] % self.buckets, kind="stable")]
 
         ids = docs["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-        ids = ids[np.searchsorted(words.bounds, starts, "right") - 1]
-        buckets = digests[:, 0] % self.buckets
-        firsts = np.flatnonzero(~later)
-        firsts = firsts[np.argsort(buckets[firsts], kind="stable")]
-        for bucket, at in equal_runs(buckets[firsts]):
-            own = firsts[at]
-            claims = digests[own].tobytes(), _pack(ids[own]), _pack(starts[own])
-            rows.append((bucket, block, *claims, nothing))
-        return _table(rows, CLAIMS)
-
-    def settle(self, claims: pa.Table) -> pa.Table:
+        claims = np.empty(len(firsts), CLAIM)
+        claims["digest"], claims["start"] = digests[firsts], starts[firsts]
+        claims["doc_id"] = ids[np.searchsorted(words.bounds, starts[firsts], "right") - 1]
+        buckets, sizes = np.unique(digests[firsts, 0] % self.buckets, return_counts=True)
+        carrier = np.arange(len(buckets)) == docs["block"][0].as_py() % max(len(buckets), 1)
+        sent = parcels.of(claims, sizes), parcels.of(starts[later], carrier * later.sum())
+        return pa.table([buckets, _from_block(docs, len(buckets)), *sent], schema=CLAIMS)
+
+    def settle(self, bucket: pa.Table) -> pa.Table:
         """Group one bucket's windows. The earliest document keeps each; the others repeat it."""
-        rows = claims.sort_by("block").to_pylist()
-        digests = np.frombuffer(b"".join(row["digests"] for row in rows), "<i8").reshape(-1, 2)
-        ids = [_unpack(row["doc_ids"]) for row in rows]
-        by_id = np.argsort(np.concatenate(ids), kind="stable")
-        lost = np.empty(len(digests), bool)
-        lost[by_id] = _later_copies(digests[by_id])
-        repeats = []
-        for row, own in zip(rows, np.split(lost, np.cumsum([len(part) for part in ids]))):
-            starts = np.concatenate([_unpack(row["starts"])[own], _unpack(row["known_repeats"])])
-            repeats.append((row["block"], _pack(starts)))
-        return _table(repeats, REPEATS)
+        bucket = bucket.sort_by("block")
+        claims, sizes = parcels.contents(bucket["claims"], CLAIM)
+        by_id = np.argsort(claims["doc_id"], kind="stable")
+        lost = np.empty(len(claims), bool)
+        lost[by_id] = _later_copies(claims["digest"][by_id])
+        starts = parcels.of(claims["start"][lost], parcels.totals(lost, sizes))
+        repeats = ([bucket["block"], own] for own in (starts, bucket["known_repeats"]))
+        return pa.concat_tables(pa.table(columns, schema=REPEATS) for columns in repeats)
 
     def cut(self, docs: pa.Table, repeats: pa.Table) -> pa.Table:
         """Remove each word under a repeated window, with the white space that follows it."""
         docs, words = _in_order(docs)
         covering = np.zeros(len(words.starts) + 1, np.int32)
-        for starts in map(_unpack, repeats["starts"].to_pylist()):
-            covering[starts] += 1
-            covering[starts + self.window] -= 1
+        starts, _ = parcels.contents(repeats["starts"], START)
+        covering[starts] += 1
+        covering[starts + self.window] -= 1
         removed = np.flatnonzero(covering.cumsum() > 0)
 
         text_ends = words.offsets[1:] - 1

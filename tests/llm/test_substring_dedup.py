@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from footfall.llm import parcels
 from footfall.llm.shingles import Words
 from footfall.llm.substring_dedup import Passes, remove_repeated_passages
 from tests.compare import assert_rows
@@ -53,6 +57,17 @@ def test_texts_of_few_words_whose_windows_overlap_themselves(spark):
     assert_rows(cleaned(docs_of(spark, docs), window=3, block_bytes=2_000), brute_force(docs, 3))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 2**40), min_size=1).map(sorted)))
+def test_parcels_give_back_what_went_in(runs):
+    numbers, sizes = np.array(sum(runs, []), np.int64), np.array(list(map(len, runs)), np.int64)
+    column = pa.chunked_array([pa.array([b"skipped"]), parcels.of_ascending(numbers, sizes)])
+    found = parcels.ascending_in(pa.chunked_array([column.combine_chunks()[1:]]))
+    assert [part.tolist() for part in found] == [numbers.tolist(), sizes.tolist()]
+    odd = numbers % 2 == 1
+    assert (parcels.bits_in(pa.chunked_array([parcels.of_bits(odd, sizes)]), sizes) == odd).all()
+
+
 def test_merged_sketches_suspect_every_repeat_and_little_else():
     texts = [f"{prose(n, 3_000)} {prose(99, 100)}" for n in range(2)]
     blocks = [pa.table({"block": [n], "text": [text]}) for n, text in enumerate(texts)]
