@@ -2,9 +2,9 @@
 
 1. Documents with equal shingle sets become one *text*, so exact copies cost nothing more.
 2. An LSH forest puts similar texts under common nodes.
-3. Each text takes its largest node as its *home*. Wherever two homes meet under a node, their
-   texts are compared exactly, in tiles of bounded size. So every candidate pair is compared once,
-   however many trees propose it, and no tile depends on chains of other candidates.
+3. Each text gets a *home*: the largest node that it or a text beside it lies under. So a family
+   shares one. Wherever two homes meet under a node, their texts are compared exactly, in tiles of
+   bounded size. Every candidate pair is compared once, however many trees propose it.
 4. A tile reports per text only its number of links and one text that it is connected to. Pairs
    never become rows, and connected components turn these reports into classes.
 """
@@ -78,9 +78,15 @@ def _meetings(nodes: DataFrame) -> DataFrame:
     def with_node(rows: DataFrame, table: DataFrame) -> DataFrame:
         return lookup(rows, table, ["node"], ["text_id"], "inner", crowded)
 
-    sized = with_node(nodes, nodes.groupBy("node").count().where(F.col("count") > 1))
-    largest = F.max(F.struct("count", "node")).over(Window.partitionBy("text_id"))
-    homed = materialize(sized.select("text_id", "node", largest["node"].alias("home")), "homes")
+    def settled(rows: DataFrame, offers: DataFrame) -> DataFrame:
+        """Each text's nodes, with the largest ``home`` that any of them offers."""
+        best = F.max("home").over(Window.partitionBy("text_id"))
+        return materialize(with_node(rows.drop("home"), offers).withColumn("home", best), "homes")
+
+    sizes = nodes.groupBy("node").count().where(F.col("count") > 1)
+    homed = settled(nodes, sizes.select("node", F.struct("count", "node").alias("home")))
+    homed = settled(homed, homed.groupBy("node").agg(F.max("home").alias("home")))
+    homed = homed.withColumn("home", F.col("home.node"))
     homes = homed.groupBy("node").agg(F.collect_set("home").alias("homes"))
     meets = F.array_distinct(F.flatten(F.collect_list("homes")))
     return with_node(homed, homes).groupBy("text_id", "home").agg(meets.alias("meets"))

@@ -14,14 +14,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import shingles
 from footfall.sources.folders import materialize
 
-# A path has a label of this type per MinHash. The tree's number follows the first label, so that
-# every tree is spread evenly over the sort.
+# A path is the tree's number and then a label per MinHash, each of this type.
 LABEL = np.dtype(">u2")
 
 
@@ -53,10 +52,10 @@ class Forest:
     def prefix_for(self, neighbours: Mapping[int, int]) -> int:
         """Shorten the prefix until the pairs of a corpus are expected to be recalled.
 
-        ``neighbours`` counts the adjacent texts that share the safe prefix in one tree, by how
-        many of all their labels agree. Each stands for as many pairs as one tree shows one of, and
-        is taken to be two standard errors less alike than it looks. One more pair is assumed on
-        the threshold, so that little evidence never justifies a long prefix.
+        ``neighbours`` counts the adjacent texts under one tree's worth of nodes at the safe
+        prefix, by how many of all their labels agree. A pair weighs the more, the less likely it
+        was to show up there, and is taken to be two standard errors less alike than it looks. One
+        more pair is assumed on the threshold, so little evidence never justifies a long prefix.
         """
         labels = self.trees * self.depth
         seen = np.array([self.threshold * labels, *neighbours]) / labels
@@ -96,7 +95,7 @@ def _prune(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in filter(len, batches):
         prefixes = _labels(batch["path"], 1 + forest.depth)[:, : 1 + forest.safe_prefix]
         joined = (prefixes[1:] == prefixes[:-1]).all(axis=1)
-        later = np.flatnonzero(joined & (prefixes[1:, 1] == 0)) + 1
+        later = np.flatnonzero(joined & np.asarray(batch["signature"].is_valid())[1:]) + 1
         agreement = np.zeros(len(batch), np.int64)
         if len(later):
             own, other = (
@@ -119,10 +118,16 @@ def shared_nodes(texts: DataFrame, forest: Forest) -> DataFrame:
     number = F.unhex(F.lpad(F.hex(tree), 2 * LABEL.itemsize, "0"))
     labels = F.substring("signature", tree * width + 1, width)
     trees = F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1)))
-    paths = texts.withColumn("tree", trees).select(
-        "text_id",
-        F.overlay(labels, number, LABEL.itemsize + 1, 0).alias("path"),
-        F.when(tree == 0, F.col("signature")).alias("signature"),
+
+    def node(prefix: int) -> Column:
+        return F.xxhash64(F.substring("path", 1, (1 + prefix) * LABEL.itemsize))
+
+    # Signatures travel along under as many nodes as one tree has, to show how alike neighbours are.
+    is_gauged = F.pmod(node(forest.safe_prefix), F.lit(forest.trees)) == 0
+    paths = (
+        texts.withColumn("tree", trees)
+        .withColumn("path", F.concat(number, labels))
+        .select("text_id", "path", F.when(is_gauged, F.col("signature")).alias("signature"))
     )
     tries = paths.repartitionByRange("path", "text_id").sortWithinPartitions("path", "text_id")
     leaves = tries.mapInArrow(partial(_prune, forest), "text_id long, path binary, agreement long")
@@ -130,5 +135,4 @@ def shared_nodes(texts: DataFrame, forest: Forest) -> DataFrame:
 
     neighbours = leaves.where(F.col("agreement") > 0).groupBy("agreement").count()
     prefix = forest.prefix_for(dict(neighbours.collect()))
-    node = F.xxhash64(F.substring("path", 1, (1 + prefix) * LABEL.itemsize))
-    return leaves.select("text_id", node.alias("node"))
+    return leaves.select("text_id", node(prefix).alias("node"))

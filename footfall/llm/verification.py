@@ -194,7 +194,7 @@ def verify_meetings(
     if large.isEmpty():
         return compared(seats)
 
-    near = materialize(_against_consensus(large, threshold), "differences")
+    near = materialize(_against_consensus(materialize(large, "families"), threshold), "differences")
     near, own, opposite = _with_parties(near, side_shingles), F.col("own"), F.col("opposite")
     # A party's rim sides come first, so that the core can face just those.
     draw = F.xxhash64("text_id")
