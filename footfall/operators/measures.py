@@ -23,7 +23,7 @@ from footfall.functions.events import FIRST_VISIT_EVENTS, blank_as_null, named
 from footfall.functions.numbers import money
 from footfall.functions.rows import each_of, stack
 from footfall.operators.sessions import event_parts, sessions_from_parts
-from footfall.operators.star import Model, star_join
+from footfall.operators.star import Model, day_span, star_join
 from footfall.sources.model_schema import CHANNEL_COLUMN
 
 # Short names that reports use for columns of the model. Other columns go by their own name.
@@ -106,13 +106,15 @@ def _counted_sessions(
 class Facts:
     """Events and sessions under the same attribute names, cut down to what the measures count.
 
-    ``timeline`` has the sessions and, with null counts, enough other rows to reach back to the
-    first day with any event. It is known only as long as the facts are whole.
+    As long as they are whole, facts also know two shortcuts to the days with data. ``stored_days``
+    is the partition column of a stored fact. ``timeline`` has the sessions and, with null counts,
+    the events outside any, so that the pass that forms the sessions sees every day.
     """
 
     events: DataFrame
     sessions: DataFrame
     timeline: DataFrame | None = None
+    stored_days: DataFrame | None = None
 
     @classmethod
     def from_events(cls, events: DataFrame, attributes: Sequence[str] = ()) -> Facts:
@@ -131,8 +133,11 @@ class Facts:
         columns = _columns_of(attributes)
         events = _counted_events(star_join(model, "fact_events", columns), attributes)
         sessions = _counted_sessions(star_join(model, "fact_sessions", columns), attributes)
-        first_day = model["fact_events"].agg(F.min("date_key").alias("date_key"))
-        return cls(events, sessions, stack([sessions, first_day]))
+        return cls(events, sessions, stored_days=model["fact_events"].select("date_key"))
+
+    def history(self) -> DayRange | None:
+        """The days from the first to the last event, or None if no event has a date."""
+        return day_span(self.events if self.stored_days is None else self.stored_days)
 
     def during(self, days: DayRange | None) -> Facts:
         """Keep the events and sessions of some days; none without days.

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import DayRange, bounds, day_literal
 from footfall.functions.numbers import or_zero, relative_change
-from footfall.functions.rows import stack
 from footfall.functions.selection import Selection
 from footfall.operators.measures import KPIS, SESSION_COUNTS, Facts, each_kpi, measures
 from footfall.operators.star import day_span
@@ -73,24 +72,23 @@ class Scope:
         That day and the first day with data ignore all filters. Finding them means forming every
         session, so their daily counts are stored on the way and the reports reuse those.
         """
-        sessions, timeline, day = facts.sessions, facts.timeline, F.col("date_key")
-        if selection.days:
-            history = day_span(facts.events)
-            period = Period(selection.days, history and history.start)
-        else:
-            if timeline is None:
-                timeline = stack([sessions, facts.events.select(day)])
+        sessions, days, first = facts.sessions, selection.days, None
+        if days is None:
+            timeline = sessions if facts.timeline is None else facts.timeline
             grain = [name for name in sessions.columns if name not in SESSION_COUNTS]
             daily = materialize(Facts(facts.events, timeline).sessions_by(*grain), "daily-sessions")
-            visited = F.col("sessions").isNotNull()
+            day, visited = F.col("date_key"), F.col("sessions").isNotNull()
             first, last = daily.agg(F.min(day), F.max(F.when(visited, day))).first()
             sessions = daily.where(visited)
-            period = Period(last and DayRange.ending(last, DEFAULT_PERIOD_DAYS), first)
+            days = last and DayRange.ending(last, DEFAULT_PERIOD_DAYS)
+        if selection.days or facts.timeline is None:
+            history = facts.history()
+            first = history and history.start
 
         selected = Facts(facts.events, sessions)
         for condition in selection.conditions().values():
             selected = selected.where(condition)
-        return cls(selected, period)
+        return cls(selected, Period(days, first))
 
     def current(self) -> Facts:
         """The facts of the period alone."""

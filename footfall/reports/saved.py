@@ -32,7 +32,7 @@ class SavedScopes:
         Each selection is unrolled into its days, cut to those with data. Matching ranges is then an
         equi-join on the day, with facts that are already reduced to one row per user and day.
         """
-        first_day, last_day = bounds(day_span(facts.events))
+        first_day, last_day = bounds(facts.history())
         start, end = F.col("start_date"), F.col("end_date")
         valid = (
             selections.where(start <= end)

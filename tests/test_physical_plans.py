@@ -17,9 +17,10 @@ from footfall.operators.periods import Scope, period_measures
 from footfall.operators.star import list_views
 from footfall.plans.refresh import refresh_window
 from footfall.quality.export_checks import offending_rows
+from footfall.reports.saved import FILTERS, SavedScopes
 from footfall.session import setting
 from footfall.sources import inputs
-from tests.events import days, export_of, shopping_visit
+from tests.events import days, event, export_of, jan
 
 QUERIES = named_queries()
 
@@ -110,8 +111,15 @@ def test_wide_steps_generate_no_method_too_long_to_compile(spark, data_dir, step
 
 
 def test_a_report_on_the_stored_model_reads_only_its_days(spark, data_dir, warehouse):
-    model = refresh_window(export_of(spark, shopping_visit()), warehouse, days(5, 5))
-    scope = Scope.of(Facts.from_model(model, ["source"]), Selection(days(5, 6)))
-    scans = re.findall("FileScan.*/fact_.*", plan_of(period_measures(scope, "source")))
-    assert len(scans) == 2
-    assert all(re.search(r"PartitionFilters: \[[^]]*>= 2021-01-03", scan) for scan in scans)
+    model = refresh_window(export_of(spark, [event(day=1), event()]), warehouse, days(1, 5))
+    facts = Facts.from_model(model, ["source", *FILTERS])
+    selections = [(1, jan(5), jan(6), None, None)]
+    saved = spark.createDataFrame(selections, inputs.DECLARED_SCHEMAS["report_selections"])
+    tables = (
+        period_measures(Scope.of(facts, Selection(days(5, 6))), "source"),
+        SavedScopes.of(facts, saved, "source").period_measures("source"),
+    )
+    for table in tables:
+        scans = re.findall("FileScan.*/fact_.*", plan_of(table))
+        assert len(scans) == 2
+        assert all(re.search(r"PartitionFilters: \[[^]]*>= 2021-01-03", scan) for scan in scans)

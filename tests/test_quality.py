@@ -120,9 +120,7 @@ def test_the_checks_after_a_backfill_run_as_plain_sql_in_a_new_session(spark, mo
         "SELECT event_id FROM fact_events GROUP BY event_id HAVING count(*) > 1": [],
         "SELECT count(*), count(DISTINCT device_key) FROM dim_device": [(2, 2)],
         "SELECT count(*) FROM fact_events ANTI JOIN dim_geo USING (geo_key)": [(0,)],
-        "SELECT platform, count(*), count(app_info_key) FROM fact_events GROUP BY 1": [
-            (None, 8, 0)
-        ],
+        "SELECT count(*), count(app_info_key) FROM fact_events GROUP BY platform": [(8, 0)],
     }
     for statement, expected in checks.items():
         assert_rows(session.sql(statement), expected)

@@ -167,7 +167,7 @@ def test_the_page_follows_its_filters_but_availability_does_not(spark):
 
 def test_the_first_day_with_data_may_have_no_visit_and_the_last_visit_ends_the_period(spark):
     rows = [event(day=1, session=None), event(day=28), event(day=29), event(day=31, session=None)]
-    for facts in (facts_of(spark, rows), facts_of(spark, rows).transform(lambda rows: rows)):
+    for facts in (facts_of(spark, rows), Facts.from_model(model_of(spark, rows))):
         scope = Scope.of(facts)
         assert scope.period == Period(days(15, 28), first_data_date=jan(1))
         assert_rows(scope.facts.sessions.select("date_key", "sessions"), [(jan(28), 1)])
@@ -193,10 +193,8 @@ def test_the_quadrant_s_axes_and_benchmark_include_sources_below_the_cut(spark):
     shared = (100 / 3 / (1.15 * 0.4), 100 * 0.3 / 1.15, *benchmark)
     assert_rows(verdicts.benchmark(table), [benchmark])
     assert_rows(
-        verdicts.quadrant(table, n=1), [
-            ("a", 1, 87.0, 21.7, *shared),
-            (None, 1, 87.0, 0.0, *shared),
-        ]
+        verdicts.quadrant(table, n=1),
+        [("a", 1, 87.0, 21.7, *shared), (None, 1, 87.0, 0.0, *shared)],
     )
 
 
