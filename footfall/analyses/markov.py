@@ -1,21 +1,24 @@
 """How much purchases depend on each medium, by removing it from a Markov chain of journeys.
 
 Removing a medium loses the chance of ever reaching it, times the chance of buying from there.
-Both follow from expected numbers of visits, so the chain is solved once and not once per medium.
-
-Matrices are DataFrames of ``origin``, ``target`` and ``weight``. Only the block of the busiest
-mediums, whose size is fixed, is inverted locally. Any further ones are folded into it by joins.
+Both follow from one row of the inverse of a sparse matrix of moves. Tasks solve for those rows, a
+block of mediums each. They see the moves as counts per pair of mediums, which do not grow with the
+traffic, and no pair that never occurred is ever formed.
 """
 
 from __future__ import annotations
 
+import math
+from collections import deque
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analyses.attribution import PURCHASE, TOUCH, touched_by
 from footfall.functions.events import named
-from footfall.functions.numbers import or_zero, ratio
+from footfall.functions.numbers import ratio
 from footfall.functions.rows import each_of
 from footfall.operators.skew import accumulate
 from footfall.sources.folders import materialize
@@ -23,8 +26,11 @@ from footfall.sources.folders import materialize
 # No medium is empty. So as an origin this is a journey's start, and as a target its purchase.
 OUTSIDE = ""
 
-# How many mediums the dense block holds.
-DENSE_MEDIUMS = 500
+BLOCK_MEDIUMS = 64
+
+# The solver stops below this residual, and keeps each new direction apart from so many before it.
+TOLERANCE = 1e-14
+KEPT_DIRECTIONS = 20
 
 
 def journey_moves(events: DataFrame) -> DataFrame:
@@ -60,81 +66,68 @@ def journey_moves(events: DataFrame) -> DataFrame:
     )
 
 
-def _summed(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("origin", "target").agg(F.sum("weight").alias("weight"))
-
-
-def _product(left: DataFrame, right: DataFrame) -> DataFrame:
-    paths = left.toDF("origin", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return _summed(paths.withColumn("weight", F.col("first") * F.col("second")))
-
-
-def _through_rare(steps: DataFrame, dense: list[str]) -> DataFrame:
-    """Expected arrivals from each origin at each target, passing no ``dense`` medium on the way.
-
-    Each pass doubles the length of the paths covered, until longer ones weigh nothing in a double.
-    """
-    arrivals, unfinished = steps, steps.where(~F.col("target").isin(OUTSIDE, *dense))
-    while not unfinished.where(F.col("weight") > float(np.finfo(float).eps)).isEmpty():
-        longer = _product(unfinished, arrivals)
-        arrivals = materialize(_summed(arrivals.union(longer)), "arrivals")
-        unfinished = materialize(_product(unfinished, unfinished), "unfinished")
-    return arrivals
-
-
-def _dense_visits(arrivals: DataFrame, dense: list[str]) -> DataFrame:
-    """Expected visits from each ``dense`` medium to each other: the chain's fundamental matrix."""
-    block = arrivals.where(F.col("origin").isin(dense) & F.col("target").isin(dense)).toPandas()
-    square = block.pivot(index="origin", columns="target", values="weight")
-    square = square.reindex(index=dense, columns=dense).fillna(0.0)
-    square[:] = np.linalg.inv(np.eye(len(dense)) - square.to_numpy(float))
-    return arrivals.sparkSession.createDataFrame(square.stack().reset_index(), arrivals.schema)
-
-
-def _purchases_and_returns(steps: DataFrame, dense: list[str]) -> DataFrame:
-    """Per ``medium``, the chance of buying after it and the expected number of returns to it."""
-    arrivals = _through_rare(steps, dense)
-    onward = _product(_dense_visits(arrivals, dense), arrivals).toDF("target", "goal", "onward")
-    goal = F.col("goal")
-    reached = F.col("weight") * (or_zero("onward") + (F.col("target") == goal).cast("int"))
-
-    def expected(is_goal: Column) -> Column:
-        return F.sum(F.when(is_goal, reached))
-
-    return (
-        arrivals.where(F.col("origin") != OUTSIDE)
-        .withColumn("goal", F.explode(F.array("origin", F.lit(OUTSIDE))))
-        .join(onward, ["target", "goal"], "left")
-        .groupBy(F.col("origin").alias("medium"))
-        .agg(expected(goal == OUTSIDE).alias("buys"), expected(goal != OUTSIDE).alias("returns"))
-    )
-
-
-def markov_attribution(events: DataFrame, dense_mediums: int = DENSE_MEDIUMS) -> DataFrame:
+def _lost_purchases(moves: DataFrame, blocks: int) -> DataFrame:
+    """Per ``medium``, its ``touches`` and the expected number of purchases ``lost`` without it."""
+
+    # Both are defined here so that they are shipped by value and executors need not install this.
+    def solve(apply, residual: np.ndarray) -> np.ndarray:
+        """Solve for all columns at once by the method of generalized conjugate residuals.
+
+        It converges because no medium is entered or left more often than it is touched.
+        """
+        solution, earlier = np.zeros_like(residual), deque(maxlen=KEPT_DIRECTIONS)
+        while (unsolved := np.abs(residual).max(axis=0) > TOLERANCE).any():
+            direction, image = residual, apply(residual)
+            for old_direction, old_image in earlier:
+                overlap = (image * old_image).sum(axis=0)
+                direction, image = direction - overlap * old_direction, image - overlap * old_image
+            length = np.where(unsolved, np.linalg.norm(image, axis=0), np.inf)
+            direction, image = direction / length, image / length
+            earlier.append((direction, image))
+            step = (residual * image).sum(axis=0)
+            solution, residual = solution + step * direction, residual - step * image
+        return solution
+
+    def solve_block(counts: pd.DataFrame) -> pd.DataFrame:
+        touches = counts[counts.target != OUTSIDE].groupby("target").moves.sum()
+        bought = counts[counts.target == OUTSIDE].set_index("origin").moves
+        inner = counts[(counts.origin != OUTSIDE) & (counts.target != OUTSIDE)]
+        origins, targets = map(touches.index.get_indexer, (inner.origin, inner.target))
+        scale = np.sqrt(touches.to_numpy())[:, None]
+        weights = inner.moves.to_numpy()[:, None] / scale[origins] / scale[targets]
+
+        def apply(vectors: np.ndarray) -> np.ndarray:
+            result = vectors.copy()
+            np.subtract.at(result, targets, weights * vectors[origins])
+            return result
+
+        own = np.arange(counts.block.iloc[0], len(touches), blocks)
+        visits = solve(apply, (np.arange(len(touches))[:, None] == own).astype(float)) / scale
+        purchases = bought.reindex(touches.index, fill_value=0).to_numpy() @ visits
+        lost = purchases / visits[own].diagonal()
+        return pd.DataFrame(
+            {"medium": touches.index[own], "touches": touches.array[own], "lost": lost}
+        )
+
+    copied = moves.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    by_block = copied.repartition(blocks, "block").groupBy("block")
+    return by_block.applyInPandas(solve_block, "medium string, touches long, lost double")
+
+
+def markov_attribution(events: DataFrame, block_mediums: int = BLOCK_MEDIUMS) -> DataFrame:
     """Per medium, the chance of a purchase with and without it, and the share that is lost.
 
     A chain fitted to complete journeys repeats their averages: it buys as often as they do, and
-    visits each medium as often. ``dense_mediums`` changes the work but not the result.
+    visits each medium as often. ``block_mediums`` sets the size of a task and not the result.
     """
     moves = materialize(journey_moves(events), "moves")
-    journeys, buyers = moves.agg(
-        *(F.sum(F.when(F.col(end) == OUTSIDE, F.col("moves"))) for end in ("origin", "target"))
+    journeys, buyers, mediums = moves.agg(
+        *(F.sum(F.when(F.col(end) == OUTSIDE, F.col("moves"))) for end in ("origin", "target")),
+        F.count_distinct(F.nullif("target", F.lit(OUTSIDE))),
     ).first()
-    mediums = (
-        moves.where(F.col("target") != OUTSIDE)
-        .groupBy(F.col("target").alias("medium"))
-        .agg(F.sum("moves").alias("touches"))
-    )
-    dense = [row.medium for row in mediums.orderBy(F.desc("touches")).take(dense_mediums)]
-    steps = moves.join(mediums, F.col("origin") == F.col("medium")).select(
-        "origin", "target", ratio("moves", "touches").alias("weight")
-    )
-    outlook = _purchases_and_returns(materialize(steps, "steps"), dense)
-
     base_chance = ratio(F.lit(buyers or 0), F.lit(journeys))
-    ever_reached = ratio("touches", F.lit(journeys)) / (1 + or_zero("returns"))
-    chance_without = F.greatest(base_chance - ever_reached * or_zero("buys"), F.lit(0.0))
-    return mediums.join(outlook, "medium", "left").select(
+    chance_without = F.greatest(base_chance - ratio("lost", F.lit(journeys)), F.lit(0.0))
+    return _lost_purchases(moves, math.ceil(mediums / block_mediums) or 1).select(
         "medium",
         "touches",
         base_chance.alias("base_chance"),

@@ -124,8 +124,8 @@ def chance_of_buying(journeys: list[list], removed: str | None = None) -> float:
     return chances["Start"]
 
 
-@pytest.mark.parametrize(("sliced", "dense_mediums"), [(False, 500), (True, 2)])
-def test_markov_attribution_equals_walking_the_chain(spark, request, sliced, dense_mediums):
+@pytest.mark.parametrize(("sliced", "block_mediums"), [(False, 500), (True, 2)])
+def test_markov_attribution_equals_walking_the_chain(spark, request, sliced, block_mediums):
     if sliced:
         request.getfixturevalue("crowded")
     rows = odd_events(seed=6, count=2_000, shards=list(days(1, 9)))
@@ -137,7 +137,7 @@ def test_markov_attribution_equals_walking_the_chain(spark, request, sliced, den
     without = {medium: chance_of_buying(journeys, medium) for medium in touches}
     expected = [(m, touches[m], base, without[m], 1 - without[m] / base) for m in touches]
     assert 0 < base < 1
-    assert_rows(markov.markov_attribution(events_of(spark, rows), dense_mediums), expected)
+    assert_rows(markov.markov_attribution(events_of(spark, rows), block_mediums), expected)
 
 
 def test_markov_attribution_of_thousands_of_mediums_equals_solving_each_removal(spark):
