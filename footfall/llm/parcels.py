@@ -53,11 +53,13 @@ def bits_in(parcels: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
 
 
 def of_ascending(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Parcels, none empty, of ascending numbers from 0: their differences, seven bits to a byte."""
-    steps, firsts = np.diff(numbers, prepend=0), bounds_of(sizes)[:-1]
+    """Parcels of 64-bit numbers as differences, seven bits to a byte: short if they ascend."""
+    steps, firsts = np.diff(numbers, prepend=0), bounds_of(sizes)[:-1][sizes > 0]
     steps[firsts] = numbers[firsts]
+    steps = steps.view(np.uint64)
     lengths = np.maximum(np.frexp(steps)[1] + 6, 7) // 7
-    data = (np.repeat(steps, lengths) >> 7 * ranges(0, lengths)).astype(np.uint8) | 0x80
+    shifts = (7 * ranges(0, lengths)).view(np.uint64)
+    data = (np.repeat(steps, lengths) >> shifts).astype(np.uint8) | 0x80
     data[bounds_of(lengths)[1:] - 1] &= 0x7F
     return of(data, totals(lengths, sizes))
 

@@ -33,13 +33,13 @@ from footfall.llm.shingles import Words, bounds_of, mix
 NUMBER, BYTES = pa.int64(), pa.binary()
 SKETCHES = pa.schema({"slice": NUMBER, "block": NUMBER, "counters": BYTES})
 ESTIMATES = pa.schema({"block": NUMBER, "slice": NUMBER, "repeated": BYTES})
-CLAIMS = pa.schema({"bucket": NUMBER, "block": NUMBER, "claims": BYTES, "known_repeats": BYTES})
+CLAIMS = pa.schema(
+    {"bucket": NUMBER, "block": NUMBER}
+    | {"digests": BYTES, "doc_ids": BYTES, "starts": BYTES, "known_repeats": BYTES}
+)
 REPEATS = pa.schema({"block": NUMBER, "starts": BYTES})
 RESULT = pa.schema({"doc_id": NUMBER, "text": pa.string(), "n_words": NUMBER, "n_removed": NUMBER})
 
-START = np.dtype("<i4")
-CLAIM = np.dtype([("digest", "<i8", 2), ("doc_id", "<i8"), ("start", START)])
-
 # What a row counts towards the size of a block, besides its text.
 ROW_BYTES = 32
 
@@ -105,7 +105,7 @@ class Passes:
         _, sizes = np.unique(cells // self.slice_width, return_counts=True)
         repeated = parcels.bits_in(estimates.sort_by("slice")["repeated"], sizes)
         in_every_row = repeated[cell_of].reshape(self.depth, -1).all(axis=0)
-        return words.window_starts(self.window)[in_every_row].astype(START)
+        return words.window_starts(self.window)[in_every_row]
 
     def _digests(self, words: Words, starts: np.ndarray) -> np.ndarray:
         """The 128-bit digests of some windows, each taken of its words joined by single spaces."""
@@ -131,30 +131,34 @@ class Passes:
         firsts = firsts[np.argsort(digests[firsts, 0] % self.buckets, kind="stable")]
 
         ids = docs["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-        claims = np.empty(len(firsts), CLAIM)
-        claims["digest"], claims["start"] = digests[firsts], starts[firsts]
-        claims["doc_id"] = ids[np.searchsorted(words.bounds, starts[firsts], "right") - 1]
+        ids = ids[np.searchsorted(words.bounds, starts[firsts], "right") - 1]
         buckets, sizes = np.unique(digests[firsts, 0] % self.buckets, return_counts=True)
         carrier = np.arange(len(buckets)) == docs["block"][0].as_py() % max(len(buckets), 1)
-        sent = parcels.of(claims, sizes), parcels.of(starts[later], carrier * later.sum())
+        sent = (
+            parcels.of(digests[firsts], 2 * sizes),
+            parcels.of_ascending(ids, sizes),
+            parcels.of_ascending(starts[firsts], sizes),
+            parcels.of_ascending(starts[later], carrier * later.sum()),
+        )
         return pa.table([buckets, _from_block(docs, len(buckets)), *sent], schema=CLAIMS)
 
-    def settle(self, bucket: pa.Table) -> pa.Table:
+    def settle(self, claims: pa.Table) -> pa.Table:
         """Group one bucket's windows. The earliest document keeps each; the others repeat it."""
-        bucket = bucket.sort_by("block")
-        claims, sizes = parcels.contents(bucket["claims"], CLAIM)
-        by_id = np.argsort(claims["doc_id"], kind="stable")
-        lost = np.empty(len(claims), bool)
-        lost[by_id] = _later_copies(claims["digest"][by_id])
-        starts = parcels.of(claims["start"][lost], parcels.totals(lost, sizes))
-        repeats = ([bucket["block"], own] for own in (starts, bucket["known_repeats"]))
+        claims = claims.sort_by("block")
+        digests, _ = parcels.contents(claims["digests"], np.dtype("<i8"))
+        ids, sizes = parcels.ascending_in(claims["doc_ids"])
+        starts, _ = parcels.ascending_in(claims["starts"])
+        by_id, lost = np.argsort(ids, kind="stable"), np.empty(len(ids), bool)
+        lost[by_id] = _later_copies(digests.reshape(-1, 2)[by_id])
+        found = parcels.of_ascending(starts[lost], parcels.totals(lost, sizes))
+        repeats = ([claims["block"], own] for own in (found, claims["known_repeats"]))
         return pa.concat_tables(pa.table(columns, schema=REPEATS) for columns in repeats)
 
     def cut(self, docs: pa.Table, repeats: pa.Table) -> pa.Table:
         """Remove each word under a repeated window, with the white space that follows it."""
         docs, words = _in_order(docs)
         covering = np.zeros(len(words.starts) + 1, np.int32)
-        starts, _ = parcels.contents(repeats["starts"], START)
+        starts, _ = parcels.ascending_in(repeats["starts"])
         covering[starts] += 1
         covering[starts + self.window] -= 1
         removed = np.flatnonzero(covering.cumsum() > 0)

@@ -58,7 +58,7 @@ def test_texts_of_few_words_whose_windows_overlap_themselves(spark):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(0, 2**40), min_size=1).map(sorted)))
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1)).map(sorted)))
 def test_parcels_give_back_what_went_in(runs):
     numbers, sizes = np.array(sum(runs, []), np.int64), np.array(list(map(len, runs)), np.int64)
     column = pa.chunked_array([pa.array([b"skipped"]), parcels.of_ascending(numbers, sizes)])
