@@ -112,25 +112,34 @@ def expand_replies(
     def is_reply(number: Column) -> Column:
         return F.element_at("turns", number)["role"] == "assistant"
 
-    endings = F.filter(
+    def ending(number: Column, example: Column) -> Column:
+        return F.struct(example.alias("example"), number.alias("n_turns"))
+
+    def with_reply_length(end: Column) -> Column:
+        reply = template.escape(F.element_at("turns", end["n_turns"])["text"])
+        length = F.when(is_reply(end["n_turns"]), F.length(reply)).otherwise(0)
+        return end.withField("reply_length", length)
+
+    numbers = F.filter(
         F.sequence(F.lit(1), count), lambda n: is_reply(n) | (F.lit(keep_unanswered) & (n == count))
     )
+    # Every exploded row copies the conversation, so a lane picks its own examples beforehand.
+    own = F.filter(
+        F.transform(numbers, ending), lambda end: end["example"] % F.col("lanes") == F.col("lane")
+    )
     rendered = F.transform("turns", lambda turn: template.render(turn["role"], turn["text"]))
-    reply = template.escape(F.element_at("turns", n_turns)["text"])
     loss_end = F.length("text") - len(template.end)
-    loss_start = loss_end - F.when(is_reply(n_turns), F.length(reply)).otherwise(0)
     return (
         conversations.withColumn("rendered", rendered)
-        .select("*", F.posexplode(endings).alias("example", "n_turns"))
-        .where(F.col("example") % F.col("lanes") == F.col("lane"))
+        .select("conv_id", "rendered", F.inline(F.transform(own, with_reply_length)))
         .withColumn("text", F.array_join(F.slice("rendered", 1, n_turns), ""))
         .select(
             "conv_id",
             "example",
             "n_turns",
             "text",
-            loss_start.alias("loss_start"),
+            (loss_end - F.col("reply_length")).alias("loss_start"),
             loss_end.alias("loss_end"),
-            (n_turns == count).alias("is_whole"),
+            (n_turns == F.size("rendered")).alias("is_whole"),
         )
     )

@@ -56,6 +56,14 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark):
         assert examples.where(found != allowed).isEmpty()
 
 
+def test_the_lanes_of_a_long_conversation_give_each_example_once(spark):
+    turns = spark.range(3_000).selectExpr(
+        "1L AS conv_id", "id AS turn", "IF(id % 2 = 0, 'user', 'assistant') AS role", "hex(id) text"
+    )
+    examples = expand_replies(turns, PLAIN).select("example", "n_turns", PLAIN.trainable_text())
+    assert_rows(examples, [(n, 2 * n + 2, f"{2 * n + 1:X}") for n in range(1_500)])
+
+
 def test_no_rows_and_no_replies(spark):
     assert expand_replies(spark.createDataFrame([], TURNS), keep_unanswered=True).isEmpty()
     assert expand_replies(spark.createDataFrame([(1, 0, "user", "hello?")], TURNS)).isEmpty()
