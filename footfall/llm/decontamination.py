@@ -7,8 +7,8 @@ Containment then implies a known chance that one of the item's MinHashes is also
 document of any length and wherever the item's shingles lie in it. Pairs with enough agreeing
 MinHashes are verified by counting the item's shingles in the whole document.
 
-Documents are never shuffled. The benchmark is broadcast in blocks of bounded size, and the corpus
-is read once per block.
+The search shuffles no document. The benchmark is broadcast in blocks of bounded size, and the
+corpus is read once per block.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm import shingles
-from footfall.llm.columns import attach, texts_of
+from footfall.llm.columns import attach, limit_batches, texts_of
 
 LEAKS = pa.schema(
     {
@@ -46,6 +46,10 @@ SEGMENT_RATIO = 4
 # Bytes of index per item and MinHash: the value, the item's number and the table of presence.
 BYTES_PER_HASH = 40
 
+# The size of one block's index, enough for some 40,000 short items, and of the texts in one search.
+BLOCK_BYTES = 256 << 20
+SEARCH_BYTES = 4 * shingles.RUN_BYTES
+
 
 @dataclass(frozen=True)
 class Search:
@@ -174,15 +178,37 @@ def _item_blocks(benchmark: DataFrame, search: Search, block_bytes: int) -> Iter
     yield block
 
 
+def _shared_indexes(benchmark: DataFrame, search: Search, block_bytes: int) -> list[Broadcast]:
+    """The index of each block of the benchmark; there is one even without items."""
+    context = benchmark.sparkSession.sparkContext
+    blocks = _item_blocks(benchmark, search, block_bytes)
+    return [context.broadcast(cloudpickle.dumps(ItemIndex(block, search))) for block in blocks]
+
+
 def _search(index: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     items = cloudpickle.loads(index.value)
-    for docs in shingles.in_runs(batches, 4 * shingles.RUN_BYTES):
+    for docs in shingles.in_runs(batches, SEARCH_BYTES):
         rows = [dict(zip(LEAKS.names, leak)) for leak in items.leaks(docs)]
         yield pa.RecordBatch.from_pylist(rows, LEAKS)
 
 
+def _holds_item(index: Broadcast) -> Column:
+    """Whether the row's ``text`` contains an item of one block; never null."""
+
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        items = cloudpickle.loads(index.value)
+        for texts in batches:
+            holds = np.zeros(len(texts), bool)
+            numbered = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
+            for docs in shingles.in_runs([numbered], SEARCH_BYTES):
+                holds[[row for row, *_ in items.leaks(docs)]] = True
+            yield pa.array(holds)
+
+    return F.arrow_udf(judge, "boolean")("text")
+
+
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, search: Search = Search(), block_bytes: int = 256 << 20
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """One row per document and ``benchmark`` item (``item_id``, ``text``) that it contains.
 
@@ -191,19 +217,29 @@ def find_leaks(
     nothing. Each row of ``docs`` is reported by itself, also with a null or repeated id, while
     repeated benchmark rows count once. Other columns are ignored; an empty table gives no rows.
     """
-    context = docs.sparkSession.sparkContext
-    texts = texts_of(docs)
-    passes = []
-    for block in _item_blocks(benchmark, search, block_bytes):
-        index = context.broadcast(cloudpickle.dumps(ItemIndex(block, search)))
-        passes.append(texts.mapInArrow(partial(_search, index), from_arrow_schema(LEAKS)))
+    texts, schema = texts_of(docs), from_arrow_schema(LEAKS)
+    indexes = _shared_indexes(benchmark, search, block_bytes)
+    passes = (texts.mapInArrow(partial(_search, index), schema) for index in indexes)
     return reduce(DataFrame.unionByName, passes)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """``docs`` without the documents that hold an item. Rows with one id, or none, go together."""
-    leaked = find_leaks(docs, benchmark, search).select("doc_id").distinct()
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    return attach(rows, leaked, ["doc_id"], "text_hash", "left_anti").select("row.*")
+    """The rows of ``docs`` that hold no item, with all their columns unchanged.
+
+    A row is judged by its text alone, so a clean one stays even if it shares its id, or the lack
+    of one, with a row that goes. Null and empty texts stay, and no rows give no rows.
+
+    A benchmark of one block makes this a plain filter. A task holds one block at a time, so any
+    further ones are searched beforehand, and the texts that they find are removed by digest.
+    """
+    limit_batches(docs.sparkSession)
+    first, *further = _shared_indexes(benchmark, search, block_bytes)
+    if further:
+        digest = F.unhex(F.sha2("text", 256)).alias("digest")
+        found = (docs.where(_holds_item(index)).select(digest) for index in further)
+        leaked = reduce(DataFrame.unionByName, found).distinct()
+        rows = docs.select(F.struct("*").alias("row"), "doc_id", digest)
+        docs = attach(rows, leaked, ["digest"], "doc_id", "left_anti").select("row.*")
+    return docs.where(~_holds_item(first))

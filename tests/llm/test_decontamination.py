@@ -73,6 +73,24 @@ def test_odd_rows_and_columns(spark):
     assert_rows(drop_contaminated(table, benchmark), expected)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 28, 20_000], ids=["one block", "several blocks"])
+def test_a_clean_row_stays_although_it_shares_its_id_with_a_leak(spark, block_bytes):
+    corpus = [*leaking_corpus(), *enumerate(ODD_TEXTS, 1_000)]
+    leaking = {doc_id for doc_id, *_ in brute_force(corpus, ITEMS)}
+    rows = {number: (number % 2 or None, text) for number, text in corpus}
+    clean = [row for number, row in rows.items() if number not in leaking]
+    docs, expected = (with_clashes(docs_of(spark, own), "digest") for own in (rows.values(), clean))
+    kept = drop_contaminated(docs, docs_of(spark, ITEMS, "item_id"), block_bytes=block_bytes)
+    assert_rows(kept, expected)
+
+
+def test_dropping_takes_one_scan_and_no_shuffle(spark, tmp_path, capsys):
+    docs_of(spark, ITEMS).write.parquet(path := str(tmp_path / "docs"))
+    drop_contaminated(spark.read.parquet(path), docs_of(spark, ITEMS, "item_id")).explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(node) for node in ("FileScan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]
+
+
 def test_empty_tables(spark):
     docs, benchmark = docs_of(spark, ITEMS), docs_of(spark, ITEMS, "item_id")
     assert find_leaks(docs_of(spark, []), benchmark).isEmpty()
