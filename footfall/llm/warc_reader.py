@@ -7,7 +7,8 @@ There are three steps, each a DataFrame that can be filtered before the next one
 3. ``read_records`` fetches those ranges, adjacent ones together.
 
 Work is divided by byte ranges and not by files, so one huge package is read by many tasks, and a
-few records cost a few small reads.
+few records cost a few small reads. That goes for indexes too: a plain one is cut anywhere, and a
+gzipped one between the blocks that its ``.idx`` summary lists.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import io
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm import zip_directory
 from footfall.llm.columns import attach
-from footfall.llm.storage import block_starts, list_files, open_file
-from footfall.llm.warc_records import Record, index_entry, payload_digest
+from footfall.llm.storage import list_files, open_file
+from footfall.llm.warc_records import Record, block_offset, index_entry, payload_digest
 from footfall.operators.skew import shuffle_width
 from footfall.sources.folders import materialize
 
 TEXT, NUMBER, HEADERS = pa.string(), pa.int64(), pa.map_(pa.string(), pa.string())
 MEMBERS = pa.schema({"path": TEXT, "name": TEXT, "method": NUMBER, "start": NUMBER, "size": NUMBER})
+PARTS = pa.schema([*MEMBERS, ("first", NUMBER), ("end", NUMBER)])
 ENTRIES = pa.schema(
     {"path": TEXT, "url": TEXT, "filename": TEXT, "offset": NUMBER, "length": NUMBER}
 )
@@ -42,6 +44,10 @@ RECORDS = pa.schema(
 
 ARCHIVE_NAME = r"\.warc(\.gz)?$"
 INDEX_NAME = r"\.cdxj?(\.gz)?$"
+SUMMARY_NAME = r"\.idx$"
+
+# A gzipped index inflates to about this many times its size.
+INFLATION = 8
 
 # Records that lie at most this many bytes apart are fetched with one read.
 BRIDGED_BYTES = 1 << 16
@@ -80,26 +86,35 @@ def list_members(packages: DataFrame) -> DataFrame:
 
 def _inflated(chunks: Iterable[bytes], window_bits: int) -> Iterator[bytes]:
     """The contents of deflate streams, or gzip members, that follow one another."""
-    inflater = zlib.decompressobj(window_bits)
+    inflater = None
     for chunk in chunks:
         while chunk:
+            inflater = inflater or zlib.decompressobj(window_bits)
             yield inflater.decompress(chunk)
             chunk = inflater.unused_data
             if inflater.eof:
-                inflater = zlib.decompressobj(window_bits)
+                inflater = None
+    if inflater:
+        raise ValueError("the compressed data is cut off")
+
+
+def _is_plain(member: dict) -> bool:
+    return member["method"] == zip_directory.STORED and not member["name"].endswith(".gz")
 
 
 def _index_lines(file: pa.NativeFile, part: dict) -> Iterator[bytes]:
-    """The lines that begin in one part of a plain index, or all lines of a compressed one."""
-    # Starting one byte early shows whether the part opens with a line or in the middle of one.
-    at = max(part["first"] - 1, 0)
-    stream = io.BufferedReader(file.get_stream(part["start"] + at, part["size"] - at), 1 << 20)
-    if part["plain"]:
-        at += len(stream.readline()) if part["first"] else 0
-        while at < part["first"] + part["step"] and (line := stream.readline()):
+    """The lines that begin within the bytes ``first`` to ``end`` of a member."""
+    first, end = part["first"], part["end"]
+    if _is_plain(part):
+        # Starting a byte early shows whether the part opens with a line or in the middle of one.
+        at = max(first - 1, 0)
+        stream = io.BufferedReader(file.get_stream(part["start"] + at, part["size"] - at), 1 << 20)
+        at += len(stream.readline()) if first else 0
+        while at < end and (line := stream.readline()):
             yield line
             at += len(line)
         return
+    stream = io.BufferedReader(file.get_stream(part["start"] + first, end - first), 1 << 20)
     chunks, rest = iter(lambda: stream.read(1 << 16), b""), b""
     if part["method"] != zip_directory.STORED:
         chunks = _inflated(chunks, -zlib.MAX_WBITS)
@@ -111,6 +126,44 @@ def _index_lines(file: pa.NativeFile, part: dict) -> Iterator[bytes]:
     yield rest
 
 
+def _cuts(index: dict, part_bytes: int) -> list[int]:
+    """Where the parts of an index begin. They cover all of it, whatever its summary leaves out."""
+    if _is_plain(index):
+        return list(range(0, index["size"], part_bytes))
+    cuts, summary = [0], index["summary"]
+    if summary and index["method"] == zip_directory.STORED:
+        with open_file(index["path"]) as file:
+            lines = _index_lines(file, summary | {"first": 0, "end": summary["size"]})
+            for offset in filter(None, map(block_offset, lines)):
+                if cuts[-1] + part_bytes // INFLATION < offset < index["size"]:
+                    cuts.append(offset)
+    return cuts
+
+
+def index_parts(members: DataFrame, part_bytes: int) -> DataFrame:
+    """The indexes in ranges from ``first`` to ``end``, of about ``part_bytes`` of lines each.
+
+    A compressed index without a summary cannot be entered in the middle, and is a single part.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (
+            index | {"first": first, "end": end}
+            for index in _rows(batches)
+            for first, end in pairwise([*_cuts(index, part_bytes), index["size"]])
+        )
+        return _batches(parts, PARTS)
+
+    def named(ending: str) -> DataFrame:
+        fitting = members.where(F.col("name").rlike(ending) & (F.col("size") > 0))
+        return fitting.withColumn("stem", F.regexp_replace("name", ending, ""))
+
+    summary = F.max(F.struct("start", "size", "name", "method")).alias("summary")
+    summaries = named(SUMMARY_NAME).groupBy("path", "stem").agg(summary)
+    indexes = named(INDEX_NAME).join(summaries, ["path", "stem"], "left")
+    return indexes.mapInArrow(cut, from_arrow_schema(PARTS))
+
+
 def _entries(parts: Iterable[dict]) -> Iterator[dict]:
     for part in parts:
         with open_file(part["path"]) as file:
@@ -125,7 +178,8 @@ def read_index(members: DataFrame, part_bytes: int = 32 << 20) -> DataFrame:
     """Each indexed record's ``path``, ``url``, and ``position`` and ``length`` in its package.
 
     The position is null if the package has no stored member that could hold the record. A package
-    with archives but no index is refused, since its records would be passed over in silence.
+    with archives but no index, or with one that is cut off, is refused, since its records would be
+    passed over in silence.
     """
     members = materialize(members, "members")
     name, stored = F.col("name"), F.col("method") == zip_directory.STORED
@@ -133,11 +187,8 @@ def read_index(members: DataFrame, part_bytes: int = 32 << 20) -> DataFrame:
     if unindexed := archives.join(indexes, "path", "left_anti").first():
         raise ValueError(f"{unindexed.path} has no index")
 
-    plain = stored & ~name.endswith(".gz")
     entries = (
-        indexes.where(F.col("size") > 0)
-        .withColumns({"plain": plain, "step": F.when(plain, part_bytes).otherwise(F.col("size"))})
-        .withColumn("first", block_starts(F.col("size"), F.col("step")))
+        index_parts(members, part_bytes)
         .repartition(shuffle_width(members.sparkSession), "path", "name", "first")
         .mapInArrow(
             lambda batches: _batches(_entries(_rows(batches)), ENTRIES), from_arrow_schema(ENTRIES)

@@ -77,3 +77,9 @@ def index_entry(line: bytes) -> dict | None:
     fields = json.loads(line.split(b" ", 2)[-1])
     place = {name: int(fields[name]) for name in ("offset", "length")}
     return {"url": fields.get("url"), "filename": fields["filename"], **place}
+
+
+def block_offset(line: bytes) -> int | None:
+    """Where the gzip block begins that a line of an index's summary lists; none for other lines."""
+    stated = re.search(rb'[{,]\s*"offset":\s*"?([0-9]+)', line.split(b" ", 2)[-1])
+    return int(stated[1]) if stated else None

@@ -8,6 +8,7 @@ import hashlib
 import io
 import json
 import zipfile
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
@@ -124,6 +125,34 @@ def test_a_package_with_compressed_indexes_and_damaged_records(spark, tmp_path,
     )
 
 
+@pytest.mark.parametrize(("listed", "parts"), [(7, 7), (3, 3), (0, 1)])
+def test_a_gzipped_index_is_cut_between_the_blocks_of_its_summary(spark, tmp_path, listed, parts):
+    records = [foreign_record(b"%d" % n) for n in range(20)]
+    lines = index_of("a.warc", records).splitlines(keepends=True)
+    blocks = [gzip.compress(b"".join(lines[at : at + 3])) for at in range(0, len(lines), 3)]
+    offsets = list(accumulate(map(len, blocks), initial=0))[:listed]
+    summary = ['!meta 0 {"format": "cdxj-gzip-1.0", "filename": "index.cdx.gz"}']
+    summary += [f"key 20210105 {json.dumps({'offset': offset})}" for offset in offsets]
+    with zipfile.ZipFile(tmp_path / "crawl.wacz", "w") as package:
+        package.writestr("archive/a.warc", b"".join(records))
+        package.writestr("indexes/index.cdx.gz", b"".join(blocks))
+        package.writestr("indexes/index.idx", "\n".join(summary), zipfile.ZIP_DEFLATED)
+    members = warc_reader.list_members(list_files(spark, str(tmp_path)))
+    assert warc_reader.index_parts(members, 1).count() == parts
+    read = warc_reader.read_records(warc_reader.read_index(members, 1))
+    assert_rows(read.select("url", "payload"), [(f"a.warc/{n}", b"%d" % n) for n in range(20)])
+
+
+def test_an_index_that_is_cut_off_is_refused(spark, tmp_path):
+    records = [foreign_record(b"a"), foreign_record(b"b")]
+    *whole, last = map(gzip.compress, index_of("a.warc", records).splitlines(keepends=True))
+    with zipfile.ZipFile(tmp_path / "crawl.wacz", "w") as package:
+        package.writestr("a.warc", b"".join(records))
+        package.writestr("a.cdx.gz", b"".join(whole) + last[:10])
+    with pytest.raises(PythonException, match="a.cdx.gz is no CDXJ index"):
+        warc_reader.read_packages(spark, str(tmp_path)).count()
+
+
 def test_a_chosen_record_is_read_without_the_rest_of_its_package(spark, tmp_path):
     rows = [(n, f"http://example.org/{n}", prose(n, 50)) for n in range(20)]
     write_packages(spark.createDataFrame(rows, PAGES).coalesce(1), str(tmp_path))
