@@ -4,20 +4,24 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder,
 that the stage before it kept. The cheap filter comes first, and texts are compared with each other
 and with the benchmark before redaction changes them.
 
-    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--sequences] [--resume]
 """
 
 from __future__ import annotations
 
 import argparse
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import decontamination, jaccard_join, pii, quality_rules
+from footfall.llm import decontamination, jaccard_join, packing, pii, quality_rules
 from footfall.llm.queries import packing_plan, read_table
 from footfall.session import open_session
-from footfall.sources.folders import scratch_path, scratch_scope
+from footfall.sources import folders
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,6 +53,11 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing_plan(docs)
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """As :func:`pack`, but return the sequences themselves: token ids and the pieces' lengths."""
+    return packing.sequences(packing.pack(packing.token_pieces(docs)))
+
+
 STAGES = [
     ("quality_rules", filter_quality),
     ("near_duplicates", deduplicate),
@@ -57,28 +66,53 @@ STAGES = [
     ("packing", pack),
 ]
 
+# The same stages, ending in what a trainer reads and not in the plan of it.
+SEQUENCE_STAGES = [*STAGES[:-1], ("sequences", pack_sequences)]
+
+
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    stages: Sequence[Stage] = STAGES,
+    resume: bool = False,
+) -> DataFrame:
+    """Apply all stages to ``documents``, and return the last result: by default the packing plan.
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, and return the packing plan.
+    Each stage's result is stored as Parquet, in ``output`` or else in scratch space, and gets the
+    stage's name only once it is complete. With ``resume``, a run goes on after the last stage that
+    ``output`` holds, trusting that the input is the same. Without, such a folder is refused.
 
-    Each stage's result is stored as Parquet under its name, in ``output`` or else in scratch space.
     Further columns pass through the first four stages, and an empty table gives an empty result.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = f"{output}/{name}" if output else scratch_path(spark, name)
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    output = output or folders.scratch_path(spark, "stages")
+    stored = folders.names_in(spark, output)
+    done = max((number for number, (name, _) in enumerate(stages, 1) if name in stored), default=0)
+    if not done:
+        docs = read_table(spark, sf_dir, "documents")
+    elif resume:
+        docs = spark.read.parquet(f"{output}/{stages[done - 1][0]}")
+    else:
+        raise FileExistsError(f"{output} holds an earlier run; resume it or choose another folder")
+
+    for name, stage in stages[done:]:
+        draft = f"{output}/draft-{name}-{uuid.uuid4().hex[:12]}"
+        with folders.scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(draft)
+        folders.move(spark, draft, f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("output", help="folder for the result of each stage")
+    parser.add_argument("--sequences", action="store_true", help="write token ids, not the plan")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that are stored")
     arguments = parser.parse_args()
-    run(open_session(), arguments.data, arguments.output)
+    stages = SEQUENCE_STAGES if arguments.sequences else STAGES
+    run(open_session(), arguments.data, arguments.output, stages, arguments.resume)
 
 
 if __name__ == "__main__":

@@ -54,6 +54,25 @@ def test_junk_copies_and_leaks_go_and_the_rest_is_packed_redacted(spark, folder)
     assert count_sound_sequences(packed.collect(), 2048) == 1
 
 
+def test_a_failed_run_is_resumed_after_its_last_complete_stage(spark, folder):
+    def failing(spark, docs, sf_dir):
+        return docs.where(F.assert_true(F.col("doc_id") != 6, "planted failure").isNull())
+
+    documents(spark, [(6, DOCS[6]), (7, None)]).write.parquet(f"{folder}/documents.parquet")
+    output, (first, *_, last) = f"{folder}/stages", corpus_pipeline.SEQUENCE_STAGES
+    with pytest.raises(Exception, match="planted failure"):
+        corpus_pipeline.run(spark, folder, output, [first, (last[0], failing)])
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, folder, output, [first, last])
+
+    ids = [*library_ids([DOCS[6]])[0], 0]
+    expected = [(np.array(ids, "<u4").tobytes(), len(ids))]
+    for second in (last, (last[0], failing)):
+        stages = [(first[0], failing), second]
+        sequences = corpus_pipeline.run(spark, folder, output, stages, resume=True)
+        assert_rows(sequences.select("ids", F.explode("lengths")), expected)
+
+
 ODD_ROWS = [*enumerate(ODD_TEXTS), (None, prose(1, 20_000)), (9, ORIGINAL), (9, ORIGINAL)]
 
 
