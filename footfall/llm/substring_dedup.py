@@ -12,17 +12,22 @@ times:
 The sketch grows with the corpus and so never fills up. It is never in one place either: it is
 merged in slices of counters, and each block gets back only the counters that it touched. A block
 sends a counter or a window once however often it holds it, which bounds the cost of hot passages.
+
+With millions of slices, a block would have a single counter for each, and pay a row for it. So a
+block addresses a bounded number of *regions* of slices. Where a region has several, *crews* of
+blocks add up their share of it first, and these partial sums are merged by slice in the same way.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -47,8 +52,24 @@ ROW_BYTES = 32
 BLOCKS_PER_GROUP = 2
 
 
-def _from_block(docs: pa.Table, rows: int) -> pa.Array:
-    return pa.repeat(docs["block"][0], rows)
+def _sliced(cells: np.ndarray, counts: np.ndarray, width: int, sender: pa.Scalar) -> pa.Table:
+    """A sparse sketch in slices of ``width``. Counters stop at two: more tells nothing new."""
+    slices, places = np.divmod(cells, width)
+    slices, sizes = np.unique(slices, return_counts=True)
+    counters = parcels.of_ascending(places * 2 + (counts > 1), sizes)
+    return pa.table([slices, pa.repeat(sender, len(slices)), counters], schema=SKETCHES)
+
+
+def _reach_two(cells: np.ndarray, width: int, estimates: pa.Table) -> np.ndarray:
+    """What the ``estimates`` for a sketch in slices of ``width`` say of each of its cells."""
+    cells, cell_of = np.unique(cells, return_inverse=True)
+    _, sizes = np.unique(cells // width, return_counts=True)
+    return parcels.bits_in(estimates.sort_by("slice")["repeated"], sizes)[cell_of]
+
+
+def _answers(sketches: pa.Table, repeated: np.ndarray, sizes: np.ndarray) -> pa.Table:
+    bits = parcels.of_bits(repeated, sizes)
+    return pa.table([sketches["block"], sketches["slice"], bits], schema=ESTIMATES)
 
 
 def _in_order(docs: pa.Table) -> tuple[pa.Table, Words]:
@@ -74,6 +95,11 @@ class Passes:
     width: int
     slice_width: int
     buckets: int
+    region_slices: int = 1
+
+    @property
+    def region_width(self) -> int:
+        return self.region_slices * self.slice_width
 
     def _cells(self, words: Words) -> np.ndarray:
         """Each window's counter in each row of the sketch, numbered through all rows."""
@@ -83,28 +109,35 @@ class Passes:
         return (mix(hashes ^ mix(rows)) % width + rows * width).astype(np.int64).ravel()
 
     def sketch(self, docs: pa.Table) -> pa.Table:
-        """A block's sketch, sparse and by slice. Counters stop at two: more tells nothing new."""
+        """A block's sketch, by region."""
         words = Words.of(docs["text"].combine_chunks())
         cells, counts = np.unique(self._cells(words), return_counts=True)
-        slices, places = np.divmod(cells, self.slice_width)
-        slices, sizes = np.unique(slices, return_counts=True)
-        counters = parcels.of_ascending(places * 2 + (counts > 1), sizes)
-        return pa.table([slices, _from_block(docs, len(slices)), counters], schema=SKETCHES)
+        return _sliced(cells, counts, self.region_width, docs["block"][0])
+
+    def add_up(self, sketches: pa.Table) -> pa.Table:
+        """One region of a crew's sketches as a single sketch, by slice, in the crew's name."""
+        counters, _ = parcels.ascending_in(sketches["counters"])
+        cells, cell_of = np.unique(counters >> 1, return_inverse=True)
+        cells += sketches["slice"][0].as_py() * self.region_width
+        counts = np.bincount(cell_of, 1 + (counters & 1))
+        return _sliced(cells, counts, self.slice_width, sketches["crew"][0])
 
     def merge(self, sketches: pa.Table) -> pa.Table:
         """Add up one slice of all sketches, and tell each block which of its counters reach two."""
         counters, sizes = parcels.ascending_in(sketches["counters"])
         totals = np.zeros(self.slice_width, np.uint32)
         np.add.at(totals, counters >> 1, (1 + (counters & 1)).astype(np.uint32))
-        repeated = parcels.of_bits(totals[counters >> 1] > 1, sizes)
-        return pa.table([sketches["block"], sketches["slice"], repeated], schema=ESTIMATES)
+        return _answers(sketches, totals[counters >> 1] > 1, sizes)
+
+    def hand_down(self, sketches: pa.Table, estimates: pa.Table) -> pa.Table:
+        """Tell each block of a crew what the crew was told about its counters in one region."""
+        counters, sizes = parcels.ascending_in(sketches["counters"])
+        return _answers(sketches, _reach_two(counters >> 1, self.slice_width, estimates), sizes)
 
     def suspects(self, words: Words, estimates: pa.Table) -> np.ndarray:
         """The first words of the windows whose least merged counter is two."""
-        cells, cell_of = np.unique(self._cells(words), return_inverse=True)
-        _, sizes = np.unique(cells // self.slice_width, return_counts=True)
-        repeated = parcels.bits_in(estimates.sort_by("slice")["repeated"], sizes)
-        in_every_row = repeated[cell_of].reshape(self.depth, -1).all(axis=0)
+        repeated = _reach_two(self._cells(words), self.region_width, estimates)
+        in_every_row = repeated.reshape(self.depth, -1).all(axis=0)
         return words.window_starts(self.window)[in_every_row]
 
     def _digests(self, words: Words, starts: np.ndarray) -> np.ndarray:
@@ -140,7 +173,7 @@ class Passes:
             parcels.of_ascending(starts[firsts], sizes),
             parcels.of_ascending(starts[later], carrier * later.sum()),
         )
-        return pa.table([buckets, _from_block(docs, len(buckets)), *sent], schema=CLAIMS)
+        return pa.table([buckets, pa.repeat(docs["block"][0], len(buckets)), *sent], schema=CLAIMS)
 
     def settle(self, claims: pa.Table) -> pa.Table:
         """Group one bucket's windows. The earliest document keeps each; the others repeat it."""
@@ -177,26 +210,47 @@ class Passes:
         return pa.table([docs["doc_id"], texts, *counts], schema=RESULT)
 
 
+def _each(groups: GroupedData, step: Callable, schema: pa.Schema) -> DataFrame:
+    return groups.applyInArrow(lambda group: step(group), from_arrow_schema(schema))
+
+
+def _each_told(own: GroupedData, told: GroupedData, step: Callable, schema: pa.Schema) -> DataFrame:
+    together = own.cogroup(told)
+    return together.applyInArrow(lambda left, right: step(left, right), from_arrow_schema(schema))
+
+
+def merged_estimates(sketches: DataFrame, passes: Passes, crew_blocks: int) -> DataFrame:
+    """For each block and region of ``sketches``, which counters reach two in the sum of all."""
+    if passes.region_slices == 1:
+        return _each(sketches.groupBy("slice"), passes.merge, ESTIMATES)
+    in_crews = sketches.withColumn("crew", F.floor(F.col("block") / crew_blocks))
+    crews = in_crews.groupBy("crew", "slice")
+    merged = _each(_each(crews, passes.add_up, SKETCHES).groupBy("slice"), passes.merge, ESTIMATES)
+    told = merged.withColumn("region", F.floor(F.col("slice") / passes.region_slices))
+    return _each_told(crews, told.groupBy("block", "region"), passes.hand_down, ESTIMATES)
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     window: int = 20,
     depth: int = 2,
     counters_per_byte: float = 1.0,
     block_bytes: int = 4 << 20,
+    regions: int = 16_384,
 ) -> DataFrame:
     """Cut out every word under a run of ``window`` words that also starts earlier in the corpus.
 
     Returns ``doc_id``, what is left of ``text``, and the input's ``n_words`` and ``n_removed``.
     Earlier means a smaller id, or an earlier start in the same text. Words must be equal exactly;
     the white space between them does not matter. With the default sketch, one or two in a hundred
-    unique windows of prose reach the exact grouping. Its size never changes the result.
+    unique windows of prose reach the exact grouping. Its size and layout never change the result.
 
     Every row is returned. Null stays null, and texts shorter than a window stay as they are. A
     text of any length is handled whole. Null ids come last. Rows with equal ids are separate
     documents in the order of a hash of their text, so of repeated rows one keeps its words. Other
     columns are ignored. No rows give no rows.
     """
-    if min(window, depth, block_bytes) < 1 or counters_per_byte <= 0:
+    if min(window, depth, block_bytes, regions) < 1 or counters_per_byte <= 0:
         raise ValueError("the window, the sketch and the blocks must have a size above 0")
     texts = texts_of(docs)
     size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)
@@ -208,21 +262,14 @@ def remove_repeated_passages(
         width=math.ceil(total * counters_per_byte),
         slice_width=math.ceil(BLOCKS_PER_GROUP * block_bytes * counters_per_byte),
         buckets=math.ceil(blocks / BLOCKS_PER_GROUP),
+        region_slices=math.ceil(depth * blocks / BLOCKS_PER_GROUP / regions),
     )
 
     # Blocks are ranges of the hash that orders equal ids, so block numbers order them as well.
     dealt = texts.withColumn("tie", F.xxhash64("doc_id", "text"))
     by_block = dealt.withColumn("block", hash_range(F.col("tie"), blocks)).groupBy("block")
 
-    def with_documents(answers: DataFrame, step, schema: pa.Schema) -> DataFrame:
-        together = by_block.cogroup(answers.groupBy("block"))
-        return together.applyInArrow(lambda own, told: step(own, told), from_arrow_schema(schema))
-
-    def each_group(groups, step, schema: pa.Schema) -> DataFrame:
-        return groups.applyInArrow(lambda group: step(group), from_arrow_schema(schema))
-
-    sketches = each_group(by_block, passes.sketch, SKETCHES)
-    estimates = each_group(sketches.groupBy("slice"), passes.merge, ESTIMATES)
-    claims = with_documents(estimates, passes.claim, CLAIMS)
-    repeats = each_group(claims.groupBy("bucket"), passes.settle, REPEATS)
-    return with_documents(repeats, passes.cut, RESULT)
+    estimates = merged_estimates(_each(by_block, passes.sketch, SKETCHES), passes, regions)
+    claims = _each_told(by_block, estimates.groupBy("block"), passes.claim, CLAIMS)
+    repeats = _each(claims.groupBy("bucket"), passes.settle, REPEATS)
+    return _each_told(by_block, repeats.groupBy("block"), passes.cut, RESULT)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from footfall.llm import parcels
 from footfall.llm.shingles import Words
-from footfall.llm.substring_dedup import Passes, remove_repeated_passages
+from footfall.llm.substring_dedup import Passes, merged_estimates, remove_repeated_passages
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, docs_of, edited, prose, windows, with_clashes, words_of
 
@@ -39,8 +39,13 @@ def cleaned(docs, **options) -> list[tuple]:
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"block_bytes": 20_000}, {"block_bytes": 50_000, "counters_per_byte": 0.001, "depth": 3}],
-    ids=["one block", "many blocks", "overfull sketch"],
+    [
+        {},
+        {"block_bytes": 20_000},
+        {"block_bytes": 20_000, "regions": 4, "depth": 3},
+        {"block_bytes": 50_000, "counters_per_byte": 0.001, "depth": 3},
+    ],
+    ids=["one block", "many blocks", "several crews", "overfull sketch"],
 )
 def test_prose_with_copies_and_a_hot_passage(spark, options):
     passage, original = prose(1_000, 60), prose(1_001, 300)
@@ -81,6 +86,23 @@ def test_merged_sketches_suspect_every_repeat_and_little_else():
     assert len(repeats) == 81 and repeats <= suspects and len(suspects - repeats) < 0.04 * 3_000
 
 
+def test_crews_give_the_same_estimates_with_fewer_messages(spark):
+    texts = [f"{prose(n, 300)} {prose(100 + n % 4, 30)}" for n in range(9)]
+    blocks = [pa.table({"block": [n], "text": [text]}) for n, text in enumerate(texts)]
+
+    def outcome(region_slices: int) -> tuple[int, list]:
+        passes = Passes(20, 2, 10_000, slice_width=100, buckets=1, region_slices=region_slices)
+        sketches = spark.createDataFrame(pa.concat_tables(map(passes.sketch, blocks)))
+        estimates = merged_estimates(sketches, passes, crew_blocks=4).toArrow()
+        told = (estimates.filter(pc.field("block") == n) for n in range(len(texts)))
+        words = (Words.of(pa.array([text])) for text in texts)
+        return len(estimates), [starts.tolist() for starts in map(passes.suspects, words, told)]
+
+    (many, expected), (few, found) = outcome(1), outcome(50)
+    assert all(expected) and found == expected
+    assert few == 4 * len(texts) < many / 40
+
+
 def test_layout_nulls_and_repeated_rows(spark):
     rows = [(None, "x y\tnull"), (1, "x y z"), (1, "x y z"), (2, " a\n\nx  y\nb x y"), (3, None)]
     docs = with_clashes(docs_of(spark, rows), "block", "tie", "n_words")
