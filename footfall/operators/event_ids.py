@@ -128,17 +128,19 @@ class Repeats:
         repeated = materialize(counts.where(F.col("count") > 1), "repeated-identities")
         return cls(scope, repeated.select("key_hash"), CrowdedKeys.among(repeated))
 
-    def number(self, export: DataFrame, order: Sequence[str]) -> DataFrame:
+    def number(self, export: DataFrame, order: Sequence[str], by_day: bool = False) -> DataFrame:
         """Add ``ordinal`` and ``event_id`` to the counted rows, or to some columns of them.
 
         Nearly every event is alone with its identity, and is number 1 without being sorted. The
         hashes are stored, so Spark picks the join by their true size: while it can broadcast
-        them, those events are not even shuffled.
+        them, those events are not even shuffled. Numbering scatters the others over the tasks;
+        ``by_day`` gathers them again, for a table that is written by day.
         """
         repeats = F.xxhash64(*self.scope, *IDENTITY) == F.col("key_hash")
         tied, alone = (export.join(self.hashes, repeats, how) for how in ("semi", "anti"))
         first = alone.withColumn("ordinal", F.lit(1)).withColumn("event_id", F.expr(EVENT_ID))
-        return first.unionByName(number_all(tied, order, self.scope, self.crowded))
+        others = number_all(tied, order, self.scope, self.crowded)
+        return first.unionByName(others.hint("rebalance", "event_date") if by_day else others)
 
 
 def with_event_ids(export: DataFrame, order: Sequence[str] = FULL_ORDER) -> DataFrame:

@@ -124,14 +124,17 @@ PROPERTIES = Flattening(
 )
 
 
-def flatten_events(export: DataFrame, repeats: Repeats | None = None) -> DataFrame:
+def flatten_events(
+    export: DataFrame, repeats: Repeats | None = None, by_day: bool = False
+) -> DataFrame:
     """The event fact: one row of 66 columns per export row.
 
     ``date_key`` is the exported ``event_date``, a day in the property's time zone, and is null
-    where that is malformed. Pass the export's ``repeats`` if they have been counted already.
+    where that is malformed. Pass the export's ``repeats`` if they have been counted already,
+    and ``by_day`` if the rows are to be written by day.
     """
     repeats = repeats or Repeats.count(export)
-    return EVENTS.select(repeats.number(export.drop("user_properties"), FACT_ORDER))
+    return EVENTS.select(repeats.number(export.drop("user_properties"), FACT_ORDER, by_day))
 
 
 def plain_events(export: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from footfall.operators.flatten import ITEMS, event_lists, flatten_events
 from footfall.operators.skew import CrowdedKeys
 from footfall.quality.export_checks import require_loadable
 from footfall.session import run_together
+from footfall.sources.clustering import is_clustered, unsorted_writes
 from footfall.sources.export import is_read_by_day
 from footfall.sources.folders import materialize, scratch_scope
 from footfall.sources.tables import StoredTable
@@ -34,7 +35,7 @@ def _facts(
     if repeats.crowded:
         warehouse["crowded_identities"].append_row(hashes=list(repeats.crowded.hashes))
     kept = export.where(is_well_filed()) if by_window else export
-    events = flatten_events(with_load(kept, by_window), repeats)
+    events = flatten_events(with_load(kept, by_window), repeats, by_day=True)
     if not warehouse["fact_event_items"].exists():
         return events, None
     lists = repeats.number(with_load(event_lists(export), by_window), LIST_ORDER)
@@ -65,13 +66,14 @@ def load_days(
         require_loadable(delivered)
     fact, log = warehouse["fact_events"], warehouse["loads_since_reload"]
     fact.create()
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), unsorted_writes(export.sparkSession):
         (events, lines), set_aside = run_together(
             warehouse.spark,
             lambda: _facts(delivered, warehouse, by_window=True),
             lambda: materialize(delivered.where(~is_well_filed()), "set-aside"),
         )
-        fact.replace_partitions(events, days, clustered=is_read_by_day(export))
+        by_day = is_read_by_day(export) or is_clustered(events, "date_key")
+        fact.replace_partitions(events, days, clustered=by_day)
         publications = [
             partial(warehouse[name].replace_partitions, rows, shards)
             for name, rows in {"quarantine": set_aside, "fact_event_items": lines}.items()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.plans.load import load_days
+from footfall.sources.clustering import clustered_by, unsorted_writes
 from footfall.sources.tables import StoredTable
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.feeds import Feed, Inbox
@@ -16,14 +17,15 @@ from footfall.streaming.feeds import Feed, Inbox
 
 def _land(rows: DataFrame, path: str, batch_id: int) -> None:
     """File a batch's rows under their shards, in place of an earlier attempt at the same batch."""
-    (
-        rows.withColumn("batch", F.lit(batch_id))
-        .hint("rebalance", "shard")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("shard", "batch")
-        .parquet(path)
-    )
+    with unsorted_writes(rows.sparkSession):
+        (
+            clustered_by(rows, "shard")
+            .withColumn("batch", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("shard", "batch")
+            .parquet(path)
+        )
 
 
 def follow_days(inbox: Inbox, folder: str, every: str | None = None) -> Feed:
