@@ -14,7 +14,8 @@ from footfall.functions.dates import DayRange
 from footfall.functions.numbers import or_zero
 from footfall.functions.rows import stack
 from footfall.sources import folders
-from footfall.sources.schema import EVENT, EXPORT, TEXT, fields_of, record
+from footfall.sources.clustering import clustered_by, unsorted_writes
+from footfall.sources.schema import EVENT, TEXT, fields_of, record
 
 FORMATS = ("parquet", "json")
 
@@ -41,6 +42,18 @@ def _as_stored(declared: DataType, stored: DataType | None) -> DataType:
     return stored if declared == TEXT and isinstance(stored, IntegralType) else declared
 
 
+def _as_declared(stored: StructType) -> list[Column]:
+    """An event's columns in their declared types.
+
+    Only those that differ are cast. ``DataFrame.to`` would rebuild every entry of every list,
+    outside generated code.
+    """
+    return [
+        F.col(name) if stored[name].dataType == kind else F.col(name).cast(kind).alias(name)
+        for name, kind in fields_of(EVENT).items()
+    ]
+
+
 def _by_layout(spark: SparkSession, paths: list[str]) -> list[tuple[StructType, list[str]]]:
     """Daily Parquet folders, grouped under the schema that reads them; one footer tells a day's."""
     groups = defaultdict(list)
@@ -75,8 +88,7 @@ def read_export(
         else:
             rows = reader.load(own, schema=stored_as)
             shard = F.regexp_extract("_metadata.file_path", f"{SHARD_FOLDER.pattern}/[^/]+$", 1)
-        rows = rows.select(shard.alias("shard"), *stored_as.names)
-        return rows if stored_as == EVENT else rows.to(EXPORT)
+        return rows.select(shard.alias("shard"), *_as_declared(stored_as))
 
     layouts = _by_layout(spark, paths) if file_format == "parquet" else []
     export = stack(read(*layout) for layout in layouts or [(EVENT, paths)])
@@ -90,14 +102,16 @@ def is_read_by_day(export: DataFrame) -> bool:
 
 def write_shards(export: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Store rows as one folder per shard. A shard delivered again replaces the old one whole."""
-    (
-        export.hint("rebalance", "shard")
-        .write.format(_checked(file_format))
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("shard")
-        .save(path)
-    )
+    file_format = _checked(file_format)
+    with unsorted_writes(export.sparkSession):
+        (
+            clustered_by(export, "shard")
+            .write.format(file_format)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("shard")
+            .save(path)
+        )
 
 
 def with_restated(export: DataFrame, restated: DataFrame, days: DayRange) -> DataFrame:

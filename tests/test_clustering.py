@@ -8,12 +8,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from footfall.functions.dates import DayRange, shard_name
 from footfall.operators.flatten import flatten_events
 from footfall.plans.load import load_days
 from footfall.session import setting
 from footfall.sources.clustering import OPEN_FILES, OPEN_FILES_SETTING
+from footfall.sources.export import read_export, write_shards
 from footfall.sources.schema import EXPORT
 from footfall.streaming.days import follow_days
 from footfall.streaming.feeds import Inbox
@@ -91,3 +93,16 @@ def test_a_task_with_more_days_than_open_files_loses_no_row(spark, warehouse):
     load_days(export_of(spark, rows).coalesce(1), warehouse, span)
     stored = warehouse["fact_events"].read().select("date_key", "user_key")
     assert_rows(stored, [(day, user) for day in span for user in "AB"])
+
+
+def test_shards_are_written_directly_and_only_numbers_are_cast(spark, export, tmp_path, writes):
+    def with_position(value):
+        items = F.transform("items", lambda line: line.withField("item_list_index", F.lit(value)))
+        return export.withColumns({"stream_id": F.lit(value), "items": items})
+
+    write_shards(with_position(7), f"{tmp_path}/shards")
+    assert writes["shards"].is_direct("shard")
+    read = read_export(spark, f"{tmp_path}/shards")
+    assert "lambdafunction" not in plan_of(read)
+    assert read.dtypes == export.dtypes
+    assert sorted(read.toJSON().collect()) == sorted(with_position("7").toJSON().collect())
