@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.sources import folders
+from footfall.sources.clustering import unsorted_writes
 from footfall.sources.schema import EXPORT
 from footfall.sources.tables import StoredTable
 
@@ -81,7 +82,8 @@ def replay(
     later = (F.col("arrival") > cut for cut in rows.approxQuantile("arrival", shares, 0.01))
     delivery = sum((F.when(is_later, 1).otherwise(0) for is_later in later), F.lit(1))
     parcelled = rows.withColumn("delivery", delivery).drop("arrival")
-    parcelled.write.partitionBy("delivery").parquet(root)
+    with unsorted_writes(spark):
+        parcelled.write.partitionBy("delivery").parquet(root)
 
     inbox = Inbox(spark, f"{root}/arrived-*", schema)
     for number in range(1, deliveries + 1):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,14 +12,16 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DayRange, shard_name
-from footfall.operators.flatten import flatten_events
+from footfall.operators.flatten import flatten_events, plain_events
+from footfall.operators.sessions import fact_sessions
 from footfall.plans.load import load_days
 from footfall.session import setting
 from footfall.sources.clustering import OPEN_FILES, OPEN_FILES_SETTING
 from footfall.sources.export import read_export, write_shards
 from footfall.sources.schema import EXPORT
 from footfall.streaming.days import follow_days
-from footfall.streaming.feeds import Inbox
+from footfall.streaming.feeds import Inbox, replay
+from footfall.streaming.visits import follow_sessions
 from tests.compare import assert_rows
 from tests.events import arrow, days, event, export_of, item, jan
 from tests.test_physical_plans import plan_of
@@ -106,3 +109,11 @@ def test_shards_are_written_directly_and_only_numbers_are_cast(spark, export, tm
     assert "lambdafunction" not in plan_of(read)
     assert read.dtypes == export.dtypes
     assert sorted(read.toJSON().collect()) == sorted(with_position("7").toJSON().collect())
+
+
+def test_a_replay_parcels_its_rows_without_sorting_them(export, writes):
+    arriving = export.withColumn("arrival", F.hash("user_pseudo_id", "shard"))
+    sessions = replay(arriving, partial(follow_sessions, stores=1), deliveries=2)
+    (parcels,) = (write for name, write in writes.items() if name.startswith("replay"))
+    assert parcels.is_direct("delivery")
+    assert_rows(sessions.drop("bucket"), fact_sessions(plain_events(export)))
