@@ -18,6 +18,7 @@ from footfall.operators.star import LEAN_COLUMNS, Model, lean_model
 from footfall.reports import breakdowns, comparisons, verdicts
 from footfall.reports.saved import FILTERS, SavedScopes
 from footfall.session import run_together
+from footfall.sources.clustering import is_clustered, unsorted_writes
 from footfall.sources.folders import materialize
 from footfall.sources.model_schema import FACT_EVENT_ITEMS
 from footfall.sources.tables import StoredTable
@@ -34,8 +35,12 @@ def _published_tables(spark: SparkSession, folder: str) -> dict[str, StoredTable
 
 
 def _replace_all(tables: Mapping[str, StoredTable], contents: Mapping[str, DataFrame]) -> None:
+    def store(table: StoredTable, rows: DataFrame) -> None:
+        table.replace(rows, clustered=bool(table.partition) and is_clustered(rows, table.partition))
+
     spark = next(iter(tables.values())).spark
-    run_together(spark, *(partial(table.replace, contents[name]) for name, table in tables.items()))
+    with unsorted_writes(spark):
+        run_together(spark, *(partial(store, tables[name], contents[name]) for name in tables))
 
 
 def publish_model(model: Model, folder: str) -> None:

@@ -79,9 +79,9 @@ class StoredTable:
         row = (F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in self.schema)
         self.append(self.spark.range(1, numPartitions=1).select(*row))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._swap(self._clustered(rows), self._stored_folders())
+    def replace(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Make ``rows`` the whole content of the table; ``clustered`` rows need no shuffle."""
+        self._swap(rows if clustered else self._clustered(rows), self._stored_folders())
 
     def replace_partitions(
         self, rows: DataFrame, values: Iterable[PartitionValue], clustered: bool = False

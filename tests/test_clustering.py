@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import DayRange, shard_name
 from footfall.operators.flatten import flatten_events, plain_events
 from footfall.operators.sessions import fact_sessions
+from footfall.operators.star import lean_model
 from footfall.plans.load import load_days
+from footfall.plans.publish import open_published, publish_model
+from footfall.plans.refresh import refresh_window
 from footfall.session import setting
 from footfall.sources.clustering import OPEN_FILES, OPEN_FILES_SETTING
 from footfall.sources.export import read_export, write_shards
@@ -117,3 +120,13 @@ def test_a_replay_parcels_its_rows_without_sorting_them(export, writes):
     (parcels,) = (write for name, write in writes.items() if name.startswith("replay"))
     assert parcels.is_direct("delivery")
     assert_rows(sessions.drop("bucket"), fact_sessions(plain_events(export)))
+
+
+def test_tables_stored_by_day_are_published_as_they_lie(spark, export, warehouse, tmp_path, writes):
+    model, folder = refresh_window(export, warehouse, days(4, 5)), f"{tmp_path}/published"
+    publish_model(model, folder)
+    published, lean = open_published(spark, folder), lean_model(model)
+    facts = dict.fromkeys(["fact_events", "fact_sessions", "fact_event_items"], "date_key")
+    for name, day in (facts | {"dim_user": "last_seen_date"}).items():
+        assert writes[name].path.startswith(folder) and writes[name].is_direct(day)
+        assert_rows(published[name], lean[name])
