@@ -17,7 +17,14 @@ from footfall.functions.channels import SiteLists
 from footfall.functions.dates import DayRange
 from footfall.functions.selection import Selection
 from footfall.operators import dimensions, flatten
-from footfall.operators.event_ids import LIST_ORDER, LOAD, number_all, stored_ids_only, with_load
+from footfall.operators.event_ids import (
+    LIST_ORDER,
+    LOAD,
+    Repeats,
+    number_all,
+    stored_ids_only,
+    with_load,
+)
 from footfall.operators.sessions import fact_sessions
 from footfall.operators.skew import CrowdedKeys, lookup
 from footfall.sources.schema import PRODUCT_ATTRIBUTES
@@ -84,18 +91,30 @@ def day_span(rows: DataFrame) -> DayRange | None:
 
 
 def numbered_lists(
-    export: DataFrame, by_window: Column | bool = False, crowded: CrowdedKeys | None = None
+    export: DataFrame,
+    by_window: Column | bool = False,
+    crowded: CrowdedKeys | None = None,
+    prepare_ids: bool = False,
 ) -> DataFrame:
-    """Each event's lists, under the id that the event fact has for it."""
+    """Each event's lists, under the id that the event fact has for it.
+
+    By default nothing is read yet, and a query that uses the ids shuffles all lists. With
+    ``prepare_ids`` the identities are counted now, so that only repeated events are shuffled.
+    """
     lists = with_load(flatten.event_lists(export), by_window)
+    if prepare_ids:
+        return stored_ids_only(Repeats.count(lists, [LOAD]).number(lists, LIST_ORDER))
     return stored_ids_only(number_all(lists, LIST_ORDER, [LOAD], crowded))
 
 
 def list_views(
-    export: DataFrame, by_window: Column | bool = False, crowded: CrowdedKeys | None = None
+    export: DataFrame,
+    by_window: Column | bool = False,
+    crowded: CrowdedKeys | None = None,
+    prepare_ids: bool = False,
 ) -> dict[str, DataFrame]:
     """The item fact and the two bridges. They stay lazy: few questions need their many rows."""
-    numbered = numbered_lists(export, by_window, crowded)
+    numbered = numbered_lists(export, by_window, crowded, prepare_ids)
     return {
         "fact_event_items": flatten.ITEMS.select(numbered),
         "bridge_event_params": flatten.PARAMS.select(numbered),

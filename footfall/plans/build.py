@@ -61,13 +61,15 @@ def _stored_items(warehouse: Warehouse, history: DayRange) -> DataFrame | None:
 
 
 def bind_history_views(
-    export: DataFrame, warehouse: Warehouse, history: DayRange
+    export: DataFrame, warehouse: Warehouse, history: DayRange, prepare_ids: bool = False
 ) -> dict[str, DataFrame]:
     """Point the item and bridge views at the shards of ``history``, for DataFrames and SQL.
 
     The export may hold more; the views must not show what the event fact does not have yet.
+    Pass ``prepare_ids`` if their ``event_id`` will be used: it costs a scan of the identities now,
+    and saves each such query a shuffle of all lists.
     """
-    views = list_views(export.where(history.covers_shard()), *numbering_of(warehouse))
+    views = list_views(export.where(history.covers_shard()), *numbering_of(warehouse), prepare_ids)
     if (lines := _stored_items(warehouse, history)) is not None:
         views["fact_event_items"] = lines
     return _named(views)
@@ -79,12 +81,13 @@ def build_model(
     sites: SiteLists = DEFAULT_SITES,
     today: date | None = None,
     up_to_date: Collection[str] = (),
+    prepare_ids: bool = False,
 ) -> Model:
     """Rebuild the sessions and all dimensions from the stored events, and rebind the views.
 
     A full rebuild cannot create duplicate keys and keeps every "latest" attribute current.
     Tables named in ``up_to_date`` are left alone. Returns the twelve tables as then stored, which
-    also answer to their names in SQL.
+    also answer to their names in SQL. For ``prepare_ids`` see :func:`bind_history_views`.
     """
     history = loaded_range(warehouse)
     tables = derived_tables(
@@ -98,7 +101,7 @@ def build_model(
     outdated = [name for name in tables if name not in up_to_date]
     views, *_ = run_together(
         warehouse.spark,
-        partial(bind_history_views, export, warehouse, history),
+        partial(bind_history_views, export, warehouse, history, prepare_ids),
         *(partial(warehouse[name].replace, tables[name]) for name in outdated),
         *(partial(rebuild_parts, warehouse, name) for name in outdated if name in DERIVATIONS),
     )
@@ -110,9 +113,9 @@ def stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse[name].read() for name in MODEL_TABLES}
 
 
-def open_model(export: DataFrame, warehouse: Warehouse) -> Model:
+def open_model(export: DataFrame, warehouse: Warehouse, prepare_ids: bool = False) -> Model:
     """All twelve tables of a model that was built earlier, also under their names in SQL."""
-    views = bind_history_views(export, warehouse, loaded_range(warehouse))
+    views = bind_history_views(export, warehouse, loaded_range(warehouse), prepare_ids)
     return _named(stored_tables(warehouse)) | views
 
 

@@ -86,9 +86,9 @@ def load_days(
 
 def full_reload(export: DataFrame, warehouse: Warehouse) -> None:
     """Replace the whole event fact with the whole export, whatever it held. No row is set aside."""
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), unsorted_writes(export.sparkSession):
         events, lines = _facts(export, warehouse, by_window=False)
-        warehouse["fact_events"].replace(events)
+        warehouse["fact_events"].replace(events, clustered=is_clustered(events, "date_key"))
         if lines is not None:
             warehouse["fact_event_items"].replace(lines)
     log = warehouse["loads_since_reload"]

@@ -95,7 +95,7 @@ def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the model, and count the rows and distinct keys of its twelve tables."""
-    return table_profile(built_model(spark, data_dir))
+    return table_profile(built_model(spark, data_dir, prepare_ids=True))
 
 
 def backfill_history(spark: SparkSession, data_dir: str, today: date = inputs.TODAY) -> DataFrame:

@@ -38,8 +38,10 @@ def built_model(
     data_dir: str,
     today: date = inputs.TODAY,
     warehouse: Warehouse | None = None,
+    prepare_ids: bool = False,
 ) -> Model:
     """The model built from every row of the folder's export, by default in a scratch warehouse."""
     export, warehouse = inputs.export(spark, data_dir), warehouse or scratch_warehouse(spark)
     full_reload(export, warehouse)
-    return build_model(export, warehouse, inputs.sites(spark, data_dir), today)
+    sites = inputs.sites(spark, data_dir)
+    return build_model(export, warehouse, sites, today, prepare_ids=prepare_ids)

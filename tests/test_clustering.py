@@ -15,7 +15,8 @@ from footfall.functions.dates import DayRange, shard_name
 from footfall.operators.flatten import flatten_events, plain_events
 from footfall.operators.sessions import fact_sessions
 from footfall.operators.star import lean_model
-from footfall.plans.load import load_days
+from footfall.plans.build import bind_history_views
+from footfall.plans.load import full_reload, load_days
 from footfall.plans.publish import open_published, publish_model
 from footfall.plans.refresh import refresh_window
 from footfall.session import setting
@@ -130,3 +131,14 @@ def test_tables_stored_by_day_are_published_as_they_lie(spark, export, warehouse
     for name, day in (facts | {"dim_user": "last_seen_date"}).items():
         assert writes[name].path.startswith(folder) and writes[name].is_direct(day)
         assert_rows(published[name], lean[name])
+
+
+def test_a_full_reload_and_prepared_views_shuffle_only_repeated_events(export, warehouse, writes):
+    full_reload(export, warehouse)
+    assert writes["fact_events"].is_direct("date_key")
+    lazy = bind_history_views(export, warehouse, days(4, 5))
+    prepared = bind_history_views(export, warehouse, days(4, 5), prepare_ids=True)
+    for name in ("fact_event_items", "bridge_event_params"):
+        below_last_shuffle = plan_of(prepared[name]).rpartition("Exchange hashpartitioning")[2]
+        assert "LeftSemi" in below_last_shuffle and "LeftAnti" not in below_last_shuffle
+        assert_rows(prepared[name], lazy[name])
