@@ -44,8 +44,8 @@ def store_item_fact(export: DataFrame, warehouse: Warehouse) -> None:
     except EmptyFactError:
         items.create()
         return
-    lines = ITEMS.select(numbered_lists(loaded, *numbering_of(warehouse)), "shard")
-    items.replace(materialize(lines, "item-lines"))
+    lists = numbered_lists(loaded, *numbering_of(warehouse), prepare_ids=True)
+    items.replace(materialize(ITEMS.select(lists, "shard"), "item-lines"))
 
 
 def _named(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -38,7 +38,7 @@ def _facts(
     events = flatten_events(with_load(kept, by_window), repeats, by_day=True)
     if not warehouse["fact_event_items"].exists():
         return events, None
-    lists = repeats.number(with_load(event_lists(export), by_window), LIST_ORDER)
+    lists = repeats.number(with_load(event_lists(export), by_window), LIST_ORDER, by_day=True)
     return events, materialize(ITEMS.select(stored_ids_only(lists), "shard"), "item-lines")
 
 
@@ -72,13 +72,12 @@ def load_days(
             lambda: _facts(delivered, warehouse, by_window=True),
             lambda: materialize(delivered.where(~is_well_filed()), "set-aside"),
         )
+        publications = [partial(warehouse["quarantine"].replace_partitions, set_aside, shards)]
+        if lines is not None:
+            store = warehouse["fact_event_items"].replace_partitions
+            publications.append(partial(store, lines, shards, is_clustered(lines, "shard")))
         by_day = is_read_by_day(export) or is_clustered(events, "date_key")
         fact.replace_partitions(events, days, clustered=by_day)
-        publications = [
-            partial(warehouse[name].replace_partitions, rows, shards)
-            for name, rows in {"quarantine": set_aside, "fact_event_items": lines}.items()
-            if rows is not None
-        ]
         run_together(warehouse.spark, *publications)
     if log.exists():
         log.append_row(shards=shards)
@@ -90,7 +89,7 @@ def full_reload(export: DataFrame, warehouse: Warehouse) -> None:
         events, lines = _facts(export, warehouse, by_window=False)
         warehouse["fact_events"].replace(events, clustered=is_clustered(events, "date_key"))
         if lines is not None:
-            warehouse["fact_event_items"].replace(lines)
+            warehouse["fact_event_items"].replace(lines, clustered=is_clustered(lines, "shard"))
     log = warehouse["loads_since_reload"]
     if log.exists():
         log.replace(log.empty())

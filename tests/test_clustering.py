@@ -12,10 +12,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import DayRange, shard_name
-from footfall.operators.flatten import flatten_events, plain_events
+from footfall.operators.flatten import flatten_event_items, flatten_events, plain_events
 from footfall.operators.sessions import fact_sessions
 from footfall.operators.star import lean_model
-from footfall.plans.build import bind_history_views
+from footfall.plans.build import bind_history_views, store_item_fact
 from footfall.plans.load import full_reload, load_days
 from footfall.plans.publish import open_published, publish_model
 from footfall.plans.refresh import refresh_window
@@ -142,3 +142,10 @@ def test_a_full_reload_and_prepared_views_shuffle_only_repeated_events(export, w
         below_last_shuffle = plan_of(prepared[name]).rpartition("Exchange hashpartitioning")[2]
         assert "LeftSemi" in below_last_shuffle and "LeftAnti" not in below_last_shuffle
         assert_rows(prepared[name], lazy[name])
+
+
+def test_a_load_stores_item_lines_without_moving_them(export, warehouse, writes):
+    store_item_fact(export, warehouse)
+    load_days(export, warehouse, days(4, 5))
+    assert writes["fact_event_items"].is_direct("shard")
+    assert_rows(warehouse["fact_event_items"].read().drop("shard"), flatten_event_items(export))
